@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirline.functions.times import HOUR, floor_time
@@ -18,11 +18,11 @@ from weirline.storage import materialize
 # An hour is flagged if it is this many robust standard deviations off, and off by this factor.
 ALARM_SCORE = 3.5
 ALARM_FACTOR = 2.0
+# Sizes have a long tail, so one odd message in a quiet hour is no sign of a changed producer.
+SIZE_ALARM_MESSAGES = 10
 # A topic that has been silent for longer than this counts as retired rather than stalled.
 RETIRED_AFTER_DAYS = 7
 
-_TOPIC = Window.partitionBy("topic")
-
 
 def forecast_volume(
     log: DataFrame, first_day: datetime, training_days: int, forecast_days: int
@@ -39,7 +39,7 @@ def forecast_volume(
     grid = log.select("topic").distinct().withColumn("hour", hours)
     series = grid.join(counts, ["topic", "hour"], "left").fillna({"count": 0})
     fitted = _with_expected(series.withColumn("seen", F.expr(f"IF(hour < {split}, count, NULL)")))
-    baseline = F.avg("seen").over(Window.partitionBy("topic", "hour_of_day"))
+    baseline = F.avg("seen").over(_topic("hour_of_day"))
     return (
         fitted.withColumn("baseline_messages", baseline)
         .where(F.col("hour") >= split)
@@ -86,13 +86,13 @@ def find_anomalies(health: DataFrame) -> DataFrame:
         {"surprise": _surprise("seen", "expected"), "bad_share": F.try_divide("bad", "seen")}
     ).withColumns(
         {
-            "normal_size": F.median("size_mean").over(_TOPIC),
-            "calm": F.col("bad_share") <= F.percentile("bad_share", 0.9).over(_TOPIC),
+            "normal_size": F.median("size_mean").over(_topic()),
+            "calm": F.col("bad_share") <= F.percentile("bad_share", 0.9).over(_topic()),
         }
     )
-    calm_bad, calm_seen = (F.sum(F.when(F.col("calm"), F.col(n))).over(_TOPIC) for n in ("bad", "seen"))
+    calm_bad, calm_seen = (F.sum(F.when(F.col("calm"), F.col(n))).over(_topic()) for n in ("bad", "seen"))
     size_shift = F.col("size_mean") - F.col("normal_size")
-    sampling_noise = F.try_divide(F.avg("size_variance").over(_TOPIC), "seen")
+    sampling_noise = F.try_divide(F.avg("size_variance").over(_topic()), "seen")
     size_spread = F.sqrt(_spread(size_shift, at_least=0.05) ** 2 + F.nvl(sampling_noise, F.lit(0)))
     scored = hours.withColumns(
         {
@@ -105,7 +105,7 @@ def find_anomalies(health: DataFrame) -> DataFrame:
     alarms = {
         "stall": f"volume_score < -{ALARM_SCORE} AND seen * {ALARM_FACTOR} < expected",
         "burst": f"volume_score > {ALARM_SCORE} AND seen > expected * {ALARM_FACTOR}",
-        "size_shift": f"""abs(size_score) > {ALARM_SCORE}
+        "size_shift": f"""abs(size_score) > {ALARM_SCORE} AND seen >= {SIZE_ALARM_MESSAGES}
                           AND abs(size_mean - normal_size) > ln({ALARM_FACTOR})""",
         "bad_messages": f"bad_score > {ALARM_SCORE} AND bad > expected_bad * {ALARM_FACTOR}",
     }
@@ -120,6 +120,10 @@ def find_anomalies(health: DataFrame) -> DataFrame:
     ).withColumn("is_anomaly", F.col("anomalies") != "")
 
 
+def _topic(*within: str) -> WindowSpec:
+    return Window.partitionBy("topic", *within)
+
+
 def _hour_number() -> Column:
     """Whole hours since the epoch."""
     return (F.unix_seconds(floor_time("log_time", HOUR)) / HOUR).cast("bigint").alias("hour")
@@ -135,15 +139,15 @@ def _with_expected(series: DataFrame) -> DataFrame:
     """
     calendar = {"hour_of_day": F.expr("pmod(hour, 24)"), "weekday": F.expr("pmod(floor(hour / 24) + 3, 7)")}
     rows = series.withColumns(calendar).withColumn("weekend", F.col("weekday") >= 5)
-    own_hour = Window.partitionBy("topic", "hour_of_day")
+    own_hour = _topic("hour_of_day")
 
-    usual = F.median("seen").over(Window.partitionBy("topic", "hour_of_day", "weekend"))
+    usual = F.median("seen").over(_topic("hour_of_day", "weekend"))
     incident = "abs(seen - usual) > usual / 4 + 4 * sqrt(usual + 1)"
     rows = rows.withColumn("usual", usual).withColumn("clean", F.expr(f"IF({incident}, usual, seen)"))
 
     def fitted_sum(value: Column, *within: str) -> Column:
         fitted = F.when(F.col("seen").isNotNull(), value).otherwise(0.0)
-        return F.sum(fitted).over(Window.partitionBy("topic", *within))
+        return F.sum(fitted).over(_topic(*within))
 
     clean, common, own, prior, profile = map(F.col, ("clean", "common", "own", "prior", "profile"))
     rows = rows.withColumn("common", F.avg(clean).over(Window.partitionBy("hour_of_day")))
@@ -167,4 +171,4 @@ def _surprise(count: str, expected: str) -> Column:
 
 def _spread(residual: Column, at_least: float) -> Column:
     """A topic's standard deviation, estimated from the median absolute residual."""
-    return F.greatest(F.lit(at_least), 1.4826 * F.median(F.abs(residual)).over(_TOPIC))
+    return F.greatest(F.lit(at_least), 1.4826 * F.median(F.abs(residual)).over(_topic()))

@@ -23,15 +23,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
+def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """Narrow ``rows`` as an in-memory table if there are at most ``max_rows``, else None."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows else rows.limit(0)
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a narrow lookup table if it proves to be small, else leave it to a shuffle join.
 
     Spark overestimates aggregates of large tables and would shuffle the large side before it
     learns better. The rows fetched by the check are the ones broadcast, so nothing runs twice.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return lookup
-    if head.num_rows == 0:
-        return lookup.limit(0)
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    fetched = fetch_if_small(lookup, max_rows)
+    return lookup if fetched is None else F.broadcast(fetched)

@@ -1,8 +1,8 @@
 """Running totals and row numbers over groups of any size.
 
-A plain window sorts a whole group in one task, and a group here can be a whole topic. These
-functions cut each group into blocks of neighbouring rows, run the window per block, and add the
-total of the earlier blocks, which is found in the same way one level up.
+A plain window sorts a whole group in one task, and a group here can be a whole topic. So each
+group is cut into blocks of neighbouring rows. The window runs per block, and the total of the
+earlier blocks is added. If even the blocks are many, that total is found the same way.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.names import column, unused_name
-from weirline.operators.joins import join_on
+from weirline.operators.joins import MAX_BROADCAST_ROWS, fetch_if_small, join_on
 
 
 def running_total(
@@ -23,46 +23,43 @@ def running_total(
     keys: Sequence[str],
     order: Sequence[str],
     blocks: Sequence[Column],
+    few_blocks: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add column ``name``: the sum of ``value`` over the key's rows up to and including this one.
 
     ``order`` must be unique within a key, and ``value`` never null. ``blocks`` lists expressions
-    from coarse to fine that never fall along ``order``, such as the leading bits of an offset.
+    from coarse to fine that, taken together, never fall along ``order``.
     """
-    levels = [unused_name(f"_block{depth}", rows) for depth in range(len(blocks))]
-    blocked = rows.withColumns({**dict(zip(levels, blocks)), name: value})
-    return _accumulate(blocked, name, list(keys), levels, order).drop(*levels)
-
-
-def _accumulate(
-    rows: DataFrame, name: str, keys: list[str], levels: list[str], order: Sequence[str]
-) -> DataFrame:
-    block = [*keys, *levels]
-    so_far = (
-        Window.partitionBy(*map(column, block))
-        .orderBy(*map(column, order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within_block = rows.withColumn(name, F.sum(column(name)).over(so_far))
-    if not levels:
-        return within_block
     own, earlier = unused_name("_own", rows), unused_name("_earlier", rows)
     total = F.sum(column(name))
-    totals = rows.groupBy(*map(column, block)).agg(total.alias(name), total.alias(own))
-    before_block = _accumulate(totals, name, keys, levels[:-1], levels[-1:]).select(
-        *map(column, block), (column(name) - column(own)).alias(earlier)
-    )
-    joined = join_on(within_block, before_block, block, "inner")
-    return joined.withColumn(name, column(name) + column(earlier)).drop(earlier)
+
+    def accumulate(parts: DataFrame, levels: list[str], within: Sequence[str]) -> DataFrame:
+        block = [*keys, *levels]
+        so_far = (
+            Window.partitionBy(*map(column, block))
+            .orderBy(*map(column, within))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        in_block = parts.withColumn(name, total.over(so_far))
+        if not levels:
+            return in_block
+        totals = parts.groupBy(*map(column, block)).agg(total.alias(name), total.alias(own))
+        if (few := fetch_if_small(totals, few_blocks)) is not None:
+            totals = F.broadcast(accumulate(few, [], levels))
+        else:
+            totals = accumulate(totals, levels[:-1], levels[-1:])
+        before = totals.select(*map(column, block), (column(name) - column(own)).alias(earlier))
+        joined = join_on(in_block, before, block, "inner")
+        return joined.withColumn(name, column(name) + column(earlier)).drop(earlier)
+
+    named = {unused_name(f"_block{depth}", rows): block for depth, block in enumerate(blocks)}
+    return accumulate(rows.withColumns({**named, name: value}), list(named), order).drop(*named)
 
 
-def offset_blocks(*leading: str, offset: str = "log_offset") -> list[Column]:
-    """Blocks for an order that starts with the ``leading`` columns and then a counter.
+def offset_blocks(*leading: str) -> list[Column]:
+    """Blocks for an order that starts with the ``leading`` columns and then ``log_offset``.
 
     A log partition uses an offset once, so a fine block holds at most 2**14 rows per log
     partition, and a coarse block at most 2**20 fine blocks, however hot a key is.
     """
-    return [
-        F.struct(*map(column, leading), F.shiftright(column(offset), bits).alias("_bits"))
-        for bits in (34, 14)
-    ]
+    return [*map(column, leading), F.shiftright("log_offset", 34), F.shiftright("log_offset", 14)]

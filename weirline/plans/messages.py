@@ -53,9 +53,9 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avro_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each order change once to a new orders topic, and show the message it became."""
-    log_path = work_folder(spark, "published")
+    changes, log_path = shop.read(spark, data_dir, "order_changes"), work_folder(spark, "published")
     publish(
-        shop.read(spark, data_dir, "order_changes").distinct(),
+        changes.dropDuplicates(["log_partition", "log_offset"]),
         shop.read(spark, data_dir, "schema_versions"),
         "shop.orders",
         log_path,

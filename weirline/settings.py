@@ -130,6 +130,7 @@ class JobSettings(TableSettings):
     log_path: str = "topic_log.parquet"
     bootstrap_servers: str | None = None
     registry_path: str = "schema_versions.parquet"
+    registry_url: str | None = None
     stop_on_bad_message: bool = False
     dead_letter_path: str | None = None
 

@@ -24,6 +24,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from weirline.functions.names import quote
 from weirline.operators.merge import ACTION, IS_DELETE, MergeRule, merged, net_changes
+from weirline.session import default_settings
 from weirline.storage import Folder, escape_glob
 
 # The innermost folder level. Tags sort in the order of the writes.
@@ -32,6 +33,13 @@ WRITE_TAG = "write_tag"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+# A write's cost is per file as much as per byte. So small partitions are not heaped on one task,
+# and large ones are cut into pieces that still make sizeable files once compressed.
+WRITE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+
 HISTORY_SCHEMA = (
     "table_version bigint, committed_at timestamp, operation string, batch_no bigint,"
     " source_rows bigint, rows_inserted bigint, rows_updated bigint, rows_deleted bigint,"
@@ -211,9 +219,9 @@ class Table:
         measures = [f"count_if({ACTION} = '{a}') AS {name}" for a, name in _ROW_METRICS.items()]
         measures.append(f"collect_set(IF({kept}, {state.partition_sql}, NULL)) AS partitions")
         rows = rows.observe(seen, *map(F.expr, measures)).where(kept).drop(ACTION)
-        rows.selectExpr("*", f"'{tag}' AS {WRITE_TAG}").write.save(
-            self.data_path, "parquet", "append", [*state.partition_columns, WRITE_TAG]
-        )
+        tagged = rows.selectExpr("*", f"'{tag}' AS {WRITE_TAG}")
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            tagged.write.parquet(self.data_path, "append", [*state.partition_columns, WRITE_TAG])
         metrics = dict(seen.get)
         chunks = []
         for partition in map(tuple, metrics.pop("partitions")):

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from http import HTTPStatus
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import urlopen
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +33,25 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REGISTRY_SCHEMA).parquet(escape_glob(path))
 
 
+def fetch_registry(spark: SparkSession, url: str, topic: str) -> DataFrame:
+    """A topic's value subject from a schema registry's REST interface, as a registry table."""
+
+    def get(path: str):
+        with urlopen(f"{url.rstrip('/')}/subjects/{path}", timeout=30) as response:
+            return json.load(response)
+
+    subject = topic + VALUE_SUFFIX
+    versions = f"{quote(subject, safe='')}/versions"
+    try:
+        entries = [get(f"{versions}/{number}") for number in get(versions)]
+    except HTTPError as error:
+        if error.code == HTTPStatus.NOT_FOUND:
+            raise UnknownSubject(topic) from error
+        raise
+    rows = [(entry["id"], subject, entry["version"], entry["schema"], None) for entry in entries]
+    return spark.createDataFrame(rows, REGISTRY_SCHEMA)
+
+
 def value_schemas(registry: DataFrame, topic: str | None = None) -> DataFrame:
     """The versions of all value subjects, or of one topic's, with a ``topic`` column."""
     subject = F.col("subject")

@@ -18,7 +18,7 @@ from weirline.sinks.table import Batch, Table
 from weirline.sinks.writer import TableWriter
 from weirline.sinks.writes import append
 from weirline.sources.log import stream_kafka, stream_log
-from weirline.sources.registry import read_registry
+from weirline.sources.registry import fetch_registry, read_registry
 from weirline.storage import cached
 from weirline.streaming.batching import Cut, at_most
 from weirline.streaming.drain import drain, drain_in_order
@@ -67,9 +67,7 @@ class TopicLoad:
         Messages are read as the newest schema unless ``reader_version`` pins another.
         """
         spark, settings, report = self.spark, self.settings, RunReport()
-        registry = read_registry(spark, settings.registry_path)
-        decoder = Decoder(registry, settings.topic, reader_version)
-        self.writer.check_columns(decoder.record_schema.names)
+        decoder = self._decoder(reader_version)
         handle, cap = partial(self._load_batch, decoder, report), settings.max_offsets_per_trigger
         if settings.bootstrap_servers:
             stream = stream_kafka(spark, settings.bootstrap_servers, settings.topic, cap)
@@ -81,6 +79,16 @@ class TopicLoad:
         log.info("%s finished: %s", settings.job_name, report)
         return report
 
+    def _decoder(self, reader_version: int | None = None) -> Decoder:
+        settings = self.settings
+        if settings.registry_url:
+            registry = fetch_registry(self.spark, settings.registry_url, settings.topic)
+        else:
+            registry = read_registry(self.spark, settings.registry_path)
+        decoder = Decoder(registry, settings.topic, reader_version)
+        self.writer.check_columns(decoder.record_schema.names)
+        return decoder
+
     def _load_batch(
         self, decoder: Decoder, report: RunReport, messages: DataFrame, batch: Batch
     ) -> None:

@@ -18,6 +18,7 @@ from weirline.operators.decode import Decoder
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.joins import join_on
 from weirline.operators.merge import IS_DELETE, MergeRule
+from weirline.session import default_settings
 from weirline.sinks.maintenance import settle
 from weirline.sinks.table import Batch, Table
 from weirline.sinks.writes import append, partitions_of, upsert
@@ -43,7 +44,9 @@ def keep_hourly_volume(changes: DataFrame, summary: Table, checkpoint: str) -> N
         # Its rows are totals, and writing them again is harmless.
         upsert(summary, updated, rule, defer=True, batch=Batch(batch.batch_no))
 
-    drain(counts, checkpoint, write, output_mode="update")
+    # Every state partition writes files in every batch, and these counts need but few.
+    with default_settings(changes.sparkSession, {"spark.sql.shuffle.partitions": "8"}):
+        drain(counts, checkpoint, write, output_mode="update")
     settle(summary)
 
 
