@@ -9,7 +9,7 @@ from tests.support import bag, data_files, frame, plan_of
 from weirline import Table, TableSettings, TableWriter
 from weirline.operators.evolution import IncompatibleSchema
 from weirline.sinks import writes
-from weirline.sinks.table import Batch
+from weirline.sinks.state import Batch
 
 ORDERS = "order_id int, status string, dt string"
 POSITION = "_kafka_partition int, _kafka_offset bigint, _kafka_timestamp bigint"
@@ -214,10 +214,10 @@ def test_a_second_writer_cannot_overwrite_the_firsts_version(spark, writer):
     writer().write(frame(spark, ORDERS))
     table = writer().table
     state = table.state()
-    added, metrics = table.store(state, writes.labelled(frame(spark, ORDERS, (1, "late", MON)), "insert"))
+    staged = writes.stage(table, frame(spark, ORDERS, (1, "late", MON)), ["dt"])
     writer().write(frame(spark, ORDERS, (2, "first", MON)))
     with pytest.raises(FileExistsError):
-        table.commit(state, "WRITE", added, (), metrics)
+        table.commit(state, "WRITE", staged.written)
     assert bag(table.read()) == bag([(2, "first", MON)])
 
 

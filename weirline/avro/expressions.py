@@ -46,10 +46,13 @@ def _encode(value: str, avro: AvroType, source: T.DataType) -> str:
             return _blocks(value, _encode("item", avro.parts[0], source.elementType))
         case "map":
             item = _encode("item.value", avro.parts[0], source.valueType)
-            return _blocks(f"map_entries({value})", f"concat({_sized('binary(item.key)')}, {item})")
+            return _blocks(f"map_entries({value})", f"concat({_sized('item.key')}, {item})")
         case "enum":
-            symbols = ", ".join(map(text_literal, avro.symbols))
-            return _long(f"nullif(array_position(array({symbols}), {value}), 0) - 1")
+            choices = " ".join(
+                f"WHEN {text_literal(symbol)} THEN {_literal(varint(number))}"
+                for number, symbol in enumerate(avro.symbols)
+            )
+            return f"CASE string({value}) {choices} END"
         case "boolean":
             return f"CASE boolean({value}) WHEN true THEN X'01' WHEN false THEN X'00' END"
         case "float":
@@ -57,11 +60,16 @@ def _encode(value: str, avro: AvroType, source: T.DataType) -> str:
         case "double":
             return _ieee(f"double({value})", "java.lang.Double", "doubleToRawLongBits", 8)
         case "int" | "long":
-            return _long(_whole_number(value, avro))
+            most_bytes = 5 if avro.kind == "int" else 10
+            if source == spark_type(avro) and not avro.logical:
+                return _long(value, most_bytes)
+            return _with(_whole_number(value, avro), "number", _long("number", most_bytes))
         case "string":
-            return _sized(f"binary(string({value}))")
+            return _sized(f"string({value})")
+        case "bytes" if avro.digits:
+            return _with(_decimal(value, avro), "content", _sized("content"))
         case "bytes":
-            return _sized(_decimal(value, avro) if avro.digits else f"binary({value})")
+            return _sized(f"binary({value})")
         case _ if avro.digits:
             return _decimal(value, avro)
         case _:
@@ -77,20 +85,42 @@ def _with(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _long(value: str) -> str:
-    zigzag = _with(f"bigint({value})", "n", "shiftleft(n, 1) ^ shiftright(n, 63)")
-    rest = "shiftrightunsigned(z, bit)"
-    byte = f"lpad(hex(({rest} & 127) | IF({rest} BETWEEN 0 AND 127, 0, 128)), 2, '0')"
-    digits = f"array_join(transform(sequence(0, length(bin(z)) - 1, 7), bit -> {byte}), '')"
-    return _with(zigzag, "z", f"unhex(IF(z BETWEEN 0 AND 127, hex(z), {digits}))")
+def _long(value: str, most_bytes: int = 10) -> str:
+    """A number in zigzag form, which interleaves the negative with the positive."""
+    return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))", most_bytes)
+
+
+def _count(value: str) -> str:
+    """``_long`` for an int that is never negative."""
+    return _varint(f"shiftleft(bigint({value}), 1)", most_bytes=5)
+
+
+def _varint(unsigned: str, most_bytes: int) -> str:
+    """Seven bits a byte, lowest first, with the top bit set in all bytes but the last.
+
+    The bytes are worked out five at a time in one long. That takes no loop, so Spark compiles it.
+    """
+
+    def byte(place: int) -> str:
+        if place == 0:
+            return f"({unsigned} & 127 | IF(shiftrightunsigned({unsigned}, 7) = 0, 0, 128))"
+        rest = f"shiftrightunsigned({unsigned}, {7 * place})"
+        return f"least({rest}, {rest} & 127 | 128)"
+
+    def five_bytes(first: int) -> str:
+        word = " | ".join(f"shiftleft({byte(first + n)}, {32 - 8 * n})" for n in range(5))
+        return f"lpad(unhex(hex({word})), 5)"
+
+    padded = ", ".join(map(five_bytes, range(0, most_bytes, 5)))
+    return f"substring(concat({padded}), 1, int((octet_length(bin({unsigned})) + 6) div 7))"
 
 
 def _sized(content: str) -> str:
-    return _with(content, "content", f"concat({_long('length(content)')}, content)")
+    return f"concat({_count(f'octet_length({content})')}, binary({content}))"
 
 
 def _blocks(items: str, encoded_item: str) -> str:
-    block = f"concat({_long('size(parts)')}, unhex(array_join(parts, '')), X'00')"
+    block = f"concat({_count('size(parts)')}, unhex(array_join(parts, '')), X'00')"
     return _with(
         f"transform({items}, item -> hex({encoded_item}))",
         "parts",

@@ -3,93 +3,145 @@
 ``from_json`` and ``get_json_object`` accept single quotes and trailing junk, turn numbers into
 strings and keep parts of cut-off documents. A load must not store guesses, so these expressions
 accept only valid JSON, and give null for a value of another JSON type than the one asked for.
+
+Variant casts guess as well, but two of them together do not. Cast to text, a leaf gives its
+spelling, whatever its type. Cast to bytes, it gives something only if it is a JSON string.
 """
 
 from __future__ import annotations
 
-import re
+import secrets
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirline.functions.names import quote, text_literal
+from weirline.functions.names import column, quote, text_literal, unused_name
+
+_END_MARK = secrets.token_hex(8)
+
+
+class _Value(NamedTuple):
+    """SQL for one JSON value in three forms: as a variant, and cast to text and to bytes."""
+
+    variant: str
+    spelled: str
+    quoted: str
 
-_JSON_KINDS = {T.StringType(): "STRING", T.BooleanType(): "BOOLEAN"}
+    def member(self, key: str) -> _Value:
+        # A path cannot spell every key, so unusual ones are looked up in the object as a map.
+        variant = f"try_element_at({self.members}, {text_literal(key)})"
+        if key.isidentifier():
+            variant = f"try_variant_get({self.variant}, '$.{key}', 'variant')"
+        return _Value(variant, f"{self.spelled}.{quote(key)}", f"{self.quoted}.{quote(key)}")
+
+    def item(self, index: str) -> _Value:
+        items = f"try_cast({self.variant} AS array<variant>)"
+        return _Value(f"{items}[{index}]", f"{self.spelled}[{index}]", f"{self.quoted}[{index}]")
+
+    @property
+    def members(self) -> str:
+        return f"try_cast({self.variant} AS map<string, variant>)"
 
 
 def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``text`` as the variant ``name``: null unless all of it is one JSON value."""
-    # Spark's parser stops after the first value. Placing the text in an array in front of its
-    # own hash makes the parser prove that nothing else came between the two.
-    mark, pair = f"string(xxhash64({quote(text)}))", quote(name)
-    parse = f"""try_parse_json(concat('[', {quote(text)}, ',"', {mark}, '"]'))"""
-    unwrap = f"IF(try_variant_get({pair}, '$[1]', 'string') = {mark}, {_at(pair, '$[0]')}, NULL)"
-    return rows.withColumn(name, F.expr(parse)).withColumn(name, F.expr(unwrap))
+    # Spark's parser stops after the first value. Placing the text in an array in front of a mark
+    # that no text can foresee makes the parser prove that nothing else came between the two.
+    pair = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(f',"{_END_MARK}"]')))
+    is_whole = F.try_variant_get(column(name), "$[1]", "string") == _END_MARK
+    value = F.when(is_whole, F.try_variant_get(column(name), "$[0]", "variant"))
+    return rows.withColumn(name, pair).withColumn(name, value)
+
+
+def scalar_at(parsed: str, path: str, wanted: T.AtomicType) -> Column:
+    """The part of the variant column ``parsed`` at a path like ``$.tags[0]``, if it is ``wanted``."""
+    forms = ("variant", "string", "binary")
+    casts = (f"try_variant_get({quote(parsed)}, {text_literal(path)}, '{f}')" for f in forms)
+    return F.expr(_typed(_Value(*casts), wanted))
 
 
-def typed_value(parsed: str, wanted: T.DataType, path: str | None = None) -> Column:
-    """The variant column ``parsed``, or its part at a path like ``$.tags[0]``, as ``wanted``.
+def with_typed_value(
+    rows: DataFrame, parsed: str, wanted: T.DataType, name: str, fits_name: str | None = None
+) -> DataFrame:
+    """Set column ``name`` to the variant column ``parsed``, as the type ``wanted``.
 
     A struct field that is missing or of another JSON type is null and leaves its siblings intact.
-    An array with such an element is null as a whole, since its positions would mislead.
+    An array with such an element is null as a whole, since its positions would mislead. Column
+    ``fits_name`` tells whether nothing was lost: no unknown key, and no value of another type.
     """
-    return F.expr(_typed(_at(quote(parsed), path) if path else quote(parsed), wanted))
-
-
-def fits(parsed: str, wanted: T.DataType) -> Column:
-    """Whether ``typed_value`` keeps all of a variant: no unknown key and no other type."""
-    return F.expr(_fits(quote(parsed), wanted))
-
-
-def _typed(value: str, wanted: T.DataType) -> str:
-    if isinstance(wanted, T.StructType):
-        fields = (
-            f"{text_literal(f.name)}, {_typed(_member(value, f.name), f.dataType)}" for f in wanted
-        )
-        return f"IF({_as(value, 'struct<>')} IS NULL, NULL, named_struct({', '.join(fields)}))"
-    kind = f"schema_of_variant({value})"
-    if isinstance(wanted, T.ArrayType):
-        if wanted.elementType not in _JSON_KINDS:
-            items, typed = _as(value, "array<variant>"), _typed("item", wanted.elementType)
-            none_lost = f"forall({items}, item -> is_variant_null(item) OR {typed} IS NOT NULL)"
-            return f"IF({none_lost}, transform({items}, item -> {typed}), NULL)"
-        matches = f"{kind} IN ('ARRAY<{_JSON_KINDS[wanted.elementType]}>', 'ARRAY<VOID>')"
-    elif isinstance(wanted, T.IntegralType):
-        matches = f"{kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL(%,0)'"
-    elif isinstance(wanted, T.NumericType):
-        matches = f"{kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%'"
-    elif isinstance(wanted, T.MapType):
-        matches = "true"
-    else:
-        matches = f"{kind} = '{_JSON_KINDS.get(wanted, 'STRING')}'"
-    return f"IF({matches}, {_as(value, wanted.simpleString())}, NULL)"
-
-
-def _fits(value: str, wanted: T.DataType) -> str:
-    if isinstance(wanted, T.StructType):
-        known = ", ".join(map(text_literal, wanted.names))
-        members = f"map_entries({_as(value, 'map<string, variant>')})"
-        checks = [f"forall({members}, m -> m.key IN ({known}) OR is_variant_null(m.value))"]
-        whole = " AND ".join(checks + [_fits(_member(value, f.name), f.dataType) for f in wanted])
-    elif isinstance(wanted, T.ArrayType):
-        items = _as(value, "array<variant>")
-        whole = f"forall({items}, item -> {_fits('item', wanted.elementType)})"
-    else:
-        whole = f"{_typed(value, wanted)} IS NOT NULL"
-    return f"({value} IS NULL OR is_variant_null({value}) OR coalesce({whole}, false))"
-
-
-def _at(value: str, path: str) -> str:
-    return f"try_variant_get({value}, {text_literal(path)}, 'variant')"
-
-
-def _as(value: str, type_name: str) -> str:
-    return f"try_variant_get({value}, '$', '{type_name}')"
-
-
-def _member(value: str, key: str) -> str:
-    """A path cannot spell every key, so unusual ones are looked up in the object as a map."""
-    if re.fullmatch(r"\w+", key):
-        return _at(value, f"$.{key}")
-    return f"try_element_at({_as(value, 'map<string, variant>')}, {text_literal(key)})"
+    spelled, quoted = unused_name("_spelled", rows), unused_name("_quoted", rows)
+    casts = {
+        spelled: column(parsed).try_cast(_with_leaves(wanted, T.StringType())),
+        quoted: column(parsed).try_cast(_with_leaves(wanted, T.BinaryType())),
+    }
+    value = _Value(quote(parsed), spelled, quoted)
+    results = {name: F.expr(_typed(value, wanted))}
+    if fits_name:
+        results[fits_name] = F.expr(_fits(value, wanted))
+    return rows.withColumns(casts).withColumns(results).drop(spelled, quoted)
+
+
+def _with_leaves(shape: T.DataType, leaf: T.DataType) -> T.DataType:
+    match shape:
+        case T.StructType():
+            fields = [T.StructField(f.name, _with_leaves(f.dataType, leaf)) for f in shape]
+            return T.StructType(fields)
+        case T.ArrayType():
+            return T.ArrayType(_with_leaves(shape.elementType, leaf))
+        case T.MapType():
+            return T.MapType(T.StringType(), _with_leaves(shape.valueType, leaf))
+    return leaf
+
+
+def _typed(value: _Value, wanted: T.DataType, depth: int = 0) -> str:
+    _, spelled, quoted = value
+    index = f"_index{depth}"
+    match wanted:
+        case T.StructType():
+            fields = ", ".join(
+                f"{text_literal(f.name)}, {_typed(value.member(f.name), f.dataType, depth)}"
+                for f in wanted
+            )
+            return f"IF({spelled} IS NULL, NULL, named_struct({fields}))"
+        case T.ArrayType(elementType=T.StringType()):
+            return f"IF(CAST({quoted} AS array<string>) = {spelled}, {spelled}, NULL)"
+        case T.ArrayType():
+            item = _typed(value.item(index), wanted.elementType, depth + 1)
+            none_lost = _for_all(spelled, index, f"{spelled}[{index}] IS NULL OR {item} IS NOT NULL")
+            return f"IF({none_lost}, transform({spelled}, (_, {index}) -> {item}), NULL)"
+        case T.MapType():
+            item = _typed(value.item(index), wanted.valueType, depth + 1)
+            return f"transform_values({spelled}, ({index}, _) -> {item})"
+        case T.BooleanType():
+            return f"IF({quoted} IS NULL AND {spelled} IN ('true', 'false'), {spelled} = 'true', NULL)"
+        case T.NumericType():
+            return f"IF({quoted} IS NULL, try_cast({spelled} AS {wanted.simpleString()}), NULL)"
+    return f"try_cast(string({quoted}) AS {wanted.simpleString()})"
+
+
+def _fits(value: _Value, wanted: T.DataType, depth: int = 0) -> str:
+    index = f"_index{depth}"
+    match wanted:
+        case T.StructType():
+            known = ", ".join(map(text_literal, wanted.names))
+            is_kept = f"entry.key IN ({known}) OR is_variant_null(entry.value)"
+            checks = [f"forall(map_entries({value.members}), entry -> {is_kept})"]
+            checks += [_fits(value.member(f.name), f.dataType, depth) for f in wanted]
+            whole = " AND ".join(checks)
+        case T.ArrayType():
+            item_fits = _fits(value.item(index), wanted.elementType, depth + 1)
+            whole = _for_all(value.spelled, index, item_fits)
+        case T.MapType():
+            item = value.item(index)._replace(variant=f"{value.members}[{index}]")
+            item_fits = _fits(item, wanted.valueType, depth + 1)
+            whole = f"forall(map_keys({value.spelled}), {index} -> {item_fits})"
+        case _:
+            return f"({value.spelled} IS NULL OR {_typed(value, wanted)} IS NOT NULL)"
+    is_absent = f"coalesce(to_json({value.variant}), 'null') = 'null'"
+    return f"IF({value.spelled} IS NULL, {is_absent}, {whole})"
+
+
+def _for_all(items: str, index: str, condition: str) -> str:
+    return f"NOT array_contains(transform({items}, (_, {index}) -> {condition}), false)"

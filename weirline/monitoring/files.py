@@ -15,9 +15,9 @@ from weirline.operators.dedup import latest_per_key
 from weirline.operators.joins import join_on
 from weirline.operators.ordering import running_total
 from weirline.operators.packing import MAX_ITEMS_PER_TASK, pack_in_order
+from weirline.sinks.layout import SMALL_FILE_BYTES
 from weirline.storage import materialize
 
-SMALL_FILE_BYTES = 32 << 20
 REWRITE_JOB_BYTES = 1 << 30
 
 _FILE = ["table_name", "file_path"]

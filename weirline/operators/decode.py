@@ -158,14 +158,17 @@ def _decode_batches(
             yield _outcome(result, messages, reason="bad_body", writer_version=version)
             continue
         records, intact = columns.read_records(messages["msg_value"], HEADER_BYTES, writer, reader)
-        yield _outcome(result, messages.filter(~intact), reason="bad_body", writer_version=version)
-        decoded = messages.drop_columns("msg_value")
+        # Marking the few damaged messages in place spares a copy of all the others.
+        damaged = pa.array(np.arange(len(messages), dtype=np.int32), mask=intact)
+        found = {
+            "msg_value": messages["msg_value"].take(damaged),
+            "reason": pa.repeat("bad_body", len(messages)).take(damaged),
+        }
         if "record" in result.names:
             wanted = list(result.field("record").type)
             values = [records.field(field.name) for field in wanted]
-            record = pa.StructArray.from_arrays(values, fields=wanted)
-            decoded = decoded.append_column("record", record)
-        yield _outcome(result, decoded.filter(intact), writer_version=version)
+            found["record"] = pa.StructArray.from_arrays(values, fields=wanted, mask=pa.array(~intact))
+        yield _outcome(result, messages, writer_version=version, **found)
 
 
 def _by_writer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -177,16 +180,17 @@ def _by_writer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.take(rows) for rows in groups if rows.size)
 
 
-def _outcome(result: pa.Schema, messages: pa.RecordBatch, **constants) -> pa.RecordBatch:
-    """``messages`` in the result's columns; ``constants`` fill some, and absent ones are null."""
+def _outcome(result: pa.Schema, messages: pa.RecordBatch, **found) -> pa.RecordBatch:
+    """``messages`` in the result's columns. ``found`` gives arrays or constants for some of them."""
+    given = dict(zip(messages.schema.names, messages.columns, strict=True)) | found
     values = []
     for field in result:
-        if field.name in constants:
-            values.append(pa.repeat(pa.scalar(constants[field.name], field.type), len(messages)))
-        elif field.name in messages.schema.names:
-            values.append(messages[field.name].cast(field.type))
-        else:
-            values.append(pa.nulls(len(messages), field.type))
+        value = given.get(field.name)
+        if value is None:
+            value = pa.nulls(len(messages), field.type)
+        elif not isinstance(value, pa.Array):
+            value = pa.repeat(pa.scalar(value, field.type), len(messages))
+        values.append(value if value.type == field.type else value.cast(field.type))
     return pa.RecordBatch.from_arrays(values, schema=result)
 
 

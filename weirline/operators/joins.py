@@ -1,15 +1,19 @@
-"""Joins with the two properties that change data needs: null keys match, hot keys split."""
+"""Joins with the properties that change data needs: null keys match, and hot keys split."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from weirline.functions.names import quote, unused_name
+from weirline.functions.names import column, quote, unused_name
 
 MAX_BROADCAST_ROWS = 100_000
+SALTS = 4_096
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -23,6 +27,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
+def offset_salt(offset: str) -> Column:
+    """A number that splits a hot key's changes into up to ``SALTS`` parts, by their ``offset``.
+
+    Close offsets share a part, so an ordinary key's few changes mostly stay together, and the
+    copies of one change always do.
+    """
+    return F.pmod(F.hash(F.shiftright(column(offset), 12)), F.lit(SALTS))
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """Python tuples as a DataFrame whose size Spark knows, and broadcasts only if that is small."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
     """Narrow ``rows`` as an in-memory table if there are at most ``max_rows``, else None."""
     head = rows.limit(max_rows + 1).toArrow()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirline.functions.json_values import fits, typed_value, with_parsed_json
+from weirline.functions.json_values import with_parsed_json, with_typed_value
 from weirline.functions.names import column, unused_name
 
 # A JSON column with more paths than this uses keys as data, and is no case for a struct.
@@ -28,12 +28,13 @@ def parse_struct(
 
     With ``misfit_column``, the text is kept there whenever the struct does not hold all of it.
     """
-    parsed = unused_name("_parsed", rows)
-    results = {name: typed_value(parsed, struct)}
+    parsed, typed, fits = (unused_name(wish, rows) for wish in ("_parsed", "_typed", "_fits"))
+    rows = with_parsed_json(rows, name, parsed)
+    rows = with_typed_value(rows, parsed, struct, typed, fits if misfit_column else None)
+    results = {name: F.col(typed)}
     if misfit_column:
-        lossy = F.isnull(parsed) | ~fits(parsed, struct)
-        results[misfit_column] = F.when(lossy, column(name))
-    return with_parsed_json(rows, name, parsed).withColumns(results).drop(parsed)
+        results[misfit_column] = F.when(F.isnull(parsed) | ~F.col(fits), column(name))
+    return rows.withColumns(results).drop(parsed, typed, fits)
 
 
 def field_inventory(rows: DataFrame, name: str, seen_at: str) -> DataFrame:

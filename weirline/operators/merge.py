@@ -1,11 +1,11 @@
-"""Upserts as joins: what a run of changes amounts to, and what it does to stored rows."""
+"""Upserts as DataFrame steps: what a run of changes amounts to, and what it does to stored rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -18,6 +18,8 @@ from weirline.operators.joins import join_on
 IS_DELETE = "_weirline_delete"
 # What a merge did to a row: 'insert', 'update', 'delete' or 'copy'.
 ACTION = "_weirline_action"
+# Where a row of a merge comes from: 0 for the table, and 1, 2, ... for the batches in their order.
+TURN = "_weirline_turn"
 
 
 class MergeRule(NamedTuple):
@@ -37,12 +39,23 @@ class MergeRule(NamedTuple):
         return set(partition_columns) <= set(self.delete_on or self.match_on)
 
     def recency(self, rows: DataFrame) -> list[Column]:
+        """The values by which one image of a row counts as newer than another."""
         return [
             parse_time(name) if rows.schema[name].dataType == StringType() else column(name)
             for name in self.newer_by
         ]
 
 
+def labelled(rows: DataFrame, action: str) -> DataFrame:
+    """``rows``, all with the same ``ACTION``."""
+    return rows.selectExpr("*", f"'{action}' AS {ACTION}")
+
+
+def surviving(rows: DataFrame) -> DataFrame:
+    """The rows of a merge that the table holds afterwards."""
+    return rows.where(f"{ACTION} != 'delete'").drop(ACTION)
+
+
 def net_changes(changes: DataFrame, rule: MergeRule, order: Sequence[str]) -> DataFrame:
     """Reduce changes that apply in ascending ``order`` to those that have a lasting effect.
 
@@ -56,12 +69,9 @@ def net_changes(changes: DataFrame, rule: MergeRule, order: Sequence[str]) -> Da
     if not rule.delete_on:
         return winners(changes)
     deletes = latest_per_key(changes.where(IS_DELETE), rule.delete_on, order)
-    position, deleted_at = F.struct(*map(column, order)), unused_name("_deleted_at", changes)
 
     def not_deleted(images: DataFrame) -> DataFrame:
-        marks = deletes.select(*map(column, rule.delete_on), position.alias(deleted_at))
-        marked = join_on(images, marks, rule.delete_on, "left")
-        return marked.where(F.isnull(deleted_at) | (position >= F.col(deleted_at))).drop(deleted_at)
+        return _flag_deleted(images, deletes, rule, order).where(f"NOT {IS_DELETE}")
 
     images = changes.where(f"{IS_DELETE} IS NOT TRUE")
     # Picking winners first shrinks hot keys before the join. That is only sound if the winner is
@@ -71,7 +81,7 @@ def net_changes(changes: DataFrame, rule: MergeRule, order: Sequence[str]) -> Da
 
 
 def merge_rows(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """Apply net changes to stored rows, and label each resulting row with its ``ACTION``.
+    """Apply net changes to any stored rows, and label each resulting row with its ``ACTION``.
 
     A matched row takes every column that the changes have, nulls included, and keeps the others.
     Stored repeats stay repeated. Deleted rows are labelled, not dropped, so they can be counted.
@@ -107,10 +117,54 @@ def merge_rows(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFr
         join_on(marked, images, rule.match_on, "left")
         .withColumn(ACTION, action)
         .selectExpr(*values.values(), ACTION)
-        .unionByName(inserted.selectExpr("*", f"'insert' AS {ACTION}"), allowMissingColumns=True)
+        .unionByName(labelled(inserted, "insert"), allowMissingColumns=True)
+    )
+
+
+def images_in_turn(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """The images among stored rows and changes, with ``IS_DELETE`` set where a delete follows."""
+    if not rule.delete_on:
+        return rows.withColumn(IS_DELETE, F.lit(False))
+    deletes = rows.where(IS_DELETE).groupBy(*map(column, rule.delete_on))
+    images = rows.where(f"{IS_DELETE} IS NOT TRUE")
+    return _flag_deleted(images, deletes.agg(F.max(TURN).alias(TURN)), rule, [TURN])
+
+
+def merge_unique(
+    images: DataFrame, rule: MergeRule, kept: Sequence[str], grouped_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``merge_rows``, in one shuffle, for a table and batches that hold each match once.
+
+    ``images`` comes from ``images_in_turn``. A match has at most one image per turn, so none can
+    be hot. The batches lack the columns ``kept``, which stay as stored. If the images are already
+    spread by columns that the match determines, naming them in ``grouped_by`` saves the shuffle.
+    """
+    rank, stored = unused_name("_rank", images), unused_name("_stored", images)
+    winner_first = Window.partitionBy(*map(column, (*rule.match_on, *grouped_by))).orderBy(
+        IS_DELETE, *map(F.desc, rule.recency(images)), F.desc(TURN)
+    )
+    whole_match = winner_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stored_values = f"IF({TURN} = 0 AND NOT {IS_DELETE}, struct({', '.join(map(quote, kept))}), NULL)"
+    action = f"""CASE WHEN {IS_DELETE} THEN 'delete' WHEN {TURN} = 0 THEN 'copy'
+                      WHEN {stored} IS NULL THEN 'insert' ELSE 'update' END"""
+    return (
+        images.withColumns(
+            {
+                rank: F.row_number().over(winner_first),
+                stored: F.first(F.expr(stored_values), ignorenulls=True).over(whole_match),
+            }
+        )
+        .where(f"IF({IS_DELETE}, {TURN} = 0, {rank} = 1)")
+        .withColumns({ACTION: F.expr(action), **{name: F.col(stored)[name] for name in kept}})
+        .drop(rank, stored, IS_DELETE, TURN, *grouped_by)
     )
 
 
-def merged(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """The rows that a table holds once net changes are applied to it."""
-    return merge_rows(stored, changes, rule).where(f"{ACTION} != 'delete'").drop(ACTION)
+def _flag_deleted(
+    images: DataFrame, last_deletes: DataFrame, rule: MergeRule, order: Sequence[str]
+) -> DataFrame:
+    position, deleted_at = F.struct(*map(column, order)), unused_name("_deleted_at", images)
+    marks = last_deletes.select(*map(column, rule.delete_on), position.alias(deleted_at))
+    is_deleted = (position < F.col(deleted_at)).eqNullSafe(True)
+    marked = join_on(images, marks, rule.delete_on, "left")
+    return marked.withColumn(IS_DELETE, is_deleted).drop(deleted_at)

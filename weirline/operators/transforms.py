@@ -45,7 +45,7 @@ def drop_matching_rows(rows: DataFrame, settings: Mapping[str, str]) -> DataFram
     return rows.where(~column(name).cast("string").eqNullSafe(value))
 
 
-_BUILT_IN = {
+BUILT_IN = {
     step.__name__: step for step in (add_partition_column, add_event_time, drop_matching_rows)
 }
 
@@ -59,8 +59,8 @@ def required(settings: Mapping[str, str], *names: str) -> list[str]:
 
 def load_transform(name: str) -> Transform:
     """Find a transform by name. A class is instantiated here, so once per run."""
-    if name in _BUILT_IN:
-        return _BUILT_IN[name]
+    if name in BUILT_IN:
+        return BUILT_IN[name]
     try:
         found = pkgutil.resolve_name(name)
         step = found().apply if inspect.isclass(found) else found

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from weirline.plans import shop
 from weirline.plans.loads import ORDER_ITEM_COLUMNS, cap_for_batches
 from weirline.sinks.maintenance import maintain
-from weirline.sinks.table import Batch, Table
+from weirline.sinks.state import Batch
+from weirline.sinks.table import Table
 from weirline.sinks.writes import append, merge_deferred
 from weirline.sources.log import as_change_rows, stream_files, stream_log
 from weirline.storage import work_folder
@@ -74,10 +75,10 @@ def upsert_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = stream_files(spark, source, shop.SCHEMAS["order_changes"])
         stream = stream.select("batch_no", "log_partition", "log_offset", "log_time", *columns)
 
-        def write(rows: DataFrame, batch: Batch) -> None:
-            writer.write(as_change_rows(rows.drop("batch_no")), batch)
+        def prepare(rows: DataFrame, batch: Batch) -> Callable[[], None]:
+            return writer.prepare(as_change_rows(rows.drop("batch_no")), batch)
 
-        drain_in_order(stream, checkpoint, as_delivered, write)
+        drain_in_order(stream, checkpoint, as_delivered, prepare)
         maintain(table, writer.settings)
 
     restart_until_done(run)
@@ -191,12 +192,13 @@ def bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     cap = max(100, cap_for_batches(spark, data_dir, "shop.orders", 5))
     settings = shop.job(spark, data_dir, "orders", max_offsets_per_trigger=cap)
     table = Table(spark, settings.target_path)
+    writer = shop.writer(table, partition_columns=())
 
-    def record(positions: DataFrame, batch: Batch) -> None:
-        append(table, positions.withColumn("batch_no", F.lit(batch.batch_no)), batch=batch)
+    def record(positions: DataFrame, batch: Batch) -> Callable[[], None]:
+        return writer.prepare(positions.withColumn("batch_no", F.lit(batch.batch_no)), batch)
 
     stream = stream_log(spark, settings.log_path, settings.topic)
     positions = stream.select("log_partition", "log_offset", "log_time")
     cut = at_most(settings.max_offsets_per_trigger)
-    drain_in_order(positions, settings.checkpoint_path, cut, record)
+    drain_in_order(positions, settings.checkpoint_path, cut, record, writer.batches_in_flight)
     return table.read("log_partition int, log_offset bigint, log_time timestamp, batch_no bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from weirline.functions.json_values import typed_value, with_parsed_json
+from weirline.functions.json_values import scalar_at, with_parsed_json
 from weirline.operators.joins import join_on
 from weirline.operators.json_columns import field_inventory, parse_struct
 from weirline.operators.transforms import add_partition_column, required
@@ -45,7 +45,7 @@ def json_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone": "$.ship_to.zone",
         "first_tag": "$.tags[0]",
     }
-    values = {name: typed_value("parsed", StringType(), path) for name, path in paths.items()}
+    values = {name: scalar_at("parsed", path, StringType()) for name, path in paths.items()}
     return with_parsed_json(table.read(), "metadata", "parsed").withColumns(values).drop("parsed")
 
 

@@ -31,6 +31,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Streams then share compiled code and Python workers instead of each starting anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("weirline")
     return builder.config(map={**defaults, **_LOCAL_FILES, **(settings or {})}).getOrCreate()

@@ -7,7 +7,8 @@ import tomllib
 from collections.abc import Callable, Mapping
 from dataclasses import MISSING, dataclass, field, fields, replace
 from pathlib import Path
-from typing import Any, NamedTuple, Self
+from types import UnionType
+from typing import Any, NamedTuple, Self, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ class TableSettings:
     apply_deletes: bool = False
     evolve_schema: bool = True
     defer_merges: bool = False
+    batches_in_flight: int | None = None
 
     json_columns: Mapping[str, str] = field(default_factory=dict)
     transforms: tuple[str, ...] = ()
@@ -90,11 +92,13 @@ class TableSettings:
     vacuum_retention_hours: int = 168
 
     def __post_init__(self) -> None:
-        for setting in fields(self):
-            if isinstance(value := getattr(self, setting.name), list):
-                object.__setattr__(self, setting.name, tuple(value))
-        mistyped = [f.name for f in fields(self) if not _has_type(getattr(self, f.name), f.type)]
-        if problems := mistyped or self._problems():
+        declared = get_type_hints(type(self))
+        for name in declared:
+            if isinstance(getattr(self, name), list):
+                object.__setattr__(self, name, tuple(getattr(self, name)))
+        mistyped = [name for name in declared if not _has_type(getattr(self, name), declared[name])]
+        problems = mistyped or self._problems()
+        if problems:
             raise InvalidSettings(problems)
 
     def _problems(self) -> list[str]:
@@ -102,6 +106,8 @@ class TableSettings:
         modes = {mode.partition("<")[0] for mode in self.json_columns.values()}
         if not modes <= {"string", "struct"}:
             problems.append("json_columns")
+        if self.batches_in_flight is not None and self.batches_in_flight < 1:
+            problems.append("batches_in_flight")
         if self.write_mode == "append":
             problems += [name for name in ("newer_by", "apply_deletes") if getattr(self, name)]
         return problems
@@ -141,14 +147,16 @@ class JobSettings(TableSettings):
         return replace(self, **{name: f"{folder}/{paths[name]}" for name in relative})
 
 
-def _has_type(value: Any, annotation: str) -> bool:
-    if value is None:
-        return annotation.endswith("| None")
-    if annotation.startswith("tuple"):
+def _has_type(value: Any, declared: Any) -> bool:
+    """Whether a setting has its declared type. Lists and maps only ever hold texts."""
+    kind = get_origin(declared)
+    if kind is UnionType:
+        return any(_has_type(value, option) for option in get_args(declared))
+    if kind is tuple:
         return isinstance(value, tuple) and all(isinstance(item, str) for item in value)
-    if annotation.startswith("Mapping"):
-        return isinstance(value, Mapping) and all(isinstance(v, str) for v in value.values())
-    return annotation.split()[0] == type(value).__name__
+    if kind is Mapping:
+        return isinstance(value, Mapping) and all(isinstance(item, str) for item in value.values())
+    return type(value) is declared
 
 
 def read_settings(path: str | Path) -> list[JobSettings]:

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.names import quote
-from weirline.monitoring.files import SMALL_FILE_BYTES, expired_files
-from weirline.operators.joins import join_on
+from weirline.monitoring.files import expired_files
+from weirline.operators.joins import join_on, small_table
+from weirline.operators.merge import labelled
 from weirline.settings import TableSettings
-from weirline.sinks.table import Chunk, Partition, Table
-from weirline.sinks.writes import labelled, merge_deferred
+from weirline.sinks import layout
+from weirline.sinks.state import Chunk, by_partition, total_size
+from weirline.sinks.table import WRITE_TAG, Table, rebalanced
+from weirline.sinks.writes import merge_deferred
 from weirline.storage import escape_glob
 
-TARGET_FILE_BYTES = 256 << 20
 # A partition is rewritten for its deferred changes if it is no larger than this, or if the
 # changes amount to this share of it. A few late rows do not cost a rewrite of a whole day.
 CHEAP_REWRITE_BYTES = 1 << 30
@@ -45,26 +42,34 @@ def settle(table: Table, cheap_bytes: int = CHEAP_REWRITE_BYTES) -> None:
         return
 
     def pays(changes: list[Chunk], stored: list[Chunk]) -> bool:
-        return _size(stored) <= max(cheap_bytes, _size(changes) / WORTHWHILE_CHANGE_SHARE)
+        return total_size(stored) <= max(cheap_bytes, total_size(changes) / WORTHWHILE_CHANGE_SHARE)
 
-    if state.deferred_rule.stays_within(state.partition_columns):
-        stored, deferred = _by_partition(state.settled()), _by_partition(state.deferred)
+    if state.changes_stay_put:
+        stored, deferred = by_partition(state.settled()), by_partition(state.deferred)
         due = {part for part, changes in deferred.items() if pays(changes, stored[part])}
-        waiting = [c for part, cs in deferred.items() if part not in due and cs[1:] for c in cs]
         merge_deferred(table, due)
+        waiting = by_partition(table.state().deferred).values()
+        _bundle(table, [chunk for chunks in waiting if len(chunks) > 1 for chunk in chunks])
     elif pays(state.deferred, state.settled()):
-        waiting = []
         merge_deferred(table)
     else:
-        waiting = state.deferred
-    if len({chunk.tag for chunk in waiting}) > 1:
-        state = table.state()
-        added, metrics = table.store(state, labelled(table.deferred_changes(state, waiting), "copy"))
-        table.commit(state, "OPTIMIZE", [c._replace(deferred=True) for c in added], waiting, metrics)
+        _bundle(table, state.deferred)
+
+
+def _bundle(table: Table, changes: list[Chunk]) -> None:
+    """Replace the deferred changes of several writes by their net effect, which reads faster."""
+    if len({chunk.tag for chunk in changes}) < 2:
+        return
+    state, chosen = table.state(), set(changes)
+    in_order = [chunk for chunk in state.deferred if chunk in chosen]
+    rows = rebalanced(labelled(table.net_changes(state, in_order), "copy"), state)
+    table.commit(state, "OPTIMIZE", table.store(state, rows).flagged(deferred=True), changes)
 
 
 def compact(
-    table: Table, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
+    table: Table,
+    small_bytes: int = layout.SMALL_FILE_BYTES,
+    target_bytes: int = layout.TARGET_FILE_BYTES,
 ) -> None:
     """Rewrite each partition's small files as few large ones, without changing any row.
 
@@ -73,38 +78,24 @@ def compact(
     state = table.state()
     if state is None:
         return
-    small = _by_partition(c for c in state.settled() if c.size < c.files * small_bytes)
-    file_counts = {}
-    for partition, chunks in small.items():
-        wanted = math.ceil(_size(chunks) / target_bytes)
-        done = len(chunks) == 1 and chunks[0].compacted
-        if wanted < sum(chunk.files for chunk in chunks) and not done:
-            file_counts[partition] = wanted
-    if not file_counts:
+    small = [chunk for chunk in state.settled() if chunk.size < chunk.files * small_bytes]
+    counts, removed = layout.file_counts(table.spark, small, target_bytes), []
+    for partition, chunks in by_partition(small).items():
+        already_done = len(chunks) == 1 and chunks[0].compacted
+        if already_done or counts[partition] >= sum(chunk.files for chunk in chunks):
+            del counts[partition]
+        else:
+            removed += chunks
+    if not removed:
         return
 
-    # Each new file gets a task of its own. Rows are dealt out by their place in the old files,
-    # which is even however the values are skewed, and the same when a task is retried.
-    *first_tasks, tasks = accumulate(file_counts.values(), initial=0)
-    layout = table.spark.createDataFrame(
-        pa.table(
-            {
-                "_partition": pa.array(file_counts.keys(), pa.list_(pa.string())),
-                "_first_task": first_tasks,
-                "_tasks": list(file_counts.values()),
-            }
-        )
-    )
-    removed = [chunk for partition in file_counts for chunk in small[partition]]
-    place = "xxhash64(_metadata.file_path, _metadata.row_index div 1024) AS _place"
-    rows = (
-        table.scan(state, removed, f"{state.partition_sql} AS _partition", place)
-        .join(layout, "_partition")
-        .repartitionById(tasks, F.expr("int(_first_task + pmod(_place, _tasks))"))
-        .selectExpr(*map(quote, state.schema.names))
-    )
-    added, metrics = table.store(state, labelled(rows, "copy"), rebalance=False)
-    table.commit(state, "OPTIMIZE", [c._replace(compacted=True) for c in added], removed, metrics)
+    # Rows are dealt out by their place in the old files, which is even however the values are
+    # skewed, and the same when a task is retried.
+    place = "xxhash64(_metadata.file_path, _metadata.row_index div 1024) AS _weirline_place"
+    rows = table.scan(state, removed, place)
+    rows = layout.spread_over_files(rows, state, counts, F.col("_weirline_place"))
+    rows = labelled(rows.selectExpr(*map(quote, state.schema.names)), "copy")
+    table.commit(state, "OPTIMIZE", table.store(state, rows).flagged(compacted=True), removed)
 
 
 def vacuum(
@@ -150,34 +141,22 @@ def file_actions(table: Table, listing: DataFrame) -> DataFrame:
         """inline(concat(transform(added, f -> struct('add' AS file_action, f AS folder)),
                          transform(removed, f -> struct('remove' AS file_action, f AS folder))))""",
     )
-    in_folders = listing.withColumn("folder", F.regexp_replace("file_path", "/[^/]*$", ""))
+    # Only the files that bear the tag of their folder's write were ever part of the table.
+    own_files = listing.where(F.col("file_path").rlike(rf"^{WRITE_TAG}=(\w+)/(.*/)?part-\1-[^/]*$"))
+    in_folders = own_files.withColumn("folder", F.regexp_replace("file_path", "/[^/]*$", ""))
     return join_on(in_folders, folders, ["folder"], "inner").drop("folder", "modified_at")
 
 
 def partition_files(table: Table) -> DataFrame:
     """Each partition's values with its number of data ``files`` in use and their ``size_bytes``."""
     state = table.state()
-    chunks = _by_partition(state.chunks)
-    usage = pa.table(
-        {
-            "parts": pa.array(chunks.keys(), pa.list_(pa.string())),
-            "files": pa.array((sum(c.files for c in group) for group in chunks.values()), "int64"),
-            "size_bytes": pa.array(map(_size, chunks.values()), "int64"),
-        }
-    )
+    usage = [
+        (partition, sum(chunk.files for chunk in chunks), total_size(chunks))
+        for partition, chunks in by_partition(state.chunks).items()
+    ]
     values = [
         F.get("parts", index).cast(state.schema[name].dataType).alias(name)
         for index, name in enumerate(state.partition_columns)
     ]
-    return table.spark.createDataFrame(usage).select(*values, "files", "size_bytes")
-
-
-def _by_partition(chunks: Iterable[Chunk]) -> dict[Partition, list[Chunk]]:
-    grouped = defaultdict(list)
-    for chunk in chunks:
-        grouped[chunk.partition].append(chunk)
-    return grouped
-
-
-def _size(chunks: Iterable[Chunk]) -> int:
-    return sum(chunk.size for chunk in chunks)
+    usage = small_table(table.spark, usage, "parts array<string>, files bigint, size_bytes bigint")
+    return usage.select(*values, "files", "size_bytes")

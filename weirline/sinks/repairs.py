@@ -12,11 +12,10 @@ from pyspark.sql.types import StructField, StructType
 from weirline.functions.names import column
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.evolution import conform, evolve
-from weirline.operators.merge import ACTION
-from weirline.sinks.table import WRITE_TAG, Table
+from weirline.operators.merge import ACTION, labelled
+from weirline.sinks.table import WRITE_TAG, Table, rebalanced
 from weirline.sinks.writes import (
     chunks_of,
-    labelled,
     merge_deferred,
     partitions_of,
     with_stored_partition_values,
@@ -33,14 +32,15 @@ def remove_duplicates(
     """
     merge_deferred(table)
     state = table.state()
-    match_on = list(dict.fromkeys((*keys, *state.partition_columns)))
+    match_on = tuple(dict.fromkeys((*keys, *state.partition_columns)))
     copies = table.read().groupBy(*map(column, match_on)).agg(F.count("*").alias("copies"))
     repeated = materialize(copies.where("copies > 1"), "duplicates")
-    if removed := state.settled(partitions_of(state, repeated)):
+    removed = state.settled(partitions_of(state, repeated))
+    if removed:
         kept = latest_per_key(table.scan(state, removed), match_on, order)
-        added, metrics = table.store(state, labelled(kept, "copy"))
-        metrics["rows_deleted"] = repeated.selectExpr("sum(copies - 1)").first()[0]
-        table.commit(state, "REPAIR", added, removed, metrics)
+        written = table.store(state, rebalanced(labelled(kept, "copy"), state))
+        written = written.counting(delete=repeated.selectExpr("sum(copies - 1)").first()[0])
+        table.commit(replace(state, unique_on=match_on), "REPAIR", written, removed)
     return repeated
 
 
@@ -58,12 +58,14 @@ def move_misplaced_rows(table: Table, partition_column: str, right_value: Column
         return
     trail = {"moved": F.lit(True), f"old_{partition_column}": stored_value}
     rows = table.scan(state, removed)
-    state = replace(state, schema=evolve(state.schema, rows.withColumns(trail).schema))
+    schema = evolve(state.schema, rows.withColumns(trail).schema)
     changes = {name: F.when(misplaced, new).otherwise(column(name)) for name, new in trail.items()}
-    changes |= {partition_column: right_value, ACTION: F.when(misplaced, "update").otherwise("copy")}
-    rows = conform(rows, state.schema).withColumns(changes)
-    added, metrics = table.store(state, with_stored_partition_values(rows, [partition_column]))
-    table.commit(state, "REPAIR", added, removed, metrics)
+    changes[partition_column] = right_value
+    changes[ACTION] = F.when(misplaced, "update").otherwise("copy")
+    rows = conform(rows, schema).withColumns(changes)
+    rows = with_stored_partition_values(rows, [partition_column])
+    state = replace(state, schema=schema, unique_on=())
+    table.commit(state, "REPAIR", table.store(state, rebalanced(rows, state)), removed)
 
 
 def fold_renamed_column(table: Table, old: str, new: str) -> None:
@@ -86,6 +88,5 @@ def fold_renamed_column(table: Table, old: str, new: str) -> None:
             ACTION: F.when(filled, "update").otherwise("copy"),
         }
     )
-    state = replace(before, schema=schema)
-    added, metrics = table.store(state, rows.drop(old))
-    table.commit(state, "MIGRATE", added, removed, metrics)
+    state = replace(before, schema=schema, unique_on=())
+    table.commit(state, "MIGRATE", table.store(state, rebalanced(rows.drop(old), state)), removed)

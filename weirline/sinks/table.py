@@ -1,44 +1,41 @@
 """A target table: partitioned Parquet, plus a history that names the folders in use.
 
-    <table>/data/dt=2025-10-22/write_tag=00000007-3fa91c2e/part-....parquet
+    <table>/data/write_tag=8d41c07e3fa91c2e/dt=2025-10-22/part-....parquet
     <table>/_history/00000007.json
 
-Overwriting Parquet partitions in place can lose rows in a crash. So each write adds new folders
-inside its partitions, and takes effect only when its one history file appears. A half-finished
-write is never read, and no stored file is ever changed or removed. One job at a time may write
-to a table.
+Overwriting Parquet partitions in place can lose rows in a crash. So each write is an ordinary
+partitioned write to a new folder, and takes effect only when its one history file appears. A
+half-finished write is never read, and no file in use is ever changed or removed. One job at a
+time may write to a table.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from weirline.functions.names import quote
-from weirline.operators.merge import ACTION, IS_DELETE, MergeRule, merged, net_changes
+from weirline.functions.names import column, quote
+from weirline.operators import merge
+from weirline.operators.joins import small_table
+from weirline.operators.merge import ACTION, IS_DELETE, TURN
 from weirline.session import default_settings
-from weirline.storage import Folder, escape_glob
+from weirline.sinks.layout import FILE_NO, file_counts, spread_over_files
+from weirline.sinks.state import Batch, Chunk, Partition, TableState
+from weirline.storage import Folder, FreshFolder, escape_glob
 
-# The innermost folder level. Tags sort in the order of the writes.
+# The folder level above the partitions, which tells the writes apart.
 WRITE_TAG = "write_tag"
-# How Spark names the folder of a null partition value, and the characters it escapes in others.
+# How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-
-# A write's cost is per file as much as per byte. So small partitions are not heaped on one task,
-# and large ones are cut into pieces that still make sizeable files once compressed.
-WRITE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-}
+# Most history files list only the chunks that their write added; every so many list them all.
+FULL_ENTRY_EVERY = 50
 
 HISTORY_SCHEMA = (
     "table_version bigint, committed_at timestamp, operation string, batch_no bigint,"
@@ -53,68 +50,28 @@ _ROW_METRICS = {
     "copy": "rows_copied",
     "defer": "rows_deferred",
 }
+# A write's cost is per file as much as per byte. So small partitions are not heaped on one task,
+# and large ones are cut into pieces that still make sizeable files once compressed.
+_REBALANCE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-Partition = tuple[str | None, ...]
-
-
-class Batch(NamedTuple):
-    """Which batch a write belongs to. A stream's batches are applied at most once each."""
-
-    batch_no: int | None = None
-    stream_id: str | None = None
-    sequence: int | None = None
-
-
-class Chunk(NamedTuple):
-    """The files that one write put into one partition."""
-
-    partition: Partition
-    tag: str
-    files: int
-    size: int
-    deferred: bool = False
-    compacted: bool = False
-
-
-@dataclass(frozen=True)
-class TableState:
-    """What a table consists of after a write.
-
-    Deferred chunks hold changes with the columns ``deferred_columns`` that are not merged in yet;
-    reads apply them by ``deferred_rule``.
-    """
-
-    schema: StructType
-    partition_columns: tuple[str, ...]
-    version: int = -1
-    chunks: tuple[Chunk, ...] = ()
-    merged_rows: int = 0
-    last_applied: Mapping[str, int] = field(default_factory=dict)
-    deferred_rule: MergeRule | None = None
-    deferred_columns: tuple[str, ...] = ()
-
-    @property
-    def deferred(self) -> list[Chunk]:
-        return [chunk for chunk in self.chunks if chunk.deferred]
 
-    def settled(self, partitions: Iterable[Partition] | None = None) -> list[Chunk]:
-        """The chunks of ordinary rows, in some partitions or in all."""
-        wanted = None if partitions is None else set(partitions)
-        chunks = (chunk for chunk in self.chunks if not chunk.deferred)
-        return [chunk for chunk in chunks if wanted is None or chunk.partition in wanted]
+class Written(NamedTuple):
+    """Chunks that are stored but not yet in use, and their number of rows for each ``ACTION``."""
 
-    @property
-    def partition_sql(self) -> str:
-        """An expression for a row's partition, in the form that chunks record it."""
-        values = ", ".join(f"string({quote(name)})" for name in self.partition_columns)
-        return f"CAST(array({values}) AS array<string>)"
+    home: FreshFolder
+    chunks: list[Chunk]
+    counts: Mapping[str, int]
 
-    def folder_of(self, chunk: Chunk) -> str:
-        def escaped(text: str) -> str:
-            return _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", text)
+    def flagged(self, **flags: bool) -> Written:
+        """The same chunks, marked as ``deferred`` or ``compacted``."""
+        return self._replace(chunks=[chunk._replace(**flags) for chunk in self.chunks])
 
-        levels = zip((*self.partition_columns, WRITE_TAG), (*chunk.partition, chunk.tag))
-        return "/".join(f"{escaped(n)}={escaped(value or NULL_PARTITION)}" for n, value in levels)
+    def counting(self, **counts: int) -> Written:
+        return self._replace(counts={**self.counts, **counts})
 
 
 class Table:
@@ -128,11 +85,10 @@ class Table:
 
     def state(self) -> TableState | None:
         """The state after the last finished write, or None if there has been none."""
-        if self._known is None or self.folder.exists(_entry_name(self._known.version + 1)):
-            writes = self.folder.count("_history/*.json")
-            if writes:
-                self._known = _parse_state(self.folder.read_json(_entry_name(writes - 1))["state"])
-        return self._known
+        known = self._known
+        if known is None or self.folder.exists(_entry_name(known.version + 1)):
+            self._known = known = self._read_state()
+        return known
 
     def exists(self) -> bool:
         return self.state() is not None
@@ -145,6 +101,7 @@ class Table:
         return self.read().count() if state.deferred else state.merged_rows
 
     def has_applied(self, batch: Batch) -> bool:
+        """Whether this batch of a stream, or a later one, is in the table already."""
         state = self.state()
         if state is None or batch.stream_id not in state.last_applied:
             return False
@@ -159,17 +116,14 @@ class Table:
         state = self.state()
         if columns is not None:
             schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-            rows = no_rows(self.spark, schema) if state is None else self.read()
+            rows = _no_rows(self.spark, schema) if state is None else self.read()
             return rows.to(schema.toNullable())
         if state is None:
             raise FileNotFoundError(f"no table at {self.folder.uri}")
         if not state.deferred:
             return self.scan(state, state.chunks)
-        reached = state.settled()
-        if state.deferred_rule.stays_within(state.partition_columns):
-            reached = state.settled(chunk.partition for chunk in state.deferred)
-        changes = self.deferred_changes(state, state.deferred)
-        changed = merged(self.scan(state, reached), changes, state.deferred_rule)
+        reached = state.reached_by(state.deferred)
+        changed = merge.surviving(self.merged(state, reached, state.deferred))
         return changed.unionByName(self.scan(state, set(state.settled()) - set(reached)))
 
     def history(self) -> DataFrame:
@@ -184,86 +138,153 @@ class Table:
         return self.spark.read.schema(HISTORY_SCHEMA).json(entries)
 
     def scan(self, state: TableState, chunks: Iterable[Chunk], *extra: str) -> DataFrame:
-        """The rows in ``chunks``, optionally with ``WRITE_TAG``, ``IS_DELETE`` or ``_metadata``.
+        """The rows in ``chunks``. ``extra`` can use ``WRITE_TAG``, ``IS_DELETE`` and ``_metadata``.
 
         The declared schema fills in and widens what older files lack, and keeps a text partition
         value from being taken for a date or a number.
         """
         hidden = [StructField(IS_DELETE, BooleanType()), StructField(WRITE_TAG, StringType())]
         schema = StructType(state.schema.fields + hidden)
-        paths = [escape_glob(f"{self.data_path}/{state.folder_of(chunk)}") for chunk in chunks]
-        if paths:
-            rows = self.spark.read.load(paths, "parquet", schema, basePath=self.data_path)
+        # A file that someone else put into a chunk's folder does not bear the write's tag.
+        own_files = [
+            f"{escape_glob(f'{self.data_path}/{chunk.folder}')}/part-{chunk.tag}-*"
+            for chunk in chunks
+        ]
+        if own_files:
+            cores = self.spark.sparkContext.defaultParallelism
+            with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+                rows = self.spark.read.load(own_files, "parquet", schema, basePath=self.data_path)
         else:
-            rows = no_rows(self.spark, schema)
+            rows = _no_rows(self.spark, schema)
         return rows.selectExpr(*map(quote, state.schema.names), *extra)
 
-    def deferred_changes(self, state: TableState, chunks: Iterable[Chunk]) -> DataFrame:
-        """The net effect of the changes in some deferred chunks."""
-        changes = self.scan(state, chunks, IS_DELETE, WRITE_TAG)
-        changes = changes.selectExpr(*map(quote, state.deferred_columns), WRITE_TAG)
-        return net_changes(changes, state.deferred_rule, [WRITE_TAG]).drop(WRITE_TAG)
+    def net_changes(self, state: TableState, changes: Sequence[Chunk]) -> DataFrame:
+        """The lasting effect of some chunks of changes, which apply in the order given."""
+        rows = self._in_turn(state, [], changes)
+        rows = rows.selectExpr(*map(quote, state.deferred_columns), TURN)
+        return merge.net_changes(rows, state.deferred_rule, [TURN]).drop(TURN)
+
+    def merged(
+        self,
+        state: TableState,
+        stored: Sequence[Chunk],
+        changes: Sequence[Chunk],
+        for_writing: bool = False,
+    ) -> DataFrame:
+        """The ``stored`` rows with ``changes`` applied, each labelled with its ``ACTION``.
 
-    def store(
-        self, state: TableState, rows: DataFrame, rebalance: bool = True
-    ) -> tuple[list[Chunk], dict[str, int]]:
+        With ``for_writing`` the rows are also spread over tasks as the new files should be.
+        """
+        rule = state.deferred_rule
+        if rule.match_on != state.unique_on:
+            rows = merge.merge_rows(self.scan(state, stored), self.net_changes(state, changes), rule)
+            return rebalanced(rows, state) if for_writing else rows
+
+        images = merge.images_in_turn(self._in_turn(state, stored, changes), rule)
+        kept = [name for name in state.schema.names if name not in state.deferred_columns]
+        if for_writing and set(state.partition_columns) <= set(rule.match_on):
+            # No row changes its partition, so one shuffle serves both the merge and the write.
+            counts = file_counts(self.spark, [*stored, *changes])
+            place = F.xxhash64(*map(column, rule.match_on))
+            images = spread_over_files(images, state, counts, place)
+            return merge.merge_unique(images, rule, kept, grouped_by=[FILE_NO])
+        rows = merge.merge_unique(images, rule, kept)
+        return rebalanced(rows, state) if for_writing else rows
+
+    def store(self, state: TableState, rows: DataFrame) -> Written:
         """Write rows, each labelled with its ``ACTION``, as chunks that are not yet in use.
 
-        Rebalancing gives a small partition one file and splits a large one over many tasks. The
-        rows are counted in the last stage, where Spark counts a retried task only once.
+        Several threads may store at once. The rows are counted in the last stage, where Spark
+        counts a retried task only once.
         """
-        tag = f"{state.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        if rebalance:
-            rows = rows.hint("rebalance", *map(quote, state.partition_columns))
-        kept, seen = f"{ACTION} != 'delete'", Observation()
-        measures = [f"count_if({ACTION} = '{a}') AS {name}" for a, name in _ROW_METRICS.items()]
-        measures.append(f"collect_set(IF({kept}, {state.partition_sql}, NULL)) AS partitions")
-        rows = rows.observe(seen, *map(F.expr, measures)).where(kept).drop(ACTION)
-        tagged = rows.selectExpr("*", f"'{tag}' AS {WRITE_TAG}")
-        with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            tagged.write.parquet(self.data_path, "append", [*state.partition_columns, WRITE_TAG])
-        metrics = dict(seen.get)
-        chunks = []
-        for partition in map(tuple, metrics.pop("partitions")):
-            folder = state.folder_of(Chunk(partition, tag, 0, 0))
-            chunks.append(Chunk(partition, tag, *self.folder.usage(f"data/{folder}")))
-        return chunks, metrics
+        home, seen = FreshFolder(self.spark, self.data_path, f"{WRITE_TAG}="), Observation()
+        counts = [F.expr(f"count_if({ACTION} = '{kind}') AS `{kind}`") for kind in _ROW_METRICS]
+        writer = merge.surviving(rows.observe(seen, *counts)).write
+        writer = writer.option("mapreduce.output.basename", f"part-{home.tag}")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        settings = _REBALANCE_SETTINGS if state.partition_columns else {}
+        with default_settings(rows.sparkSession, settings):
+            writer.parquet(home.uri, "append", list(state.partition_columns))
+        counted = seen.get
+        if sum(counted.values()) == counted["delete"]:
+            home.discard()
+            return Written(home, [], counted)
+        return Written(home, self._chunks_in(home, len(state.partition_columns)), counted)
 
     def commit(
         self,
         state: TableState,
         operation: str,
-        added: Sequence[Chunk],
-        removed: Iterable[Chunk],
-        metrics: Mapping[str, int | None],
+        written: Written,
+        removed: Iterable[Chunk] = (),
         batch: Batch = Batch(),
     ) -> None:
-        """Put ``added`` in use in place of ``removed``, as the write that follows ``state``."""
-        removed = set(removed)
+        """Put ``written`` in use in place of ``removed``, as the write that follows ``state``."""
+        removed, counts = set(removed), written.counts
         applied = {batch.stream_id: batch.sequence} if batch.stream_id else {}
         after = replace(
             state,
             version=state.version + 1,
-            chunks=(*(chunk for chunk in state.chunks if chunk not in removed), *added),
-            merged_rows=state.merged_rows + metrics["rows_inserted"] - metrics["rows_deleted"],
+            chunks=(*(chunk for chunk in state.chunks if chunk not in removed), *written.chunks),
+            merged_rows=state.merged_rows + counts["insert"] - counts["delete"],
             last_applied={**state.last_applied, **applied},
         )
+        listed = written.chunks if after.version % FULL_ENTRY_EVERY else after.chunks
         entry = {
             "table_version": after.version,
             "committed_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
             "operation": operation,
             "batch_no": batch.batch_no,
-            **metrics,
+            "source_rows": batch.source_rows,
+            **{name: counts[kind] for kind, name in _ROW_METRICS.items()},
             "table_rows": None if after.deferred else after.merged_rows,
-            "added": [state.folder_of(chunk) for chunk in added],
-            "removed": [state.folder_of(chunk) for chunk in removed],
-            "state": {**vars(after), "schema": after.schema.jsonValue()},
+            "added": [chunk.folder for chunk in written.chunks],
+            "removed": [chunk.folder for chunk in removed],
+            "state": replace(after, chunks=tuple(listed)).to_json(),
         }
         self.folder.write_json(_entry_name(after.version), entry)
         self._known = after
 
+    def _read_state(self) -> TableState | None:
+        last = self.folder.count("_history/*.json") - 1
+        if last < 0:
+            return None
+        chunks: dict[str, Chunk] = {}
+        for version in range(last - last % FULL_ENTRY_EVERY, last + 1):
+            entry = self.folder.read_json(_entry_name(version))
+            state = TableState.from_json(entry["state"])
+            for folder in entry["removed"]:
+                chunks.pop(folder, None)
+            chunks.update((chunk.folder, chunk) for chunk in state.chunks)
+        return replace(state, chunks=tuple(chunks.values()))
+
+    def _chunks_in(self, home: FreshFolder, levels: int) -> list[Chunk]:
+        chunks = []
+        for name in self.folder.names(f"data/{home.name}" + "/*=*" * levels):
+            folder = name.removeprefix("data/")
+            chunks.append(Chunk(folder, home.tag, _partition_of(folder), *self.folder.usage(name)))
+        return chunks
+
+    def _in_turn(
+        self, state: TableState, stored: Sequence[Chunk], changes: Sequence[Chunk]
+    ) -> DataFrame:
+        """Stored rows and changes together, each with its ``IS_DELETE`` and its ``TURN``."""
+        tags = dict.fromkeys(chunk.tag for chunk in changes)
+        turns = small_table(self.spark, [*enumerate(tags, 1)], f"{TURN} int, {WRITE_TAG} string")
+        rows = self.scan(state, [*stored, *changes], IS_DELETE, WRITE_TAG)
+        return rows.join(turns, WRITE_TAG, "left").selectExpr(
+            *map(quote, state.schema.names), IS_DELETE, f"coalesce({TURN}, 0) AS {TURN}"
+        )
+
+
+def rebalanced(rows: DataFrame, state: TableState) -> DataFrame:
+    """Spread rows so that a small partition gets one file, and a large one many tasks."""
+    if not state.partition_columns:
+        return rows
+    return rows.hint("rebalance", *map(quote, state.partition_columns))
+
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it fall away."""
     return spark.range(0).limit(0).select().to(schema.toNullable())
 
@@ -272,13 +293,6 @@ def _entry_name(version: int) -> str:
     return f"_history/{version:08d}.json"
 
 
-def _parse_state(saved: dict) -> TableState:
-    rule = saved["deferred_rule"]
-    return replace(
-        TableState(**saved),
-        schema=StructType.fromJson(saved["schema"]),
-        partition_columns=tuple(saved["partition_columns"]),
-        chunks=tuple(Chunk(tuple(partition), *rest) for partition, *rest in saved["chunks"]),
-        deferred_rule=MergeRule(*map(tuple, rule)) if rule else None,
-        deferred_columns=tuple(saved["deferred_columns"]),
-    )
+def _partition_of(folder: str) -> Partition:
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return tuple(None if value == NULL_PARTITION else unquote(value) for value in values)

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from functools import partial
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirline.concurrency import work_ahead
 from weirline.functions.names import column
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.json_columns import infer_struct, parse_struct
 from weirline.operators.merge import IS_DELETE, MergeRule, net_changes
-from weirline.operators.transforms import add_partition_column, load_transform
+from weirline.operators.transforms import BUILT_IN, add_partition_column, load_transform
 from weirline.settings import PARTITION_TRANSFORM, InvalidSettings, TableSettings
-from weirline.sinks.table import Batch, Table
-from weirline.sinks.writes import append, upsert, with_stored_partition_values
+from weirline.sinks.state import Batch
+from weirline.sinks.table import Table
+from weirline.sinks.writes import commit_append, commit_upsert, stage, with_stored_partition_values
 from weirline.sources.log import LOG_ORDER, POSITION_COLUMNS
 
+DEFAULT_BATCHES_IN_FLIGHT = 8
+
 _POSITION_ORDER = [POSITION_COLUMNS[name] for name in LOG_ORDER]
 
 
@@ -45,54 +51,65 @@ class TableWriter:
             newer_by=(settings.newer_by,) if settings.newer_by else (),
         )
 
+    @property
+    def batches_in_flight(self) -> int:
+        """How many batches may be prepared at once.
+
+        An inferred struct builds on the batch before. So might a user's own transform, which
+        therefore gets one batch at a time unless the settings allow more.
+        """
+        settings = self.settings
+        if "struct" in settings.json_columns.values():
+            return 1
+        if settings.batches_in_flight is not None:
+            return settings.batches_in_flight
+        return DEFAULT_BATCHES_IN_FLIGHT if BUILT_IN.keys() >= set(settings.transforms) else 1
+
     def write(
-        self,
-        rows: DataFrame,
-        batch: Batch = Batch(),
-        *,
-        deletes: DataFrame | None = None,
-        source_rows: int | None = None,
+        self, rows: DataFrame, batch: Batch = Batch(), *, deletes: DataFrame | None = None
     ) -> None:
         """Transform one batch, keep its latest row per key, and append or upsert it.
 
         ``deletes`` holds the primary keys and log positions of the batch's deletes. Rows without
         a log position can be written too, as long as no key occurs twice among them.
         """
+        commit = self.prepare(rows, batch, deletes=deletes)
+        commit()
+
+    def prepare(
+        self, rows: DataFrame, batch: Batch = Batch(), *, deletes: DataFrame | None = None
+    ) -> Callable[[], None]:
+        """Do the part of ``write`` that leaves the table as it is, and return the rest to call."""
         settings = self.settings
         if self.table.has_applied(batch):
-            return
+            return lambda: None
         rows = with_stored_partition_values(self.transform(rows), settings.partition_columns)
-        order = [name for name in _POSITION_ORDER if name in rows.columns]
-        options = {
-            "partition_columns": settings.partition_columns,
-            "evolve_schema": settings.evolve_schema,
-            "batch": batch,
-            "source_rows": source_rows,
-        }
+        rows = self._deduplicate(rows, deletes).drop(*_POSITION_ORDER)
+        staged = stage(self.table, rows, settings.partition_columns, settings.evolve_schema)
         if settings.write_mode == "append":
-            keys = settings.primary_keys
-            rows = latest_per_key(rows, keys, order) if order else _unique(rows, keys)
-            append(self.table, rows.drop(*order), **options)
-            return
-        if self.rule.delete_on:
-            rows = rows.withColumn(IS_DELETE, F.lit(False))
-            if deletes is not None:
-                marked = deletes.withColumn(IS_DELETE, F.lit(True))
-                rows = rows.unionByName(marked, allowMissingColumns=True)
-        rows = net_changes(rows, self.rule, order) if order else _unique(rows, self.rule.match_on)
-        upsert(self.table, rows.drop(*order), self.rule, defer=settings.defer_merges, **options)
+            return partial(commit_append, self.table, staged, batch)
+        defer = settings.defer_merges
+        return partial(commit_upsert, self.table, staged, self.rule, batch, defer=defer)
 
     def write_unless_empty(self, rows: DataFrame, batch: Batch = Batch()) -> None:
         """Like ``write``, but an empty batch runs no transform and leaves no table or version."""
-        if source_rows := rows.count():
-            self.write(rows, batch, source_rows=source_rows)
+        source_rows = rows.count()
+        if source_rows:
+            self.write(rows, batch._replace(source_rows=source_rows))
 
     def write_batches(self, rows: DataFrame, keep_batch_no: bool = False) -> None:
-        """Write rows that are labelled with a ``batch_no``, one batch after the other."""
-        for batch_no, source_rows in sorted(rows.groupBy("batch_no").count().collect()):
-            batch = rows.where(F.col("batch_no") == batch_no)
-            batch = batch if keep_batch_no else batch.drop("batch_no")
-            self.write(batch, Batch(batch_no), source_rows=source_rows)
+        """Write rows that are labelled with a ``batch_no``: one write per batch, lowest first."""
+
+        def prepare(counted: Row) -> Callable[[], None]:
+            batch = Batch(counted["batch_no"], source_rows=counted["count"])
+            own = rows.where(F.col("batch_no") == batch.batch_no)
+            return self.prepare(own if keep_batch_no else own.drop("batch_no"), batch)
+
+        batches = sorted(rows.groupBy("batch_no").count().collect())
+        commits = work_ahead(rows.sparkSession, prepare, batches, self.batches_in_flight)
+        with closing(commits):
+            for commit in commits:
+                commit()
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Apply the JSON modes, then the transforms in their order."""
@@ -121,6 +138,22 @@ class TableWriter:
         if missing:
             raise InvalidSettings([f"no column named {name}" for name in sorted(missing)])
 
+    def _deduplicate(self, rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
+        is_append = self.settings.write_mode == "append"
+        keys = self.settings.primary_keys if is_append else self.rule.match_on
+        order = [name for name in _POSITION_ORDER if name in rows.columns]
+        if self.rule.delete_on:
+            rows = rows.withColumn(IS_DELETE, F.lit(False))
+            if deletes is not None:
+                marked = deletes.withColumn(IS_DELETE, F.lit(True))
+                rows = rows.unionByName(marked, allowMissingColumns=True)
+        if not order:
+            _refuse_repeats(rows, keys)
+            return rows
+        if is_append:
+            return latest_per_key(rows, keys, order)
+        return net_changes(rows, self.rule, order)
+
     def _parse_inferred(self, rows: DataFrame, name: str) -> DataFrame:
         """Extend the stored struct by what this batch holds; keep what does not fit as text."""
         state, misfits = self.table.state(), f"{name}_misfit"
@@ -132,9 +165,8 @@ class TableWriter:
         return parse_struct(rows, name, struct, misfits)
 
 
-def _unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _refuse_repeats(rows: DataFrame, keys: Sequence[str]) -> None:
     if keys:
         copies = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_copies"))
         if not copies.where("_copies > 1").isEmpty():
             raise ValueError(f"rows repeat in {list(keys)} and have no log position to order them")
-    return rows

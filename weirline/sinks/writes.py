@@ -1,9 +1,14 @@
-"""The ways rows get into a table: append, merge now, merge later, and replace."""
+"""The ways rows get into a table: append, merge now, merge later, and replace.
+
+An append or upsert has two halves. ``stage`` does the heavy work of storing the batch, and does
+not depend on the batches before it. The commit then makes it part of the table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,40 +17,29 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from weirline.functions.names import quote
 from weirline.operators.evolution import conform, evolve
 from weirline.operators.joins import join_on
-from weirline.operators.merge import ACTION, IS_DELETE, MergeRule, merge_rows
-from weirline.sinks.table import (
-    NULL_PARTITION,
-    WRITE_TAG,
-    Batch,
-    Chunk,
-    Partition,
-    Table,
-    TableState,
-)
-from weirline.storage import cached
+from weirline.operators.merge import IS_DELETE, MergeRule, labelled
+from weirline.sinks.state import Batch, Chunk, Partition, TableState, total_size
+from weirline.sinks.table import NULL_PARTITION, WRITE_TAG, Table, Written, rebalanced
 
 # Above this many bytes to rewrite, it pays to read the keys first and spare unmatched chunks.
 PROBE_ABOVE_BYTES = 1 << 30
 
 
+class Staged(NamedTuple):
+    """A batch that lies in a table's folder, with the columns it brought, waiting for a commit."""
+
+    written: Written
+    schema: StructType
+    partition_columns: tuple[str, ...]
+    evolve_schema: bool
+
+
 def append(
-    table: Table,
-    rows: DataFrame,
-    partition_columns: Sequence[str] = (),
-    *,
-    evolve_schema: bool = True,
-    batch: Batch = Batch(),
-    source_rows: int | None = None,
+    table: Table, rows: DataFrame, partition_columns: Sequence[str] = (), *, batch: Batch = Batch()
 ) -> None:
     """Add rows and leave the stored ones alone. Even an empty first write creates the table."""
-    if table.has_applied(batch):
-        return
-    merge_deferred(table)
-    state, rows = _fit(table, rows, partition_columns, evolve_schema)
-    added, metrics = table.store(state, labelled(conform(rows, state.schema), "insert"))
-    if added or state != table.state():
-        metrics["source_rows"] = source_rows or metrics["rows_inserted"]
-        table.commit(state, "WRITE", added, (), metrics, batch)
+    if not table.has_applied(batch):
+        commit_append(table, stage(table, rows, partition_columns), batch)
 
 
 def upsert(
@@ -55,37 +49,66 @@ def upsert(
     partition_columns: Sequence[str] = (),
     *,
     defer: bool = False,
-    evolve_schema: bool = True,
     batch: Batch = Batch(),
-    source_rows: int | None = None,
 ) -> None:
-    """Apply net changes (see ``net_changes``) to the table, creating it on the first load.
+    """Apply net changes (see ``net_changes``) to the table, creating it on the first load."""
+    if not table.has_applied(batch):
+        commit_upsert(table, stage(table, changes, partition_columns), rule, batch, defer=defer)
+
+
+def stage(
+    table: Table, rows: DataFrame, partition_columns: Sequence[str] = (), evolve_schema: bool = True
+) -> Staged:
+    """Store a batch beside the table's rows. Columns that cannot fit are refused before that."""
+    state, rows = _fit(table, rows, partition_columns, evolve_schema)
+    written = table.store(state, rebalanced(labelled(rows, "insert"), state))
+    return Staged(written, rows.schema, state.partition_columns, evolve_schema)
+
+
+def commit_append(table: Table, staged: Staged, batch: Batch = Batch()) -> None:
+    """Add a staged batch to the table's rows, unless the table has that batch already."""
+    if table.has_applied(batch):
+        staged.written.home.discard()
+        return
+    merge_deferred(table)
+    state = _state_taking(table, staged.schema, staged.partition_columns, staged.evolve_schema)
+    if staged.written.chunks or state != table.state():
+        table.commit(replace(state, unique_on=()), "WRITE", staged.written, batch=batch)
+
+
+def commit_upsert(
+    table: Table, staged: Staged, rule: MergeRule, batch: Batch = Batch(), *, defer: bool = False
+) -> None:
+    """Apply staged net changes to the table, unless the table has that batch already.
 
     A merge rewrites the partitions it reaches, which is ruinous when thousands of small batches
-    reach the same large partitions. With ``defer`` the changes are only stored beside them:
+    reach the same large partitions. With ``defer`` the changes are only put in use beside them:
     readers see them at once, and ``merge_deferred`` later rewrites each partition a single time.
     """
-    if table.has_applied(batch):
+    written, columns = staged.written, tuple(staged.schema.names)
+    before = table.state()
+    if table.has_applied(batch) or (before and not written.chunks):
+        written.home.discard()
         return
-    if not table.exists():
-        images = changes.where(f"{IS_DELETE} IS NOT TRUE") if rule.delete_on else changes
-        append(table, images, partition_columns, batch=batch, source_rows=source_rows)
-        return
-    state, fitted = _fit(table, changes, partition_columns, evolve_schema)
-    kind = (rule, tuple(fitted.columns))
-    if state.deferred and not (defer and kind == (state.deferred_rule, state.deferred_columns)):
+    if before and not (defer and (rule, columns) == (before.deferred_rule, before.deferred_columns)):
         merge_deferred(table)
-        state = replace(table.state(), schema=state.schema)
-    if defer:
-        state = replace(state, deferred_rule=rule, deferred_columns=tuple(fitted.columns))
-        stored, metrics = table.store(state, labelled(fitted, "defer"))
-        added, removed = [chunk._replace(deferred=True) for chunk in stored], []
+    state = _state_taking(table, staged.schema, staged.partition_columns, staged.evolve_schema)
+    stays_unique = before is None or state.unique_on == rule.match_on
+    state = replace(
+        state,
+        unique_on=rule.match_on if stays_unique else (),
+        deferred_rule=rule,
+        deferred_columns=columns,
+    )
+    operation = "MERGE" if before else "WRITE"
+    if before is None and not (rule.delete_on and written.chunks):
+        table.commit(state, operation, written, batch=batch)
+    elif defer:
+        waiting = written.flagged(deferred=True).counting(insert=0, defer=written.counts["insert"])
+        table.commit(state, operation, waiting, batch=batch)
     else:
-        with cached(fitted):
-            reached = partitions_of(state, fitted) if rule.stays_within(partition_columns) else None
-            added, removed, metrics = _merge(table, state, fitted, rule, reached)
-    if added or removed:
-        table.commit(state, "MERGE", added, removed, {**metrics, "source_rows": source_rows}, batch)
+        table.commit(state, operation, *_merge(table, state, written.chunks), batch)
+        written.home.discard()
 
 
 def merge_deferred(table: Table, partitions: Collection[Partition] | None = None) -> None:
@@ -96,14 +119,21 @@ def merge_deferred(table: Table, partitions: Collection[Partition] | None = None
     state = table.state()
     if state is None or not state.deferred:
         return
-    chunks, reached = state.deferred, None
-    if state.deferred_rule.stays_within(state.partition_columns):
-        chunks = [c for c in chunks if partitions is None or c.partition in partitions]
-        reached = {chunk.partition for chunk in chunks}
-    if chunks:
-        changes = table.deferred_changes(state, chunks)
-        added, removed, metrics = _merge(table, state, changes, state.deferred_rule, reached)
-        table.commit(state, "MERGE", added, removed + chunks, metrics)
+    changes = state.deferred
+    if partitions is not None and state.changes_stay_put:
+        changes = [chunk for chunk in changes if chunk.partition in partitions]
+    if changes:
+        written, replaced = _merge(table, state, changes)
+        table.commit(state, "MERGE", written, [*replaced, *changes])
+
+
+def overwrite(table: Table, rows: DataFrame, *, batch: Batch = Batch()) -> None:
+    """Make an unpartitioned table, such as a small summary, hold exactly ``rows``."""
+    if table.has_applied(batch):
+        return
+    state, rows = _fit(table, rows, (), evolve_schema=True)
+    written = table.store(state, labelled(rows, "insert")).counting(delete=state.merged_rows)
+    table.commit(replace(state, unique_on=()), "REPLACE", written, state.chunks, batch)
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
@@ -114,21 +144,16 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Par
     merge_deferred(table)
     state, rows = _fit(table, rows, table.state().partition_columns, evolve_schema=True)
     named = [F.array(*(F.lit(value).cast("string") for value in values)) for values in partitions]
-    rows = conform(rows, state.schema).where(F.expr(state.partition_sql).isin(named))
+    rows = rows.where(F.expr(state.partition_sql).isin(named))
     removed = state.settled(partitions)
-    added, metrics = table.store(state, labelled(rows, "insert"))
-    metrics["rows_deleted"] = table.scan(state, removed).count()
-    if added or removed:
-        table.commit(state, "REPLACE", added, removed, metrics)
-
-
-def labelled(rows: DataFrame, action: str) -> DataFrame:
-    return rows.selectExpr("*", f"'{action}' AS {ACTION}")
+    written = table.store(state, rebalanced(labelled(rows, "insert"), state))
+    if written.chunks or removed:
+        written = written.counting(delete=table.scan(state, removed).count())
+        table.commit(replace(state, unique_on=()), "REPLACE", written, removed)
 
 
 def partitions_of(state: TableState, rows: DataFrame) -> set[Partition]:
-    if not state.partition_columns:
-        return set() if rows.isEmpty() else {()}
+    """The table's partitions that ``rows`` belong in."""
     return {tuple(row[0]) for row in rows.selectExpr(state.partition_sql).distinct().collect()}
 
 
@@ -143,37 +168,37 @@ def with_stored_partition_values(rows: DataFrame, partition_columns: Iterable[st
     """Turn the partition values that read back as null into null, so that they match as such."""
     texts = {field.name for field in rows.schema if field.dataType == StringType()}
     nulled = {
-        name: F.expr(f"nullif(nullif({quote(name)}, ''), '{NULL_PARTITION}')")
+        name: F.expr(f"IF({quote(name)} IN ('', '{NULL_PARTITION}'), NULL, {quote(name)})")
         for name in texts.intersection(partition_columns)
     }
     return rows.withColumns(nulled) if nulled else rows
 
 
-def _merge(
-    table: Table,
-    state: TableState,
-    changes: DataFrame,
-    rule: MergeRule,
-    reached: set[Partition] | None,
-) -> tuple[list[Chunk], list[Chunk], dict[str, int]]:
-    """Rewrite the chunks that the changes affect; ``reached`` is None if they could be anywhere."""
-    affected = state.settled(reached)
-    if reached is None or sum(chunk.size for chunk in affected) > PROBE_ABOVE_BYTES:
-        keys = rule.delete_on or rule.match_on
-        tagged = table.scan(state, affected, WRITE_TAG)
-        matched = join_on(tagged, changes.selectExpr(*map(quote, keys)), keys, "left_semi")
-        affected = chunks_of(state, matched)
-    added, metrics = table.store(state, merge_rows(table.scan(state, affected), changes, rule))
-    if reached is not None and any(chunk.partition not in reached for chunk in added):
-        raise RuntimeError("the batch changed while it was merged; is a transform random?")
-    return added, affected, metrics
+def _merge(table: Table, state: TableState, changes: list[Chunk]) -> tuple[Written, list[Chunk]]:
+    """Rewrite the chunks that ``changes`` affect; returns the new chunks and those they replace."""
+    affected = state.reached_by(changes)
+    if total_size(affected) > PROBE_ABOVE_BYTES:
+        keys = state.deferred_rule.delete_on or state.deferred_rule.match_on
+        changed_keys = table.scan(state, changes).selectExpr(*map(quote, keys))
+        stored = table.scan(state, affected, WRITE_TAG)
+        affected = chunks_of(state, join_on(stored, changed_keys, keys, "left_semi"))
+    return table.store(state, table.merged(state, affected, changes, for_writing=True)), affected
 
 
 def _fit(
     table: Table, rows: DataFrame, partition_columns: Sequence[str], evolve_schema: bool
 ) -> tuple[TableState, DataFrame]:
     """The table's state with the schema it has after taking ``rows``, and the rows in its types."""
-    incoming = StructType([field for field in rows.schema if field.name != IS_DELETE])
+    state = _state_taking(table, rows.schema, partition_columns, evolve_schema)
+    with_flag = StructType([*state.schema, StructField(IS_DELETE, BooleanType())])
+    rows = conform(rows, with_flag, fill_missing=False)
+    return state, with_stored_partition_values(rows, partition_columns)
+
+
+def _state_taking(
+    table: Table, schema: StructType, partition_columns: Sequence[str], evolve_schema: bool
+) -> TableState:
+    incoming = StructType([field for field in schema if field.name != IS_DELETE])
     missing = [name for name in partition_columns if name not in incoming.names]
     if missing:
         raise ValueError(f"the rows lack the partition columns {missing}")
@@ -181,10 +206,7 @@ def _fit(
         raise ValueError(f"the column name {WRITE_TAG!r} is reserved")
     state = table.state()
     if state is None:
-        state, evolve_schema = TableState(StructType(), tuple(partition_columns)), True
+        return TableState(evolve(StructType(), incoming), tuple(partition_columns))
     if state.partition_columns != tuple(partition_columns):
         raise ValueError(f"the table is partitioned by {list(state.partition_columns)}")
-    state = replace(state, schema=evolve(state.schema, incoming, evolve_schema))
-    with_flag = StructType([*state.schema, StructField(IS_DELETE, BooleanType())])
-    rows = conform(rows, with_flag, fill_missing=False)
-    return state, with_stored_partition_values(rows, partition_columns)
+    return replace(state, schema=evolve(state.schema, incoming, evolve_schema))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
-from weirline.functions.json_values import typed_value, with_parsed_json
+from weirline.functions.json_values import scalar_at, with_parsed_json
 from weirline.operators.dedup import latest_per_key
 
 OFFSETS_SCHEMA = "job_name string, batch_no bigint, end_offsets string, is_committed boolean"
@@ -26,7 +26,7 @@ def end_offsets(batches: DataFrame) -> DataFrame:
         with_parsed_json(batches, "end_offsets", "topics")
         .selectExpr(*others, f"explode({members('topics')}) AS (topic, partitions)")
         .selectExpr("*", f"explode_outer({members('partitions')}) AS (name, offset)")
-        .withColumn("end_offset", typed_value("offset", LongType()))
+        .withColumn("end_offset", scalar_at("offset", "$", LongType()))
         .selectExpr(*others, "topic", "try_cast(name AS int) AS log_partition", "end_offset")
     )
 

@@ -44,8 +44,10 @@ class Folder:
         return len(self._glob(pattern))
 
     def names(self, pattern: str) -> list[str]:
-        """The last path element of each entry that matches a glob pattern."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+        """The entries that match a glob pattern, relative to this folder."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def usage(self, name: str) -> tuple[int, int]:
         """The number of files under ``name`` and their size in bytes."""
@@ -87,11 +89,16 @@ class Folder:
         return [] if found is None else found
 
 
-class ScratchFolder(Folder):
-    """A folder with a fresh name that this object makes, and so is free to remove again."""
+class FreshFolder(Folder):
+    """A folder with a random name that this object makes, and so is free to remove again.
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+    This is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.tag = uuid.uuid4().hex[-16:]
+        self.name = prefix + self.tag
+        super().__init__(spark, f"{parent}/{self.name}")
         self.create()
 
     def discard(self) -> None:

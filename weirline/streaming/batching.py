@@ -25,8 +25,11 @@ def at_most(cap: int) -> Cut:
     """
 
     def cut(messages: DataFrame) -> DataFrame:
+        if messages.count() <= cap:
+            return all_at_once(messages)
         ranked = running_total(messages, BATCH, F.lit(1), [], LOG_ORDER, offset_blocks())
-        return ranked.withColumn(BATCH, F.expr(f"({BATCH} - 1) div {cap}"))
+        # Gathering each batch keeps it from being strewn over one small file per task.
+        return ranked.withColumn(BATCH, F.expr(f"({BATCH} - 1) div {cap}")).hint("rebalance", BATCH)
 
     return cut
 
@@ -52,4 +55,5 @@ def as_delivered(changes: DataFrame) -> DataFrame:
 
 
 def all_at_once(messages: DataFrame) -> DataFrame:
+    """A single batch of whatever is new."""
     return messages.withColumn(BATCH, F.lit(0))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Generator
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from weirline.sinks.table import Batch
+from weirline.concurrency import work_ahead
+from weirline.sinks.state import Batch
 from weirline.sources.log import stream_files
-from weirline.storage import Folder, ScratchFolder, escape_glob
+from weirline.storage import Folder, FreshFolder, escape_glob
 from weirline.streaming.batching import BATCH, Cut
 
+# Takes a batch of rows and writes it.
 BatchHandler = Callable[[DataFrame, Batch], None]
+# Takes a batch of rows, does what has no visible effect yet, and returns the commit to call.
+BatchPreparer = Callable[[DataFrame, Batch], Callable[[], None]]
 
 _NOTICE_SCHEMA = "sequence bigint, batch_no bigint, path string"
 
@@ -48,40 +52,75 @@ def drain(
         query.stop()
 
 
-def drain_in_order(stream: DataFrame, checkpoint: str, cut: Cut, handle: BatchHandler) -> None:
+def drain_in_order(
+    stream: DataFrame, checkpoint: str, cut: Cut, prepare: BatchPreparer, in_flight: int = 1
+) -> None:
     """Like ``drain``, but in the batches that ``cut`` makes of the new rows, lowest first.
 
     Spark's file stream can only bound a batch by whole files, taken in the order of their
     modification times. A load needs batches that are bounded in messages and follow the offsets.
-    So a first stream sorts whatever is new into one folder per batch, in a single pass, and
-    leaves a notice for each folder. A second stream takes one notice per micro-batch. Both keep
-    their progress in ``checkpoint``, and any number of tasks can share the work on one batch.
+    So a first stream sorts whatever is new into one folder per batch, and leaves a notice for
+    each folder. A second stream takes one notice per micro-batch. Both keep their progress in
+    ``checkpoint``, and any number of tasks can share the work on one batch.
+
+    Up to ``in_flight`` batches are prepared at once. Each is still committed in its own
+    micro-batch, after the one before it has been checkpointed.
     """
-    spark = stream.sparkSession
-    home, sorted_now = Folder(spark, checkpoint), []
+    home = Folder(stream.sparkSession, checkpoint)
     home.create("notices")
+    sorted_now = _sort_into_batches(stream, home, cut)
+    _deliver_batches(stream, home, prepare, in_flight)
+    for folder in sorted_now:
+        folder.discard()
+
 
-    def sort_into_batches(rows: DataFrame, arrival: Batch) -> None:
+def _sort_into_batches(stream: DataFrame, home: Folder, cut: Cut) -> list[FreshFolder]:
+    made = []
+
+    def sort(rows: DataFrame, arrival: Batch) -> None:
+        # The plan is saved before any notice, so a run that crashes here is finished as begun.
         plan = f"arrivals/{arrival.sequence:08d}.json"
         if not home.exists(plan):
-            sorted_now.append(folder := ScratchFolder(spark, home.path("batches")))
-            cut(rows).hint("rebalance", BATCH).write.parquet(folder.uri, "append", BATCH)
+            folder = FreshFolder(stream.sparkSession, home.path("batches"))
+            made.append(folder)
+            cut(rows).write.parquet(folder.uri, "append", BATCH)
             home.write_json(plan, _notices(folder, first=home.count("notices/*.json")))
         for notice in home.read_json(plan):
             _post(home, notice)
 
+    drain(stream, home.path("intake"), sort)
+    return made
+
+
+def _deliver_batches(
+    stream: DataFrame, home: Folder, prepare: BatchPreparer, in_flight: int
+) -> None:
+    spark, commits = stream.sparkSession, None
+
+    def prepare_posted(batch: Batch) -> Callable[[], None]:
+        notice = home.read_json(_notice_name(batch.sequence))
+        rows = spark.read.schema(stream.schema).parquet(escape_glob(notice["path"]))
+        return prepare(rows, batch._replace(batch_no=notice["batch_no"]))
+
+    def commits_from(first: Batch) -> Generator[Callable[[], None], None, None]:
+        sequences = range(first.sequence, home.count("notices/*.json"))
+        batches = (first._replace(sequence=sequence) for sequence in sequences)
+        return work_ahead(spark, prepare_posted, batches, in_flight)
+
     def deliver(notices: DataFrame, batch: Batch) -> None:
-        (notice,) = notices.collect()
-        if notice.sequence != batch.sequence:
-            raise RuntimeError(f"the batches in {checkpoint} came out of order")
-        rows = spark.read.schema(stream.schema).parquet(escape_glob(notice.path))
-        handle(rows, batch._replace(batch_no=notice.batch_no))
+        nonlocal commits
+        if [notice.sequence for notice in notices.collect()] != [batch.sequence]:
+            raise RuntimeError(f"the batches in {home.uri} came out of order")
+        commits = commits or commits_from(batch)
+        commit = next(commits)
+        commit()
 
-    drain(stream, home.path("intake"), sort_into_batches)
     queue = stream_files(spark, home.path("notices"), _NOTICE_SCHEMA, "json", files_per_batch=1)
-    drain(queue, home.path("delivery"), deliver)
-    for folder in sorted_now:
-        folder.discard()
+    try:
+        drain(queue, home.path("delivery"), deliver)
+    finally:
+        if commits is not None:
+            commits.close()
 
 
 def _notices(folder: Folder, first: int) -> list[dict]:
@@ -92,9 +131,14 @@ def _notices(folder: Folder, first: int) -> list[dict]:
     ]
 
 
+def _notice_name(sequence: int) -> str:
+    return f"notices/{sequence:012d}.json"
+
+
 def _post(home: Folder, notice: dict) -> None:
     """Add a notice, dated after the one before it, unless a run that crashed already did."""
-    name, previous = (f"notices/{notice['sequence'] - back:012d}.json" for back in (0, 1))
-    if not home.exists(name):
-        earliest = home.modified_ms(previous) + 1000 if notice["sequence"] else 0
-        home.write_json(name, notice, modified_ms=max(earliest, time.time_ns() // 1_000_000))
+    sequence = notice["sequence"]
+    if not home.exists(_notice_name(sequence)):
+        earliest = home.modified_ms(_notice_name(sequence - 1)) + 1000 if sequence else 0
+        now = time.time_ns() // 1_000_000
+        home.write_json(_notice_name(sequence), notice, modified_ms=max(earliest, now))

@@ -8,15 +8,17 @@ from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.operators.decode import Decoder, change_rows, dead_letters, deleted_keys
 from weirline.settings import JobSettings
 from weirline.sinks.maintenance import maintain
-from weirline.sinks.table import Batch, Table
+from weirline.sinks.state import Batch
+from weirline.sinks.table import Table
 from weirline.sinks.writer import TableWriter
-from weirline.sinks.writes import append
+from weirline.sinks.writes import commit_append, stage
 from weirline.sources.log import stream_kafka, stream_log
 from weirline.sources.registry import fetch_registry, read_registry
 from weirline.storage import cached
@@ -25,9 +27,15 @@ from weirline.streaming.drain import drain, drain_in_order
 
 log = logging.getLogger(__name__)
 
-Job, Result = TypeVar("Job"), TypeVar("Result")
+Job = TypeVar("Job")
+Result = TypeVar("Result")
 
 _UNDECODABLE = "reason != 'null_value'"
+_BATCH_TALLY = (
+    "count(*) AS read",
+    "count(reason) AS skipped",
+    f"min(IF({_UNDECODABLE}, struct(log_partition, log_offset, reason), NULL)) AS first_bad",
+)
 
 
 class BadMessage(RuntimeError):
@@ -67,14 +75,15 @@ class TopicLoad:
         Messages are read as the newest schema unless ``reader_version`` pins another.
         """
         spark, settings, report = self.spark, self.settings, RunReport()
-        decoder = self._decoder(reader_version)
-        handle, cap = partial(self._load_batch, decoder, report), settings.max_offsets_per_trigger
+        prepare = partial(self._prepare_batch, self._decoder(reader_version), report)
+        cap, checkpoint = settings.max_offsets_per_trigger, settings.checkpoint_path
         if settings.bootstrap_servers:
             stream = stream_kafka(spark, settings.bootstrap_servers, settings.topic, cap)
-            drain(stream, settings.checkpoint_path, handle)
+            drain(stream, checkpoint, lambda messages, batch: prepare(messages, batch)())
         else:
             stream = stream_log(spark, settings.log_path, settings.topic)
-            drain_in_order(stream, settings.checkpoint_path, cut or at_most(cap), handle)
+            in_flight = 1 if settings.stop_on_bad_message else self.writer.batches_in_flight
+            drain_in_order(stream, checkpoint, cut or at_most(cap), prepare, in_flight)
         maintain(self.table, settings)
         log.info("%s finished: %s", settings.job_name, report)
         return report
@@ -89,31 +98,38 @@ class TopicLoad:
         self.writer.check_columns(decoder.record_schema.names)
         return decoder
 
-    def _load_batch(
+    def _prepare_batch(
         self, decoder: Decoder, report: RunReport, messages: DataFrame, batch: Batch
-    ) -> None:
-        settings = self.settings
+    ) -> Callable[[], None]:
+        """Decode a batch once, and stage both its dead letters and its rows."""
+        settings, tally, commits = self.settings, Observation(), []
         with cached(decoder.decode(messages)) as decoded:
-            read, skipped, first_bad = decoded.selectExpr(
-                "count(*)",
-                "count(reason)",
-                f"min(struct(log_partition, log_offset, reason)) FILTER (WHERE {_UNDECODABLE})",
-            ).first()
+            counted = decoded.observe(tally, *map(F.expr, _BATCH_TALLY))
+            letters = stage(self.dead_letters, dead_letters(counted).where(_UNDECODABLE))
+            read, skipped, first_bad = tally.get.values()
             if first_bad and settings.stop_on_bad_message:
+                letters.written.home.discard()
                 raise BadMessage(settings.topic, batch.batch_no, *first_bad)
             if first_bad:
-                append(self.dead_letters, dead_letters(decoded).where(_UNDECODABLE), batch=batch)
+                commits.append(partial(commit_append, self.dead_letters, letters, batch))
             deletes = None
             if settings.apply_deletes and skipped:
                 key = StructType([decoder.record_schema[name] for name in settings.primary_keys])
                 deletes = deleted_keys(decoded, key)
-            if read > skipped or (deletes is not None and self.table.exists()):
+            if read > skipped or deletes is not None:
+                counted_batch = batch._replace(source_rows=read - skipped)
                 rows = change_rows(decoded)
-                self.writer.write(rows, batch, deletes=deletes, source_rows=read - skipped)
-        report.batches += 1
-        report.messages_read += read
-        report.messages_skipped += skipped
-        log.info("%s batch %s: %s read, %s skipped", settings.job_name, batch.batch_no, read, skipped)
+                commits.append(self.writer.prepare(rows, counted_batch, deletes=deletes))
+
+        def commit_all() -> None:
+            for commit in commits:
+                commit()
+            report.batches += 1
+            report.messages_read += read
+            report.messages_skipped += skipped
+            log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
+
+        return commit_all
 
 
 def run_in_turn(

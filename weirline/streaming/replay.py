@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.sources.log import stream_files
+from weirline.storage import Folder
 
 
 def replay_in_stages(
@@ -16,13 +18,18 @@ def replay_in_stages(
     """Deliver ``rows`` to a folder in equal spans of ``log_time``; yield the stream after each.
 
     The caller drains each yielded stream on the same checkpoint, and so stops and restarts
-    between the stages. Within a stage, rows come in no particular order.
+    between the stages. Nothing is shuffled, and within a stage rows come in no particular order.
     """
     spark, sent = rows.sparkSession, F.unix_micros("log_time")
-    first, last = (bound or 0 for bound in rows.agg(F.min(sent), F.max(sent)).first())
-    span, files = (last - first) // stages + 1, spark.sparkContext.defaultParallelism
+    first, last, total = (n or 0 for n in rows.agg(F.min(sent), F.max(sent), F.count("*")).first())
+    span, delivered_files = (last - first) // stages + 1, 0
+    # Even a small stage needs a few files for each of its batches.
+    rows_per_file = total // (4 * stages * batches_per_stage) + 1
     for start in range(first, first + stages * span, span):
         bounds = (F.timestamp_micros(F.lit(bound)) for bound in (start, start + span - 1))
         stage = rows.where(F.col("log_time").between(*bounds))
-        stage.repartition(files * batches_per_stage).write.mode("append").parquet(folder)
-        yield stream_files(spark, folder, rows.schema, files_per_batch=files)
+        stage.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "append")
+        new_files = Folder(spark, folder).count("*.parquet") - delivered_files
+        delivered_files += new_files
+        files_per_batch = math.ceil(new_files / batches_per_stage)
+        yield stream_files(spark, folder, rows.schema, files_per_batch=files_per_batch)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.sinks.table import Batch
+from weirline.sinks.state import Batch
 from weirline.sources.log import stream_log
 from weirline.sources.offsets import OFFSETS_SCHEMA, committed_offsets, unfinished_offsets
 from weirline.storage import Folder, escape_glob
@@ -54,7 +56,10 @@ class ResumedJob:
                 handle(messages, batch._replace(batch_no=batch_no))
                 self._record(batch_no, messages, None if batch.sequence else start)
 
-        drain_in_order(unread, self._home.uri, redone_first, store_and_record)
+        def in_its_turn(messages: DataFrame, batch: Batch) -> Callable[[], None]:
+            return partial(store_and_record, messages, batch)
+
+        drain_in_order(unread, self._home.uri, redone_first, in_its_turn)
 
     def _starting_point(self) -> tuple[dict[int, int], dict[int, int], int]:
         """Per log partition where to start and where the unfinished batch ends; its number."""

@@ -20,7 +20,8 @@ from weirline.operators.joins import join_on
 from weirline.operators.merge import IS_DELETE, MergeRule
 from weirline.session import default_settings
 from weirline.sinks.maintenance import settle
-from weirline.sinks.table import Batch, Table
+from weirline.sinks.state import Batch
+from weirline.sinks.table import Table
 from weirline.sinks.writes import append, partitions_of, upsert
 from weirline.sources.log import DELIVERY_ORDER
 from weirline.storage import cached
