@@ -13,7 +13,13 @@ from weirline import BadMessage, JobSettings, Table, TopicLoad
 from weirline.cli import load_command, maintain_command
 from weirline.operators.decode import Decoder
 from weirline.operators.ordering import offset_blocks
-from weirline.plans.recovery import AFTER_WRITE, BEFORE_WRITE, INSIDE_WRITE, CrashingTable, DrillCrash
+from weirline.plans.recovery import (
+    AFTER_WRITE,
+    BEFORE_WRITE,
+    INSIDE_WRITE,
+    CrashingWriter,
+    DrillCrash,
+)
 from weirline.sinks.topic import publish
 from weirline.sources import registry
 from weirline.sources.log import LOG_SCHEMA, from_kafka_columns, read_log, stream_log
@@ -66,8 +72,8 @@ class Shop:
     def send(self, *messages):
         add_file(self.log, LOG_SCHEMA, messages)
 
-    def load(self, table=None, **settings):
-        return TopicLoad(self.spark, JobSettings(**self.settings | settings), table)
+    def load(self, **settings):
+        return TopicLoad(self.spark, JobSettings(**self.settings | settings))
 
     def stored(self, *columns):
         return bag(Table(self.spark, self.settings["target_path"]).read().select(*columns))
@@ -129,12 +135,12 @@ def test_a_strict_load_stops_at_a_bad_message_until_it_can_be_read(shop):
 def test_an_append_survives_a_crash_at_every_moment(spark, shop):
     shop.send(order(0, 1), order(1, 1), order(2, 1), raw(3, b"junk"), order(4, 2))
     crashes = {0: BEFORE_WRITE, 1: INSIDE_WRITE, 2: AFTER_WRITE}
-    table = CrashingTable(spark, shop.settings["target_path"], crashes)
-    job = shop.load(table, max_offsets_per_trigger=2)
+    settings = JobSettings(**shop.settings, max_offsets_per_trigger=2)
+    job = TopicLoad(spark, settings, CrashingWriter(spark, settings, crashes))
     for rows_after_crash in (0, 2, 4):
         with pytest.raises(DrillCrash):
             job.run()
-        assert table.count() == rows_after_crash
+        assert job.table.count() == rows_after_crash
     assert job.run().batches == 1
     assert shop.stored("order_id") == {(1,): 3, (2,): 1}
     assert job.dead_letters.count() == 1
@@ -146,10 +152,12 @@ def test_batches_are_full_ordered_and_survive_a_crash_while_being_queued(spark,
     delivered, post = [], drain._post
 
     def run(cap):
-        def handle(rows, batch):
-            delivered.append(sorted(rows.select("log_offset", "log_partition").collect()))
+        def prepare(rows, batch):
+            positions = sorted(rows.select("log_offset", "log_partition").collect())
+            return lambda: delivered.append(positions)
 
-        drain.drain_in_order(stream_log(spark, shop.log), str(shop.folder / "c"), at_most(cap), handle)
+        stream = stream_log(spark, shop.log)
+        drain.drain_in_order(stream, str(shop.folder / "c"), at_most(cap), prepare, in_flight=2)
 
     def post_one(home, notice):
         post(home, notice)

@@ -167,7 +167,7 @@ def _decimal(value: str, avro: AvroType) -> str:
     precision, scale = avro.digits
     text = f"format_number(try_cast({value} AS decimal({precision}, {scale})), {scale})"
     low = f"pmod(u, {2**64})"
-    high = f"(u - {low}) div {2**64}"
+    high = f"u div {2**64} - int(u < 0 AND {low} > 0)"
     digits = _with(
         f"CAST(translate({text}, ',.', '') AS decimal(38, 0))",
         "u",

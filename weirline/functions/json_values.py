@@ -44,6 +44,10 @@ class _Value(NamedTuple):
     def members(self) -> str:
         return f"try_cast({self.variant} AS map<string, variant>)"
 
+    @property
+    def is_absent(self) -> str:
+        return f"coalesce(to_json({self.variant}), 'null') = 'null'"
+
 
 def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``text`` as the variant ``name``: null unless all of it is one JSON value."""
@@ -108,8 +112,11 @@ def _typed(value: _Value, wanted: T.DataType, depth: int = 0) -> str:
         case T.ArrayType(elementType=T.StringType()):
             return f"IF(CAST({quoted} AS array<string>) = {spelled}, {spelled}, NULL)"
         case T.ArrayType():
-            item = _typed(value.item(index), wanted.elementType, depth + 1)
-            none_lost = _for_all(spelled, index, f"{spelled}[{index}] IS NULL OR {item} IS NOT NULL")
+            element = value.item(index)
+            item = _typed(element, wanted.elementType, depth + 1)
+            is_leaf = isinstance(wanted.elementType, T.AtomicType)
+            is_null = f"{element.spelled} IS NULL" if is_leaf else element.is_absent
+            none_lost = _for_all(spelled, index, f"{item} IS NOT NULL OR {is_null}")
             return f"IF({none_lost}, transform({spelled}, (_, {index}) -> {item}), NULL)"
         case T.MapType():
             item = _typed(value.item(index), wanted.valueType, depth + 1)
@@ -139,8 +146,7 @@ def _fits(value: _Value, wanted: T.DataType, depth: int = 0) -> str:
             whole = f"forall(map_keys({value.spelled}), {index} -> {item_fits})"
         case _:
             return f"({value.spelled} IS NULL OR {_typed(value, wanted)} IS NOT NULL)"
-    is_absent = f"coalesce(to_json({value.variant}), 'null') = 'null'"
-    return f"IF({value.spelled} IS NULL, {is_absent}, {whole})"
+    return f"IF({value.spelled} IS NULL, {value.is_absent}, {whole})"
 
 
 def _for_all(items: str, index: str, condition: str) -> str:

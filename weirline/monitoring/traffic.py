@@ -7,6 +7,7 @@ whose number depends on the calendar and not on the volume.
 from __future__ import annotations
 
 from datetime import datetime
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ ALARM_FACTOR = 2.0
 SIZE_ALARM_MESSAGES = 10
 # A topic that has been silent for longer than this counts as retired rather than stalled.
 RETIRED_AFTER_DAYS = 7
+# Incidents leave the yardstick alone as long as they take up fewer than one hour in twenty.
+_SPREAD_PERCENTILES = (0.5, 0.95)
 
 
 def forecast_volume(
@@ -170,5 +173,13 @@ def _surprise(count: str, expected: str) -> Column:
 
 
 def _spread(residual: Column, at_least: float) -> Column:
-    """A topic's standard deviation, estimated from the median absolute residual."""
-    return F.greatest(F.lit(at_least), 1.4826 * F.median(F.abs(residual)).over(_topic()))
+    """A topic's standard deviation, estimated from percentiles of its absolute residuals.
+
+    The median alone would miss the noise of a quiet topic whose messages come in clumps.
+    """
+    found = F.percentile(F.abs(residual), list(_SPREAD_PERCENTILES)).over(_topic())
+    estimates = (
+        found[place] / NormalDist().inv_cdf((1 + share) / 2)
+        for place, share in enumerate(_SPREAD_PERCENTILES)
+    )
+    return F.greatest(F.lit(at_least), *estimates)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from weirline.plans import shop
 from weirline.plans.loads import ORDER_ITEM_COLUMNS, cap_for_batches
+from weirline.settings import TableSettings
 from weirline.sinks.maintenance import maintain
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
+from weirline.sinks.writer import TableWriter
 from weirline.sinks.writes import append, merge_deferred
-from weirline.sources.log import as_change_rows, stream_files, stream_log
+from weirline.sources.log import DELIVERY_ORDER, as_change_rows, stream_files, stream_log
 from weirline.storage import work_folder
 from weirline.streaming.batching import BATCH, as_delivered, at_most, offset_slices
 from weirline.streaming.drain import drain_in_order
@@ -28,29 +30,34 @@ class DrillCrash(RuntimeError):
     """The failure that a drill brings about on purpose."""
 
 
-class CrashingTable(Table):
-    """A table that fails its job once at each of the given versions, at the given moment.
+class CrashingWriter(TableWriter):
+    """A writer that fails its job once in each of the given batches, at the given moment.
 
     Inside a write the data files exist but are not in use. After a write the table has the
     batch, but the stream's checkpoint does not.
     """
 
-    def __init__(self, spark: SparkSession, path: str, crashes: Mapping[int, str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, settings: TableSettings, crashes: Mapping[int, str]):
+        super().__init__(spark, settings)
         self.crashes = dict(crashes)
 
-    def store(self, state, *args, **kwargs):
-        self._crash_if_due(state.version + 1, BEFORE_WRITE)
-        return super().store(state, *args, **kwargs)
+    def prepare(
+        self, rows: DataFrame, batch: Batch = Batch(), *, deletes: DataFrame | None = None
+    ) -> Callable[[], None]:
+        self._crash_if_due(batch, BEFORE_WRITE)
+        commit = super().prepare(rows, batch, deletes=deletes)
 
-    def commit(self, state, *args, **kwargs):
-        self._crash_if_due(state.version + 1, INSIDE_WRITE)
-        super().commit(state, *args, **kwargs)
-        self._crash_if_due(state.version + 1, AFTER_WRITE)
+        def commit_or_crash() -> None:
+            self._crash_if_due(batch, INSIDE_WRITE)
+            commit()
+            self._crash_if_due(batch, AFTER_WRITE)
 
-    def _crash_if_due(self, version: int, moment: str) -> None:
-        if self.crashes.get(version) == moment:
-            raise DrillCrash(f"drill: stopping {self.crashes.pop(version)}, at version {version}")
+        return commit_or_crash
+
+    def _crash_if_due(self, batch: Batch, moment: str) -> None:
+        if self.crashes.get(batch.sequence) == moment:
+            del self.crashes[batch.sequence]
+            raise DrillCrash(f"drill: stopping {moment}, in batch {batch.batch_no}")
 
 
 def restart_until_done(run: Callable[[], object]) -> None:
@@ -63,25 +70,19 @@ def restart_until_done(run: Callable[[], object]) -> None:
 def upsert_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream changes into the stored orders through two crashes; the table is as without them."""
     columns = ["order_id", "status", "updated_at"]
-    path = shop.orders_table(spark, data_dir, *columns).folder.uri
-    table = CrashingTable(spark, path, {1: INSIDE_WRITE, 2: AFTER_WRITE})
-    checkpoint = work_folder(spark, "checkpoint")
-    source = shop.path_of(data_dir, "order_changes")
-
-    def run() -> None:
-        writer = shop.daily_writer(
-            table, write_mode="upsert", primary_keys=("order_id",), defer_merges=True
-        )
-        stream = stream_files(spark, source, shop.SCHEMAS["order_changes"])
-        stream = stream.select("batch_no", "log_partition", "log_offset", "log_time", *columns)
-
-        def prepare(rows: DataFrame, batch: Batch) -> Callable[[], None]:
-            return writer.prepare(as_change_rows(rows.drop("batch_no")), batch)
-
-        drain_in_order(stream, checkpoint, as_delivered, prepare)
-        maintain(table, writer.settings)
-
-    restart_until_done(run)
+    table = shop.orders_table(spark, data_dir, *columns)
+    upserts = {"write_mode": "upsert", "primary_keys": ("order_id",), "defer_merges": True}
+    settings = shop.daily_writer(table, **upserts).settings
+    writer = CrashingWriter(spark, settings, {0: INSIDE_WRITE, 1: AFTER_WRITE})
+    checkpoint, source = work_folder(spark, "checkpoint"), shop.path_of(data_dir, "order_changes")
+    stream = stream_files(spark, source, shop.SCHEMAS["order_changes"])
+
+    def prepare(rows: DataFrame, batch: Batch) -> Callable[[], None]:
+        return writer.prepare(as_change_rows(rows.drop("batch_no")), batch)
+
+    changes = stream.select(*DELIVERY_ORDER, *columns)
+    restart_until_done(lambda: drain_in_order(changes, checkpoint, as_delivered, prepare))
+    maintain(table, settings)
     return table.read()
 
 
@@ -95,9 +96,9 @@ def append_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         primary_keys=(),
         max_offsets_per_trigger=cap_for_batches(spark, data_dir, "shop.order_items", 3),
     )
-    table = CrashingTable(spark, settings.target_path, {1: BEFORE_WRITE, 2: AFTER_WRITE})
-    restart_until_done(lambda: TopicLoad(spark, settings, table).run())
-    return table.read(ORDER_ITEM_COLUMNS)
+    writer = CrashingWriter(spark, settings, {1: BEFORE_WRITE, 2: AFTER_WRITE})
+    restart_until_done(lambda: TopicLoad(spark, settings, writer).run())
+    return writer.table.read(ORDER_ITEM_COLUMNS)
 
 
 def strict_ingest_stop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,11 @@ class RunReport:
 class TopicLoad:
     """A load as its settings describe it. Each ``run`` takes what arrived since the last one."""
 
-    def __init__(self, spark: SparkSession, settings: JobSettings, table: Table | None = None):
+    def __init__(
+        self, spark: SparkSession, settings: JobSettings, writer: TableWriter | None = None
+    ):
         self.spark, self.settings = spark, settings
-        self.writer = TableWriter(spark, settings, table)
+        self.writer = writer or TableWriter(spark, settings)
         self.table = self.writer.table
         self.dead_letters = Table(
             spark, settings.dead_letter_path or self.table.folder.path("_dead_letters")
