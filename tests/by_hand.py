@@ -79,7 +79,10 @@ class Shop:
             }
         except (Damaged, KeyError, ValueError):
             return {**message, "reason": "bad_body"}
-        derived = {"writer_version": writer["schema_version"], "dt": formatted(fields.get("updated_at"))}
+        derived = {
+            "writer_version": writer["schema_version"],
+            "dt": formatted(fields.get("updated_at")),
+        }
         return {**message, **fields, **derived, "reason": None, "as_written": written}
 
     def messages(self, topic):
@@ -106,6 +109,23 @@ class Shop:
                 value = message["msg_value"]
                 yield message | {"value_bytes": None if value is None else len(value)}
 
+    def message_key_audit(self):
+        primary_keys = {
+            "shop.orders": ["order_id"],
+            "shop.order_items": ["order_id", "item_id"],
+            "shop.users": ["customer_id"],
+        }
+        for topic, names in primary_keys.items():
+            days = defaultdict(Counter)
+            for record in self.records(topic):
+                own_key = ":".join(str(record[name]) for name in names).encode()
+                days[formatted(record["log_time"])].update(
+                    messages=1,
+                    unkeyed_messages=int(record["msg_key"] is None),
+                    miskeyed_messages=int(record["msg_key"] not in (None, own_key)),
+                )
+            yield from ({"topic": topic, "log_day": day, **own} for day, own in days.items())
+
     def orders_upsert_ingest(self):
         return last_per(self.records("shop.orders"), "order_id", "dt")
 
@@ -219,7 +239,9 @@ class Shop:
         rows = self.records(job["topic"])
         if job["time_column"]:
             pattern = {"yyyy-MM-dd": "%Y-%m-%d", "yyyy-MM": "%Y-%m"}[job["partition_format"]]
-            rows = [r | {job["partition_name"]: formatted(r[job["time_column"]], pattern)} for r in rows]
+            rows = [
+                r | {job["partition_name"]: formatted(r[job["time_column"]], pattern)} for r in rows
+            ]
         if keys:
             rows = last_per(rows, *keys, *(partitioning if mode == "upsert" else ()))
         return {
@@ -253,12 +275,18 @@ class Shop:
 
     def stream_click_sessions(self):
         clicks = last_per(self.records("shop.clickstream"), "click_id", "customer_id", "clicked_at")
-        known = [(c["customer_id"], c["clicked_at"]) for c in clicks if c["customer_id"] is not None]
+        known = [
+            (c["customer_id"], c["clicked_at"]) for c in clicks if c["customer_id"] is not None
+        ]
         sessions = [{"customer_id": None}]
         for customer_id, moment in sorted(known):
             last = sessions[-1]
-            if last["customer_id"] != customer_id or moment - last["session_end"] >= timedelta(minutes=30):
-                sessions.append({"customer_id": customer_id, "session_start": moment, "click_count": 0})
+            if last[
+                "customer_id"
+            ] != customer_id or moment - last["session_end"] >= timedelta(minutes=30):
+                sessions.append(
+                    {"customer_id": customer_id, "session_start": moment, "click_count": 0}
+                )
             sessions[-1]["session_end"] = moment
             sessions[-1]["click_count"] += 1
         return sessions[1:]

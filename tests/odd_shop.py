@@ -203,7 +203,10 @@ def _renumberings():
 
 def _changes(rng, make, extra=()):
     places = [(part, 2**33 + step * 100_000) for step in range(100) for part in range(2)]
-    images = [*({**make(), rng.choice(["order_id", "item_id", *"abcdef"]): None} for _ in range(130)), *extra]
+    images = [
+        *({**make(), rng.choice(["order_id", "item_id", *"abcdef"]): None} for _ in range(130)),
+        *extra,
+    ]
     rows = [
         {"log_partition": p, "log_offset": o, "log_time": _log_time(rng), **image}
         | {"batch_no": rng.choice([1, 2, 7])}
@@ -231,7 +234,9 @@ def _files(rng):
         for version in rng.sample([0, 1, 2, 40_000], rng.randrange(3)):
             action = rng.choice(["add", "add", "add", "remove", "note"])
             records = rng.choice([None, *range(30)])
-            actions.append((table, version, rng.choice(moments), "MERGE", action, path, day, size, records))
+            actions.append(
+                (table, version, rng.choice(moments), "MERGE", action, path, day, size, records)
+            )
         if rng.random() < 0.9:
             owner = rng.choice([table] * 9 + ["unknown"])
             listing.append((path, owner, rng.choice([size] * 5 + [7]), rng.choice(moments)))

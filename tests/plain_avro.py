@@ -68,7 +68,9 @@ def encode(schema, value, sized_blocks=False):
     elif isinstance(value, date):
         value = (value - EPOCH.date()).days
     if kind == "record":
-        return b"".join(encode(f["type"], value.get(f["name"]), sized_blocks) for f in schema["fields"])
+        return b"".join(
+            encode(f["type"], value.get(f["name"]), sized_blocks) for f in schema["fields"]
+        )
     if kind in ("array", "map"):
         if kind == "array":
             items = [encode(schema["items"], item, sized_blocks) for item in value]

@@ -80,7 +80,8 @@ def test_planted_incidents_are_flagged_and_ordinary_hours_are_not(spark):
         rows.append(("busy", FIRST_HOUR + hour, seen, bad, size, 0.1))
         beats = rng.choice([0, 0, 1, 2])
         rows.append(("quiet and never decodable", FIRST_HOUR + hour, beats, beats, 2.0, None))
-    schema = "topic string, hour bigint, seen bigint, bad bigint, size_mean double, size_variance double"
+    schema = """topic string, hour bigint, seen bigint, bad bigint, size_mean double,
+        size_variance double"""
     scored = traffic.find_anomalies(frame(spark, schema, *(row for row in rows if row[2])))
     hour = F.unix_seconds("hour_start") / 3600 - FIRST_HOUR
     assert dict(scored.where("is_anomaly").select(hour, "anomalies").collect()) == incidents

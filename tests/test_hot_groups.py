@@ -1,19 +1,20 @@
 """The operators that must cope with one huge group, on the paths that only large data takes."""
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
+from weirline.monitoring.log import offset_ranges
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.history import validity_periods
-from weirline.operators.joins import broadcast_if_small, join_on
+from weirline.operators.joins import broadcast_if_small, join_back, join_on, salts_in_group
 from weirline.operators.key_filter import KeyFilter
 from weirline.operators.links import follow_links
 from weirline.operators.merge import MergeRule, merge_rows
-from weirline.operators.ordering import offset_blocks, running_total
+from weirline.operators.ordering import offset_blocks, row_numbers, running_total
 from weirline.operators.packing import pack_in_order
 
 
@@ -28,6 +29,11 @@ def as_if_large(spark):
     return session
 
 
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_deduplication_shrinks_each_task_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("1 AS hot", "id % 2 AS key", "id")
     latest = latest_per_key(rows, ["hot", "key"], ["id"])
@@ -45,6 +51,42 @@ def test_a_merge_splits_a_hot_stored_key(as_if_large):
     assert result.where("note = 'new'").count() == 3_001
 
 
+def test_a_hot_key_meets_its_aggregate_in_many_tasks_without_adaptive_execution(as_if_large):
+    as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = as_if_large.range(9_000).selectExpr("IF(id < 3000, NULL, id) AS key", "id * 999 AS at")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"), salts_in_group("at"))
+    joined = join_back(rows, sizes, ["key"], "at")
+    assert joined.columns == ["key", "at", "size"]
+    assert bag(joined.select("size")) == {(3_000,): 3_000, (1,): 6_000}
+    assert largest_task_share(joined) < 0.1
+
+
+def test_one_long_sequence_is_numbered_by_many_tasks(as_if_large):
+    as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = as_if_large.range(9_000).selectExpr("id", "id * 999 - 5000 AS log_offset")
+    numbered = row_numbers(rows, "number", [], ["log_offset"], offset_blocks(), run_length=50)
+    right = numbered.where("number = id")
+    assert right.count() == 9_000
+    assert largest_task_share(right) < 0.15
+
+
+def test_gaps_are_found_within_and_between_spans_of_any_size(spark):
+    rng = random.Random(8)
+    partitions = [
+        range(-64, 200),
+        [0, 63],
+        [63, 64, 66],
+        sorted(rng.sample(range(-300, 300), 200)),
+        sorted({rng.randrange(2**bits) for bits in (5, 17, 37, 61) for _ in range(9)}),
+    ]
+    rows = [("t", number, offset) for number, own in enumerate(partitions) for offset in own]
+    log = frame(spark, "topic string, log_partition int, log_offset bigint", *rows)
+    for found, own in zip(sorted(offset_ranges(log).collect()), partitions, strict=True):
+        gaps = [b - a - 1 for a, b in pairwise(own) if b - a > 1]
+        assert found[2:5] == (own[0], own[-1] + 1, len(own))
+        assert found[5:] == (sum(gaps), len(gaps), max(gaps, default=0))
+
+
 def test_a_lookup_is_broadcast_only_within_its_bound(as_if_large):
     rows, lookup = as_if_large.range(10), as_if_large.range(5)
     for bound, broadcast in ((5, True), (4, False)):
@@ -55,7 +97,9 @@ def test_a_lookup_is_broadcast_only_within_its_bound(as_if_large):
 @pytest.mark.parametrize("few_blocks", [0, 1_000])
 def test_running_totals_equal_those_of_a_single_pass(spark, few_blocks):
     rng = random.Random(5)
-    offsets = sorted({rng.randrange(-(2**bits), 2**bits) for bits in (8, 16, 36, 63) for _ in range(20)})
+    offsets = sorted(
+        {rng.randrange(-(2**bits), 2**bits) for bits in (8, 16, 36, 63) for _ in range(20)}
+    )
     values = [rng.randrange(-5, 9) for _ in offsets]
     rows = [(key, *pair) for key in ("hot", None) for pair in zip(offsets, values)]
     source = frame(spark, "key string, log_offset bigint, value int", *rng.sample(rows, len(rows)))
@@ -71,10 +115,15 @@ def test_packing_across_the_cluster_equals_packing_in_turn(spark):
         bin_no, filled = 1, 0
         for place in range(count):
             size = rng.choice([0, 1, 250, 500, 1_000, rng.randrange(400)])
-            bin_no, filled = (bin_no, filled + size) if filled + size <= 1_000 else (bin_no + 1, size)
+            bin_no, filled = (
+                bin_no,
+                filled + size,
+            ) if filled + size <= 1_000 else (bin_no + 1, size)
             rows.append((key, place, size, bin_no))
     items = frame(spark, "key string, place int, size bigint", *rows)
-    assert bag(pack_in_order(items, ["key"], ["place"], "size", 1_000, max_items_per_task=9)) == bag(rows)
+    assert bag(
+        pack_in_order(items, ["key"], ["place"], "size", 1_000, max_items_per_task=9)
+    ) == bag(rows)
 
 
 def test_long_chains_forks_and_loops_are_told_apart(spark):
@@ -89,9 +138,14 @@ def test_long_chains_forks_and_loops_are_told_apart(spark):
 @pytest.mark.parametrize("block_bits", [0, 3])
 def test_periods_are_stitched_across_blocks(spark, block_bits):
     rng = random.Random(2)
-    statuses = [s for _ in range(40) for s in [rng.choice(["a", "b", None])] * rng.choice([1, 2, 20])]
-    rows = [(1, status, offset // 100, offset, -offset, 0) for offset, status in enumerate(statuses)]
-    schema = "id int, status string, batch_no int, log_offset bigint, log_time bigint, log_partition int"
+    statuses = [
+        s for _ in range(40) for s in [rng.choice(["a", "b", None])] * rng.choice([1, 2, 20])
+    ]
+    rows = [
+        (1, status, offset // 100, offset, -offset, 0) for offset, status in enumerate(statuses)
+    ]
+    schema = """id int, status string, batch_no int, log_offset bigint, log_time bigint,
+        log_partition int"""
     periods = validity_periods(frame(spark, schema, *rows, *rows[:30]), "id", "status", block_bits)
 
     runs = [list(run) for _, run in groupby(rows, key=lambda row: row[1])]

@@ -12,7 +12,10 @@ DECLARED = "n int, `a.b` string, price double, parts array<struct<id: bigint>>"
 NOTHING = (None, None, None, None)
 # For each text: the struct it gives, and whether that holds all of it.
 PARSED = {
-    '{"n":2.0,"a.b":"\\u00e9","price":3,"parts":[{"id":1},null]}': ((2, "é", 3.0, [(1,), None]), True),
+    '{"n":2.0,"a.b":"\\u00e9","price":3,"parts":[{"id":1},null]}': (
+        (2, "é", 3.0, [(1,), None]),
+        True,
+    ),
     ' {"n":null,"other":null,"parts":[]} ': ((None, None, None, []), True),
     '{"n":3000000000,"price":1e2}': ((None, None, 100.0, None), False),
     '{"n":"2","a.b":2,"price":"3","parts":[{"id":1},7]}': (NOTHING, False),

@@ -10,7 +10,7 @@ import pytest
 from tests.plain_avro import framed, record
 from tests.support import add_file, bag, frame
 from weirline import BadMessage, JobSettings, Table, TopicLoad
-from weirline.cli import load_command, maintain_command
+from weirline.cli import load_command, maintain_command, replay_command
 from weirline.operators.decode import Decoder
 from weirline.operators.ordering import offset_blocks
 from weirline.plans.recovery import (
@@ -31,7 +31,9 @@ from weirline.streaming.load import RunReport
 from weirline.streaming.resume import ResumedJob
 
 ORDER = record("Order", order_id="int", status="string", updated_at="string")
-ORDER_V2 = record("Order", order_id="long", status="string", updated_at="string", via=("string", "web"))
+ORDER_V2 = record(
+    "Order", order_id="long", status="string", updated_at="string", via=("string", "web")
+)
 NOON = datetime(2026, 3, 27, 12)
 UPSERT = {"write_mode": "upsert", "primary_keys": ["order_id"]}
 
@@ -94,7 +96,11 @@ def test_ten_orders_then_three_updates_from_a_settings_file(shop):
     assert load_command([str(path)]) == maintain_command([str(path)]) == 0
 
     day = "2026-03-27"
-    assert shop.stored("status", "dt") == {("dispatched", day): 3, ("opened", day): 6, ("opened", None): 1}
+    assert shop.stored("status", "dt") == {
+        ("dispatched", day): 3,
+        ("opened", day): 6,
+        ("opened", None): 1,
+    }
     history = shop.load().table.history().where("committed_at IS NOT NULL")
     history = history.select("table_version", "operation", "rows_updated", "rows_copied")
     assert sorted(history.collect()) == [(0, "WRITE", 0, 0), (1, "MERGE", 3, 6)]
@@ -103,7 +109,11 @@ def test_ten_orders_then_three_updates_from_a_settings_file(shop):
 
 
 def test_a_failed_job_of_a_group_does_not_stop_the_next(shop):
-    path, jobs = shop.folder / "group.json", [{"topic": "unregistered"}, {"time_column": "absent"}, {}]
+    path, jobs = shop.folder / "group.json", [
+        {"topic": "unregistered"},
+        {"time_column": "absent"},
+        {},
+    ]
     path.write_text(json.dumps(shop.settings | {"jobs": jobs}))
     shop.send(order(0, 1))
     assert load_command([str(path)]) == 1
@@ -119,6 +129,30 @@ def test_bad_messages_are_set_aside_and_alone_make_no_table(shop):
     assert letters.collect() == [(1, b"1", b"\0\0\0\0\1\2", "bad_body")]
 
 
+def test_dead_letters_are_replayed_once_their_schema_is_registered(spark, shop):
+    newer = framed(2, ORDER_V2, {"order_id": 2**40, "status": "", "updated_at": "", "via": "app"})
+    shop.send(order(0, 1), raw(1, newer), raw(2, b"junk"))
+    job = shop.load()
+    assert job.replay_dead_letters() == 0
+    job.run()
+    assert job.replay_dead_letters() == 0
+
+    shop.register(2, ORDER_V2)
+    crashing = CrashingWriter(spark, job.settings, {0: AFTER_WRITE})
+    with pytest.raises(DrillCrash):
+        TopicLoad(spark, job.settings, crashing).replay_dead_letters()
+    path = shop.folder / "orders.json"
+    path.write_text(json.dumps(shop.settings))
+    assert replay_command([str(path)]) == 0
+    assert shop.stored("order_id", "via") == bag([(1, None), (2**40, "app")])
+    assert bag(job.dead_letters.read().select("msg_value")) == bag([(b"junk",)])
+
+
+def test_a_replay_that_could_undo_later_changes_is_refused(shop):
+    with pytest.raises(ValueError, match="newer_by"):
+        shop.load(**UPSERT).replay_dead_letters()
+
+
 def test_a_strict_load_stops_at_a_bad_message_until_it_can_be_read(shop):
     newer = framed(2, ORDER_V2, {"order_id": 2**40, "status": "", "updated_at": "", "via": "app"})
     shop.send(order(0, 1), order(1, 2), order(2, 3), raw(7, newer))
@@ -146,6 +180,17 @@ def test_an_append_survives_a_crash_at_every_moment(spark, shop):
     assert job.dead_letters.count() == 1
 
 
+def test_a_crashed_batch_is_redone_as_begun_even_if_the_cap_was_lowered(spark, shop):
+    shop.send(order(0, 1), order(1, 2), order(2, 3))
+    settings = JobSettings(**shop.settings)
+    with pytest.raises(DrillCrash):
+        TopicLoad(spark, settings, CrashingWriter(spark, settings, {0: AFTER_WRITE})).run()
+    assert not list((shop.folder / "checkpoint").rglob("*.parquet"))
+    shop.send(order(3, 4), order(4, 5))
+    assert shop.load(max_offsets_per_trigger=1).run().batches == 3
+    assert shop.stored("order_id") == bag((n,) for n in range(1, 6))
+
+
 def test_batches_are_full_ordered_and_survive_a_crash_while_being_queued(spark, shop, monkeypatch):
     places = [(offset, partition) for offset in (-3, 5, 2**20, 2**50) for partition in range(2)]
     shop.send(*(order(offset, 1, partition=partition) for offset, partition in reversed(places)))
@@ -179,7 +224,9 @@ def test_a_resumed_job_redoes_its_unfinished_batch_first_and_records_its_progres
         positions = rows.select("log_partition", "log_offset", "replayed")
         delivered.append((batch.batch_no, sorted(positions.collect())))
 
-    job = ResumedJob(spark, frame(spark, OFFSETS_SCHEMA, *recorded), "job", "orders", f"{shop.folder}/a")
+    job = ResumedJob(
+        spark, frame(spark, OFFSETS_SCHEMA, *recorded), "job", "orders", f"{shop.folder}/a"
+    )
     job.run(shop.log, 2, handle)
     ResumedJob(spark, job.batches(), "job", "orders", f"{shop.folder}/b").run(shop.log, 2, handle)
     redone = [(0, offset, True) for offset in (2, 3, 4)]
@@ -202,14 +249,21 @@ def test_the_archive_takes_each_message_once_and_can_be_loaded_from(spark, shop)
 def test_published_rows_continue_the_offsets_and_decode_to_themselves(spark, shop):
     for schema in (ORDER, ORDER, ORDER_V2):
         registry.register_schema(spark, shop.registry, "copies", json.dumps(schema))
-    schemas, rejects = registry.read_registry(spark, shop.registry), Table(spark, f"{shop.folder}/r")
+    schemas, rejects = registry.read_registry(spark, shop.registry), Table(
+        spark, f"{shop.folder}/r"
+    )
     assert registry.newest_schema(schemas, "copies")[:3] == (3, "copies-value", 2)
 
     columns = "log_offset bigint, order_id int, status string, updated_at string"
     options = {"keys": ["order_id", "updated_at"], "order": ["log_offset"], "partitions": 3}
-    for rows in ([(2**40, 1, "b", "x"), (5, 1, "a", "x")], [(0, 1, "c", "x"), (1, None, None, "x")]):
+    for rows in (
+        [(2**40, 1, "b", "x"), (5, 1, "a", "x")],
+        [(0, 1, "c", "x"), (1, None, None, "x")],
+    ):
         source = frame(spark, columns, *rows)
-        publish(source, schemas, "copies", shop.log, blocks=offset_blocks(), rejects=rejects, **options)
+        publish(
+            source, schemas, "copies", shop.log, blocks=offset_blocks(), rejects=rejects, **options
+        )
     log = read_log(spark, shop.log)
     decoded = Decoder(schemas, "copies").records(log, ["status", "via"], ["log_offset", "msg_key"])
     assert sorted(decoded.collect()) == [(n, b"1:x", 2, s, "web") for n, s in enumerate("abc")]
@@ -243,7 +297,10 @@ def test_a_load_from_a_broker_and_a_registry_service_that_are_both_stood_in_for(
 
     monkeypatch.setattr(registry, "urlopen", answer)
     monkeypatch.setattr(load, "stream_kafka", broker)
-    remote = {"bootstrap_servers": "broker.example:9092", "registry_url": "http://registry.example/"}
+    remote = {
+        "bootstrap_servers": "broker.example:9092",
+        "registry_url": "http://registry.example/",
+    }
     shop.send(order(0, 1), order(1, 1, "paid"))
     shop.load(**UPSERT, **remote, log_path="unused", registry_path="unused").run()
     assert shop.stored("order_id", "status") == bag([(1, "paid")])

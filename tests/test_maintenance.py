@@ -42,7 +42,9 @@ def test_compaction_merges_small_files_once_and_keeps_the_rows(table):
     for _ in range(2):
         assert maintain(table, settings_for(table)) is None
     assert bag(table.read()) == rows and files_in(table, "tue") == single_file
-    assert bag(partition_files(table).drop("size_bytes")) == bag([("mon", 1), ("tue", 1), (None, 1)])
+    assert bag(
+        partition_files(table).drop("size_bytes")
+    ) == bag([("mon", 1), ("tue", 1), (None, 1)])
     assert table.state().version == 2
 
 
@@ -111,7 +113,12 @@ def test_moved_rows_leave_their_partition_and_say_where_they_were(table):
     for _ in range(2):
         move_misplaced_rows(table, "dt", F.col("note"))
     assert bag(table.read().select("id", "dt", "old_dt", "moved")) == bag(
-        [(1, "tue", "mon", True), (2, None, "mon", True), (3, "tue", None, True), (4, "tue", None, None)]
+        [
+            (1, "tue", "mon", True),
+            (2, None, "mon", True),
+            (3, "tue", None, True),
+            (4, "tue", None, None),
+        ]
     )
     assert not files_in(table, "mon") and table.state().version == 1
 

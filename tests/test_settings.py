@@ -34,7 +34,11 @@ def problems_of(settings):
 
 def test_unset_settings_take_their_defaults(tmp_path):
     (job,) = read_settings(written(tmp_path, MINIMAL | {"write_mode": None}))
-    assert (job.write_mode, job.primary_keys, job.max_offsets_per_trigger) == ("append", (), 100_000)
+    assert (
+        job.write_mode,
+        job.primary_keys,
+        job.max_offsets_per_trigger,
+    ) == ("append", (), 100_000)
     assert (job.optimize_after_write, job.vacuum_enabled) == (True, False)
     assert (job.vacuum_retention_hours, job.evolve_schema, job.apply_deletes) == (168, True, False)
     assert (job.json_columns, job.transforms, job.transform_settings) == ({}, (), {})
@@ -112,8 +116,13 @@ def test_a_file_cannot_include_itself(tmp_path):
 
 
 def test_only_relative_paths_are_placed_under_a_folder():
-    job = JobSettings(**MINIMAL, log_path="hdfs://lake/log", registry_path="/schemas").under("/home")
-    assert (job.target_path, job.checkpoint_path) == ("/home/tables/orders", "/home/checkpoints/orders")
+    job = JobSettings(
+        **MINIMAL, log_path="hdfs://lake/log", registry_path="/schemas"
+    ).under("/home")
+    assert (job.target_path, job.checkpoint_path) == (
+        "/home/tables/orders",
+        "/home/checkpoints/orders",
+    )
     assert (job.log_path, job.registry_path) == ("hdfs://lake/log", "/schemas")
 
 

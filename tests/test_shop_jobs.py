@@ -77,6 +77,7 @@ STATED_IN_SQL = {
     change_reports.renumbered_key_roots: change_reports_sql.KEY_ROOTS,
     change_reports.stale_overwrite_audit: change_reports_sql.STALE_OVERWRITES,
     change_reports.late_arrival_report: change_reports_sql.LATE_ARRIVALS,
+    change_reports.partition_layout_costs: change_reports_sql.LAYOUT_COSTS,
     change_reports.log_table_reconciliation: change_reports_sql.RECONCILIATION_FINDINGS,
     change_reports.batch_column_profile: change_reports_sql.COLUMN_PROFILES,
     streams.stream_hourly_volume: streams_sql.HOURLY_VOLUME,
@@ -100,6 +101,7 @@ WORKED_BY_HAND = [
     messages.decode_nested_types,
     messages.dead_letter_messages,
     messages.order_totals_from_topics,
+    log_reports.message_key_audit,
     tables.column_rename_migration,
     streams.stream_retry_dedup,
     streams.stream_click_sessions,
@@ -237,7 +239,9 @@ def test_hot_keys_are_all_found(result_of, shop):
 
 def test_the_prefilter_never_misses_a_stored_order(result_of, shop):
     rows = result_of(change_reports.approx_merge_prefilter)
-    changed = Counter(c["order_id"] for c in shop.table("order_changes") if c["order_id"] is not None)
+    changed = Counter(
+        c["order_id"] for c in shop.table("order_changes") if c["order_id"] is not None
+    )
     stored = {order["order_id"] for order in shop.table("stored_orders")}
     assert bag(row[:2] for row in rows) == bag(changed.items())
     assert all(row.maybe_stored for row in rows if row.order_id in stored)

@@ -62,7 +62,9 @@ def test_a_missing_time_column_is_an_error(spark):
 def test_times_before_the_epoch_and_negative_spans_are_floored(spark):
     moment = F.timestamp_micros(F.lit(-1))
     span = millis_between(F.timestamp_micros(F.lit(0)), moment)
-    assert spark.range(1).select(floor_time(moment, HOUR), span).first() == (datetime(1969, 12, 31, 23), -1)
+    assert spark.range(1).select(
+        floor_time(moment, HOUR), span
+    ).first() == (datetime(1969, 12, 31, 23), -1)
 
 
 def double(rows, settings):
@@ -88,7 +90,9 @@ def writer_with(spark, tmp_path, *names, **shared):
 
 def test_functions_and_classes_are_loaded_once_and_applied_in_order(spark, tmp_path):
     made_before = AddAmount.instances
-    writer = writer_with(spark, tmp_path, f"{__name__}.AddAmount", f"{__name__}:double", amount="10")
+    writer = writer_with(
+        spark, tmp_path, f"{__name__}.AddAmount", f"{__name__}:double", amount="10"
+    )
     assert [writer.transform(spark.range(n, n + 1)).first().id for n in (1, 2)] == [22, 24]
     assert AddAmount.instances == made_before + 1
 

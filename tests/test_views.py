@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import add_file, bag
 from weirline import Table
-from weirline.plans.recovery import AFTER_WRITE, INSIDE_WRITE, CrashingTable, restart_until_done
+from weirline.plans.recovery import AFTER_WRITE, INSIDE_WRITE, DrillCrash, restart_until_done
 from weirline.sources.log import stream_files
 from weirline.streaming import views
 
@@ -14,6 +14,21 @@ POSITION = "batch_no int, log_offset bigint, log_time timestamp, log_partition i
 NOON = datetime(2026, 3, 27, 12)
 
 
+class CrashingTable(Table):
+    """A table that fails once at each of the given versions, just before or after its commit."""
+
+    def __init__(self, spark, path, crashes):
+        super().__init__(spark, path)
+        self.crashes = crashes
+
+    def commit(self, state, *args, **kwargs):
+        moment = self.crashes.pop(state.version + 1, None)
+        if moment != INSIDE_WRITE:
+            super().commit(state, *args, **kwargs)
+        if moment:
+            raise DrillCrash(moment)
+
+
 def at(offset):
     return 0, offset, NOON, 0
 
@@ -49,7 +64,9 @@ def test_a_status_is_taken_back_once_and_older_images_change_nothing(spark, tmp_
     second = [(*at(7), 1, "paid", 4), (*at(1), 2, "opened", 9), first[1]]
     for rows in (first, second):
         stream = arrive(f"{POSITION}, order_id bigint, status string, quantity bigint", rows)
-        restart_until_done(lambda: views.keep_status_counts(stream, summary, orders, f"{tmp_path}/c"))
+        restart_until_done(
+            lambda: views.keep_status_counts(stream, summary, orders, f"{tmp_path}/c")
+        )
     assert bag(summary.read()) == bag([("paid", 1, 4), (None, 1, 0)])
     assert not orders.crashes
 
@@ -65,7 +82,9 @@ def test_an_order_reaches_lines_that_came_before_and_after_it(spark, tmp_path, a
         ([(*at(1), 1, 1, "older"), (*at(7), 2, 1, "after")], [(*at(6), 1, "opened")]),
     ]:
         streams = arrive(line_schema, new_lines, "lines"), arrive(order_schema, new_orders)
-        restart_until_done(lambda: views.keep_joined_lines(*streams, joined, orders, f"{tmp_path}/c"))
+        restart_until_done(
+            lambda: views.keep_joined_lines(*streams, joined, orders, f"{tmp_path}/c")
+        )
     shown = joined.read().select("order_id", "item_status", "has_order", "order_status")
     expected = [(1, "kept", True, "opened"), (2, "after", True, "paid"), (3, "alone", False, None)]
     assert sorted(shown.collect()) == expected
@@ -78,7 +97,9 @@ def test_late_clicks_join_and_extend_sessions(spark, tmp_path, arrive):
     for minutes in ([0, 50, 80, 200], [25, 50, 190]):
         clicks = [(number, 7, minute(number)) for number in minutes]
         stream = arrive("click_id bigint, customer_id bigint, clicked_at timestamp", clicks)
-        restart_until_done(lambda: views.keep_click_sessions(stream, sessions, counted, f"{tmp_path}/c"))
+        restart_until_done(
+            lambda: views.keep_click_sessions(stream, sessions, counted, f"{tmp_path}/c")
+        )
     expected = [(0, 50, 3), (80, 80, 1), (190, 200, 2)]
     assert bag(sessions.read()) == bag((7, minute(a), minute(b), n) for a, b, n in expected)
     assert not counted.crashes

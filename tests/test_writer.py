@@ -20,7 +20,10 @@ UPSERT = {"write_mode": "upsert", "primary_keys": ["order_id"]}
 @pytest.fixture
 def writer(spark, tmp_path):
     def make(**settings):
-        settings = {"target_path": str(tmp_path / "my [table]"), "partition_columns": ["dt"]} | settings
+        settings = {
+            "target_path": str(tmp_path / "my [table]"),
+            "partition_columns": ["dt"],
+        } | settings
         return TableWriter(spark, TableSettings(**settings))
 
     return make
@@ -93,7 +96,9 @@ def test_odd_names_and_partition_values_survive_a_merge(spark, writer):
     days = ["007", "a/b=c%41", "{x}, [y]*?", " ", "Zürich: #1", None]
     others = (date(2026, 3, 23), datetime(2026, 3, 23, 10, 0, 0, 500))
     odd = writer(
-        write_mode="upsert", primary_keys=["order.id"], partition_columns=["the day", "born", "seen"]
+        write_mode="upsert",
+        primary_keys=["order.id"],
+        partition_columns=["the day", "born", "seen"],
     )
     odd.write(frame(spark, schema, *((1, {"n": 1}, day, *others) for day in days)))
     odd.write(frame(spark, schema, *((1, {"n": 2}, day or "", *others) for day in days)))
@@ -118,7 +123,10 @@ def test_appends_add_keep_and_widen_columns_without_rewriting(spark, writer):
         writer().write(frame(spark, "id string, dt string", ("3", MON)))
     assert first_files < data_files(writer().table)
     assert bag(writer().table.read()) == bag(
-        [(1, 0.5, Decimal("1.5"), "TEN", MON, None), (2**40, 0.1, Decimal("0.25"), None, MON, "gold")]
+        [
+            (1, 0.5, Decimal("1.5"), "TEN", MON, None),
+            (2**40, 0.1, Decimal("0.25"), None, MON, "gold"),
+        ]
     )
 
 
@@ -128,14 +136,20 @@ def test_a_matched_row_takes_nulls_but_keeps_columns_the_batch_lacks(spark, writ
     orders.write(frame(spark, ORDERS, (1, "opened", MON), (3, "opened", TUE)))
     orders.write(frame(spark, f"{ORDERS}, coupon string", (1, "paid", MON, "TEN")))
     orders.write(frame(spark, f"{ORDERS}, amount double", (1, None, MON, 2.5), (2, None, MON, 1.0)))
-    expected = [(1, None, MON, "TEN", 2.5), (2, None, MON, None, 1.0), (3, "opened", TUE, None, None)]
+    expected = [
+        (1, None, MON, "TEN", 2.5),
+        (2, None, MON, None, 1.0),
+        (3, "opened", TUE, None, None),
+    ]
     assert bag(writer().table.read()) == bag(expected)
 
 
 def test_with_evolution_off_new_columns_are_ignored(spark, writer):
     orders = writer(**UPSERT, evolve_schema=False)
     orders.write(frame(spark, ORDERS, (1, "opened", MON)))
-    orders.write(frame(spark, f"{ORDERS}, amount double", (1, "paid", MON, 1.0), (2, None, MON, 2.0)))
+    orders.write(
+        frame(spark, f"{ORDERS}, amount double", (1, "paid", MON, 1.0), (2, None, MON, 2.0))
+    )
     assert bag(orders.table.read()) == bag([(1, "paid", MON), (2, None, MON)])
 
 
@@ -146,7 +160,9 @@ def test_in_a_large_partition_only_chunks_with_matches_are_rewritten(spark, writ
     writer().write(frame(spark, ORDERS, (2, "opened", MON)))
     writer(**UPSERT).write(frame(spark, ORDERS, (2, "paid", MON), (3, "opened", MON)))
     assert unmatched < data_files(writer().table)
-    assert bag(writer().table.read()) == bag([(1, "opened", MON), (2, "paid", MON), (3, "opened", MON)])
+    assert bag(writer().table.read()) == bag(
+        [(1, "opened", MON), (2, "paid", MON), (3, "opened", MON)]
+    )
 
 
 @pytest.mark.parametrize("defer_merges", [False, True])
@@ -159,14 +175,17 @@ def test_in_a_large_partition_only_chunks_with_matches_are_rewritten(spark, writ
     ],
     ids=str,
 )
-def test_batched_upserts_equal_applying_one_change_at_a_time(spark, writer, variant, defer_merges):
+@pytest.mark.parametrize("stored_rows", [0, 12])
+def test_batched_upserts_equal_applying_one_change_at_a_time(
+    spark, writer, stored_rows, variant, defer_merges
+):
     rng, schema = random.Random(3), "order_id int, dt string, revision int, note int"
 
     def image(note):
         return rng.choice([None, 1, 2, 3]), rng.choice([None, MON]), rng.choice([None, 1, 2]), note
 
-    stored = [image(-1) for _ in range(12)]
-    writer().write(frame(spark, schema, *stored))
+    stored = [image(-1) for _ in range(stored_rows)]
+    writer().write_unless_empty(frame(spark, schema, *stored))
     orders = writer(**UPSERT, **variant, defer_merges=defer_merges)
     match_width = 2 if variant.get("match_partitions", True) else 1
     for first in range(0, 30, 10):
@@ -179,7 +198,9 @@ def test_batched_upserts_equal_applying_one_change_at_a_time(spark, writer, vari
                 continue
             rows.append((*new, 0, offset, 0))
             matched = [old for old in stored if old[:match_width] == new[:match_width]]
-            newer = [old for old in matched if "newer_by" in variant and (old[2] or 0) > (new[2] or 0)]
+            newer = [
+                old for old in matched if "newer_by" in variant and (old[2] or 0) > (new[2] or 0)
+            ]
             stored = [new if old in matched and old not in newer else old for old in stored]
             stored += [] if matched else [new]
         orders.write(
@@ -188,10 +209,20 @@ def test_batched_upserts_equal_applying_one_change_at_a_time(spark, writer, vari
         )
     table = writer().table
     assert bag(table.read()) == bag(stored)
+    found = table.lookup(frame(spark, "order_id int", (None,), (2,), (2,)), table.read().schema)
+    assert bag(found) == bag(row for row in stored if row[0] in (None, 2))
     writes.merge_deferred(table)
     assert (bag(table.read()), table.count()) == (bag(stored), len(stored))
 
 
+def test_a_table_is_reopened_from_its_last_full_history_entry(spark, writer, monkeypatch):
+    monkeypatch.setattr("weirline.sinks.table.FULL_ENTRY_EVERY", 2)
+    rows = [(1, "opened", MON), (2, "opened", TUE), (3, "opened", WED), (1, "paid", MON)]
+    for row in rows:
+        writer(**UPSERT).write(frame(spark, ORDERS, row))
+    assert bag(writer().table.read()) == bag(rows[1:])
+
+
 def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, writer):
     writer().write(frame(spark, ORDERS, (1, "old", MON), (2, "old", TUE), (3, "old", None)))
     table = writer().table

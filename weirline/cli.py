@@ -26,6 +26,13 @@ def maintain_command(arguments: Sequence[str] | None = None) -> int:
     )
 
 
+def replay_command(arguments: Sequence[str] | None = None) -> int:
+    """Load those dead letters of each job in a settings file that can be decoded by now."""
+    return _run_jobs(
+        replay_command, arguments, lambda spark, job: TopicLoad(spark, job).replay_dead_letters()
+    )
+
+
 def _run_jobs(
     command: Callable,
     arguments: Sequence[str] | None,

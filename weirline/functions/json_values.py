@@ -60,7 +60,7 @@ def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def scalar_at(parsed: str, path: str, wanted: T.AtomicType) -> Column:
-    """The part of the variant column ``parsed`` at a path like ``$.tags[0]``, if it is ``wanted``."""
+    """The value at a path like ``$.tags[0]`` in the variant ``parsed``, if it is ``wanted``."""
     forms = ("variant", "string", "binary")
     casts = (f"try_variant_get({quote(parsed)}, {text_literal(path)}, '{f}')" for f in forms)
     return F.expr(_typed(_Value(*casts), wanted))
@@ -122,7 +122,8 @@ def _typed(value: _Value, wanted: T.DataType, depth: int = 0) -> str:
             item = _typed(value.item(index), wanted.valueType, depth + 1)
             return f"transform_values({spelled}, ({index}, _) -> {item})"
         case T.BooleanType():
-            return f"IF({quoted} IS NULL AND {spelled} IN ('true', 'false'), {spelled} = 'true', NULL)"
+            is_boolean = f"{quoted} IS NULL AND {spelled} IN ('true', 'false')"
+            return f"IF({is_boolean}, {spelled} = 'true', NULL)"
         case T.NumericType():
             return f"IF({quoted} IS NULL, try_cast({spelled} AS {wanted.simpleString()}), NULL)"
     return f"try_cast(string({quoted}) AS {wanted.simpleString()})"

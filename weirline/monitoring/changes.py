@@ -7,14 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirline.functions.names import column
-from weirline.functions.times import DAY, floor_time, instant_of, millis_between, utc_day
+from weirline.functions.times import (
+    DAY,
+    floor_time,
+    format_utc,
+    instant_of,
+    millis_between,
+    utc_day,
+)
 from weirline.operators.dedup import latest_per_key, without_replays
-from weirline.operators.joins import join_on
+from weirline.operators.joins import join_back, join_on, salts_in_group
 from weirline.sources.log import DELIVERY_ORDER
 
 
@@ -37,6 +44,48 @@ def late_arrivals(changes: DataFrame, key: str, time_column: str) -> DataFrame:
     )
 
 
+def layout_costs(
+    changes: DataFrame, keys: Sequence[str], time_column: str, formats: Sequence[str]
+) -> DataFrame:
+    """What merging the batches one by one would cost under each of some partition formats.
+
+    Fine partitions make a merge rewrite less, but multiply the files and the rows kept per key.
+    Every batch writes the partitions that it reaches in full; ``write_amplification`` is the
+    number of rows written for each row changed.
+    """
+    timed = changes.select(
+        "batch_no",
+        F.struct(*map(column, keys)).alias("key"),
+        instant_of(changes, time_column).alias("changed_at"),
+    )
+    places = [
+        F.struct(
+            F.lit(pattern).alias("partition_format"),
+            format_utc("changed_at", pattern).alias("partition"),
+        )
+        for pattern in formats
+    ]
+    partition = ["partition_format", "partition"]
+    batches_so_far = Window.partitionBy(partition).orderBy("batch_no")
+    changed = timed.select("batch_no", "key", F.inline(F.array(*places))).distinct()
+    is_new = F.col("batch_no") == F.min("batch_no").over(Window.partitionBy(*partition, "key"))
+    writes = (
+        changed.withColumn("is_new", is_new)
+        .groupBy(*partition, "batch_no")
+        .agg(F.count("*").alias("changed"), F.count_if("is_new").alias("inserted"))
+        .withColumn("size", F.sum("inserted").over(batches_so_far))
+    )
+    return writes.groupBy("partition_format").agg(
+        F.count_if(F.col("size") == F.col("inserted")).alias("partitions"),
+        F.sum("inserted").alias("table_rows"),
+        F.max("size").alias("largest_partition_rows"),
+        F.count("*").alias("partition_writes"),
+        F.sum("changed").alias("rows_changed"),
+        F.sum("size").alias("rows_written"),
+        (F.sum("size") / F.sum("changed")).alias("write_amplification"),
+    )
+
+
 def capture_delays(changes: DataFrame, time_column: str) -> DataFrame:
     """Daily percentiles of the time from a change to its message, within 0.01% in rank."""
     times = changes.select("log_time", instant_of(changes, time_column).alias("changed_at"))
@@ -67,15 +116,15 @@ def stale_overwrites(changes: DataFrame, key: str, time_column: str, shown: str)
     ends = timed.groupBy(key, "dt").agg(
         F.max(F.struct(*DELIVERY_ORDER, "changed_at", shown)).alias("kept"),
         F.max(F.struct("changed_at", *DELIVERY_ORDER, shown)).alias("newest"),
+        salts_in_group("log_offset"),
     )
     stale = ends.where("newest.changed_at > kept.changed_at").selectExpr(
-        key,
-        "dt",
+        "* EXCEPT (kept, newest)",
         *(f"{end}.changed_at AS {end}_time" for end in ("kept", "newest")),
         *(f"{end}.{shown} AS {end}_{shown}" for end in ("kept", "newest")),
     )
     return (
-        join_on(timed, stale, [key, "dt"], "inner")
+        join_back(timed, stale, [key, "dt"], "log_offset")
         .where("changed_at > kept_time")
         .groupBy(key, "dt", "kept_time", f"kept_{shown}", "newest_time", f"newest_{shown}")
         .agg(F.count_distinct("log_partition", "log_offset").alias("newer_changes"))
@@ -96,7 +145,9 @@ def reconcile(
     )
     copies = F.coalesce("stored_rows", F.lit(0))
     finding = (
-        F.when(copies == 0, "missing").when(copies > 1, "repeated").when(differing != "", "different")
+        F.when(copies == 0, "missing")
+        .when(copies > 1, "repeated")
+        .when(differing != "", "different")
     )
     return (
         join_on(expected, found, match_on, "left")
@@ -120,7 +171,8 @@ def column_profile(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         value = column(name)
         if isinstance(types[name], T.FloatType | T.DoubleType):
             value = value + 0  # Turns -0.0 into 0.0, which it equals.
-        cells.append(F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value")))
+        spelled = value.cast("string").alias("value")
+        cells.append(F.struct(F.lit(name).alias("column_name"), spelled))
     is_text = F.col("column_name").isin([n for n in columns if types[n] == T.StringType()])
     return (
         changes.select("batch_no", F.inline(F.array(*cells)))

@@ -1,15 +1,18 @@
-"""Reports on a message log that need no decoding: offsets, lag, volume and keys."""
+"""Reports on a message log: offsets, lag, volume and keys."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.framing import lower_hex
 from weirline.functions.times import DAY, MINUTE, floor_time, utc_day
+from weirline.operators.decode import Decoder
 from weirline.operators.joins import broadcast_if_small, join_on
+from weirline.sources.log import message_key
 from weirline.sources.offsets import committed_offsets, end_offsets
 
 _PARTITION = ["topic", "log_partition"]
@@ -18,17 +21,22 @@ _PARTITION = ["topic", "log_partition"]
 def offset_ranges(log: DataFrame) -> DataFrame:
     """Each log partition's offset range, its number of messages, and the gaps between them.
 
-    Neighbouring messages are merged into ever longer spans, so no task sorts a whole partition.
+    Before any shuffle, each 64 neighbouring offsets become one word with a bit per message. These
+    spans are then merged into ever longer ones, so no task sorts a whole partition.
     """
-    spans = log.selectExpr(
-        *_PARTITION,
-        "log_offset AS start_offset",
-        "log_offset + 1 AS end_offset",
-        "1L AS messages",
-        "0L AS gap_count",
-        "0L AS widest_gap",
+    words = log.groupBy(*_PARTITION, F.shiftright("log_offset", 6)).agg(
+        F.min("log_offset").alias("start_offset"),
+        (F.max("log_offset") + 1).alias("end_offset"),
+        F.count("*").alias("messages"),
+        F.expr("bit_or(shiftleft(1L, int(log_offset & 63))) AS present"),
+    )
+    inner_gaps = "split(trim(TRAILING '0' FROM bin(present)), '1')"
+    spans = words.selectExpr(
+        *(*_PARTITION, "start_offset", "end_offset", "messages"),
+        "bit_count(present & ~shiftleft(present, 1)) - 1L AS gap_count",
+        f"bigint(length(array_max({inner_gaps}))) AS widest_gap",
     )
-    for block in (F.shiftright("start_offset", 16), F.shiftright("start_offset", 36), F.lit(0)):
+    for block in (F.shiftright("start_offset", 18), F.shiftright("start_offset", 38), F.lit(0)):
         neighbours = Window.partitionBy(*_PARTITION, "block").orderBy("start_offset")
         spans = (
             spans.withColumn("block", block)
@@ -55,28 +63,51 @@ def offset_ranges(log: DataFrame) -> DataFrame:
 
 def job_lag(log: DataFrame, batches: DataFrame) -> DataFrame:
     """How far each job's recorded ``batches`` are behind each partition of its topics."""
-    followed = broadcast_if_small(end_offsets(batches).select("job_name", "topic").distinct())
+    followed = end_offsets(batches).select("job_name", "topic").distinct()
     committed = committed_offsets(batches).withColumnRenamed("end_offset", "committed_offset")
-    messages = log.select(*_PARTITION, "log_offset", "log_time", F.length("msg_value").alias("size"))
-    per_job = join_on(messages, followed, ["topic"], "inner")
-    pending = "FILTER (WHERE committed_offset IS NULL OR log_offset >= committed_offset)"
+    committed = broadcast_if_small(committed)
+    per_job = join_on(_spans_between(log, committed), followed, ["topic"], "inner")
+    pending = "FILTER (WHERE committed_offset IS NULL OR first_offset >= committed_offset)"
     measures = [
-        f"count(*) {pending} AS pending_messages",
+        f"coalesce(sum(messages) {pending}, 0) AS pending_messages",
         f"coalesce(sum(size) {pending}, 0) AS pending_bytes",
-        f"min(log_time) {pending} AS oldest_pending",
+        f"min(oldest) {pending} AS oldest_pending",
         """CASE WHEN committed_offset IS NULL THEN 'new'
-                WHEN committed_offset < min(log_offset) THEN 'expired'
-                WHEN committed_offset - 1 > max(log_offset) THEN 'ahead'
-                WHEN committed_offset > max(log_offset) THEN 'current'
+                WHEN committed_offset < min(first_offset) THEN 'expired'
+                WHEN committed_offset - 1 > max(last_offset) THEN 'ahead'
+                WHEN committed_offset > max(last_offset) THEN 'current'
                 ELSE 'behind' END AS lag_state""",
     ]
     return (
-        join_on(per_job, broadcast_if_small(committed), ["job_name", *_PARTITION], "left")
+        join_on(per_job, committed, ["job_name", *_PARTITION], "left")
         .groupBy("job_name", *_PARTITION, "committed_offset")
         .agg(*map(F.expr, measures))
     )
 
 
+def _spans_between(log: DataFrame, committed: DataFrame, block_bits: int = 14) -> DataFrame:
+    """Sum up the log in spans of offsets that are, for any job, pending as a whole or not at all.
+
+    A span is a block of offsets, or a single message if a job stands within its block.
+    """
+    stands = committed.groupBy(
+        *_PARTITION, F.shiftright("committed_offset", block_bits).alias("block")
+    ).agg(F.lit(True).alias("has_job"))
+    messages = log.withColumn("block", F.shiftright("log_offset", block_bits))
+    messages = messages.withColumn("size", F.length("msg_value"))
+    return (
+        join_on(messages, stands, [*_PARTITION, "block"], "left")
+        .groupBy(*_PARTITION, "block", F.expr("IF(has_job, log_offset, NULL) AS single"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum("size").alias("size"),
+            F.min("log_time").alias("oldest"),
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+        )
+    )
+
+
 def spread_keys(log: DataFrame) -> DataFrame:
     """Keys found in several log partitions, and whether the highest offset is not their latest."""
     per_partition = (
@@ -103,6 +134,28 @@ def spread_keys(log: DataFrame) -> DataFrame:
     )
 
 
+def key_agreement(log: DataFrame, decoder: Decoder, primary_keys: Sequence[str]) -> DataFrame:
+    """Per topic and day, the decodable messages whose key is missing or is not their primary key.
+
+    Only a message under its own key is sure to share a log partition with the row's other
+    changes, and so to be ordered by its offset.
+    """
+    decoded = decoder.decode(log, primary_keys, keep=["topic", "log_time", "msg_key"])
+    keyed = decoded.where("reason IS NULL").select(
+        F.struct("topic", "log_time", "msg_key").alias("_message"), "record.*"
+    )
+    key, day = F.col("_message.msg_key"), floor_time(F.col("_message.log_time"), DAY)
+    return (
+        keyed.groupBy("_message.topic", day.alias("log_day"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(key.isNull()).alias("unkeyed_messages"),
+            F.count_if(key != message_key(primary_keys)).alias("miskeyed_messages"),
+        )
+        .withColumn("log_day", utc_day("log_day"))
+    )
+
+
 def daily_throughput(log: DataFrame) -> DataFrame:
     """Each topic's daily volume, its peak rates, and the share of its busiest log partition."""
     per_second = log.groupBy("topic", floor_time("log_time", 1).alias("second")).count()

@@ -11,6 +11,8 @@ from weirline.functions.times import DAY, floor_time, utc_day
 from weirline.operators.joins import broadcast_if_small, join_on
 from weirline.sources.registry import VALUE_SUFFIX, value_schemas
 
+_CHANGED_FIELDS = "array<struct<field_name: string, change_kind: string, is_breaking: boolean>>"
+
 
 def reader_schemas(log: DataFrame, registry: DataFrame) -> DataFrame:
     """For every topic with messages, the newest schema of its value subject, if it has one."""
@@ -36,7 +38,8 @@ def version_usage(log: DataFrame, registry: DataFrame) -> DataFrame:
     )
     return (
         join_on(_headers(log), broadcast_if_small(versions), ["topic", "header_id"], "left")
-        .groupBy("topic", floor_time("log_time", DAY).alias("log_day"), "header_id", "schema_version")
+        .withColumn("log_day", floor_time("log_time", DAY))
+        .groupBy("topic", "log_day", "header_id", "schema_version")
         .agg(
             F.count("*").alias("messages"),
             F.count_if(F.expr("log_time >= superseded_at")).alias("outdated_messages"),
@@ -54,7 +57,7 @@ def schema_changes(log: DataFrame, registry: DataFrame) -> DataFrame:
     many of those the log holds. A schema that cannot be parsed is compared with nothing.
     """
 
-    @F.udf("array<struct<field_name: string, change_kind: string, is_breaking: boolean>>", useArrow=True)
+    @F.udf(_CHANGED_FIELDS, useArrow=True)
     def changed_fields(old_text: str, new_text: str) -> list[tuple[str, str, bool]]:
         try:
             old, new = ({f.name: f for f in parse_schema(t).fields} for t in (old_text, new_text))

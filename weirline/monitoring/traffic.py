@@ -93,7 +93,8 @@ def find_anomalies(health: DataFrame) -> DataFrame:
             "calm": F.col("bad_share") <= F.percentile("bad_share", 0.9).over(_topic()),
         }
     )
-    calm_bad, calm_seen = (F.sum(F.when(F.col("calm"), F.col(n))).over(_topic()) for n in ("bad", "seen"))
+    calm_bad = F.sum(F.expr("IF(calm, bad, 0)")).over(_topic())
+    calm_seen = F.sum(F.expr("IF(calm, seen, 0)")).over(_topic())
     size_shift = F.col("size_mean") - F.col("normal_size")
     sampling_noise = F.try_divide(F.avg("size_variance").over(_topic()), "seen")
     size_spread = F.sqrt(_spread(size_shift, at_least=0.05) ** 2 + F.nvl(sampling_noise, F.lit(0)))
@@ -116,9 +117,15 @@ def find_anomalies(health: DataFrame) -> DataFrame:
     return scored.selectExpr(
         "topic",
         f"timestamp_seconds(hour * {HOUR}L) AS hour_start",
-        *("seen AS messages", "expected AS expected_messages", "volume_score"),
-        *("expm1(size_mean) AS typical_bytes", "expm1(normal_size) AS expected_bytes", "size_score"),
-        *("bad AS bad_messages", "expected_bad AS expected_bad_messages", "bad_score"),
+        "seen AS messages",
+        "expected AS expected_messages",
+        "volume_score",
+        "expm1(size_mean) AS typical_bytes",
+        "expm1(normal_size) AS expected_bytes",
+        "size_score",
+        "bad AS bad_messages",
+        "expected_bad AS expected_bad_messages",
+        "bad_score",
         f"concat_ws(',', {raised}) AS anomalies",
     ).withColumn("is_anomaly", F.col("anomalies") != "")
 
@@ -140,13 +147,17 @@ def _with_expected(series: DataFrame) -> DataFrame:
     shrinkage), which steadies small topics. The level is that of working days or of weekends,
     with days of the same weekday counting double.
     """
-    calendar = {"hour_of_day": F.expr("pmod(hour, 24)"), "weekday": F.expr("pmod(floor(hour / 24) + 3, 7)")}
+    calendar = {
+        "hour_of_day": F.expr("pmod(hour, 24)"),
+        "weekday": F.expr("pmod(floor(hour / 24) + 3, 7)"),
+    }
     rows = series.withColumns(calendar).withColumn("weekend", F.col("weekday") >= 5)
     own_hour = _topic("hour_of_day")
 
     usual = F.median("seen").over(_topic("hour_of_day", "weekend"))
     incident = "abs(seen - usual) > usual / 4 + 4 * sqrt(usual + 1)"
-    rows = rows.withColumn("usual", usual).withColumn("clean", F.expr(f"IF({incident}, usual, seen)"))
+    rows = rows.withColumn("usual", usual)
+    rows = rows.withColumn("clean", F.expr(f"IF({incident}, usual, seen)"))
 
     def fitted_sum(value: Column, *within: str) -> Column:
         fitted = F.when(F.col("seen").isNotNull(), value).otherwise(0.0)

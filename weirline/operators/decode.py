@@ -167,7 +167,8 @@ def _decode_batches(
         if "record" in result.names:
             wanted = list(result.field("record").type)
             values = [records.field(field.name) for field in wanted]
-            found["record"] = pa.StructArray.from_arrays(values, fields=wanted, mask=pa.array(~intact))
+            is_null = pa.array(~intact)
+            found["record"] = pa.StructArray.from_arrays(values, fields=wanted, mask=is_null)
         yield _outcome(result, messages, writer_version=version, **found)
 
 
@@ -181,7 +182,7 @@ def _by_writer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _outcome(result: pa.Schema, messages: pa.RecordBatch, **found) -> pa.RecordBatch:
-    """``messages`` in the result's columns. ``found`` gives arrays or constants for some of them."""
+    """``messages`` in the result's columns. ``found`` sets some to arrays or constants."""
     given = dict(zip(messages.schema.names, messages.columns, strict=True)) | found
     values = []
     for field in result:

@@ -15,7 +15,7 @@ from weirline.sources.log import DELIVERY_ORDER, LOG_ORDER
 
 
 def validity_periods(
-    changes: DataFrame, key: str, attribute: str, block_bits: int = 18
+    changes: DataFrame, key: str, attribute: str, block_bits: int = 15
 ) -> DataFrame:
     """One row for each stretch of a key's changes during which ``attribute`` kept one value.
 
@@ -99,8 +99,9 @@ def change_feed(changes: DataFrame, match_on: Sequence[str], values: Sequence[st
     winners = latest_per_key(changes, ["batch_no", *match_on], LOG_ORDER)
     by_batch = Window.partitionBy(*map(column, match_on)).orderBy("batch_no")
     kind = "CASE WHEN old IS NULL THEN 'insert' WHEN old = new THEN 'unchanged' ELSE 'update' END"
+    new = F.struct(*map(column, values)).alias("new")
     return (
-        winners.select("batch_no", *map(column, match_on), F.struct(*map(column, values)).alias("new"))
+        winners.select("batch_no", *map(column, match_on), new)
         .withColumn("old", F.lag("new").over(by_batch))
         .withColumn("change_type", F.expr(kind))
     )

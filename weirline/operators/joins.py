@@ -15,6 +15,8 @@ from weirline.functions.names import column, quote, unused_name
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 4_096
 
+_SALT = "_weirline_salt"
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join of any kind on ``keys``, with null equal to null.
@@ -27,12 +29,24 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
-def offset_salt(offset: str) -> Column:
-    """A number that splits a hot key's changes into up to ``SALTS`` parts, by their ``offset``.
+def salts_in_group(offset: str) -> Column:
+    """The aggregate that ``join_back`` needs: the parts that a group's rows are in."""
+    return F.collect_set(_salt(offset)).alias(_SALT)
+
+
+def join_back(changes: DataFrame, groups: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
+    """Join changes to their own aggregate by ``keys``, which must include ``salts_in_group``.
 
-    Close offsets share a part, so an ordinary key's few changes mostly stay together, and the
-    copies of one change always do.
+    A hot key's changes are joined in up to ``SALTS`` parts. Its aggregate is copied only to the
+    parts that hold some of them, so an ordinary key costs no more than in a plain join.
     """
+    copies = groups.withColumn(_SALT, F.explode(_SALT))
+    salted = changes.withColumn(_SALT, _salt(offset))
+    return join_on(salted, copies, [*keys, _SALT], "inner").drop(_SALT)
+
+
+def _salt(offset: str) -> Column:
+    """Close offsets share a part, so a key's few changes mostly stay together."""
     return F.pmod(F.hash(F.shiftright(column(offset), 12)), F.lit(SALTS))
 
 

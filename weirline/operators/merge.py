@@ -144,7 +144,8 @@ def merge_unique(
         IS_DELETE, *map(F.desc, rule.recency(images)), F.desc(TURN)
     )
     whole_match = winner_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stored_values = f"IF({TURN} = 0 AND NOT {IS_DELETE}, struct({', '.join(map(quote, kept))}), NULL)"
+    kept_columns = ", ".join(map(quote, kept))
+    stored_values = f"IF({TURN} = 0 AND NOT {IS_DELETE}, struct({kept_columns}), NULL)"
     action = f"""CASE WHEN {IS_DELETE} THEN 'delete' WHEN {TURN} = 0 THEN 'copy'
                       WHEN {stored} IS NULL THEN 'insert' ELSE 'update' END"""
     return (

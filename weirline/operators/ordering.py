@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirline.functions.names import column, unused_name
 from weirline.operators.joins import MAX_BROADCAST_ROWS, fetch_if_small, join_on
 
+RUN_LENGTH = 50_000
+
 
 def running_total(
     rows: DataFrame,
@@ -30,36 +32,68 @@ def running_total(
     ``order`` must be unique within a key, and ``value`` never null. ``blocks`` lists expressions
     from coarse to fine that, taken together, never fall along ``order``.
     """
-    own, earlier = unused_name("_own", rows), unused_name("_earlier", rows)
-    total = F.sum(column(name))
-
-    def accumulate(parts: DataFrame, levels: list[str], within: Sequence[str]) -> DataFrame:
-        block = [*keys, *levels]
-        so_far = (
-            Window.partitionBy(*map(column, block))
-            .orderBy(*map(column, within))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        in_block = parts.withColumn(name, total.over(so_far))
-        if not levels:
-            return in_block
-        totals = parts.groupBy(*map(column, block)).agg(total.alias(name), total.alias(own))
-        if (few := fetch_if_small(totals, few_blocks)) is not None:
-            totals = F.broadcast(accumulate(few, [], levels))
-        else:
-            totals = accumulate(totals, levels[:-1], levels[-1:])
-        before = totals.select(*map(column, block), (column(name) - column(own)).alias(earlier))
-        joined = join_on(in_block, before, block, "inner")
-        return joined.withColumn(name, column(name) + column(earlier)).drop(earlier)
+    total = F.sum(value).over(_rows_so_far([*keys, *blocks], order))
+    if not blocks:
+        return rows.withColumn(name, total)
+    placed = _with_earlier_blocks(rows, name, value, keys, blocks, few_blocks)
+    return placed.withColumn(name, column(name) + total)
 
-    named = {unused_name(f"_block{depth}", rows): block for depth, block in enumerate(blocks)}
-    return accumulate(rows.withColumns({**named, name: value}), list(named), order).drop(*named)
+
+def row_numbers(
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    blocks: Sequence[Column],
+    run_length: int = RUN_LENGTH,
+) -> DataFrame:
+    """Add column ``name``: each row's place in its key's ``order``, counted from 0.
+
+    Neighbouring blocks are numbered together, in runs of about ``run_length`` rows. A write that
+    follows therefore finds consecutive rows in the same task, without another shuffle.
+    """
+    placed = _with_earlier_blocks(rows, name, F.lit(1), keys, blocks, MAX_BROADCAST_ROWS)
+    run = unused_name("_run", placed)
+    in_run = _rows_so_far([*keys, run], order)
+    return (
+        placed.withColumn(run, F.floor(column(name) / run_length))
+        .withColumn(name, F.first(column(name)).over(in_run) + F.row_number().over(in_run) - 1)
+        .drop(run)
+    )
 
 
 def offset_blocks(*leading: str) -> list[Column]:
     """Blocks for an order that starts with the ``leading`` columns and then ``log_offset``.
 
-    A log partition uses an offset once, so a fine block holds at most 2**14 rows per log
+    A log partition uses an offset once, so a fine block holds at most 2**12 rows per log
     partition, and a coarse block at most 2**20 fine blocks, however hot a key is.
     """
-    return [*map(column, leading), F.shiftright("log_offset", 34), F.shiftright("log_offset", 14)]
+    return [*map(column, leading), F.shiftright("log_offset", 32), F.shiftright("log_offset", 12)]
+
+
+def _with_earlier_blocks(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    blocks: Sequence[Column],
+    few_blocks: int,
+) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over the key's blocks before the row's own."""
+    named = {unused_name(f"_block{depth}", rows): block for depth, block in enumerate(blocks)}
+    rows, block = rows.withColumns(named), [*keys, *named]
+    totals = rows.groupBy(*map(column, block)).agg(F.sum(value).alias("_own"))
+    own, few = F.col("_own"), fetch_if_small(totals, few_blocks)
+    if few is not None:
+        totals = F.broadcast(running_total(few, name, own, keys, list(named), []))
+    else:
+        *coarser, finest = named
+        outer_blocks = [F.col(level) for level in coarser]
+        totals = running_total(totals, name, own, keys, [finest], outer_blocks, few_blocks)
+    earlier = totals.select(*map(column, block), (column(name) - own).alias(name))
+    return join_on(rows, earlier, block, "inner").drop(*named)
+
+
+def _rows_so_far(group: Sequence[str | Column], order: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*map(column, group)).orderBy(*map(column, order))
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,3 +4,16 @@ They show how the library's parts fit together. A job that writes does so in a n
 ``spark.checkpoint.dir``, and returns what it reads back from there. Where SQL can state a job's
 result, the module of the same name ending in ``_sql`` does so for DuckDB, as a test.
 """
+
+JOB_MODULES = (
+    "loads",
+    "recovery",
+    "messages",
+    "writes",
+    "transforms",
+    "tables",
+    "streams",
+    "log_reports",
+    "change_reports",
+    "file_reports",
+)

@@ -19,8 +19,8 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table with one validity period for each status that an order passed through."""
-    periods = validity_periods(_orders(spark, data_dir).dropna(subset="order_id"), "order_id", "status")
-    return shop.saved(periods, "status-history")
+    orders = _orders(spark, data_dir).dropna(subset="order_id")
+    return shop.saved(validity_periods(orders, "order_id", "status"), "status-history")
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("keys", "orders")
 
 
+def partition_layout_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What monthly, daily and hourly partitions would each cost the orders table, to choose one."""
+    formats = ["yyyy-MM", "yyyy-MM-dd", "yyyy-MM-dd-HH"]
+    return changes.layout_costs(_orders(spark, data_dir), ["order_id"], "updated_at", formats)
+
+
 def approx_capture_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of the delay between an order's change and its arrival in the log."""
     return changes.capture_delays(_orders(spark, data_dir), "updated_at")

@@ -5,7 +5,8 @@ from weirline.plans.shop_sql import DELIVERED_LAST, LOGGED_LAST, ORDERS, STORED
 STATUS_PERIODS = f"""
 WITH marked AS (
     SELECT *, row_number() OVER history AS place,
-           row_number() OVER history = 1 OR status IS DISTINCT FROM lag(status) OVER history AS opens
+           row_number() OVER history = 1
+               OR status IS DISTINCT FROM lag(status) OVER history AS opens
     FROM (SELECT DISTINCT * FROM {ORDERS} WHERE order_id IS NOT NULL)
     WINDOW history AS (PARTITION BY order_id ORDER BY batch_no, log_offset, log_time, log_partition)
 ), periods AS (
@@ -80,13 +81,15 @@ WITH expected AS (
     SELECT * FROM {ORDERS}
     QUALIFY row_number() OVER (PARTITION BY order_id, dt ORDER BY {DELIVERED_LAST}) = 1
 ), compared AS (
-    SELECT e.order_id, e.dt, count(is_stored) AS stored_rows, concat_ws(',', {_DIFFERENCES}) AS names
+    SELECT e.order_id, e.dt, count(is_stored) AS stored_rows,
+           concat_ws(',', {_DIFFERENCES}) AS names
     FROM expected e LEFT JOIN (SELECT *, true AS is_stored FROM {STORED}) s
       ON s.order_id IS NOT DISTINCT FROM e.order_id AND s.dt IS NOT DISTINCT FROM e.dt
     GROUP BY e.order_id, e.dt
 )
 SELECT order_id, dt,
-       CASE stored_rows WHEN 0 THEN 'missing' WHEN 1 THEN 'different' ELSE 'repeated' END AS finding,
+       CASE stored_rows WHEN 0 THEN 'missing' WHEN 1 THEN 'different'
+            ELSE 'repeated' END AS finding,
        stored_rows, if(stored_rows = 1, names, NULL) AS differing_columns
 FROM compared WHERE stored_rows != 1 OR names != ''
 """
@@ -106,3 +109,28 @@ FROM order_changes GROUP BY batch_no
 _TEXTS = ("status", "metadata", "updated_at", "tier")
 _NUMBERS = ("order_id", "customer_id", "quantity", "amount", "previous_order_id")
 COLUMN_PROFILES = "UNION ALL".join(_profile(name, name in _TEXTS) for name in _TEXTS + _NUMBERS)
+
+LAYOUT_COSTS = f"""
+WITH changed AS (
+    SELECT DISTINCT partition_format, order_id, batch_no,
+           left(strftime(changed_at, '%Y-%m-%d-%H'), length(partition_format)) AS part
+    FROM {ORDERS},
+         unnest(['yyyy-MM', 'yyyy-MM-dd', 'yyyy-MM-dd-HH']) AS formats(partition_format)
+), writes AS (
+    SELECT partition_format, part, batch_no, count(*) AS changed FROM changed GROUP BY ALL
+), sized AS (
+    SELECT *, (SELECT count(DISTINCT [order_id]) FROM changed c
+               WHERE c.partition_format = w.partition_format AND c.batch_no <= w.batch_no
+                 AND c.part IS NOT DISTINCT FROM w.part) AS size
+    FROM writes w
+), parts AS (
+    SELECT partition_format, max(size) AS size, count(*) AS writes, sum(changed) AS changed,
+           sum(size) AS written
+    FROM sized GROUP BY partition_format, part
+)
+SELECT partition_format, count(*) AS partitions, sum(size)::BIGINT AS table_rows,
+       max(size) AS largest_partition_rows, sum(writes)::BIGINT AS partition_writes,
+       sum(changed)::BIGINT AS rows_changed, sum(written)::BIGINT AS rows_written,
+       sum(written) / sum(changed) AS write_amplification
+FROM parts GROUP BY ALL
+"""

@@ -4,7 +4,8 @@ from weirline.plans.shop_sql import utc
 
 _LAST_ACTIONS = """(
     SELECT * REPLACE (nullif(dt, '') AS dt) FROM file_actions
-    QUALIFY row_number() OVER (PARTITION BY table_name, file_path ORDER BY table_version DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY table_name, file_path ORDER BY table_version DESC) = 1
+)"""
 
 COMPACTION_GROUPS = f"""
 WITH RECURSIVE candidates AS MATERIALIZED (

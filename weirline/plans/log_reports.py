@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,19 @@ def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.spread_keys(shop.read(spark, data_dir, "topic_log"))
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the upserted topics, how many messages a day do not carry their primary key as key."""
+    audits = [
+        log.key_agreement(
+            shop.messages(spark, data_dir, job.topic),
+            shop.decoder(spark, data_dir, job.topic),
+            job.primary_keys,
+        )
+        for job in map(shop.shipped_settings, ("orders", "order_items", "users"))
+    ]
+    return reduce(DataFrame.union, audits)
+
+
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's daily volume and peaks, to size batches and to group the small topics."""
     return log.daily_throughput(shop.read(spark, data_dir, "topic_log"))

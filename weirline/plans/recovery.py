@@ -25,6 +25,8 @@ from weirline.streaming.resume import ResumedJob
 
 BEFORE_WRITE, INSIDE_WRITE, AFTER_WRITE = "before a write", "inside a write", "after a write"
 
+_APPEND_ALL = {"write_mode": "append", "primary_keys": ()}
+
 
 class DrillCrash(RuntimeError):
     """The failure that a drill brings about on purpose."""
@@ -88,14 +90,8 @@ def upsert_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append order lines through two crashes: one row per message, with real repeats kept."""
-    settings = shop.job(
-        spark,
-        data_dir,
-        "order_items",
-        write_mode="append",
-        primary_keys=(),
-        max_offsets_per_trigger=cap_for_batches(spark, data_dir, "shop.order_items", 3),
-    )
+    cap = cap_for_batches(spark, data_dir, "shop.order_items", 3)
+    settings = shop.job(spark, data_dir, "order_items", **_APPEND_ALL, max_offsets_per_trigger=cap)
     writer = CrashingWriter(spark, settings, {1: BEFORE_WRITE, 2: AFTER_WRITE})
     restart_until_done(lambda: TopicLoad(spark, settings, writer).run())
     return writer.table.read(ORDER_ITEM_COLUMNS)
@@ -107,16 +103,15 @@ def strict_ingest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The result tells for each batch whether it was written, failed or never ran, and names the
     message that stopped the load.
     """
-    settings = shop.job(
-        spark, data_dir, "order_items", write_mode="append", primary_keys=(), stop_on_bad_message=True
-    )
+    settings = shop.job(spark, data_dir, "order_items", **_APPEND_ALL, stop_on_bad_message=True)
     load, cut = TopicLoad(spark, settings), offset_slices(4)
     failed_batch = bad_partition = bad_offset = None
     for _attempt in range(2):
         try:
             load.run(cut)
         except BadMessage as bad:
-            failed_batch, bad_partition, bad_offset = bad.batch_no, bad.log_partition, bad.log_offset
+            failed_batch = bad.batch_no
+            bad_partition, bad_offset = bad.log_partition, bad.log_offset
 
     batches = cut(shop.messages(spark, data_dir, settings.topic))
     batches = batches.groupBy(F.col(BATCH).alias("batch_no")).count()

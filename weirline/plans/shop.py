@@ -114,8 +114,14 @@ def sources(data_dir: str) -> dict[str, str]:
     }
 
 
-def job(spark: SparkSession, data_dir: str, name: str, **changed: Any) -> JobSettings:
-    """The settings file ``jobs/<name>.json``, for a first run on this data set."""
+def shipped_settings(name: str) -> JobSettings:
+    """The settings file ``jobs/<name>.json``."""
     with resources.as_file(resources.files("weirline") / "jobs" / f"{name}.json") as path:
         (settings,) = read_settings(path)
-    return replace(settings.under(work_folder(spark, name)), **(sources(data_dir) | changed))
+    return settings
+
+
+def job(spark: SparkSession, data_dir: str, name: str, **changed: Any) -> JobSettings:
+    """A shipped job's settings, for a first run on this data set."""
+    settings = shipped_settings(name).under(work_folder(spark, name))
+    return replace(settings, **(sources(data_dir) | changed))

@@ -25,7 +25,8 @@ def utc(instant: str) -> str:
 
 
 def _with_day(table: str) -> str:
-    timed = f"SELECT * REPLACE ({utc('log_time')} AS log_time), {time_in('updated_at')} AS changed_at"
+    changed_at = time_in("updated_at")
+    timed = f"SELECT * REPLACE ({utc('log_time')} AS log_time), {changed_at} AS changed_at"
     return f"(SELECT *, strftime(changed_at, '%Y-%m-%d') AS dt FROM ({timed} FROM {table}))"
 
 

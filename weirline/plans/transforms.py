@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from weirline.functions.json_values import scalar_at, with_parsed_json
-from weirline.operators.joins import join_on
+from weirline.operators.joins import join_back, salts_in_group
 from weirline.operators.json_columns import field_inventory, parse_struct
 from weirline.operators.transforms import add_partition_column, required
 from weirline.plans import shop
 from weirline.settings import PARTITION_TRANSFORM
+from weirline.sinks.writer import DEFAULT_BATCHES_IN_FLIGHT
 
 ORDER_METADATA = """channel string, line_count bigint, gift boolean, tags array<string>,
     ship_to struct<zone: string, postcode: string>, carrier string"""
@@ -52,12 +53,16 @@ def json_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_as_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse order metadata into its declared struct; a value that no longer fits shows as null."""
     changes = shop.read(spark, data_dir, "order_changes")
-    leaves = ["channel", "line_count", "gift", "tags", "ship_to.zone", "ship_to.postcode", "carrier"]
     return parse_struct(changes, "metadata", StructType.fromDDL(ORDER_METADATA)).selectExpr(
         "log_partition",
         "log_offset",
         "metadata IS NOT NULL AS is_object",
-        *(f"metadata.{leaf}" for leaf in leaves),
+        "metadata.channel",
+        "metadata.line_count",
+        "metadata.gift",
+        "metadata.tags",
+        "metadata.ship_to.*",
+        "metadata.carrier",
     )
 
 
@@ -83,11 +88,13 @@ def json_struct_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_changes(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """An example of a user's transform: tell each row how often its key changed in the batch."""
     key = required(settings, "counted_key")
-    per_key = rows.groupBy(key).agg(
-        F.count_distinct("_kafka_partition", "_kafka_offset").alias("changes_in_batch"),
+    positions = rows.select(*key, "_kafka_partition", "_kafka_offset").distinct()
+    per_key = positions.groupBy(key).agg(
+        F.count("*").alias("changes_in_batch"),
         F.min("_kafka_offset").alias("first_offset"),
+        salts_in_group("_kafka_offset"),
     )
-    return join_on(rows, per_key, key, "inner")
+    return join_back(rows, per_key, key, "_kafka_offset")
 
 
 def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +106,7 @@ def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         primary_keys=("order_id",),
         transforms=(f"{__name__}.count_changes",),
         transform_settings={"counted_key": "order_id"},
+        batches_in_flight=DEFAULT_BATCHES_IN_FLIGHT,
     )
     changes = shop.changes(spark, data_dir, "order_changes", "batch_no", "order_id", "status")
     writer.write_batches(changes, keep_batch_no=True)

@@ -66,7 +66,7 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert order lines by month of creation, so that an update finds the line's one row."""
     table = shop.new_table(spark, "lines")
     columns = [*_LINE_KEY, "product_id", "status", "quantity", "unit_price"]
-    times = ["created_at", "updated_at"]
+    columns += ["created_at", "updated_at"]
     shop.writer(
         table,
         write_mode="upsert",
@@ -76,7 +76,7 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
         time_column="created_at",
         partition_name="created_month",
         partition_format="yyyy-MM",
-    ).write_batches(shop.changes(spark, data_dir, "order_item_changes", "batch_no", *columns, *times))
+    ).write_batches(shop.changes(spark, data_dir, "order_item_changes", "batch_no", *columns))
     settle(table)
     return table.read(
         """order_id bigint, item_id bigint, created_month string, product_id bigint, status string,
@@ -160,4 +160,7 @@ def upsert_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     table = shop.orders_table(spark, data_dir, *shared, "coupon_code")
     changes = shop.changes(spark, data_dir, "order_changes", *shared, "amount", "tier")
     shop.daily_writer(table, **_ORDER_UPSERT).write(changes)
-    return table.read().select(*shared, "coupon_code", "amount", "tier", "dt")
+    return table.read(
+        """order_id bigint, status string, updated_at string, coupon_code string, amount double,
+        tier string, dt string"""
+    )

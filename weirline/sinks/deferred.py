@@ -1,0 +1,70 @@
+"""Applying changes that lie beside a table's rows, for a read or for the write that merges them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from weirline.functions.names import column, quote
+from weirline.operators import merge
+from weirline.operators.joins import small_table
+from weirline.operators.merge import IS_DELETE, TURN
+from weirline.sinks import layout
+from weirline.sinks.state import WRITE_TAG, Chunk, TableState
+
+# ``Table.scan``, or a function like it that leaves out the keys nobody asked for.
+Scan = Callable[..., DataFrame]
+
+# A merge sorts its rows, so it shares out far less data among idle cores than a plain copy would.
+_LEAST_BYTES_PER_TASK = 1 << 20
+
+
+def net_effect(scan: Scan, state: TableState, changes: Sequence[Chunk]) -> DataFrame:
+    """The lasting effect of some chunks of changes, which apply in the order given."""
+    columns = [quote(name) for name in state.deferred_columns]
+    if len({chunk.tag for chunk in changes}) == 1:
+        return scan(state, changes, IS_DELETE).selectExpr(*columns)
+    rows = _in_turn(scan, state, [], changes).selectExpr(*columns, TURN)
+    return merge.net_changes(rows, state.deferred_rule, [TURN]).drop(TURN)
+
+
+def merged(
+    scan: Scan,
+    state: TableState,
+    stored: Sequence[Chunk],
+    changes: Sequence[Chunk],
+    for_writing: bool = False,
+) -> DataFrame:
+    """The ``stored`` rows with ``changes`` applied, each labelled with its ``ACTION``.
+
+    With ``for_writing`` the rows are also spread over tasks as the new files should be.
+    """
+    rule = state.deferred_rule
+    if rule.match_on != state.unique_on:
+        rows = merge.merge_rows(scan(state, stored), net_effect(scan, state, changes), rule)
+        return layout.rebalanced(rows, state) if for_writing else rows
+
+    images = merge.images_in_turn(_in_turn(scan, state, stored, changes), rule)
+    kept = [name for name in state.schema.names if name not in state.deferred_columns]
+    if for_writing and set(state.partition_columns) <= set(rule.match_on):
+        # No row changes its partition, so one shuffle serves both the merge and the write.
+        counts = layout.file_counts(images.sparkSession, [*stored, *changes], _LEAST_BYTES_PER_TASK)
+        place = F.xxhash64(*map(column, rule.match_on))
+        images = layout.spread_over_files(images, state, counts, place)
+        return merge.merge_unique(images, rule, kept, grouped_by=[layout.FILE_NO])
+    rows = merge.merge_unique(images, rule, kept)
+    return layout.rebalanced(rows, state) if for_writing else rows
+
+
+def _in_turn(
+    scan: Scan, state: TableState, stored: Sequence[Chunk], changes: Sequence[Chunk]
+) -> DataFrame:
+    """Stored rows and changes together, each with its ``IS_DELETE`` and its ``TURN``."""
+    rows = scan(state, [*stored, *changes], IS_DELETE, WRITE_TAG)
+    tags = dict.fromkeys(chunk.tag for chunk in changes)
+    turns = small_table(rows.sparkSession, [*enumerate(tags, 1)], f"{TURN} int, {WRITE_TAG} string")
+    return rows.join(turns, WRITE_TAG, "left").selectExpr(
+        *map(quote, state.schema.names), IS_DELETE, f"coalesce({TURN}, 0) AS {TURN}"
+    )

@@ -1,4 +1,4 @@
-"""How many files a rewrite gives each partition, and the shuffle that brings that about."""
+"""How many files a write gives each partition, and the shuffles that bring that about."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.functions.names import quote
 from weirline.operators.joins import small_table
 from weirline.sinks.state import Chunk, Partition, TableState, by_partition, total_size
 
@@ -19,16 +20,26 @@ TARGET_FILE_BYTES = 256 << 20
 FILE_NO = "_weirline_file"
 
 
+def rebalanced(rows: DataFrame, state: TableState) -> DataFrame:
+    """Spread rows of unknown size: a small partition gets one file, and a large one many tasks."""
+    if not state.partition_columns:
+        return rows
+    return rows.hint("rebalance", *map(quote, state.partition_columns))
+
+
 def file_counts(
-    spark: SparkSession, chunks: Collection[Chunk], target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    chunks: Collection[Chunk],
+    least_bytes: int = SMALL_FILE_BYTES,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> dict[Partition, int]:
     """The number of files to rewrite each partition's ``chunks`` as.
 
     Files are made smaller than ``target_bytes`` where cores would otherwise stand idle, but a
-    partition that would fit in a small file is never split for that.
+    partition of up to ``least_bytes`` is never split for that.
     """
     per_core = total_size(chunks) / spark.sparkContext.defaultParallelism
-    file_bytes = min(target_bytes, max(per_core, SMALL_FILE_BYTES))
+    file_bytes = min(target_bytes, max(per_core, least_bytes))
     return {
         partition: math.ceil(total_size(own) / file_bytes)
         for partition, own in by_partition(chunks).items()

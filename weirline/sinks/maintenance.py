@@ -14,8 +14,9 @@ from weirline.operators.joins import join_on, small_table
 from weirline.operators.merge import labelled
 from weirline.settings import TableSettings
 from weirline.sinks import layout
-from weirline.sinks.state import Chunk, by_partition, total_size
-from weirline.sinks.table import WRITE_TAG, Table, rebalanced
+from weirline.sinks.deferred import net_effect
+from weirline.sinks.state import WRITE_TAG, Chunk, by_partition, total_size
+from weirline.sinks.table import Table
 from weirline.sinks.writes import merge_deferred
 from weirline.storage import escape_glob
 
@@ -62,7 +63,7 @@ def _bundle(table: Table, changes: list[Chunk]) -> None:
         return
     state, chosen = table.state(), set(changes)
     in_order = [chunk for chunk in state.deferred if chunk in chosen]
-    rows = rebalanced(labelled(table.net_changes(state, in_order), "copy"), state)
+    rows = layout.rebalanced(labelled(net_effect(table.scan, state, in_order), "copy"), state)
     table.commit(state, "OPTIMIZE", table.store(state, rows).flagged(deferred=True), changes)
 
 
@@ -79,7 +80,7 @@ def compact(
     if state is None:
         return
     small = [chunk for chunk in state.settled() if chunk.size < chunk.files * small_bytes]
-    counts, removed = layout.file_counts(table.spark, small, target_bytes), []
+    counts, removed = layout.file_counts(table.spark, small, small_bytes, target_bytes), []
     for partition, chunks in by_partition(small).items():
         already_done = len(chunks) == 1 and chunks[0].compacted
         if already_done or counts[partition] >= sum(chunk.files for chunk in chunks):

@@ -13,7 +13,9 @@ from weirline.functions.names import column
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.evolution import conform, evolve
 from weirline.operators.merge import ACTION, labelled
-from weirline.sinks.table import WRITE_TAG, Table, rebalanced
+from weirline.sinks.layout import rebalanced
+from weirline.sinks.state import WRITE_TAG
+from weirline.sinks.table import Table
 from weirline.sinks.writes import (
     chunks_of,
     merge_deferred,

@@ -11,7 +11,7 @@ time may write to a table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -21,17 +21,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from weirline.functions.names import column, quote
-from weirline.operators import merge
-from weirline.operators.joins import small_table
-from weirline.operators.merge import ACTION, IS_DELETE, TURN
+from weirline.functions.names import quote
+from weirline.operators.joins import join_on
+from weirline.operators.merge import ACTION, IS_DELETE, surviving
 from weirline.session import default_settings
-from weirline.sinks.layout import FILE_NO, file_counts, spread_over_files
-from weirline.sinks.state import Batch, Chunk, Partition, TableState
+from weirline.sinks.deferred import merged
+from weirline.sinks.state import WRITE_TAG, Batch, Chunk, Partition, TableState
 from weirline.storage import Folder, FreshFolder, escape_glob
 
-# The folder level above the partitions, which tells the writes apart.
-WRITE_TAG = "write_tag"
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Most history files list only the chunks that their write added; every so many list them all.
@@ -123,9 +120,28 @@ class Table:
         if not state.deferred:
             return self.scan(state, state.chunks)
         reached = state.reached_by(state.deferred)
-        changed = merge.surviving(self.merged(state, reached, state.deferred))
+        changed = surviving(merged(self.scan, state, reached, state.deferred))
         return changed.unionByName(self.scan(state, set(state.settled()) - set(reached)))
 
+    def lookup(self, keys: DataFrame, columns: StructType) -> DataFrame:
+        """Like ``read``, but only the rows that equal a row of ``keys`` in its columns.
+
+        Other rows are dropped before deferred changes are applied wherever that is sound, so
+        looking up a small batch does not shuffle the table.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return join_on(rows, keys.distinct(), keys.columns, "left_semi")
+
+        def scan_wanted(state: TableState, chunks: Iterable[Chunk], *extra: str) -> DataFrame:
+            return wanted(self.scan(state, chunks, *extra))
+
+        state = self.state()
+        if not (state and state.deferred and state.deferred_rule.stays_within(keys.columns)):
+            return wanted(self.read(columns))
+        rows = merged(scan_wanted, state, state.settled(), state.deferred)
+        return surviving(rows).to(columns.toNullable())
+
     def history(self) -> DataFrame:
         """One row per write: its version, time and operation, and what it did to rows and folders.
 
@@ -158,39 +174,6 @@ class Table:
             rows = _no_rows(self.spark, schema)
         return rows.selectExpr(*map(quote, state.schema.names), *extra)
 
-    def net_changes(self, state: TableState, changes: Sequence[Chunk]) -> DataFrame:
-        """The lasting effect of some chunks of changes, which apply in the order given."""
-        rows = self._in_turn(state, [], changes)
-        rows = rows.selectExpr(*map(quote, state.deferred_columns), TURN)
-        return merge.net_changes(rows, state.deferred_rule, [TURN]).drop(TURN)
-
-    def merged(
-        self,
-        state: TableState,
-        stored: Sequence[Chunk],
-        changes: Sequence[Chunk],
-        for_writing: bool = False,
-    ) -> DataFrame:
-        """The ``stored`` rows with ``changes`` applied, each labelled with its ``ACTION``.
-
-        With ``for_writing`` the rows are also spread over tasks as the new files should be.
-        """
-        rule = state.deferred_rule
-        if rule.match_on != state.unique_on:
-            rows = merge.merge_rows(self.scan(state, stored), self.net_changes(state, changes), rule)
-            return rebalanced(rows, state) if for_writing else rows
-
-        images = merge.images_in_turn(self._in_turn(state, stored, changes), rule)
-        kept = [name for name in state.schema.names if name not in state.deferred_columns]
-        if for_writing and set(state.partition_columns) <= set(rule.match_on):
-            # No row changes its partition, so one shuffle serves both the merge and the write.
-            counts = file_counts(self.spark, [*stored, *changes])
-            place = F.xxhash64(*map(column, rule.match_on))
-            images = spread_over_files(images, state, counts, place)
-            return merge.merge_unique(images, rule, kept, grouped_by=[FILE_NO])
-        rows = merge.merge_unique(images, rule, kept)
-        return rebalanced(rows, state) if for_writing else rows
-
     def store(self, state: TableState, rows: DataFrame) -> Written:
         """Write rows, each labelled with its ``ACTION``, as chunks that are not yet in use.
 
@@ -199,7 +182,7 @@ class Table:
         """
         home, seen = FreshFolder(self.spark, self.data_path, f"{WRITE_TAG}="), Observation()
         counts = [F.expr(f"count_if({ACTION} = '{kind}') AS `{kind}`") for kind in _ROW_METRICS]
-        writer = merge.surviving(rows.observe(seen, *counts)).write
+        writer = surviving(rows.observe(seen, *counts)).write
         writer = writer.option("mapreduce.output.basename", f"part-{home.tag}")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         settings = _REBALANCE_SETTINGS if state.partition_columns else {}
@@ -265,24 +248,6 @@ class Table:
             chunks.append(Chunk(folder, home.tag, _partition_of(folder), *self.folder.usage(name)))
         return chunks
 
-    def _in_turn(
-        self, state: TableState, stored: Sequence[Chunk], changes: Sequence[Chunk]
-    ) -> DataFrame:
-        """Stored rows and changes together, each with its ``IS_DELETE`` and its ``TURN``."""
-        tags = dict.fromkeys(chunk.tag for chunk in changes)
-        turns = small_table(self.spark, [*enumerate(tags, 1)], f"{TURN} int, {WRITE_TAG} string")
-        rows = self.scan(state, [*stored, *changes], IS_DELETE, WRITE_TAG)
-        return rows.join(turns, WRITE_TAG, "left").selectExpr(
-            *map(quote, state.schema.names), IS_DELETE, f"coalesce({TURN}, 0) AS {TURN}"
-        )
-
-
-def rebalanced(rows: DataFrame, state: TableState) -> DataFrame:
-    """Spread rows so that a small partition gets one file, and a large one many tasks."""
-    if not state.partition_columns:
-        return rows
-    return rows.hint("rebalance", *map(quote, state.partition_columns))
-
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it fall away."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weirline.avro.expressions import encoded_fields
@@ -12,10 +12,10 @@ from weirline.avro.schema import parse_schema
 from weirline.functions.framing import header
 from weirline.functions.names import column
 from weirline.operators.joins import broadcast_if_small, join_on
-from weirline.operators.ordering import running_total
+from weirline.operators.ordering import row_numbers
 from weirline.sinks.table import Table
 from weirline.sinks.writes import append
-from weirline.sources.log import KEY_SEPARATOR, read_log
+from weirline.sources.log import message_key, read_log
 from weirline.sources.registry import newest_schema
 from weirline.storage import Folder, materialize
 
@@ -41,35 +41,43 @@ def publish(
     columns they copy. A row that the schema cannot hold goes to the table ``rejects`` instead,
     with the ``rejected_fields`` that are to blame.
     """
-    spark, newest = rows.sparkSession, newest_schema(registry, topic)
-    fields = encoded_fields(parse_schema(newest.schema_text), rows.schema)
-    key_parts = [part for key in keys for part in (F.lit(KEY_SEPARATOR), column(key))]
-    value = F.concat(F.lit(header(newest.schema_id)), *fields.values())
-    encoded = rows.withColumn("_value", value).select(
-        *map(column, dict.fromkeys((*order, *(headers or {}).values()))),
-        F.concat(*(part.cast("string") for part in key_parts[1:])).cast("binary").alias("_key"),
+    spark, headers = rows.sparkSession, headers or {}
+    encoded = _with_value(rows, newest_schema(registry, topic)).select(
+        *map(column, dict.fromkeys((*order, *headers.values()))),
+        message_key(keys).alias("_key"),
         "_value",
-        F.when(F.isnull("_value"), F.struct(*map(column, rows.columns))).alias("_rejected"),
+        "_rejected",
     )
     encoded = materialize(encoded, "publish")
-
     rejected = encoded.where("_value IS NULL").select("_rejected.*")
     if not rejected.isEmpty():
-        blamed = F.array_compact(F.array(*(F.when(b.isNull(), n) for n, b in fields.items())))
-        append(rejects, rejected.withColumn("rejected_fields", blamed))
+        append(rejects, rejected)
 
     Folder(spark, log_path).create()
     ends = read_log(spark, log_path, topic).groupBy(F.col("log_partition").alias("_partition"))
     ends = broadcast_if_small(ends.agg(F.max("log_offset").alias("_last_offset")))
     messages = encoded.where("_rejected IS NULL").drop("_rejected")
     messages = messages.withColumn("_partition", F.pmod(F.hash("_key"), F.lit(partitions)))
-    messages = running_total(messages, "_number", F.lit(1), ["_partition"], order, blocks)
+    messages = row_numbers(messages, "_number", ["_partition"], order, blocks)
     join_on(messages, ends, ["_partition"], "left").select(
         F.lit(topic).alias("topic"),
         F.col("_partition").alias("log_partition"),
-        F.expr("coalesce(_last_offset, -1) + _number").alias("log_offset"),
+        F.expr("coalesce(_last_offset + 1, 0) + _number").alias("log_offset"),
         F.current_timestamp().alias("log_time"),
         F.col("_key").alias("msg_key"),
         F.col("_value").alias("msg_value"),
-        *(column(source).alias(name) for name, source in (headers or {}).items()),
+        *(column(source).alias(name) for name, source in headers.items()),
     ).write.mode("append").parquet(log_path)
+
+
+def _with_value(rows: DataFrame, registered: Row) -> DataFrame:
+    """Add each row's framed ``_value`` or, if it has none, the row itself as ``_rejected``."""
+    fields = encoded_fields(parse_schema(registered.schema_text), rows.schema)
+    parts = {name: F.col("_fields")[place] for place, name in enumerate(fields)}
+    value = F.concat(F.lit(header(registered.schema_id)), *parts.values())
+    blamed = F.array(*(F.when(part.isNull(), name).otherwise("") for name, part in parts.items()))
+    blamed = F.array_remove(blamed, "").alias("rejected_fields")
+    rejected = F.struct(*map(column, rows.columns), blamed)
+    return rows.withColumn("_fields", F.array(*fields.values())).withColumns(
+        {"_value": value, "_rejected": F.when(value.isNull(), rejected)}
+    )

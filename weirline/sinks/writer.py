@@ -156,6 +156,9 @@ class TableWriter:
 
     def _parse_inferred(self, rows: DataFrame, name: str) -> DataFrame:
         """Extend the stored struct by what this batch holds; keep what does not fit as text."""
+        # These batches go one at a time and often come from a single file, while parsing them
+        # costs far more than dealing them out to all cores does.
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
         state, misfits = self.table.state(), f"{name}_misfit"
         struct = state.schema[name].dataType if state and name in state.schema.names else None
         if struct is None or self.settings.evolve_schema:

@@ -18,8 +18,10 @@ from weirline.functions.names import quote
 from weirline.operators.evolution import conform, evolve
 from weirline.operators.joins import join_on
 from weirline.operators.merge import IS_DELETE, MergeRule, labelled
-from weirline.sinks.state import Batch, Chunk, Partition, TableState, total_size
-from weirline.sinks.table import NULL_PARTITION, WRITE_TAG, Table, Written, rebalanced
+from weirline.sinks.deferred import merged
+from weirline.sinks.layout import rebalanced
+from weirline.sinks.state import WRITE_TAG, Batch, Chunk, Partition, TableState, total_size
+from weirline.sinks.table import NULL_PARTITION, Table, Written
 
 # Above this many bytes to rewrite, it pays to read the keys first and spare unmatched chunks.
 PROBE_ABOVE_BYTES = 1 << 30
@@ -90,7 +92,9 @@ def commit_upsert(
     if table.has_applied(batch) or (before and not written.chunks):
         written.home.discard()
         return
-    if before and not (defer and (rule, columns) == (before.deferred_rule, before.deferred_columns)):
+    # Changes can only wait together if they share their rule and their columns.
+    is_alike = before and (rule, columns) == (before.deferred_rule, before.deferred_columns)
+    if not (defer and is_alike):
         merge_deferred(table)
     state = _state_taking(table, staged.schema, staged.partition_columns, staged.evolve_schema)
     stays_unique = before is None or state.unique_on == rule.match_on
@@ -182,7 +186,8 @@ def _merge(table: Table, state: TableState, changes: list[Chunk]) -> tuple[Writt
         changed_keys = table.scan(state, changes).selectExpr(*map(quote, keys))
         stored = table.scan(state, affected, WRITE_TAG)
         affected = chunks_of(state, join_on(stored, changed_keys, keys, "left_semi"))
-    return table.store(state, table.merged(state, affected, changes, for_writing=True)), affected
+    rows = merged(table.scan, state, affected, changes, for_writing=True)
+    return table.store(state, rows), affected
 
 
 def _fit(

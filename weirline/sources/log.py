@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirline.functions.names import column
 from weirline.storage import Folder, escape_glob
 
 LOG_SCHEMA = (
@@ -81,6 +84,12 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def message_key(primary_keys: Sequence[str]) -> Column:
+    """The key of the message that carries a row; null if any part of the primary key is."""
+    parts = [part for key in primary_keys for part in (F.lit(KEY_SEPARATOR), column(key))]
+    return F.concat(*(part.cast("string") for part in parts[1:])).cast("binary")
+
+
 def as_change_rows(rows: DataFrame) -> DataFrame:
     """Give the log position of decoded rows the names that transforms and writers expect."""
     return rows.withColumnsRenamed(POSITION_COLUMNS)

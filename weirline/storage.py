@@ -12,6 +12,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.session import default_settings
+
+# Without this, cached rows keep every shuffle partition, and each becomes a file when written.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def escape_glob(path: str) -> str:
     """Make Spark and Hadoop take ``path`` literally, whatever characters it holds."""
@@ -131,7 +136,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while they are used several times. Lost blocks are recomputed."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

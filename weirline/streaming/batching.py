@@ -1,4 +1,7 @@
-"""Ways to cut a backlog into batches. A cut adds the column ``BATCH``, a number for each row."""
+"""Ways to cut a backlog into batches.
+
+A cut adds the column ``BATCH`` with each row's batch number, unless all rows form one batch.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.operators.joins import broadcast_if_small, join_on
-from weirline.operators.ordering import offset_blocks, running_total
+from weirline.operators.ordering import offset_blocks, row_numbers
 from weirline.sources.log import LOG_ORDER
 
 BATCH = "cut_batch"
@@ -26,10 +29,9 @@ def at_most(cap: int) -> Cut:
 
     def cut(messages: DataFrame) -> DataFrame:
         if messages.count() <= cap:
-            return all_at_once(messages)
-        ranked = running_total(messages, BATCH, F.lit(1), [], LOG_ORDER, offset_blocks())
-        # Gathering each batch keeps it from being strewn over one small file per task.
-        return ranked.withColumn(BATCH, F.expr(f"({BATCH} - 1) div {cap}")).hint("rebalance", BATCH)
+            return messages
+        numbered = row_numbers(messages, BATCH, [], LOG_ORDER, offset_blocks())
+        return numbered.withColumn(BATCH, F.expr(f"{BATCH} div {cap}"))
 
     return cut
 
@@ -56,4 +58,4 @@ def as_delivered(changes: DataFrame) -> DataFrame:
 
 def all_at_once(messages: DataFrame) -> DataFrame:
     """A single batch of whatever is new."""
-    return messages.withColumn(BATCH, F.lit(0))
+    return messages

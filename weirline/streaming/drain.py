@@ -59,37 +59,41 @@ def drain_in_order(
 
     Spark's file stream can only bound a batch by whole files, taken in the order of their
     modification times. A load needs batches that are bounded in messages and follow the offsets.
-    So a first stream sorts whatever is new into one folder per batch, and leaves a notice for
-    each folder. A second stream takes one notice per micro-batch. Both keep their progress in
-    ``checkpoint``, and any number of tasks can share the work on one batch.
+    So a backlog that does not fit in one batch is sorted into one folder per batch, with a notice
+    for each folder, and a second stream takes one notice per micro-batch. Both streams keep their
+    progress in ``checkpoint``, and any number of tasks can share the work on one batch.
 
     Up to ``in_flight`` batches are prepared at once. Each is still committed in its own
     micro-batch, after the one before it has been checkpointed.
     """
     home = Folder(stream.sparkSession, checkpoint)
     home.create("notices")
-    sorted_now = _sort_into_batches(stream, home, cut)
-    _deliver_batches(stream, home, prepare, in_flight)
-    for folder in sorted_now:
-        folder.discard()
 
-
-def _sort_into_batches(stream: DataFrame, home: Folder, cut: Cut) -> list[FreshFolder]:
-    made = []
-
-    def sort(rows: DataFrame, arrival: Batch) -> None:
-        # The plan is saved before any notice, so a run that crashes here is finished as begun.
-        plan = f"arrivals/{arrival.sequence:08d}.json"
+    def take_in(rows: DataFrame, arrival: Batch) -> None:
+        # The plan is saved before it is acted on, so a run that crashes is finished as begun.
+        plan, copy = f"arrivals/{arrival.sequence:08d}.json", None
         if not home.exists(plan):
-            folder = FreshFolder(stream.sparkSession, home.path("batches"))
-            made.append(folder)
-            cut(rows).write.parquet(folder.uri, "append", BATCH)
-            home.write_json(plan, _notices(folder, first=home.count("notices/*.json")))
-        for notice in home.read_json(plan):
-            _post(home, notice)
-
-    drain(stream, home.path("intake"), sort)
-    return made
+            copy = _sort_into_batches(cut(rows), home)
+            home.write_json(plan, copy and _notices(copy, first=home.count("notices/*.json")))
+        if (notices := home.read_json(plan)) is not None:
+            for notice in notices:
+                _post(home, notice)
+            _deliver_batches(stream, home, prepare, in_flight)
+        elif not rows.isEmpty():
+            commit = prepare(rows, arrival._replace(batch_no=0))
+            commit()
+        if copy is not None:
+            copy.discard()
+
+    drain(stream, home.path("intake"), take_in)
+
+
+def _sort_into_batches(rows: DataFrame, home: Folder) -> FreshFolder | None:
+    if BATCH not in rows.columns:
+        return None
+    copy = FreshFolder(rows.sparkSession, home.path("batches"))
+    rows.write.parquet(copy.uri, "append", BATCH)
+    return copy
 
 
 def _deliver_batches(

@@ -18,7 +18,7 @@ from weirline.sinks.maintenance import maintain
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
 from weirline.sinks.writer import TableWriter
-from weirline.sinks.writes import commit_append, stage
+from weirline.sinks.writes import commit_append, overwrite, stage
 from weirline.sources.log import stream_kafka, stream_log
 from weirline.sources.registry import fetch_registry, read_registry
 from weirline.storage import cached
@@ -90,6 +90,26 @@ class TopicLoad:
         log.info("%s finished: %s", settings.job_name, report)
         return report
 
+    def replay_dead_letters(self) -> int:
+        """Load the dead letters that can be decoded by now, and return how many those were.
+
+        This is the cure for messages that came before their schema was registered. If a replay
+        fails, repeat it before the next load; it then stores nothing twice.
+        """
+        settings, waiting = self.settings, self.dead_letters.state()
+        if settings.write_mode == "upsert" and (settings.apply_deletes or not settings.newer_by):
+            raise ValueError("old messages would undo later changes; set newer_by, without deletes")
+        if waiting is None:
+            return 0
+        with cached(self._decoder().decode(self.dead_letters.read())) as decoded:
+            recovered = change_rows(decoded).count()
+            if recovered:
+                batch = Batch(None, self.dead_letters.folder.uri, waiting.version, recovered)
+                self.writer.write(change_rows(decoded), batch)
+                overwrite(self.dead_letters, dead_letters(decoded))
+        maintain(self.table, settings)
+        return recovered
+
     def _decoder(self, reader_version: int | None = None) -> Decoder:
         settings = self.settings
         if settings.registry_url:

@@ -48,7 +48,8 @@ class ResumedJob:
 
         def redone_first(messages: DataFrame) -> DataFrame:
             redone = messages.where("replayed").withColumn(BATCH, F.lit(-1))
-            return at_most(cap)(messages.where("NOT replayed")).unionByName(redone)
+            further = at_most(cap)(messages.where("NOT replayed"))
+            return redone.unionByName(further, allowMissingColumns=True).fillna({BATCH: 0})
 
         def store_and_record(messages: DataFrame, batch: Batch) -> None:
             batch_no = first_batch_no + batch.sequence

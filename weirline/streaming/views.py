@@ -22,7 +22,7 @@ from weirline.session import default_settings
 from weirline.sinks.maintenance import settle
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writes import append, partitions_of, upsert
+from weirline.sinks.writes import append, overwrite, partitions_of, upsert
 from weirline.sources.log import DELIVERY_ORDER
 from weirline.storage import cached
 from weirline.streaming.drain import drain
@@ -56,20 +56,21 @@ def keep_status_counts(changes: DataFrame, summary: Table, orders: Table, checkp
 
     def write(rows: DataFrame, batch: Batch) -> None:
         images = latest_per_key(rows, ["order_id"], ["version"])
-        known = _stored_for(orders, images, ["order_id"]).selectExpr("order_id", "struct(*) AS old")
+        known = orders.lookup(rows.select("order_id"), rows.schema)
+        known = known.selectExpr("order_id", "struct(*) AS old")
         paired = join_on(images, known, ["order_id"], "left")
         with cached(paired.where("old IS NULL OR version > old.version")) as newer:
             moves = newer.selectExpr(
-                """stack(2, status, 1L, quantity, old.status, IF(old IS NULL, 0L, -1L), -old.quantity)
+                """stack(2, status, 1L, quantity,
+                            old.status, IF(old IS NULL, 0L, -1L), -old.quantity)
                    AS (status, order_count, total_quantity)"""
             )
             totals = moves.union(summary.read(moves.schema)).groupBy("status")
             totals = totals.agg(
                 F.sum("order_count").alias("order_count"),
                 F.expr("coalesce(sum(total_quantity), 0) AS total_quantity"),
-                F.expr(f"sum(order_count) = 0 AS {IS_DELETE}"),
             )
-            upsert(summary, totals, MergeRule(("status",), delete_on=("status",)), batch=batch)
+            overwrite(summary, totals.where("order_count > 0"), batch=batch)
             upsert(orders, newer.drop("old"), MergeRule(("order_id",)), defer=True, batch=batch)
 
     keyed = changes.where("order_id IS NOT NULL")
@@ -86,18 +87,17 @@ def keep_joined_lines(
     def write(rows: DataFrame, batch: Batch) -> None:
         new_orders = rows.where("item_id IS NULL").select(order_images.columns)
         new_lines = rows.where("item_id IS NOT NULL").select(line_images.columns)
-        touched = rows.select("order_id").distinct()
 
         def current(table: Table, new: DataFrame, key: list[str]) -> DataFrame:
-            stored = join_on(table.read(new.schema), touched, ["order_id"], "left_semi")
+            stored = table.lookup(rows.select("order_id"), new.schema)
             return latest_per_key(stored.union(new), key, ["version"])
 
-        current_orders = current(orders, new_orders, ["order_id"])
-        found = current_orders.drop("version").withColumn("has_order", F.lit(True))
-        lines = join_on(current(joined, new_lines, line_key), found, ["order_id"], "left")
-        lines = lines.fillna({"has_order": False})
-        upsert(joined, lines, MergeRule(tuple(line_key)), defer=True, batch=batch)
-        upsert(orders, current_orders, MergeRule(("order_id",)), defer=True, batch=batch)
+        with cached(current(orders, new_orders, ["order_id"])) as current_orders:
+            found = current_orders.drop("version").withColumn("has_order", F.lit(True))
+            lines = join_on(current(joined, new_lines, line_key), found, ["order_id"], "left")
+            lines = lines.fillna({"has_order": False})
+            upsert(joined, lines, MergeRule(tuple(line_key)), defer=True, batch=batch)
+            upsert(orders, current_orders, MergeRule(("order_id",)), defer=True, batch=batch)
 
     line_images = line_changes.dropna(subset=line_key).selectExpr(
         *line_key, "status AS item_status", "quantity", "unit_price", _VERSION
@@ -148,13 +148,14 @@ def keep_click_sessions(
         with cached(rows), cached(_unseen(counted, rows, identity)) as fresh:
             # Clicks within one gap-sized slot always share a session, so even the busiest
             # customer brings only one row per slot to the window that follows.
-            slots = fresh.groupBy("customer_id", floor_time("clicked_at", gap_seconds).alias("slot"))
-            spans = slots.agg(
+            slot = floor_time("clicked_at", gap_seconds).alias("slot")
+            slots = fresh.groupBy("customer_id", slot).agg(
                 F.min("clicked_at").alias("session_start"),
                 F.max("clicked_at").alias("session_end"),
                 F.count("*").alias("click_count"),
-            ).drop("slot")
-            stored = _stored_for(sessions, spans, ["customer_id"])
+            )
+            spans = slots.drop("slot")
+            stored = sessions.lookup(fresh.select("customer_id"), spans.schema)
             changes = _session_changes(stored, spans, gap_seconds)
             upsert(sessions, changes, MergeRule(key, delete_on=key), defer=True, batch=batch)
             append(counted, fresh, ["click_day"], batch=batch)
@@ -187,11 +188,6 @@ def _session_changes(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> D
     )
 
 
-def _stored_for(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table's rows for the keys in ``rows``, in the columns of ``rows``."""
-    return join_on(table.read(rows.schema), rows.select(*keys).distinct(), keys, "left_semi")
-
-
 def _unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per identity that the table lacks. The identity must determine the partition."""
     distinct, state = rows.dropDuplicates(list(identity)), table.state()
