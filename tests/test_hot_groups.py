@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
+from weirline import Table
 from weirline.monitoring.log import offset_ranges
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.history import validity_periods
@@ -16,6 +17,7 @@ from weirline.operators.links import follow_links
 from weirline.operators.merge import MergeRule, merge_rows
 from weirline.operators.ordering import offset_blocks, row_numbers, running_total
 from weirline.operators.packing import pack_in_order
+from weirline.sinks.writes import upsert
 
 
 @pytest.fixture
@@ -51,6 +53,15 @@ def test_a_merge_splits_a_hot_stored_key(as_if_large):
     assert result.where("note = 'new'").count() == 3_001
 
 
+def test_reading_deferred_changes_takes_one_shuffle_even_with_broadcasts_off(as_if_large, tmp_path):
+    table = Table(as_if_large, str(tmp_path))
+    for note in ("first", "second", "third"):
+        rows = frame(as_if_large, "id int, note string", (1, note))
+        upsert(table, rows, MergeRule(("id",)), defer=True)
+    assert bag(table.read()) == bag([(1, "third")])
+    assert plan_of(table.read()).count("Exchange hashpartitioning") == 1
+
+
 def test_a_hot_key_meets_its_aggregate_in_many_tasks_without_adaptive_execution(as_if_large):
     as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
     rows = as_if_large.range(9_000).selectExpr("IF(id < 3000, NULL, id) AS key", "id * 999 AS at")

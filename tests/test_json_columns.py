@@ -1,10 +1,13 @@
 """JSON modes. The malformed and mistyped documents here are made up for the tests."""
 
+import json
+
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.support import bag, frame
 from weirline import TableSettings, TableWriter
+from weirline.functions.json_values import with_parsed_json
 from weirline.operators import json_columns
 from weirline.operators.json_columns import field_inventory, infer_struct, parse_struct
 
@@ -66,6 +69,28 @@ def test_a_stored_struct_grows_with_later_batches(spark, tmp_path):
     )
 
 
+def test_text_is_valid_exactly_if_a_strict_parser_takes_it(spark):
+    def is_valid(text):
+        try:
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    texts = [
+        *('{"a":' + value + "}" for value in ["1,", "NaN", "01", "+1", ".5", "1e400", "True"]),
+        *('{"a":"' + text + '"}' for text in ["\t", "\\t", "\\x", "\\u0000", "\\ud83d\\ude00"]),
+        *("{}" + tail for tail in [" \n", " x", "{}", ",1", "//"]),
+        "{'a':1}",
+        "{a:1}",
+        "null",
+        " ",
+    ]
+    parsed = with_parsed_json(documents(spark, *texts), "doc", "parsed")
+    found = dict(parsed.selectExpr("text", "parsed IS NOT NULL").collect())
+    assert found == {text: is_valid(text) for text in texts}
+
+
 def test_the_inventory_reaches_any_depth(spark):
     nested = '{"a":' * 150 + "1" + "}" * 150
     found = field_inventory(documents(spark, nested, nested), "doc", "text").collect()

@@ -180,6 +180,16 @@ def test_an_append_survives_a_crash_at_every_moment(spark, shop):
     assert job.dead_letters.count() == 1
 
 
+def test_a_long_backlog_is_merged_while_later_batches_are_in_flight(shop, monkeypatch):
+    monkeypatch.setattr(load, "TIDY_EVERY_BATCHES", 3)
+    shop.send(*(order(offset, offset % 2, f"step {offset}") for offset in range(5)))
+    job = shop.load(**UPSERT, max_offsets_per_trigger=1)
+    job.run()
+    assert shop.stored("order_id", "status") == bag([(0, "step 4"), (1, "step 3")])
+    history = sorted(job.table.history().select("table_version", "batch_no").collect())
+    assert [batch_no for _, batch_no in history] == [0, 1, 2, None, 3, 4, None]
+
+
 def test_a_crashed_batch_is_redone_as_begun_even_if_the_cap_was_lowered(spark, shop):
     shop.send(order(0, 1), order(1, 2), order(2, 3))
     settings = JobSettings(**shop.settings)

@@ -9,6 +9,7 @@ from weirline import Table
 from weirline.plans.recovery import AFTER_WRITE, INSIDE_WRITE, DrillCrash, restart_until_done
 from weirline.sources.log import stream_files
 from weirline.streaming import views
+from weirline.streaming.sessions import keep_sessions
 
 POSITION = "batch_no int, log_offset bigint, log_time timestamp, log_partition int"
 NOON = datetime(2026, 3, 27, 12)
@@ -46,60 +47,68 @@ def arrive(spark, tmp_path):
     return deliver
 
 
-def test_hourly_counts_take_late_rows_and_count_a_redone_batch_once(spark, tmp_path, arrive):
+@pytest.fixture
+def keep_up(tmp_path):
+    def run(keep, *arguments, **columns):
+        restart_until_done(lambda: keep(*arguments, f"{tmp_path}/checkpoint", **columns))
+
+    return run
+
+
+def test_hourly_counts_take_late_rows_and_count_a_redone_batch_once(
+    spark, tmp_path, arrive, keep_up
+):
     summary = CrashingTable(spark, f"{tmp_path}/summary", {0: AFTER_WRITE})
     for times in (["2026-03-27 12:10:00", "never"], ["2026-03-27 12:59:59", "1999-01-01"]):
         schema = f"{POSITION}, status string, updated_at string"
         stream = arrive(schema, [(*at(0), None, time) for time in times])
-        restart_until_done(lambda: views.keep_hourly_volume(stream, summary, f"{tmp_path}/c"))
+        keep_up(views.keep_hourly_volume, stream, summary, time_column="updated_at", per=["status"])
     counts = summary.read().select("hour_start", "changes")
     assert dict(counts.collect()) == {NOON: 2, None: 1, datetime(1999, 1, 1): 1}
     assert not summary.crashes
 
 
-def test_a_status_is_taken_back_once_and_older_images_change_nothing(spark, tmp_path, arrive):
+def test_a_status_is_taken_back_once_and_older_images_change_nothing(
+    spark, tmp_path, arrive, keep_up
+):
     summary = Table(spark, f"{tmp_path}/summary")
     orders = CrashingTable(spark, f"{tmp_path}/orders", {1: INSIDE_WRITE})
     first = [(*at(5), 1, "opened", 3), (*at(6), 2, None, None)]
     second = [(*at(7), 1, "paid", 4), (*at(1), 2, "opened", 9), first[1]]
     for rows in (first, second):
         stream = arrive(f"{POSITION}, order_id bigint, status string, quantity bigint", rows)
-        restart_until_done(
-            lambda: views.keep_status_counts(stream, summary, orders, f"{tmp_path}/c")
-        )
+        columns = {"key": "order_id", "per": "status", "summed": "quantity"}
+        keep_up(views.keep_current_totals, stream, summary, orders, **columns)
     assert bag(summary.read()) == bag([("paid", 1, 4), (None, 1, 0)])
     assert not orders.crashes
 
 
-def test_an_order_reaches_lines_that_came_before_and_after_it(spark, tmp_path, arrive):
+def test_an_order_reaches_lines_that_came_before_and_after_it(spark, tmp_path, arrive, keep_up):
     joined = Table(spark, f"{tmp_path}/joined")
     orders = CrashingTable(spark, f"{tmp_path}/orders", {0: INSIDE_WRITE})
-    line_schema = f"""{POSITION}, order_id bigint, item_id bigint, status string, quantity int,
-        unit_price decimal(12,2)"""
-    order_schema = f"{POSITION}, order_id bigint, status string, customer_id bigint"
+    line_schema = f"{POSITION}, order_id bigint, item_id bigint, item_status string"
+    order_schema = f"{POSITION}, order_id bigint, order_status string"
     for new_lines, new_orders in [
         ([(*at(5), 1, 1, "kept"), (*at(6), 3, 1, "alone")], [(*at(5), 2, "paid")]),
         ([(*at(1), 1, 1, "older"), (*at(7), 2, 1, "after")], [(*at(6), 1, "opened")]),
     ]:
         streams = arrive(line_schema, new_lines, "lines"), arrive(order_schema, new_orders)
-        restart_until_done(
-            lambda: views.keep_joined_lines(*streams, joined, orders, f"{tmp_path}/c")
-        )
-    shown = joined.read().select("order_id", "item_status", "has_order", "order_status")
+        keys = {"child_key": ["order_id", "item_id"], "parent_key": ["order_id"]}
+        keep_up(views.keep_joined, *streams, joined, orders, **keys)
+    shown = joined.read().select("order_id", "item_status", "has_parent", "order_status")
     expected = [(1, "kept", True, "opened"), (2, "after", True, "paid"), (3, "alone", False, None)]
     assert sorted(shown.collect()) == expected
     assert not orders.crashes
 
 
-def test_late_clicks_join_and_extend_sessions(spark, tmp_path, arrive):
+def test_late_clicks_join_and_extend_sessions(spark, tmp_path, arrive, keep_up):
     sessions = Table(spark, f"{tmp_path}/sessions")
     counted = CrashingTable(spark, f"{tmp_path}/counted", {1: INSIDE_WRITE})
     for minutes in ([0, 50, 80, 200], [25, 50, 190]):
         clicks = [(number, 7, minute(number)) for number in minutes]
         stream = arrive("click_id bigint, customer_id bigint, clicked_at timestamp", clicks)
-        restart_until_done(
-            lambda: views.keep_click_sessions(stream, sessions, counted, f"{tmp_path}/c")
-        )
+        columns = {"owner": "customer_id", "time_column": "clicked_at"}
+        keep_up(keep_sessions, stream, sessions, counted, **columns)
     expected = [(0, 50, 3), (80, 80, 1), (190, 200, 2)]
     assert bag(sessions.read()) == bag((7, minute(a), minute(b), n) for a, b, n in expected)
     assert not counted.crashes

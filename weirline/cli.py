@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from weirline.session import command_session
 from weirline.settings import InvalidSettings, JobSettings, read_settings
 from weirline.sinks.maintenance import maintain
 from weirline.sinks.table import Table
@@ -47,12 +48,6 @@ def _run_jobs(
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("weirline").setLevel(logging.INFO)
-    running = SparkSession.getActiveSession()
-    name = f"weirline-{jobs[0].job_group or jobs[0].job_name}"
-    spark = running or SparkSession.builder.appName(name).getOrCreate()
-    try:
+    with command_session(jobs[0].job_group or jobs[0].job_name) as spark:
         outcomes = [outcome for _, outcome in run_in_turn(jobs, lambda job: run(spark, job))]
-    finally:
-        if running is None:
-            spark.stop()
     return int(any(isinstance(outcome, Exception) for outcome in outcomes))

@@ -32,7 +32,10 @@ def offset_ranges(log: DataFrame) -> DataFrame:
     )
     inner_gaps = "split(trim(TRAILING '0' FROM bin(present)), '1')"
     spans = words.selectExpr(
-        *(*_PARTITION, "start_offset", "end_offset", "messages"),
+        *_PARTITION,
+        "start_offset",
+        "end_offset",
+        "messages",
         "bit_count(present & ~shiftleft(present, 1)) - 1L AS gap_count",
         f"bigint(length(array_max({inner_gaps}))) AS widest_gap",
     )
@@ -180,8 +183,13 @@ def daily_throughput(log: DataFrame) -> DataFrame:
     return volumes.join(peaks, ["topic", "day"]).select(
         "topic",
         utc_day("day").alias("log_day"),
-        *("messages", "value_bytes", "largest_value"),
-        *("peak_per_second", "peak_per_minute", "peak_minute", "top_partition_share"),
+        "messages",
+        "value_bytes",
+        "largest_value",
+        "peak_per_second",
+        "peak_per_minute",
+        "peak_minute",
+        "top_partition_share",
     )
 
 

@@ -12,6 +12,7 @@ from weirline.operators.dedup import latest_per_key, without_replays
 from weirline.operators.joins import join_on
 from weirline.operators.links import follow_links
 from weirline.sources.log import DELIVERY_ORDER, LOG_ORDER
+from weirline.storage import materialize
 
 
 def validity_periods(
@@ -82,7 +83,11 @@ def _block_links(stretches: DataFrame) -> DataFrame:
             }
         )
         .select(
-            *("key", "block", "continues", "rows_before", "key_rows"),
+            "key",
+            "block",
+            "continues",
+            "rows_before",
+            "key_rows",
             F.coalesce(F.sum(new_periods).over(earlier), F.lit(0)).alias("periods_before"),
             F.last(F.expr(first_start), ignorenulls=True).over(later).alias("later"),
         )
@@ -116,6 +121,7 @@ def first_keys(changes: DataFrame, key: str, previous_key: str) -> DataFrame:
     keyed = changes.where(column(key).isNotNull())
     current = latest_per_key(keyed, [key], DELIVERY_ORDER)
     current = current.select(column(key).alias("node"), column(previous_key).alias("link"))
+    current = materialize(current, "key-links")
     ends = follow_links(current.where("link IS NOT NULL"))
     own_roots = current.where("link IS NULL").selectExpr("node", "node AS root", "0L AS hops")
     return ends.unionByName(own_roots).withColumnRenamed("node", key)

@@ -51,10 +51,11 @@ def _salt(offset: str) -> Column:
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """Python tuples as a DataFrame whose size Spark knows, and broadcasts only if that is small."""
+    """Narrow Python tuples as a lookup table, which is broadcast if they are few enough."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    lookup = spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return F.broadcast(lookup) if len(rows) <= MAX_BROADCAST_ROWS else lookup
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weirline.operators.joins import join_on
@@ -19,13 +19,11 @@ def follow_links(links: DataFrame) -> DataFrame:
     A chain that is still unfinished has a node that finishes in the next pass, so once a pass
     finishes none, only loops are left.
     """
-    pointers = materialize(
-        links.selectExpr("node", "link", "1L AS hops", "false AS arrived"), "links"
-    )
-    before, under_way = None, pointers.count()
+    before = None
+    pointers, under_way = _saved(links.selectExpr("node", "link", "1L AS hops", "false AS arrived"))
     while under_way not in (0, before):
-        pointers = materialize(_jump(_jump(pointers)), "links")
-        before, under_way = under_way, pointers.where("NOT arrived").count()
+        before = under_way
+        pointers, under_way = _saved(_jump(_jump(pointers)))
     return pointers.select(
         "node",
         F.when(F.col("arrived"), F.col("link")).alias("root"),
@@ -33,6 +31,13 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
+def _saved(pointers: DataFrame) -> tuple[DataFrame, int]:
+    """The pointers with their lineage cut, and how many of them have not arrived."""
+    seen = Observation()
+    counted = pointers.observe(seen, F.count_if(~F.col("arrived")).alias("under_way"))
+    return materialize(counted, "links"), seen.get["under_way"]
+
+
 def _jump(pointers: DataFrame) -> DataFrame:
     targets = pointers.selectExpr(
         "node AS link", "link AS next_link", "hops AS next_hops", "arrived AS next_arrived"

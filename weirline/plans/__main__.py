@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline import plans
+from weirline.session import command_session
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -44,12 +45,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="a new folder to write the result to, not show it")
     chosen = parser.parse_args(arguments)
 
-    spark = SparkSession.builder.appName(f"weirline-{chosen.job}").getOrCreate()
-    result = jobs[chosen.job](spark, chosen.data_dir)
-    if chosen.output:
-        result.write.parquet(chosen.output)
-    else:
-        result.show()
+    with command_session(chosen.job) as spark:
+        result = jobs[chosen.job](spark, chosen.data_dir)
+        if chosen.output:
+            result.write.parquet(chosen.output)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":

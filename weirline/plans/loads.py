@@ -114,9 +114,15 @@ def orders_schema_evolution_ingest(spark: SparkSession, data_dir: str) -> DataFr
 def settings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's settings with the defaults filled in, and what would keep it from starting."""
     return check_settings_table(shop.read(spark, data_dir, "job_settings")).select(
-        *("settings_file", "write_mode", "primary_keys", "max_offsets_per_trigger"),
-        *("optimize_after_write", "vacuum_enabled", "vacuum_retention_hours"),
-        *("problems", "is_valid"),
+        "settings_file",
+        "write_mode",
+        "primary_keys",
+        "max_offsets_per_trigger",
+        "optimize_after_write",
+        "vacuum_enabled",
+        "vacuum_retention_hours",
+        "problems",
+        "is_valid",
     )
 
 

@@ -29,8 +29,16 @@ def decode_mixed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_nested_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product messages, whose records use every kind of Avro type, as plain columns."""
     return _records(spark, data_dir, "shop.products").selectExpr(
-        *("log_partition", "log_offset", "product_id", "title", "kind", "price", "weight"),
-        *("in_stock", "launched_on", "tags"),
+        "log_partition",
+        "log_offset",
+        "product_id",
+        "title",
+        "kind",
+        "price",
+        "weight",
+        "in_stock",
+        "launched_on",
+        "tags",
         "sort_array(transform(map_entries(traits), t -> concat(t.key, '=', t.value))) AS traits",
         "box.length_mm AS box_length_mm",
         "box.width_mm AS box_width_mm",
@@ -46,7 +54,11 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every message that no load would store into a quarantine table, and say why."""
     checked = shop.decoder(spark, data_dir).decode(shop.read(spark, data_dir, "topic_log"))
     return shop.saved(dead_letters(checked), "quarantine", "reason").selectExpr(
-        *("topic", "log_partition", "log_offset", "reason", "header_id"),
+        "topic",
+        "log_partition",
+        "log_offset",
+        "reason",
+        "header_id",
         "length(msg_value) AS value_bytes",
     )
 
@@ -83,7 +95,11 @@ def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_log(spark, shop.path_of(data_dir, "topic_log"))
     archive_log(stream, f"{home}/messages", f"{home}/checkpoint")
     return read_archive(spark, f"{home}/messages").select(
-        *("topic", "log_partition", "log_offset", "log_time", "log_day"),
+        "topic",
+        "log_partition",
+        "log_offset",
+        "log_time",
+        "log_day",
         lower_hex("msg_key").alias("key_hex"),
         F.length("msg_value").alias("value_bytes"),
         F.md5("msg_value").alias("value_md5"),

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.operators.transforms import required
 from weirline.plans import shop
 from weirline.plans.loads import ORDER_ITEM_COLUMNS, cap_for_batches
 from weirline.settings import TableSettings
 from weirline.sinks.maintenance import maintain
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writer import TableWriter
-from weirline.sinks.writes import append, merge_deferred
+from weirline.sinks.writer import DEFAULT_BATCHES_IN_FLIGHT, TableWriter
+from weirline.sinks.writes import append
 from weirline.sources.log import DELIVERY_ORDER, as_change_rows, stream_files, stream_log
 from weirline.storage import work_folder
 from weirline.streaming.batching import BATCH, as_delivered, at_most, offset_slices
@@ -127,6 +129,12 @@ def strict_ingest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stamp_run(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """A transform that notes in each row which run wrote it last."""
+    (run_no,) = required(settings, "run_no")
+    return rows.withColumn("run_no", F.lit(int(run_no)))
+
+
 def orders_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three runs of the orders job: at noon on 29 October, at the log's end, and with nothing new.
 
@@ -138,6 +146,8 @@ def orders_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         "orders",
         log_path=work_folder(spark, "orders-log"),
         max_offsets_per_trigger=1_000_000,
+        transforms=(f"{__name__}.stamp_run",),
+        batches_in_flight=DEFAULT_BATCHES_IN_FLIGHT,
     )
     topic = shop.messages(spark, data_dir, settings.topic)
     early = F.expr("log_time < TIMESTAMP '2025-10-29 12:00:00Z'")
@@ -145,17 +155,15 @@ def orders_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, arrived in enumerate((topic.where(early), topic.where(~early), None), start=1):
         if arrived is not None:
             arrived.write.mode("append").parquet(settings.log_path)
-        load = TopicLoad(spark, settings)
-        before, rows_before = load.table.state(), load.table.count()
+        load = TopicLoad(spark, replace(settings, transform_settings={"run_no": str(run_no)}))
+        rows_before = load.table.count()
         report = load.run()
-        merge_deferred(load.table)
-        # Each partition was merged once in this run, so no row is counted as updated twice.
-        updated, rows = 0, load.table.count()
-        if before not in (None, load.table.state()):
-            writes = load.table.history().where(F.col("table_version") > before.version)
-            updated = writes.agg(F.sum("rows_updated")).first()[0]
-        read, skipped = report.messages_read, report.messages_skipped
-        runs.append((run_no, read, skipped, rows - rows_before, updated, rows))
+        rows = load.table.count()
+        inserted = rows - rows_before
+        updated = load.table.read("run_no int").where(F.col("run_no") == run_no).count() - inserted
+        runs.append(
+            (run_no, report.messages_read, report.messages_skipped, inserted, updated, rows)
+        )
     return spark.createDataFrame(
         runs,
         """run_no int, messages_read bigint, messages_skipped bigint, rows_inserted bigint,

@@ -11,6 +11,7 @@ from weirline.sources.log import DELIVERY_ORDER
 from weirline.storage import work_folder
 from weirline.streaming import views
 from weirline.streaming.replay import replay_in_stages
+from weirline.streaming.sessions import keep_sessions
 
 _CLICKS = "shop.clickstream"
 
@@ -18,7 +19,7 @@ _CLICKS = "shop.clickstream"
 def _change_streams(
     spark: SparkSession, data_dir: str, name: str, *columns: str
 ) -> Iterator[DataFrame]:
-    changes = shop.read(spark, data_dir, name).select(*DELIVERY_ORDER, *columns)
+    changes = shop.read(spark, data_dir, name).selectExpr(*DELIVERY_ORDER, *columns)
     return replay_in_stages(changes, work_folder(spark, name))
 
 
@@ -30,7 +31,9 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per status and hour of source time, with no late row dropped."""
     summary, checkpoint = shop.new_table(spark, "hourly"), work_folder(spark, "checkpoint")
     for changes in _change_streams(spark, data_dir, "order_changes", "status", "updated_at"):
-        views.keep_hourly_volume(changes, summary, checkpoint)
+        views.keep_hourly_volume(
+            changes, summary, checkpoint, time_column="updated_at", per=["status"]
+        )
     return summary.read(
         "hour_start timestamp, status string, changes bigint, last_log_time timestamp"
     )
@@ -41,24 +44,31 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     summary, orders = shop.new_table(spark, "statuses"), shop.new_table(spark, "orders")
     checkpoint, columns = work_folder(spark, "checkpoint"), ["order_id", "status", "quantity"]
     for changes in _change_streams(spark, data_dir, "order_changes", *columns):
-        views.keep_status_counts(changes, summary, orders, checkpoint)
-    return summary.read("status string, order_count bigint, total_quantity bigint")
+        views.keep_current_totals(
+            changes, summary, orders, checkpoint, key="order_id", per="status", summed="quantity"
+        )
+    counts = summary.read("status string, keys bigint, total bigint")
+    return counts.withColumnsRenamed({"keys": "order_count", "total": "total_quantity"})
 
 
 def stream_joined_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current order lines joined with their current orders, from two change streams."""
     joined, orders = shop.new_table(spark, "joined"), shop.new_table(spark, "orders")
     checkpoint = work_folder(spark, "checkpoint")
-    line_columns = ["order_id", "item_id", "status", "quantity", "unit_price"]
+    keys = {"child_key": ["order_id", "item_id"], "parent_key": ["order_id"]}
+    line_columns = ["order_id", "item_id", "status AS item_status", "quantity", "unit_price"]
+    order_columns = ["order_id", "status AS order_status", "customer_id"]
     for line_changes, order_changes in zip(
         _change_streams(spark, data_dir, "order_item_changes", *line_columns),
-        _change_streams(spark, data_dir, "order_changes", "order_id", "status", "customer_id"),
+        _change_streams(spark, data_dir, "order_changes", *order_columns),
+        strict=True,
     ):
-        views.keep_joined_lines(line_changes, order_changes, joined, orders, checkpoint)
-    return joined.read(
+        views.keep_joined(line_changes, order_changes, joined, orders, checkpoint, **keys)
+    lines = joined.read(
         """order_id bigint, item_id bigint, item_status string, quantity int,
-        unit_price decimal(12,2), has_order boolean, order_status string, customer_id bigint"""
+        unit_price decimal(12,2), has_parent boolean, order_status string, customer_id bigint"""
     )
+    return lines.withColumnRenamed("has_parent", "has_order")
 
 
 def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +87,12 @@ def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, counted = shop.new_table(spark, "sessions"), shop.new_table(spark, "clicks")
     checkpoint, decoder = work_folder(spark, "checkpoint"), shop.decoder(spark, data_dir, _CLICKS)
     for messages in _click_streams(spark, data_dir):
-        clicks = decoder.records(messages, ["click_id", "customer_id", "clicked_at"], keep=[])
-        views.keep_click_sessions(clicks, sessions, counted, checkpoint)
-    return sessions.read(
-        "customer_id bigint, session_start timestamp, session_end timestamp, click_count bigint"
+        records = decoder.records(messages, ["click_id", "customer_id", "clicked_at"], keep=[])
+        clicks = records.drop("writer_version")
+        keep_sessions(
+            clicks, sessions, counted, checkpoint, owner="customer_id", time_column="clicked_at"
+        )
+    visits = sessions.read(
+        "customer_id bigint, session_start timestamp, session_end timestamp, events bigint"
     )
+    return visits.withColumnRenamed("events", "click_count")

@@ -145,12 +145,16 @@ def write_history(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = shop.daily_writer(table, **_ORDER_UPSERT)
     columns = ["batch_no", "order_id", "status", "updated_at"]
     changes = shop.changes(spark, data_dir, "order_changes", *columns)
-    writer.write_unless_empty(changes.limit(0))
+    idle_poll = changes.where(F.lit(False))
+    writer.write_unless_empty(idle_poll)
     writer.write_batches(changes)
-    writer.write_unless_empty(changes.limit(0))
+    writer.write_unless_empty(idle_poll)
     return table.history().selectExpr(
         *("table_version", "int(batch_no) AS batch_no", "operation"),
-        *("source_rows", "rows_inserted", "rows_updated", "table_rows"),
+        "source_rows",
+        "rows_inserted",
+        "rows_updated",
+        "table_rows",
     )
 
 

@@ -1,4 +1,4 @@
-"""Spark sessions: one for a single machine, and settings that hold for one action."""
+"""Spark sessions for a command or for a single machine, and settings that hold for one action."""
 
 from __future__ import annotations
 
@@ -23,6 +23,17 @@ _lock = threading.Lock()
 _users: Counter[tuple[int, str]] = Counter()
 
 
+@contextmanager
+def command_session(name: str) -> Iterator[SparkSession]:
+    """The running session, or else one without a web UI that ends with the command."""
+    if (running := SparkSession.getActiveSession()) is not None:
+        yield running
+        return
+    builder = SparkSession.builder.appName(f"weirline-{name}").config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as spark:
+        yield spark
+
+
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for trials and tests. A cluster brings its own."""
     defaults = {

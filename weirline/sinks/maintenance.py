@@ -30,10 +30,15 @@ def maintain(table: Table, settings: TableSettings) -> DataFrame | None:
     """Run the maintenance that the settings ask for; returns vacuum's list if it ran."""
     if not table.exists():
         return None
+    tidy(table, settings)
+    return vacuum(table, settings.vacuum_retention_hours) if settings.vacuum_enabled else None
+
+
+def tidy(table: Table, settings: TableSettings) -> None:
+    """Bring down the number of files in use, as far as the settings allow."""
     settle(table)
     if settings.optimize_after_write:
         compact(table)
-    return vacuum(table, settings.vacuum_retention_hours) if settings.vacuum_enabled else None
 
 
 def settle(table: Table, cheap_bytes: int = CHEAP_REWRITE_BYTES) -> None:

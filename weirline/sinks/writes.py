@@ -156,6 +156,15 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Par
         table.commit(replace(state, unique_on=()), "REPLACE", written, removed)
 
 
+def not_stored(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One of ``rows`` per identity that the table lacks. An identity must fix its partition."""
+    distinct, state = rows.dropDuplicates(list(identity)), table.state()
+    if state is None:
+        return distinct
+    stored = table.scan(state, state.settled(partitions_of(state, rows)))
+    return join_on(distinct, stored.select(*identity), identity, "left_anti")
+
+
 def partitions_of(state: TableState, rows: DataFrame) -> set[Partition]:
     """The table's partitions that ``rows`` belong in."""
     return {tuple(row[0]) for row in rows.selectExpr(state.partition_sql).distinct().collect()}

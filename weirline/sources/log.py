@@ -69,6 +69,8 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str, batch_cap: int)
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": batch_cap,
+        # Otherwise one task reads all that a batch takes from a hot log partition.
+        "minPartitions": spark.sparkContext.defaultParallelism,
     }
     return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 

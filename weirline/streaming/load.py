@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from weirline.operators.decode import Decoder, change_rows, dead_letters, deleted_keys
 from weirline.settings import JobSettings
-from weirline.sinks.maintenance import maintain
+from weirline.sinks.maintenance import maintain, tidy
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
 from weirline.sinks.writer import TableWriter
@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 Job = TypeVar("Job")
 Result = TypeVar("Result")
 
+# A long backlog is tidied along the way, so that small files do not pile up without bound.
+TIDY_EVERY_BATCHES = 500
+
 _UNDECODABLE = "reason != 'null_value'"
 _BATCH_TALLY = (
     "count(*) AS read",
@@ -150,6 +153,9 @@ class TopicLoad:
             report.messages_read += read
             report.messages_skipped += skipped
             log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
+            if (batch.sequence + 1) % TIDY_EVERY_BATCHES == 0:
+                tidy(self.table, settings)
+                tidy(self.dead_letters, settings)
 
         return commit_all
 

@@ -10,104 +10,122 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.times import HOUR, MINUTE, floor_time, parse_time, utc_day
+from weirline.functions.names import column
+from weirline.functions.times import HOUR, floor_time, instant_of, utc_day
 from weirline.operators.decode import Decoder
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.joins import join_on
-from weirline.operators.merge import IS_DELETE, MergeRule
+from weirline.operators.merge import MergeRule
 from weirline.session import default_settings
 from weirline.sinks.maintenance import settle
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writes import append, overwrite, partitions_of, upsert
+from weirline.sinks.writes import append, not_stored, overwrite, upsert
 from weirline.sources.log import DELIVERY_ORDER
 from weirline.storage import cached
 from weirline.streaming.drain import drain
 
-SESSION_GAP_SECONDS = 30 * MINUTE
+# Every state partition writes files in every batch, and hourly counts need but few.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
-_VERSION = f"struct({', '.join(DELIVERY_ORDER)}) AS version"
 
-
-def keep_hourly_volume(changes: DataFrame, summary: Table, checkpoint: str) -> None:
-    """Count changes per status and hour of their source time, however late they arrive."""
-    hour_start = floor_time(parse_time("updated_at"), HOUR).alias("hour_start")
-    counts = changes.groupBy(hour_start, "status").agg(
+def keep_hourly_volume(
+    changes: DataFrame, summary: Table, checkpoint: str, *, time_column: str, per: Sequence[str]
+) -> None:
+    """Count changes by the hour of their ``time_column`` and ``per`` some columns, however late."""
+    hour_start = floor_time(instant_of(changes, time_column), HOUR).alias("hour_start")
+    counts = changes.groupBy(hour_start, *map(column, per)).agg(
         F.count("*").alias("changes"), F.max("log_time").alias("last_log_time")
     )
-    rule = MergeRule(("hour_start", "status"))
+    rule = MergeRule(("hour_start", *per))
 
     def write(updated: DataFrame, batch: Batch) -> None:
         # Spark saves its state only as the rows are read, so a redone batch must not be skipped.
         # Its rows are totals, and writing them again is harmless.
         upsert(summary, updated, rule, defer=True, batch=Batch(batch.batch_no))
 
-    # Every state partition writes files in every batch, and these counts need but few.
-    with default_settings(changes.sparkSession, {"spark.sql.shuffle.partitions": "8"}):
+    with default_settings(changes.sparkSession, _SMALL_STATE):
         drain(counts, checkpoint, write, output_mode="update")
     settle(summary)
 
 
-def keep_status_counts(changes: DataFrame, summary: Table, orders: Table, checkpoint: str) -> None:
-    """Count orders per current status. ``orders`` remembers what each order last counted as."""
+def keep_current_totals(
+    changes: DataFrame,
+    summary: Table,
+    images: Table,
+    checkpoint: str,
+    *,
+    key: str,
+    per: str,
+    summed: str,
+) -> None:
+    """Keep the number of ``keys`` and the ``total`` of a column ``per`` value of another.
+
+    Each ``key`` counts once, with its current image. The table ``images`` remembers those, so
+    that a change can take back what its key last counted as.
+    """
+
+    def counted(rows: DataFrame, weight: int) -> DataFrame:
+        keys = F.lit(weight).cast("bigint")
+        return rows.select(per, keys.alias("keys"), (column(summed) * keys).alias("total"))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        images = latest_per_key(rows, ["order_id"], ["version"])
-        known = orders.lookup(rows.select("order_id"), rows.schema)
-        known = known.selectExpr("order_id", "struct(*) AS old")
-        paired = join_on(images, known, ["order_id"], "left")
-        with cached(paired.where("old IS NULL OR version > old.version")) as newer:
-            moves = newer.selectExpr(
-                """stack(2, status, 1L, quantity,
-                            old.status, IF(old IS NULL, 0L, -1L), -old.quantity)
-                   AS (status, order_count, total_quantity)"""
-            )
-            totals = moves.union(summary.read(moves.schema)).groupBy("status")
-            totals = totals.agg(
-                F.sum("order_count").alias("order_count"),
-                F.expr("coalesce(sum(total_quantity), 0) AS total_quantity"),
+        new = latest_per_key(rows, [key], ["version"]).select(key, F.struct("*").alias("new"))
+        old = images.lookup(rows.select(key), rows.schema).select(key, F.struct("*").alias("old"))
+        paired = join_on(new, old, [key], "left")
+        with cached(paired.where("old IS NULL OR new.version > old.version")) as newer:
+            replaced = newer.where("old IS NOT NULL").select("old.*")
+            moves = counted(newer.select("new.*"), 1).union(counted(replaced, -1))
+            if summary.exists():
+                moves = moves.union(summary.read())
+            totals = moves.groupBy(per).agg(
+                F.sum("keys").alias("keys"), F.zeroifnull(F.sum("total")).alias("total")
             )
-            overwrite(summary, totals.where("order_count > 0"), batch=batch)
-            upsert(orders, newer.drop("old"), MergeRule(("order_id",)), defer=True, batch=batch)
+            overwrite(summary, totals.where("keys > 0"), batch=batch)
+            upsert(images, newer.select("new.*"), MergeRule((key,)), defer=True, batch=batch)
 
-    keyed = changes.where("order_id IS NOT NULL")
-    drain(keyed.selectExpr("order_id", "status", "quantity", _VERSION), checkpoint, write)
-    settle(orders)
+    drain(_versioned(changes, [key]).select(key, per, summed, "version"), checkpoint, write)
+    settle(images)
 
 
-def keep_joined_lines(
-    line_changes: DataFrame, order_changes: DataFrame, joined: Table, orders: Table, checkpoint: str
+def keep_joined(
+    child_changes: DataFrame,
+    parent_changes: DataFrame,
+    joined: Table,
+    parents: Table,
+    checkpoint: str,
+    *,
+    child_key: Sequence[str],
+    parent_key: Sequence[str],
 ) -> None:
-    """Keep one row per current order line with its current order, whichever arrives first."""
-    line_key = ["order_id", "item_id"]
+    """Keep each current child row joined with its current parent, whichever arrives first.
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        new_orders = rows.where("item_id IS NULL").select(order_images.columns)
-        new_lines = rows.where("item_id IS NOT NULL").select(line_images.columns)
+    ``child_key`` includes ``parent_key``, and the two streams share no other column besides their
+    positions. ``has_parent`` tells whether the parent has arrived.
+    """
+    child_images = _versioned(child_changes, child_key)
+    parent_images = _versioned(parent_changes, parent_key).withColumn("has_parent", F.lit(True))
 
-        def current(table: Table, new: DataFrame, key: list[str]) -> DataFrame:
-            stored = table.lookup(rows.select("order_id"), new.schema)
+    def write(rows: DataFrame, batch: Batch) -> None:
+        def current(table: Table, new: DataFrame, key: Sequence[str]) -> DataFrame:
+            stored = table.lookup(rows.select(*parent_key), new.schema)
             return latest_per_key(stored.union(new), key, ["version"])
 
-        with cached(current(orders, new_orders, ["order_id"])) as current_orders:
-            found = current_orders.drop("version").withColumn("has_order", F.lit(True))
-            lines = join_on(current(joined, new_lines, line_key), found, ["order_id"], "left")
-            lines = lines.fillna({"has_order": False})
-            upsert(joined, lines, MergeRule(tuple(line_key)), defer=True, batch=batch)
-            upsert(orders, current_orders, MergeRule(("order_id",)), defer=True, batch=batch)
+        new_parents = rows.where("has_parent").select(parent_images.columns)
+        new_children = rows.where("has_parent IS NULL").select(child_images.columns)
+        children = current(joined, new_children, child_key)
+        with cached(current(parents, new_parents, parent_key)) as found:
+            pairs = join_on(children, found.drop("version"), parent_key, "left")
+            pairs = pairs.fillna({"has_parent": False})
+            upsert(joined, pairs, MergeRule(tuple(child_key)), defer=True, batch=batch)
+            upsert(parents, found, MergeRule(tuple(parent_key)), defer=True, batch=batch)
 
-    line_images = line_changes.dropna(subset=line_key).selectExpr(
-        *line_key, "status AS item_status", "quantity", "unit_price", _VERSION
-    )
-    order_images = order_changes.dropna(subset="order_id").selectExpr(
-        "order_id", "status AS order_status", "customer_id", _VERSION
-    )
-    drain(line_images.unionByName(order_images, allowMissingColumns=True), checkpoint, write)
+    drain(child_images.unionByName(parent_images, allowMissingColumns=True), checkpoint, write)
     settle(joined)
-    settle(orders)
+    settle(parents)
 
 
 def keep_distinct_messages(
@@ -119,79 +137,18 @@ def keep_distinct_messages(
     these, so it is its own memory, and only the days of a batch have to be searched.
     """
     parts = "concat(sha2(msg_value, 256), coalesce(sha2(msg_key, 256), ''))"
-    marked = messages.withColumn("fingerprint", F.expr(f"unhex(sha2({parts}, 256))"))
+    marks = {"fingerprint": F.expr(f"unhex(sha2({parts}, 256))"), "log_day": utc_day("log_time")}
     identity = ["log_time", "fingerprint"]
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        fresh = _unseen(table, rows, identity)
+        fresh = not_stored(table, rows.withColumns(marks), identity)
         records = decoder.records(fresh, keep=[*identity, "log_day"]).drop("writer_version")
         append(table, records, ["log_day"], batch=batch)
 
-    drain(marked.withColumn("log_day", utc_day("log_time")), checkpoint, write)
-
-
-def keep_click_sessions(
-    clicks: DataFrame,
-    sessions: Table,
-    counted: Table,
-    checkpoint: str,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-) -> None:
-    """Keep each customer's visits by event time. A late click can extend one or join two.
-
-    ``counted`` remembers the clicks that sessions already include.
-    """
-    identity = ["click_id", "customer_id", "clicked_at"]
-    key = ("customer_id", "session_start")
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(_unseen(counted, rows, identity)) as fresh:
-            # Clicks within one gap-sized slot always share a session, so even the busiest
-            # customer brings only one row per slot to the window that follows.
-            slot = floor_time("clicked_at", gap_seconds).alias("slot")
-            slots = fresh.groupBy("customer_id", slot).agg(
-                F.min("clicked_at").alias("session_start"),
-                F.max("clicked_at").alias("session_end"),
-                F.count("*").alias("click_count"),
-            )
-            spans = slots.drop("slot")
-            stored = sessions.lookup(fresh.select("customer_id"), spans.schema)
-            changes = _session_changes(stored, spans, gap_seconds)
-            upsert(sessions, changes, MergeRule(key, delete_on=key), defer=True, batch=batch)
-            append(counted, fresh, ["click_day"], batch=batch)
-
-    known = clicks.select(identity).dropna(subset=["customer_id", "clicked_at"])
-    drain(known.withColumn("click_day", utc_day("clicked_at")), checkpoint, write)
-    settle(sessions)
-
-
-def _session_changes(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that new spans form or extend, and deletes for stored ones they swallow."""
-    by_time = Window.partitionBy("customer_id").orderBy("session_start", "is_new")
-    reached = F.max("session_end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("session_start") - F.unix_micros(reached) < gap_seconds * 1_000_000
-    session = Window.partitionBy("customer_id", "session_no")
-    return (
-        stored.withColumn("is_new", F.lit(False))
-        .union(spans.withColumn("is_new", F.lit(True)))
-        .withColumn(IS_DELETE, continues.eqNullSafe(True))
-        .withColumn("session_no", F.count_if(~F.col(IS_DELETE)).over(by_time))
-        .withColumns(
-            {
-                "session_end": F.max("session_end").over(session),
-                "click_count": F.sum("click_count").over(session),
-                "changed": F.max("is_new").over(session),
-            }
-        )
-        .where(f"changed AND NOT (is_new AND {IS_DELETE})")
-        .select(*spans.columns, IS_DELETE)
-    )
+    drain(messages, checkpoint, write)
 
 
-def _unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """One row per identity that the table lacks. The identity must determine the partition."""
-    distinct, state = rows.dropDuplicates(list(identity)), table.state()
-    if state is None:
-        return distinct
-    stored = table.scan(state, state.settled(partitions_of(state, rows)))
-    return join_on(distinct, stored.select(*identity), identity, "left_anti")
+def _versioned(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes that have a whole key, with their position folded into the column ``version``."""
+    keyed = changes.dropna(subset=list(key))
+    return keyed.withColumn("version", F.struct(*DELIVERY_ORDER)).drop(*DELIVERY_ORDER)
