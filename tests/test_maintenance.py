@@ -11,6 +11,7 @@ from weirline import Table, TableSettings
 from weirline.operators.merge import MergeRule
 from weirline.sinks.maintenance import compact, maintain, partition_files, settle, vacuum
 from weirline.sinks.repairs import fold_renamed_column, move_misplaced_rows, remove_duplicates
+from weirline.sinks.table import DamagedTable
 from weirline.sinks.writes import append, upsert
 
 ROWS = "id bigint, note string, dt string"
@@ -55,6 +56,23 @@ def test_a_large_partition_of_equal_rows_is_compacted_by_several_tasks(spark, ta
     assert (len(data_files(table)), table.read().count()) == (2, 80_000)
 
 
+def test_a_compaction_that_loses_a_row_is_not_put_in_use(table, monkeypatch):
+    add(table, (1, "a", "mon"))
+    add(table, (2, "b", "mon"))
+    store = table.store
+    monkeypatch.setattr(table, "store", lambda state, rows: store(state, rows.where("id = 1")))
+    with pytest.raises(DamagedTable, match="-1 rows"):
+        compact(table)
+    assert table.read().count() == 2
+
+
+def test_a_lost_file_is_an_error_and_not_fewer_rows(spark, table, tmp_path):
+    append(table, spark.range(10, numPartitions=2))
+    next(tmp_path.rglob("*.parquet")).unlink()
+    with pytest.raises(DamagedTable, match="lost 1 of its data files"):
+        table.read()
+
+
 def test_a_few_late_changes_do_not_rewrite_a_large_partition(spark, table):
     large = spark.range(5_000).selectExpr("id", "sha2(string(id), 256) AS note", "'mon' AS dt")
     append(table, large.union(frame(spark, ROWS, (1, "old", "tue"))), ["dt"])

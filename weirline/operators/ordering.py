@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.names import column, unused_name
 from weirline.operators.joins import MAX_BROADCAST_ROWS, fetch_if_small, join_on
+from weirline.storage import materialize
 
 RUN_LENGTH = 50_000
 
@@ -88,7 +89,7 @@ def _with_earlier_blocks(
         totals = F.broadcast(running_total(few, name, own, keys, list(named), []))
     else:
         *coarser, finest = named
-        outer_blocks = [F.col(level) for level in coarser]
+        totals, outer_blocks = materialize(totals, "block-totals"), [*map(F.col, coarser)]
         totals = running_total(totals, name, own, keys, [finest], outer_blocks, few_blocks)
     earlier = totals.select(*map(column, block), (column(name) - own).alias(name))
     return join_on(rows, earlier, block, "inner").drop(*named)

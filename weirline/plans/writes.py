@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.concurrency import work_ahead
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.merge import ACTION, merge_rows
 from weirline.plans import shop
@@ -45,12 +46,13 @@ def write_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
         "append_keyed": {"primary_keys": _LINE_KEY},
         "upsert": {"primary_keys": _LINE_KEY, "write_mode": "upsert"},
     }
-    loaded = []
-    for target, settings in targets.items():
+
+    def load(target: str) -> DataFrame:
         table = shop.new_table(spark, target)
-        shop.daily_writer(table, **settings).write(lines)
-        loaded.append(table.read().select(F.lit(target).alias("target"), "*"))
-    return reduce(DataFrame.union, loaded)
+        shop.daily_writer(table, **targets[target]).write(lines)
+        return table.read().select(F.lit(target).alias("target"), "*")
+
+    return reduce(DataFrame.union, work_ahead(spark, load, targets, width=len(targets)))
 
 
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
 # Without its native library, Hadoop starts a process for every local file it creates or renames,
@@ -50,6 +51,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**defaults, **_LOCAL_FILES, **(settings or {})}).getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so it falls out of any plan."""
+    return spark.range(0).where("false").select().to(schema.toNullable())
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` from a clone of ``spark``, as a DataFrame of ``spark`` itself."""
+    return no_rows(spark, rows.schema).union(rows)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for a while, except those that the session's owner has chosen."""

@@ -15,8 +15,8 @@ from weirline.operators.merge import labelled
 from weirline.settings import TableSettings
 from weirline.sinks import layout
 from weirline.sinks.deferred import net_effect
-from weirline.sinks.state import WRITE_TAG, Chunk, by_partition, total_size
-from weirline.sinks.table import Table
+from weirline.sinks.state import WRITE_TAG, Chunk, TableState, by_partition, total_size
+from weirline.sinks.table import DamagedTable, Table, Written
 from weirline.sinks.writes import merge_deferred
 from weirline.storage import escape_glob
 
@@ -101,7 +101,19 @@ def compact(
     rows = table.scan(state, removed, place)
     rows = layout.spread_over_files(rows, state, counts, F.col("_weirline_place"))
     rows = labelled(rows.selectExpr(*map(quote, state.schema.names)), "copy")
-    table.commit(state, "OPTIMIZE", table.store(state, rows).flagged(compacted=True), removed)
+    written = table.store(state, rows).flagged(compacted=True)
+    _check_row_counts(table, state, written, removed)
+    table.commit(state, "OPTIMIZE", written, removed)
+
+
+def _check_row_counts(table: Table, state: TableState, new: Written, old: list[Chunk]) -> None:
+    """Refuse a rewrite that changed any partition's number of rows. Only footers are read."""
+    sides = table.scan(state, [*old, *new.chunks], WRITE_TAG).selectExpr(
+        f"{state.partition_sql} AS partition", f"IF({WRITE_TAG} = '{new.home.tag}', 1, -1) AS gain"
+    )
+    gains = sides.groupBy("partition").agg(F.sum("gain").alias("gain"))
+    if (wrong := gains.where("gain != 0").first()) is not None:
+        raise DamagedTable(f"rewriting partition {wrong.partition} gave {wrong.gain:+} rows")
 
 
 def vacuum(

@@ -24,10 +24,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from weirline.functions.names import quote
 from weirline.operators.joins import join_on
 from weirline.operators.merge import ACTION, IS_DELETE, surviving
-from weirline.session import default_settings
+from weirline.session import default_settings, no_rows
 from weirline.sinks.deferred import merged
 from weirline.sinks.state import WRITE_TAG, Batch, Chunk, Partition, TableState
-from weirline.storage import Folder, FreshFolder, escape_glob
+from weirline.storage import Folder, FreshFolder, count_input_files, escape_glob
 
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -56,6 +56,10 @@ _REBALANCE_SETTINGS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class DamagedTable(RuntimeError):
+    """The files in storage do not hold the rows that were written."""
+
+
 class Written(NamedTuple):
     """Chunks that are stored but not yet in use, and their number of rows for each ``ACTION``."""
 
@@ -113,7 +117,7 @@ class Table:
         state = self.state()
         if columns is not None:
             schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-            rows = _no_rows(self.spark, schema) if state is None else self.read()
+            rows = no_rows(self.spark, schema) if state is None else self.read()
             return rows.to(schema.toNullable())
         if state is None:
             raise FileNotFoundError(f"no table at {self.folder.uri}")
@@ -161,17 +165,8 @@ class Table:
         """
         hidden = [StructField(IS_DELETE, BooleanType()), StructField(WRITE_TAG, StringType())]
         schema = StructType(state.schema.fields + hidden)
-        # A file that someone else put into a chunk's folder does not bear the write's tag.
-        own_files = [
-            f"{escape_glob(f'{self.data_path}/{chunk.folder}')}/part-{chunk.tag}-*"
-            for chunk in chunks
-        ]
-        if own_files:
-            cores = self.spark.sparkContext.defaultParallelism
-            with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
-                rows = self.spark.read.load(own_files, "parquet", schema, basePath=self.data_path)
-        else:
-            rows = _no_rows(self.spark, schema)
+        chunks = list(chunks)
+        rows = self._open(chunks, schema) if chunks else no_rows(self.spark, schema)
         return rows.selectExpr(*map(quote, state.schema.names), *extra)
 
     def store(self, state: TableState, rows: DataFrame) -> Written:
@@ -228,6 +223,17 @@ class Table:
         self.folder.write_json(_entry_name(after.version), entry)
         self._known = after
 
+    def _open(self, chunks: list[Chunk], schema: StructType) -> DataFrame:
+        root = escape_glob(self.data_path)
+        own_files = [f"{root}/{_own_files(chunk.folder, chunk.tag)}" for chunk in chunks]
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            rows = self.spark.read.load(own_files, "parquet", schema, basePath=self.data_path)
+        found, written = count_input_files(rows), sum(chunk.files for chunk in chunks)
+        if found < written:
+            raise DamagedTable(f"{self.folder.uri} has lost {written - found} of its data files")
+        return rows
+
     def _read_state(self) -> TableState | None:
         last = self.folder.count("_history/*.json") - 1
         if last < 0:
@@ -245,13 +251,15 @@ class Table:
         chunks = []
         for name in self.folder.names(f"data/{home.name}" + "/*=*" * levels):
             folder = name.removeprefix("data/")
-            chunks.append(Chunk(folder, home.tag, _partition_of(folder), *self.folder.usage(name)))
+            files = self.folder.count(f"data/{_own_files(folder, home.tag)}")
+            size = self.folder.size(name)
+            chunks.append(Chunk(folder, home.tag, _partition_of(folder), files, size))
         return chunks
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so joins with it fall away."""
-    return spark.range(0).limit(0).select().to(schema.toNullable())
+def _own_files(folder: str, tag: str) -> str:
+    """A pattern for a chunk's files. What others put into its folder does not bear the tag."""
+    return f"{escape_glob(folder)}/part-{tag}-*"
 
 
 def _entry_name(version: int) -> str:

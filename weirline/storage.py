@@ -23,6 +23,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())``, without fetching the names from the JVM one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -54,10 +59,9 @@ class Folder:
         paths = (entry.getPath().toString() for entry in self._glob(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files under ``name`` and their size in bytes."""
-        summary = self._fs.getContentSummary(self._at(name))
-        return summary.getFileCount(), summary.getLength()
+    def size(self, name: str) -> int:
+        """The bytes in all files under ``name``."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def modified_ms(self, name: str) -> int:
         return self._fs.getFileStatus(self._at(name)).getModificationTime()

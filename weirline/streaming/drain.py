@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from weirline.concurrency import work_ahead
+from weirline.session import in_session
 from weirline.sinks.state import Batch
 from weirline.sources.log import stream_files
 from weirline.storage import Folder, FreshFolder, escape_glob
@@ -30,12 +31,14 @@ def drain(
     A batch that fails ends the run with the handler's own exception, and is the first one that
     the next run redoes, under the same ``Batch``.
     """
-    failures = []
+    spark, failures = stream.sparkSession, []
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            handle(rows, Batch(number, stream_id, number))
+            # A stream has a session of its own, which would compile its code and start its Python
+            # workers anew in every run.
+            handle(in_session(spark, rows), Batch(number, stream_id, number))
         except Exception as failure:
             failures.append(failure)
             raise
