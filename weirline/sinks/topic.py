@@ -13,12 +13,16 @@ from weirline.functions.framing import header
 from weirline.functions.names import column
 from weirline.operators.joins import broadcast_if_small, join_on
 from weirline.operators.ordering import row_numbers
+from weirline.session import default_settings
 from weirline.sinks.table import Table
 from weirline.sinks.writes import append
 from weirline.sources.log import message_key, read_log
 from weirline.sources.registry import newest_schema
 from weirline.storage import Folder, materialize
 
+# The JVM only interprets longer methods, and a whole record's encoding easily makes one.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def publish(
     rows: DataFrame,
@@ -48,7 +52,8 @@ def publish(
         "_value",
         "_rejected",
     )
-    encoded = materialize(encoded, "publish")
+    with default_settings(spark, _COMPILABLE_METHODS):
+        encoded = materialize(encoded, "publish")
     rejected = encoded.where("_value IS NULL").select("_rejected.*")
     if not rejected.isEmpty():
         append(rejects, rejected)

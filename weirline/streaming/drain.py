@@ -77,8 +77,8 @@ def drain_in_order(
         plan, copy = f"arrivals/{arrival.sequence:08d}.json", None
         if not home.exists(plan):
             copy = _sort_into_batches(cut(rows), home)
-            home.write_json(plan, copy and _notices(copy, first=home.count("notices/*.json")))
-        if (notices := home.read_json(plan)) is not None:
+            home.write_json(plan, [] if copy is None else _notices(copy, home))
+        if notices := home.read_json(plan):
             for notice in notices:
                 _post(home, notice)
             _deliver_batches(stream, home, prepare, in_flight)
@@ -92,6 +92,7 @@ def drain_in_order(
 
 
 def _sort_into_batches(rows: DataFrame, home: Folder) -> FreshFolder | None:
+    """A copy of ``rows`` with a folder per batch, or None if they form a single batch."""
     if BATCH not in rows.columns:
         return None
     copy = FreshFolder(rows.sparkSession, home.path("batches"))
@@ -130,7 +131,9 @@ def _deliver_batches(
             commits.close()
 
 
-def _notices(folder: Folder, first: int) -> list[dict]:
+def _notices(folder: Folder, home: Folder) -> list[dict]:
+    """A notice for each batch in ``folder``, numbered on from those that were posted before."""
+    first = home.count("notices/*.json")
     numbers = sorted(int(name.partition("=")[2]) for name in folder.names(f"{BATCH}=*"))
     return [
         {"sequence": sequence, "batch_no": number, "path": folder.path(f"{BATCH}={number}")}
