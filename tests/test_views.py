@@ -101,6 +101,21 @@ def test_an_order_reaches_lines_that_came_before_and_after_it(spark, tmp_path, a
     assert not orders.crashes
 
 
+def test_a_new_line_does_not_rewrite_its_order_or_the_orders_other_lines(
+    spark, tmp_path, arrive, keep_up
+):
+    joined, orders = Table(spark, f"{tmp_path}/joined"), Table(spark, f"{tmp_path}/orders")
+    keys = {"child_key": ["order_id", "item_id"], "parent_key": ["order_id"]}
+    for items in ([1, 2, 3], [3, 4]):
+        new_lines = [(*at(item), 1, item) for item in items]
+        lines = arrive(f"{POSITION}, order_id bigint, item_id bigint", new_lines, "lines")
+        same_order = arrive(f"{POSITION}, order_id bigint", [(*at(0), 1)])
+        keep_up(views.keep_joined, lines, same_order, joined, orders, **keys)
+    assert joined.read().where("has_parent").count() == 4
+    assert joined.history().where("table_version = 1").first().rows_deferred == 1
+    assert orders.history().count() == 1
+
+
 def test_late_clicks_join_and_extend_sessions(spark, tmp_path, arrive, keep_up):
     sessions = Table(spark, f"{tmp_path}/sessions")
     counted = CrashingTable(spark, f"{tmp_path}/counted", {1: INSIDE_WRITE})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import UTC, datetime, timedelta
 
@@ -20,6 +21,8 @@ from weirline.sinks.table import DamagedTable, Table, Written
 from weirline.sinks.writes import merge_deferred
 from weirline.storage import escape_glob
 
+log = logging.getLogger(__name__)
+
 # A partition is rewritten for its deferred changes if it is no larger than this, or if the
 # changes amount to this share of it. A few late rows do not cost a rewrite of a whole day.
 CHEAP_REWRITE_BYTES = 1 << 30
@@ -134,6 +137,7 @@ def vacuum(
     expired = expired.withColumn("uri", F.concat(F.lit(f"{table.data_path}/"), "file_path"))
     path = table.folder.path(f"_vacuum/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     expired.write.parquet(path)
+    log.info("the files that may be deleted are listed in %s", path)
     return table.spark.read.schema(expired.schema).parquet(escape_glob(path))
 
 

@@ -110,18 +110,17 @@ def keep_joined(
     parent_images = _versioned(parent_changes, parent_key).withColumn("has_parent", F.lit(True))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        def current(table: Table, new: DataFrame, key: Sequence[str]) -> DataFrame:
-            stored = table.lookup(rows.select(*parent_key), new.schema)
-            return latest_per_key(stored.union(new), key, ["version"])
-
+        touched = rows.select(*parent_key)
         new_parents = rows.where("has_parent").select(parent_images.columns)
         new_children = rows.where("has_parent IS NULL").select(child_images.columns)
-        children = current(joined, new_children, child_key)
-        with cached(current(parents, new_parents, parent_key)) as found:
+        children = _current(joined, touched, new_children, child_key, "_new_child")
+        with cached(_current(parents, touched, new_parents, parent_key, "_new_parent")) as found:
             pairs = join_on(children, found.drop("version"), parent_key, "left")
-            pairs = pairs.fillna({"has_parent": False})
-            upsert(joined, pairs, MergeRule(tuple(child_key)), defer=True, batch=batch)
-            upsert(parents, found, MergeRule(tuple(parent_key)), defer=True, batch=batch)
+            changed = pairs.where("_new_child OR _new_parent").drop("_new_child", "_new_parent")
+            changed = changed.fillna({"has_parent": False})
+            upsert(joined, changed, MergeRule(tuple(child_key)), defer=True, batch=batch)
+            newer = found.where("_new_parent").drop("_new_parent")
+            upsert(parents, newer, MergeRule(tuple(parent_key)), defer=True, batch=batch)
 
     drain(child_images.unionByName(parent_images, allowMissingColumns=True), checkpoint, write)
     settle(joined)
@@ -148,6 +147,18 @@ def keep_distinct_messages(
     drain(messages, checkpoint, write)
 
 
+def _current(
+    table: Table, touched: DataFrame, arrived: DataFrame, key: Sequence[str], is_new: str
+) -> DataFrame:
+    """The highest version per key of the ``touched`` stored rows and those that ``arrived``.
+
+    The column ``is_new`` tells whether that is a version which the table does not hold yet.
+    """
+    stored = table.lookup(touched, arrived.schema).withColumn(is_new, F.lit(False))
+    images = stored.union(arrived.withColumn(is_new, F.lit(True)))
+    return latest_per_key(images, key, ["version", ~F.col(is_new)])
+
+
 def _versioned(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that have a whole key, with their position folded into the column ``version``."""
     keyed = changes.dropna(subset=list(key))
