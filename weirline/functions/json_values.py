@@ -10,6 +10,7 @@ spelling, whatever its type. Cast to bytes, it gives something only if it is a J
 
 from __future__ import annotations
 
+import json
 import secrets
 from typing import NamedTuple
 
@@ -59,6 +60,25 @@ def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn(name, pair).withColumn(name, value)
 
 
+def with_repeated_keys_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Like ``with_parsed_json``, but an object may repeat a key; its last value then counts.
+
+    Spark refuses such objects unless a setting of the whole session allows them. So the texts that
+    it refuses, and only those, get a second look in Python.
+    """
+
+    @F.udf("string", useArrow=True)
+    def without_repeats(refused: str | None) -> str | None:
+        try:
+            return refused and json.dumps(json.loads(refused, parse_constant=int))
+        except (ValueError, RecursionError):
+            return None
+
+    second_look = F.try_parse_json(without_repeats(F.when(column(name).isNull(), column(text))))
+    rows = with_parsed_json(rows, text, name)
+    return rows.withColumn(name, F.coalesce(column(name), second_look))
+
+
 def scalar_at(parsed: str, path: str, wanted: T.AtomicType) -> Column:
     """The value at a path like ``$.tags[0]`` in the variant ``parsed``, if it is ``wanted``."""
     forms = ("variant", "string", "binary")
@@ -121,6 +141,8 @@ def _typed(value: _Value, wanted: T.DataType, depth: int = 0) -> str:
         case T.MapType():
             item = _typed(value.item(index), wanted.valueType, depth + 1)
             return f"transform_values({spelled}, ({index}, _) -> {item})"
+        case T.VariantType():
+            return f"IF({value.is_absent}, NULL, {value.variant})"
         case T.BooleanType():
             is_boolean = f"{quoted} IS NULL AND {spelled} IN ('true', 'false')"
             return f"IF({is_boolean}, {spelled} = 'true', NULL)"
@@ -145,6 +167,12 @@ def _fits(value: _Value, wanted: T.DataType, depth: int = 0) -> str:
             item = value.item(index)._replace(variant=f"{value.members}[{index}]")
             item_fits = _fits(item, wanted.valueType, depth + 1)
             whole = f"forall(map_keys({value.spelled}), {index} -> {item_fits})"
+        case T.FractionalType():
+            is_unrounded = ", ".join(
+                f"try_cast({value.spelled} AS {kind}) = try_cast({_typed(value, wanted)} AS {kind})"
+                for kind in ("bigint", "double")
+            )
+            return f"coalesce({is_unrounded}, {value.spelled} IS NULL)"
         case _:
             return f"({value.spelled} IS NULL OR {_typed(value, wanted)} IS NOT NULL)"
     return f"IF({value.spelled} IS NULL, {value.is_absent}, {whole})"

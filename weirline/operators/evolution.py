@@ -68,6 +68,8 @@ def _holding_both(
 
 
 def _holds(wide: T.DataType, narrow: T.DataType) -> bool:
+    if isinstance(wide, T.DecimalType) and narrow == T.LongType():
+        narrow = T.DecimalType(20, 0)
     if isinstance(wide, T.DecimalType) and isinstance(narrow, T.DecimalType):
         return 0 <= wide.scale - narrow.scale <= wide.precision - narrow.precision
     return narrow in (wide, T.NullType()) or wide in _WIDER.get(narrow, ())

@@ -3,33 +3,44 @@
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirline.functions.json_values import with_parsed_json, with_typed_value
+from weirline.functions.json_values import (
+    with_parsed_json,
+    with_repeated_keys_parsed,
+    with_typed_value,
+)
 from weirline.functions.names import column, unused_name
 
-# A JSON column with more paths than this uses keys as data, and is no case for a struct.
+# An object with more keys than this uses them as data, and is stored as a variant.
+MAX_OBJECT_KEYS = 200
+# Types are inferred for this many paths, the commonest first. Other values stay in the misfit text.
 MAX_INFERRED_PATHS = 2_000
-# A field stays a whole number while fractions are rarer than this among its numbers.
-_STRAY_FRACTIONS = 0.02
+# What a field of whole numbers becomes when it meets a fraction. Older files can be read as this.
+WIDENED_NUMBER = T.DecimalType(38, 18)
 _SCALAR_TYPES = {"string": T.StringType(), "boolean": T.BooleanType()}
 
 JsonPath = tuple[str | None, ...]
 
 
 def parse_struct(
-    rows: DataFrame, name: str, struct: T.StructType, misfit_column: str | None = None
+    rows: DataFrame,
+    name: str,
+    struct: T.StructType,
+    misfit_column: str | None = None,
+    repeated_keys: bool = False,
 ) -> DataFrame:
     """Replace the JSON text column ``name`` by one struct, null unless the text is an object.
 
     With ``misfit_column``, the text is kept there whenever the struct does not hold all of it.
+    An object that repeats a key counts as one only with ``repeated_keys``.
     """
     parsed, typed, fits = (unused_name(wish, rows) for wish in ("_parsed", "_typed", "_fits"))
-    rows = with_parsed_json(rows, name, parsed)
+    rows = (with_repeated_keys_parsed if repeated_keys else with_parsed_json)(rows, name, parsed)
     rows = with_typed_value(rows, parsed, struct, typed, fits if misfit_column else None)
     results = {name: F.col(typed)}
     if misfit_column:
@@ -65,51 +76,61 @@ def infer_struct(
     """A struct for the JSON objects in column ``name``, or None if they have no typed member.
 
     Every row is looked at. Each field gets the type that most rows have, so a few stray values
-    cannot turn a number into text. Fields in ``known`` keep their place and type, and new ones
-    follow. Of keys that differ only in case the commonest wins, as Spark cannot store both.
+    cannot turn a number into text, but a single fraction widens it. Fields in ``known`` keep their
+    place and kind, and new ones follow. Of keys that differ only in case the commonest wins, as
+    Spark cannot store both. A struct that meets too many keys takes only its common ones.
     """
-    counts = (
-        _shapes(rows, name)
-        .selectExpr("inline(members)", "row_count")
-        .groupBy("path", "kind")
-        .sum("row_count")
-        .take(MAX_INFERRED_PATHS + 1)
+    members = _shapes(rows, name).selectExpr("inline(members)", "row_count")
+    members = members.groupBy("path", "kind").agg(F.sum("row_count").alias("count"))
+    keys = members.where("size(path) > 0").select("path").distinct()
+    keys = keys.groupBy(F.expr("slice(path, 1, size(path) - 1)"), F.lit("keys")).count()
+    paths = (
+        members.union(keys)
+        .groupBy("path")
+        .agg(
+            F.sum(F.expr("IF(kind = 'keys', 0, count)")).alias("rows"),
+            F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("kinds"),
+        )
+        .orderBy(F.desc("rows"), F.size("path"), "path")
     )
-    if len(counts) > MAX_INFERRED_PATHS:
-        raise ValueError(f"column {name!r} has too many JSON paths; declare its struct instead")
-    kinds: dict[JsonPath, Counter] = defaultdict(Counter)
-    for path, kind, row_count in counts:
-        kinds[tuple(path)][kind] = row_count
-    return _infer((), dict(kinds), T.StructType() if known is None else known)
+    kinds = {tuple(row.path): Counter(row.kinds) for row in paths.take(MAX_INFERRED_PATHS)}
+    return _infer((), kinds, T.StructType() if known is None else known)
 
 
 def _infer(
     path: JsonPath, kinds: dict[JsonPath, Counter], known: T.DataType | None
 ) -> T.DataType | None:
+    seen = kinds.get(path, Counter())
+    if known == T.LongType() and seen["fraction"]:
+        return WIDENED_NUMBER
     if known is None:
-        seen = kinds.get(path, Counter())
         votes = {kind: seen[kind] for kind in ("object", "array", "string", "boolean")}
         votes["number"] = seen["number"] + seen["fraction"]
         kind = max(votes, key=votes.get)
         if not votes[kind]:
             return None
         if kind == "number":
-            whole = seen["fraction"] <= _STRAY_FRACTIONS * votes["number"]
-            return T.LongType() if whole else T.DoubleType()
+            return T.DoubleType() if seen["fraction"] else T.LongType()
         if kind in _SCALAR_TYPES:
             return _SCALAR_TYPES[kind]
         if kind == "array":
             element = _infer((*path, None), kinds, None)
             return None if element is None else T.ArrayType(element)
+        if seen["keys"] > MAX_OBJECT_KEYS:
+            return T.VariantType()
         known = T.StructType()
     if isinstance(known, T.ArrayType):
         return T.ArrayType(_infer((*path, None), kinds, known.elementType))
     if not isinstance(known, T.StructType):
         return known
     fields = {f.name: _infer((*path, f.name), kinds, f.dataType) for f in known}
-    keys = [child[-1] for child in kinds if child and child[:-1] == path and child[-1]]
-    for key in sorted(keys, key=lambda key: (-kinds[(*path, key)].total(), key)):
-        if key.lower() not in map(str.lower, fields):
+    children = (child for child in kinds if child and child[:-1] == path and child[-1])
+    uses = {child[-1]: kinds[child].total() - kinds[child]["keys"] for child in children}
+    keys = sorted(uses, key=lambda key: (-uses[key], key))[: MAX_OBJECT_KEYS + 1]
+    too_rare = uses[keys[-1]] if len(keys) > MAX_OBJECT_KEYS else 0
+    for key in keys:
+        is_new = key.lower() not in map(str.lower, fields)
+        if is_new and uses[key] > too_rare and len(fields) < MAX_OBJECT_KEYS:
             if (inferred := _infer((*path, key), kinds, None)) is not None:
                 fields[key] = inferred
     return T.StructType([T.StructField(*field) for field in fields.items()]) if fields else None
