@@ -132,6 +132,17 @@ class Shop:
     def order_items_upsert_ingest(self):
         return last_per(self.records("shop.order_items"), "order_id", "item_id", "dt")
 
+    def order_items_price_lookup(self):
+        products = sorted(self.records("shop.products"), key=lambda product: product["updated_at"])
+        exact = "%Y-%m-%d %H:%M:%S.%f"
+        for line in self.records("shop.order_items"):
+            changed_at, found = formatted(line["updated_at"], exact) or "", {}
+            for product in (p for p in products if p["product_id"] == line["product_id"]):
+                if formatted(product["updated_at"], exact) <= changed_at:
+                    found = product
+            names = {"title": "title", "list_price": "price", "priced_at": "updated_at"}
+            yield line | {new: found.get(old) for new, old in names.items()}
+
     def append_crash_restart(self):
         return self.records("shop.order_items")
 

@@ -13,9 +13,10 @@ time.tzset()
 @pytest.fixture(scope="session")
 def spark():
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    quick_files = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{quick_start} -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": f"{quick_start} {quick_files}",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
     }

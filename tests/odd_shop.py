@@ -59,6 +59,7 @@ def build(folder, sample_dir):
         "stored_orders": _stored_orders(rng),
         **_files(rng),
     }
+    tables["till_log"] = []
     for name, rows in tables.items():
         for part in (rows[::2], rows[1::2]):
             add_file(f"{folder}/{name}.parquet", SCHEMAS[name], part)

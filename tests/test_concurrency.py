@@ -3,7 +3,7 @@ import threading
 import pytest
 
 from weirline.concurrency import work_ahead
-from weirline.session import default_settings
+from weirline.session import with_defaults
 
 SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -29,17 +29,14 @@ def test_with_a_width_of_one_nothing_is_begun_early(spark):
         assert len(begun) == taken
 
 
-def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
-    with default_settings(spark, {SETTING: "1m"}):
-        with default_settings(spark, {SETTING: "1m"}):
-            pass
-        assert spark.conf.get(SETTING) == "1m"
+def test_a_default_setting_holds_for_its_query_and_not_for_the_session(spark):
+    rows = with_defaults(spark.range(3), {SETTING: "1m"})
+    assert (rows.sparkSession.conf.get(SETTING), rows.count()) == ("1m", 3)
     assert spark.conf.get(SETTING, None) is None
 
 
 def test_a_default_setting_yields_to_the_sessions_own(spark):
     session = spark.newSession()
     session.conf.set(SETTING, "2m")
-    with default_settings(session, {SETTING: "1m"}):
-        assert session.conf.get(SETTING) == "2m"
-    assert session.conf.get(SETTING) == "2m"
+    rows = with_defaults(session.range(3), {SETTING: "1m", "spark.sql.files.minPartitionNum": "3"})
+    assert rows.sparkSession.conf.get(SETTING) == session.conf.get(SETTING) == "2m"

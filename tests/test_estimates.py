@@ -1,5 +1,6 @@
 """Sketches against exact answers, and the traffic model against held-out days and known faults."""
 
+import os
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -91,3 +92,30 @@ def test_anomaly_scores_cover_every_message(spark, sample_dir):
     scored = log_reports.load_anomaly_detection(spark, sample_dir).collect()
     assert sum(row.messages for row in scored) == shop.read(spark, sample_dir, "topic_log").count()
     assert sum(row.is_anomaly for row in scored) < 0.01 * len(scored)
+
+
+def test_the_shops_stall_and_the_burst_after_it_are_found(spark, sample_dir):
+    scored = log_reports.load_anomaly_detection(spark, f"{os.path.dirname(sample_dir)}/sf0.01")
+    flagged = scored.where("is_anomaly AND topic = 'shop.orders'").select("hour_start", "anomalies")
+    wanted = {13: "stall", 14: "stall", 15: "stall", 16: "burst"}
+    assert {(datetime(2025, 10, 27, hour), kind) for hour, kind in wanted.items()} <= set(
+        flagged.collect()
+    )
+
+
+def test_a_stall_of_weeks_and_a_size_shift_in_a_quiet_hour_are_flagged(spark):
+    rows = [("gone", FIRST_HOUR + hour, 100, 0, 5.0, 0.1) for hour in range(200)]
+    rows += [("quiet", FIRST_HOUR + n, 3, 0, 9.0 if n == 50 else 5.0, 0.1) for n in range(700)]
+    schema = "topic string, hour long, seen long, bad long, size_mean double, size_variance double"
+    flagged = traffic.find_anomalies(frame(spark, schema, *rows)).where("is_anomaly")
+    assert bag(flagged.select("topic", "anomalies")) == {
+        ("gone", "stall"): 500,
+        ("quiet", "size_shift"): 1,
+    }
+
+
+def test_the_tills_faulty_releases_are_found(spark, sample_dir):
+    scored = log_reports.till_anomaly_detection(spark, f"{os.path.dirname(sample_dir)}/sf0.01")
+    refunds = [row.anomalies for row in scored.where("topic = 'shop.refunds'").collect()]
+    assert {"size_shift", "bad_messages", "stall"} <= set(",".join(refunds).split(","))
+    assert refunds.count("") > 0.8 * len(refunds)

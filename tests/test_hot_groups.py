@@ -7,17 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of
-from weirline import Table
 from weirline.monitoring.log import offset_ranges
+from weirline.operators.as_of import join_as_of
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.history import validity_periods
-from weirline.operators.joins import broadcast_if_small, join_back, join_on, salts_in_group
+from weirline.operators.joins import (
+    broadcast_if_small,
+    join_back,
+    join_on,
+    join_spread,
+    salts_in_group,
+)
 from weirline.operators.key_filter import KeyFilter
 from weirline.operators.links import follow_links
 from weirline.operators.merge import MergeRule, merge_rows
 from weirline.operators.ordering import offset_blocks, row_numbers, running_total
 from weirline.operators.packing import pack_in_order
-from weirline.sinks.writes import upsert
 
 
 @pytest.fixture
@@ -53,13 +58,39 @@ def test_a_merge_splits_a_hot_stored_key(as_if_large):
     assert result.where("note = 'new'").count() == 3_001
 
 
-def test_reading_deferred_changes_takes_one_shuffle_even_with_broadcasts_off(as_if_large, tmp_path):
-    table = Table(as_if_large, str(tmp_path))
-    for note in ("first", "second", "third"):
-        rows = frame(as_if_large, "id int, note string", (1, note))
-        upsert(table, rows, MergeRule(("id",)), defer=True)
-    assert bag(table.read()) == bag([(1, "third")])
-    assert plan_of(table.read()).count("Exchange hashpartitioning") == 1
+def test_a_hot_key_is_looked_up_in_many_tasks_without_adaptive_execution(as_if_large):
+    as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = as_if_large.range(9_000).selectExpr("IF(id < 3000, 0, id) AS key", "id")
+    lookup = frame(as_if_large, "key long, note string", (0, "hot"), (4_000, "cold"), (-1, "none"))
+    joined = join_spread(rows, lookup, ["key"], F.col("id"))
+    assert bag(joined.select("note")) == {("hot",): 3_000, ("cold",): 1, (None,): 5_999}
+    assert largest_task_share(joined.where("note IS NULL OR note != ''")) < 0.1
+
+
+def test_versions_in_force_equal_those_found_by_searching(spark):
+    rng = random.Random(6)
+
+    def draw(count):
+        times = [None, *range(-7_200, 20_000, 900)]
+        return [(rng.choice([None, 1, 1, 1, 2, n]), rng.choice(times), n) for n in range(count)]
+
+    history, rows = draw(40), draw(300) * 2
+    found = join_as_of(
+        frame(spark, "key int, second int, row int", *rows),
+        frame(spark, "key bigint, second int, version int", *history),
+        key="key",
+        at=F.timestamp_seconds("second"),
+        since=F.timestamp_seconds("second"),
+        ties=["version"],
+        values={"found": "version"},
+        spread_by=F.col("row"),
+    )
+
+    def in_force(key, second):
+        own = [h[1:] for h in history if None not in (*h, second) and h[0] == key]
+        return max((h for h in own if h[0] <= second), default=(None, None))[1]
+
+    assert bag(found) == bag((*row, in_force(*row[:2])) for row in rows)
 
 
 def test_a_hot_key_meets_its_aggregate_in_many_tasks_without_adaptive_execution(as_if_large):
@@ -146,8 +177,8 @@ def test_long_chains_forks_and_loops_are_told_apart(spark):
     assert bag(ends) == bag([*((node, 0, node) for node, _ in chain), (500, 0, 151), *endless])
 
 
-@pytest.mark.parametrize("block_bits", [0, 3])
-def test_periods_are_stitched_across_blocks(spark, block_bits):
+@pytest.mark.parametrize("block_rows", [1, 40])
+def test_periods_are_stitched_across_blocks(spark, block_rows):
     rng = random.Random(2)
     statuses = [
         s for _ in range(40) for s in [rng.choice(["a", "b", None])] * rng.choice([1, 2, 20])
@@ -157,7 +188,7 @@ def test_periods_are_stitched_across_blocks(spark, block_bits):
     ]
     schema = """id int, status string, batch_no int, log_offset bigint, log_time bigint,
         log_partition int"""
-    periods = validity_periods(frame(spark, schema, *rows, *rows[:30]), "id", "status", block_bits)
+    periods = validity_periods(frame(spark, schema, *rows, *rows[:30]), "id", "status", block_rows)
 
     runs = [list(run) for _, run in groupby(rows, key=lambda row: row[1])]
     starts = [run[0][4] for run in runs] + [None]

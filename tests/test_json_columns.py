@@ -1,6 +1,7 @@
 """JSON modes. The malformed and mistyped documents here are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StructType
@@ -47,28 +48,58 @@ def test_inference_follows_the_majority_and_skips_what_has_no_type(spark):
     strays = ['{"count":"few","Price":1,"price":2,"to":"desk"}', '{"count":2.5}', "[1]", "{"]
     struct = infer_struct(documents(spark, *usual, *strays), "doc")
     assert struct == StructType.fromDDL(
-        "count bigint, price double, to struct<zone: string>, tags array<string>"
+        "count double, price double, to struct<zone: string>, tags array<string>"
     )
 
 
-def test_keys_used_as_data_are_refused_rather_than_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(json_columns, "MAX_INFERRED_PATHS", 5)
-    with pytest.raises(ValueError, match="too many JSON paths"):
-        infer_struct(documents(spark, *(f'{{"user{n}":1}}' for n in range(9))), "doc")
+@pytest.fixture
+def load(spark, tmp_path):
+    def write(mode, *batches):
+        settings = TableSettings(
+            target_path=str(tmp_path), partition_columns=(), json_columns={"doc": mode}
+        )
+        for texts in batches:
+            (writer := TableWriter(spark, settings)).write(documents(spark, *texts))
+        return writer.table.read()
 
+    return write
 
-def test_a_stored_struct_grows_with_later_batches(spark, tmp_path):
-    settings = TableSettings(
-        target_path=str(tmp_path), partition_columns=(), json_columns={"doc": "struct"}
-    )
-    writer, drifted = TableWriter(spark, settings), '{"a":"one","to":{"zip":"01"},"b":true}'
-    for text in ("n/a", '{"a":1,"to":{"zone":"x"}}', drifted):
-        writer.write(documents(spark, text))
-    assert bag(writer.table.read().select("doc", "doc_misfit")) == bag(
+
+def test_keys_used_as_data_are_kept_and_do_not_crowd_out_the_fields(load):
+    wide = {f"user{n}": n for n in range(json_columns.MAX_INFERRED_PATHS + 500)}
+    nested, flat = json.dumps({"id": 1, "votes": wide}), json.dumps({"id": 2, **wide})
+    rows = load("struct", ['{"id":0}'] * 100 + [nested, nested, flat])
+    assert dict(rows.dtypes)["doc"] == "struct<id:bigint,votes:variant>"
+    first, _, second = rows.where("doc.id > 0").sort("doc.id").collect()
+    assert (first.doc.votes.toPython(), first.doc_misfit, second.doc_misfit) == (wide, None, flat)
+
+
+def test_a_stored_struct_grows_with_later_batches(load):
+    drifted = '{"a":"one","to":{"zip":"01"},"b":true}'
+    rows = load("struct", ["n/a"], ['{"a":1,"to":{"zone":"x"}}'], [drifted])
+    assert bag(rows.select("doc", "doc_misfit")) == bag(
         [(None, "n/a"), ((1, ("x", None), None), None), ((None, (None, "01"), True), drifted)]
     )
 
 
+def test_a_whole_number_field_widens_when_a_later_batch_has_fractions(load):
+    tiny = '{"price":1e-30}'
+    rows = load("struct", [f'{{"price":{2**63 - 1}}}'], ['{"price":1.5}', '{"price":2}', tiny])
+    assert bag(rows.select("doc.price", "doc_misfit")) == bag(
+        [(2**63 - 1, None), (Decimal("1.5"), None), (2, None), (0, tiny)]
+    )
+
+
+def test_a_declared_struct_takes_objects_that_repeat_a_key(load):
+    wanted = {
+        '{"locale":"en","x":1,"x":2}': ("en",),
+        '{"locale":"en","locale":"de"}': ("de",),
+        '{"locale":"en","x":1,"x":NaN}': None,
+        '{"locale":"en","x":1,"x":2} junk': None,
+    }
+    assert dict(load("struct<locale: string>", wanted).select("text", "doc").collect()) == wanted
+
+
 def test_text_is_valid_exactly_if_a_strict_parser_takes_it(spark):
     def is_valid(text):
         try:

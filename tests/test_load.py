@@ -24,9 +24,9 @@ from weirline.sinks.topic import publish
 from weirline.sources import registry
 from weirline.sources.log import LOG_SCHEMA, from_kafka_columns, read_log, stream_log
 from weirline.sources.offsets import OFFSETS_SCHEMA
-from weirline.streaming import drain, load
+from weirline.streaming import load, segments
 from weirline.streaming.archive import archive_log, read_archive
-from weirline.streaming.batching import at_most
+from weirline.streaming.batching import at_most, offset_slices
 from weirline.streaming.load import RunReport
 from weirline.streaming.resume import ResumedJob
 
@@ -88,7 +88,7 @@ def shop(spark, tmp_path):
 
 def test_ten_orders_then_three_updates_from_a_settings_file(shop):
     path = shop.folder / "orders.json"
-    path.write_text(json.dumps(shop.settings | UPSERT | {"defer_merges": False}))
+    path.write_text(json.dumps(shop.settings | UPSERT))
     # The tenth order's time has three digits for its minute, and so lands in the null partition.
     shop.send(*(order(n, n, at=f"2026-03-27 10:0{n}:00") for n in range(1, 11)))
     assert load_command([str(path)]) == 0
@@ -138,7 +138,7 @@ def test_dead_letters_are_replayed_once_their_schema_is_registered(spark, shop):
     assert job.replay_dead_letters() == 0
 
     shop.register(2, ORDER_V2)
-    crashing = CrashingWriter(spark, job.settings, {0: AFTER_WRITE})
+    crashing = CrashingWriter(spark, job.settings, {1: AFTER_WRITE})
     with pytest.raises(DrillCrash):
         TopicLoad(spark, job.settings, crashing).replay_dead_letters()
     path = shop.folder / "orders.json"
@@ -148,6 +148,27 @@ def test_dead_letters_are_replayed_once_their_schema_is_registered(spark, shop):
     assert bag(job.dead_letters.read().select("msg_value")) == bag([(b"junk",)])
 
 
+@pytest.mark.parametrize("moment", [INSIDE_WRITE, AFTER_WRITE])
+def test_a_crashed_replay_then_a_load_then_a_replay_store_each_message_once(spark, shop, moment):
+    def newer(offset, schema_id):
+        fields = {"order_id": offset, "status": "", "updated_at": "", "via": "app"}
+        return raw(offset, framed(schema_id, ORDER_V2, fields))
+
+    shop.send(order(0, 0), newer(1, 2), newer(2, 3))
+    shop.load().run()
+    shop.register(2, ORDER_V2)
+    settings = shop.load().settings
+    crashing = CrashingWriter(spark, settings, {1: moment})
+    with pytest.raises(DrillCrash):
+        TopicLoad(spark, settings, crashing).replay_dead_letters()
+    shop.register(3, ORDER_V2)
+    shop.send(raw(3, b"junk"), order(4, 4))
+    shop.load().run()
+    assert shop.load().replay_dead_letters() == 1
+    assert shop.stored("order_id") == bag([(0,), (1,), (2,), (4,)])
+    assert shop.load().dead_letters.count() == 1
+
+
 def test_a_replay_that_could_undo_later_changes_is_refused(shop):
     with pytest.raises(ValueError, match="newer_by"):
         shop.load(**UPSERT).replay_dead_letters()
@@ -180,48 +201,76 @@ def test_an_append_survives_a_crash_at_every_moment(spark, shop):
     assert job.dead_letters.count() == 1
 
 
-def test_a_long_backlog_is_merged_while_later_batches_are_in_flight(shop, monkeypatch):
-    monkeypatch.setattr(load, "TIDY_EVERY_BATCHES", 3)
-    shop.send(*(order(offset, offset % 2, f"step {offset}") for offset in range(5)))
-    job = shop.load(**UPSERT, max_offsets_per_trigger=1)
+def test_a_long_backlog_is_merged_on_the_way_and_whole_when_the_run_ends(shop):
+    shop.send(*(order(offset, offset % 2, f"step {offset}") for offset in range(6)))
+    job = shop.load(**UPSERT, max_offsets_per_trigger=1, merge_every_batches=3)
     job.run()
-    assert shop.stored("order_id", "status") == bag([(0, "step 4"), (1, "step 3")])
-    history = sorted(job.table.history().select("table_version", "batch_no").collect())
-    assert [batch_no for _, batch_no in history] == [0, 1, 2, None, 3, 4, None]
+    assert shop.stored("order_id", "status") == bag([(0, "step 4"), (1, "step 5")])
+    shown = ["batch_no", "source_rows", "rows_inserted", "rows_updated", "table_rows"]
+    history = sorted(job.table.history().select(shown).collect())
+    assert history == [(0, 1, 1, 0, 1), (3, 3, 1, 1, 2), (5, 2, 0, 2, 2)]
+    assert not list((shop.folder / "table/_inbox").rglob("*.parquet"))
+
 
+def test_a_capped_batch_is_read_by_many_tasks(spark, shop):
+    shop.send(*(raw(offset, None) for offset in range(1_000)))
+    session, batches = spark.newSession(), []
+    session.conf.set("spark.sql.files.minPartitionNum", 8)
 
-def test_a_crashed_batch_is_redone_as_begun_even_if_the_cap_was_lowered(spark, shop):
+    def handle(rows, batch):
+        batches.append((rows.count(), rows.selectExpr("spark_partition_id()").distinct().count()))
+
+    stream = stream_log(session, shop.log)
+    segments.drain_in_order(stream, f"{shop.folder}/c", at_most(400), handle, rows_per_file=50)
+    assert batches == [(400, 8), (400, 8), (200, 4)]
+
+
+def test_batches_of_unequal_size_stay_apart(spark, shop):
+    offsets, batches = [0, *range(30, 37), 99], []
+    shop.send(*(raw(offset, None) for offset in offsets))
+
+    def handle(rows, batch):
+        batches.append((batch.batch_no, sorted(row.log_offset for row in rows.collect())))
+
+    stream = stream_log(spark, shop.log)
+    segments.drain_in_order(stream, f"{shop.folder}/c", offset_slices(4), handle, rows_per_file=2)
+    assert batches == [(0, [0]), (1, offsets[1:-1]), (3, [99])]
+
+
+def test_a_crashed_batch_is_redone_as_begun_even_if_the_cap_was_lowered(spark, shop, caplog):
     shop.send(order(0, 1), order(1, 2), order(2, 3))
     settings = JobSettings(**shop.settings)
     with pytest.raises(DrillCrash):
         TopicLoad(spark, settings, CrashingWriter(spark, settings, {0: AFTER_WRITE})).run()
-    assert not list((shop.folder / "checkpoint").rglob("*.parquet"))
+    left_by_the_crash = set((shop.folder / "checkpoint").rglob("*.parquet"))
     shop.send(order(3, 4), order(4, 5))
     assert shop.load(max_offsets_per_trigger=1).run().batches == 3
+    assert set((shop.folder / "checkpoint").rglob("*.parquet")) == left_by_the_crash
+    assert "['00000000']" in caplog.text
     assert shop.stored("order_id") == bag((n,) for n in range(1, 6))
 
 
 def test_batches_are_full_ordered_and_survive_a_crash_while_being_queued(spark, shop, monkeypatch):
     places = [(offset, partition) for offset in (-3, 5, 2**20, 2**50) for partition in range(2)]
     shop.send(*(order(offset, 1, partition=partition) for offset, partition in reversed(places)))
-    delivered, post = [], drain._post
-
-    def run(cap):
-        def prepare(rows, batch):
-            positions = sorted(rows.select("log_offset", "log_partition").collect())
-            return lambda: delivered.append(positions)
+    delivered = []
 
-        stream = stream_log(spark, shop.log)
-        drain.drain_in_order(stream, str(shop.folder / "c"), at_most(cap), prepare, in_flight=2)
+    def handle(rows, batch):
+        delivered.append(sorted(rows.select("log_offset", "log_partition").collect()))
 
-    def post_one(home, notice):
-        post(home, notice)
+    def crash(*_):
         raise DrillCrash
 
+    def run(cap, handle):
+        stream = stream_log(spark, shop.log)
+        segments.drain_in_order(stream, f"{shop.folder}/c", at_most(cap), handle)
+
     with monkeypatch.context() as patch, pytest.raises(DrillCrash):
-        patch.setattr(drain, "_post", post_one)
-        run(cap=3)
-    run(cap=100)
+        patch.setattr(segments, "_line_up", crash)
+        run(5, handle)
+    with pytest.raises(DrillCrash):
+        run(3, crash)
+    run(100, handle)
     assert delivered == [places[:3], places[3:6], places[6:]]
 
 

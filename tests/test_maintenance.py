@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import bag, data_files, frame
 from weirline import Table, TableSettings
 from weirline.operators.merge import MergeRule
-from weirline.sinks.maintenance import compact, maintain, partition_files, settle, vacuum
+from weirline.sinks.maintenance import compact, maintain, vacuum
 from weirline.sinks.repairs import fold_renamed_column, move_misplaced_rows, remove_duplicates
 from weirline.sinks.table import DamagedTable
-from weirline.sinks.writes import append, upsert
+from weirline.sinks.upserts import upsert
+from weirline.sinks.writes import append
 
 ROWS = "id bigint, note string, dt string"
 
@@ -43,16 +44,14 @@ def test_compaction_merges_small_files_once_and_keeps_the_rows(table):
     for _ in range(2):
         assert maintain(table, settings_for(table)) is None
     assert bag(table.read()) == rows and files_in(table, "tue") == single_file
-    assert bag(
-        partition_files(table).drop("size_bytes")
-    ) == bag([("mon", 1), ("tue", 1), (None, 1)])
+    assert bag(table.partitions().drop("size_bytes")) == bag([("mon", 1), ("tue", 1), (None, 1)])
     assert table.state().version == 2
 
 
 def test_a_large_partition_of_equal_rows_is_compacted_by_several_tasks(spark, table):
     for _ in range(4):
         append(table, spark.range(20_000).selectExpr("1 AS id", "'mon' AS dt"), ["dt"])
-    compact(table, target_bytes=partition_files(table).first().size_bytes // 2 + 1)
+    compact(table, target_bytes=table.partitions().first().size_bytes // 2 + 1)
     assert (len(data_files(table)), table.read().count()) == (2, 80_000)
 
 
@@ -69,47 +68,46 @@ def test_a_compaction_that_loses_a_row_is_not_put_in_use(table, monkeypatch):
 def test_a_lost_file_is_an_error_and_not_fewer_rows(spark, table, tmp_path):
     append(table, spark.range(10, numPartitions=2))
     next(tmp_path.rglob("*.parquet")).unlink()
-    with pytest.raises(DamagedTable, match="lost 1 of its data files"):
+    with pytest.raises(DamagedTable, match="lost a data file"):
         table.read()
 
 
-def test_a_few_late_changes_do_not_rewrite_a_large_partition(spark, table):
-    large = spark.range(5_000).selectExpr("id", "sha2(string(id), 256) AS note", "'mon' AS dt")
-    append(table, large.union(frame(spark, ROWS, (1, "old", "tue"))), ["dt"])
-    large_files = files_in(table, "mon")
+def test_a_few_late_changes_rewrite_one_file_of_a_large_table(spark, table):
+    append(table, spark.range(5_000, numPartitions=5).selectExpr("id", "'old' AS note"))
+    before = data_files(table)
     for note in ("first", "second"):
-        changes = frame(spark, ROWS, (1, note, "mon"), (1, note, "tue"))
-        upsert(table, changes, MergeRule(("id", "dt")), ["dt"], defer=True)
-    for _ in range(2):
-        settle(table, cheap_bytes=0)
-    assert [chunk.partition for chunk in table.state().deferred] == [("mon",)]
-    assert large_files < files_in(table, "mon") and table.state().version == 4
-    assert bag(table.read().where("id = 1")) == bag([(1, "second", "mon"), (1, "second", "tue")])
-    assert table.count() == 5_001
+        upsert(table, frame(spark, "id bigint, note string", (1, note)), MergeRule(("id",)))
+    assert len(before & data_files(table)) == 4
+    assert bag(table.read().where("id = 1")) == bag([(1, "second")])
+    assert table.count() == table.read().count() == 5_000
 
 
-def test_vacuum_lists_only_files_out_of_use_for_the_retention_period(table, tmp_path):
+def test_vacuum_lists_what_expired_and_deletes_only_what_this_run_wrote(spark, table, tmp_path):
     def age(path, hours):
         os.utime(path, (time.time() - hours * 3600,) * 2)
 
-    for number in range(2):
-        add(table, (number, "a", "a%41 b/c"))
-    replaced = list(tmp_path.rglob("*.parquet"))
+    add(Table(spark, table.folder.uri), (0, "a", "a%41 b/c"))
+    (of_an_earlier_run,) = tmp_path.rglob("*.parquet")
+    add(table, (1, "a", "a%41 b/c"))
+    replaced, folder = set(tmp_path.rglob("*.parquet")), of_an_earlier_run.parent
     compact(table)
+    (folder / "empty.parquet").touch()
     for path in tmp_path.rglob("*.parquet"):
         age(path, 1000)
     for hours in (167, 169):
-        age(shutil.copy(replaced[0], replaced[0].parents[1] / f"stray-{hours}.parquet"), hours)
+        age(shutil.copy(of_an_earlier_run, folder / f"stray-{hours}.parquet"), hours)
     everything = set(tmp_path.rglob("*.parquet"))
 
-    (listed,) = maintain(table, settings_for(table, vacuum_enabled=True)).collect()
-    assert listed.uri == f"file:{replaced[0].parents[1]}/stray-169.parquet"
-    assert listed.reason == "never_committed" and table.read().count() == 2
+    listed = maintain(table, settings_for(table, vacuum_enabled=True)).select("uri", "reason")
+    strays = [f"file:{folder}/{name}.parquet" for name in ("empty", "stray-169")]
+    assert bag(listed) == bag((uri, "never_committed") for uri in strays)
+    assert all(path.exists() for path in everything)
 
     next_week = vacuum(table, now=datetime.now(UTC) + timedelta(hours=169))
-    removed = next_week.where("reason = 'removed'").collect()
-    assert {row.uri for row in removed} == {f"file:{path}" for path in replaced}
-    assert next_week.count() == 4 and all(path.exists() for path in everything)
+    removed = next_week.where("reason = 'removed'").select("uri", "deleted")
+    assert bag(removed) == bag((f"file:{path}", path != of_an_earlier_run) for path in replaced)
+    assert {path for path in everything if not path.exists()} == replaced - {of_an_earlier_run}
+    assert next_week.count() == 5 and table.read().count() == 2
 
 
 def test_maintenance_does_nothing_where_there_is_no_table(table, tmp_path):

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
@@ -32,6 +33,7 @@ from weirline.plans import (
     writes,
     writes_sql,
 )
+from weirline.plans.shop import shipped_settings
 
 STATED_IN_SQL = {
     loads.publish_ingest_verify: loads_sql.STATUS_COUNTS_AFTER_EACH_LOAD,
@@ -55,6 +57,9 @@ STATED_IN_SQL = {
     writes.upsert_new_columns: writes_sql.MERGED_ORDERS_WITH_NEW_COLUMNS,
     writes.partition_backfill: writes_sql.BACKFILLED_ORDERS,
     writes.write_history: writes_sql.UPSERT_HISTORY,
+    writes.append_evolving_columns: writes_sql.APPENDED_WITH_EVOLVING_COLUMNS,
+    writes.upsert_fixed_schema: writes_sql.LINES_IN_FIRST_SCHEMA,
+    writes.widen_types: writes_sql.WIDENED_QUANTITIES,
     transforms.partition_column: transforms_sql.PARTITION_VALUES,
     transforms.json_as_string: transforms_sql.METADATA_BY_PATH,
     transforms.json_as_struct: transforms_sql.METADATA_LEAVES,
@@ -62,6 +67,7 @@ STATED_IN_SQL = {
     transforms.custom_transform: transforms_sql.ORDERS_WITH_CHANGE_COUNTS,
     transforms.transform_chain: transforms_sql.ORDERS_AFTER_CHAINED_STEPS,
     tables.table_scan: tables_sql.DISPATCHED_IN_WEEK,
+    tables.table_manifest_export: tables_sql.ORDERS_AT_EACH_STAGE,
     tables.load_counts: tables_sql.COUNTS_BY_STATUS,
     tables.list_partitions: tables_sql.ROWS_PER_PARTITION,
     tables.ordered_preview: tables_sql.FIRST_ORDERS,
@@ -89,6 +95,7 @@ WORKED_BY_HAND = [
     loads.clickstream_append_ingest,
     loads.orders_append_dedup_ingest,
     loads.order_items_upsert_ingest,
+    loads.order_items_price_lookup,
     loads.users_json_struct_ingest,
     loads.upsert_with_deletes,
     loads.orders_schema_evolution_ingest,
@@ -110,12 +117,14 @@ CHECKED_BY_THEIR_LAWS = [
     recovery.bounded_batches,
     messages.avro_publish,
     tables.compact_files,
+    tables.vacuum_replaced_files,
     transforms.json_struct_inferred,
     log_reports.approx_distinct_keys,
     log_reports.approx_hot_keys,
     log_reports.schema_change_report,
     change_reports.approx_merge_prefilter,
 ]
+CAPS = {"orders": 150, "order_items": 60, "clickstream": 60, "users": 20, "product_history": 12}
 
 
 def named(job):
@@ -135,7 +144,18 @@ def shop(data_dir):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, data_dir):
+def small_batches():
+    """Every shipped job with a cap so low that even this data takes several batches."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            "weirline.plans.shop.shipped_settings",
+            lambda name: replace(shipped_settings(name), max_offsets_per_trigger=CAPS[name]),
+        )
+        yield
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir, small_batches):
     """A job's rows. On so little data the jobs mostly wait, so several run side by side."""
     pool = ThreadPoolExecutor(6)
     jobs = [*WORKED_BY_HAND, *CHECKED_BY_THEIR_LAWS, *reversed(STATED_IN_SQL)]
@@ -202,6 +222,20 @@ def test_compaction_keeps_every_row_in_one_file_per_partition(result_of, shop):
     assert bag(rows) == bag([line[name] for name in rows[0].__fields__] for line in lines)
 
 
+def test_vacuum_deletes_replaced_files_once_and_only_after_their_retention(result_of, shop):
+    lines = shop.table("order_item_changes")
+    lines = [line | {"dt": formatted(line["updated_at"])} for line in lines]
+    sizes = Counter(line["dt"] for line in last_per(lines, "order_id", "item_id", "dt"))
+    passes = {row[:2]: row for row in result_of(tables.vacuum_replaced_files)}
+    assert len(passes) == 3 * len(sizes) and any(row.stale_files for row in passes.values())
+    for day, size in sizes.items():
+        first = passes[1, day]
+        assert (first.row_count, first.deleted_files) == (size, 0)
+        assert (first.folder_rows > size) == (first.stale_files > 0)
+        assert passes[2, day][2:] == (size, size, 0, first.stale_files)
+        assert passes[3, day][2:] == (size, size, 0, 0)
+
+
 def test_inferred_structs_and_their_misfits_lose_nothing(result_of, shop):
     def without_nulls(value):
         if isinstance(value, dict):

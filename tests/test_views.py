@@ -1,8 +1,9 @@
-"""Tables kept up from streams: late rows, and crashes between a batch's two writes."""
+"""Tables kept up from streams: late rows, and crashes around their writes."""
 
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import add_file, bag
 from weirline import Table
@@ -71,16 +72,34 @@ def test_hourly_counts_take_late_rows_and_count_a_redone_batch_once(
 def test_a_status_is_taken_back_once_and_older_images_change_nothing(
     spark, tmp_path, arrive, keep_up
 ):
-    summary = Table(spark, f"{tmp_path}/summary")
-    orders = CrashingTable(spark, f"{tmp_path}/orders", {1: INSIDE_WRITE})
+    summary = CrashingTable(spark, f"{tmp_path}/summary", {0: AFTER_WRITE, 1: INSIDE_WRITE})
     first = [(*at(5), 1, "opened", 3), (*at(6), 2, None, None)]
     second = [(*at(7), 1, "paid", 4), (*at(1), 2, "opened", 9), first[1]]
     for rows in (first, second):
         stream = arrive(f"{POSITION}, order_id bigint, status string, quantity bigint", rows)
         columns = {"key": "order_id", "per": "status", "summed": "quantity"}
-        keep_up(views.keep_current_totals, stream, summary, orders, **columns)
+        keep_up(views.keep_current_totals, stream, summary, **columns)
     assert bag(summary.read()) == bag([("paid", 1, 4), (None, 1, 0)])
-    assert not orders.crashes
+    assert not summary.crashes
+
+
+def test_a_batch_with_one_key_reads_and_writes_one_state_row(spark, tmp_path, arrive, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        progress.append(query.lastProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    summary, columns = Table(spark, f"{tmp_path}/summary"), {"per": "status", "summed": "amount"}
+    many = [(*at(0), 2**60 + 999 * n, "opened", 2**53 + 1) for n in range(200)]
+    for rows in (many, [(*at(1), 2**60, "paid", 1)]):
+        stream = arrive(f"{POSITION}, id bigint, status string, amount bigint", rows)
+        views.keep_current_totals(stream, summary, f"{tmp_path}/checkpoint", key="id", **columns)
+    (state,) = progress[-1].stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (200, 1)
+    assert state.customMetrics["rocksdbGetCount"] < 10
+    assert bag(summary.read()) == bag([("opened", 199, 199 * (2**53 + 1)), ("paid", 1, 1)])
 
 
 def test_an_order_reaches_lines_that_came_before_and_after_it(spark, tmp_path, arrive, keep_up):
@@ -112,18 +131,19 @@ def test_a_new_line_does_not_rewrite_its_order_or_the_orders_other_lines(
         same_order = arrive(f"{POSITION}, order_id bigint", [(*at(0), 1)])
         keep_up(views.keep_joined, lines, same_order, joined, orders, **keys)
     assert joined.read().where("has_parent").count() == 4
-    assert joined.history().where("table_version = 1").first().rows_deferred == 1
+    second = joined.history().where("table_version = 1").first()
+    assert (second.rows_inserted, second.rows_updated, second.rows_copied) == (1, 0, 0)
     assert orders.history().count() == 1
 
 
 def test_late_clicks_join_and_extend_sessions(spark, tmp_path, arrive, keep_up):
-    sessions = Table(spark, f"{tmp_path}/sessions")
-    counted = CrashingTable(spark, f"{tmp_path}/counted", {1: INSIDE_WRITE})
+    sessions = CrashingTable(spark, f"{tmp_path}/sessions", {0: AFTER_WRITE})
+    sessions.inbox = CrashingTable(spark, f"{tmp_path}/inbox", {0: AFTER_WRITE, 2: INSIDE_WRITE})
     for minutes in ([0, 50, 80, 200], [25, 50, 190]):
         clicks = [(number, 7, minute(number)) for number in minutes]
         stream = arrive("click_id bigint, customer_id bigint, clicked_at timestamp", clicks)
         columns = {"owner": "customer_id", "time_column": "clicked_at"}
-        keep_up(keep_sessions, stream, sessions, counted, **columns)
+        keep_up(keep_sessions, stream, sessions, **columns)
     expected = [(0, 50, 3), (80, 80, 1), (190, 200, 2)]
     assert bag(sessions.read()) == bag((7, minute(a), minute(b), n) for a, b, n in expected)
-    assert not counted.crashes
+    assert not sessions.crashes and not sessions.inbox.crashes

@@ -1,7 +1,9 @@
+import json
 import random
 from datetime import date, datetime
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from weirline import Table, TableSettings, TableWriter
 from weirline.operators.evolution import IncompatibleSchema
 from weirline.sinks import writes
 from weirline.sinks.state import Batch
+from weirline.sources.listing import read_listed
 
 ORDERS = "order_id int, status string, dt string"
 POSITION = "_kafka_partition int, _kafka_offset bigint, _kafka_timestamp bigint"
@@ -130,11 +133,11 @@ def test_appends_add_keep_and_widen_columns_without_rewriting(spark, writer):
     )
 
 
-@pytest.mark.parametrize("defer_merges", [False, True])
-def test_a_matched_row_takes_nulls_but_keeps_columns_the_batch_lacks(spark, writer, defer_merges):
-    orders = writer(**UPSERT, defer_merges=defer_merges)
+@pytest.mark.parametrize("merge_every", [1, 9])
+def test_a_matched_row_takes_nulls_but_keeps_columns_the_batch_lacks(spark, writer, merge_every):
+    orders = writer(**UPSERT, merge_every_batches=merge_every)
     orders.write(frame(spark, ORDERS, (1, "opened", MON), (3, "opened", TUE)))
-    orders.write(frame(spark, f"{ORDERS}, coupon string", (1, "paid", MON, "TEN")))
+    orders.prepare(frame(spark, f"{ORDERS}, coupon string", (1, "paid", MON, "TEN")))()
     orders.write(frame(spark, f"{ORDERS}, amount double", (1, None, MON, 2.5), (2, None, MON, 1.0)))
     expected = [
         (1, None, MON, "TEN", 2.5),
@@ -153,19 +156,55 @@ def test_with_evolution_off_new_columns_are_ignored(spark, writer):
     assert bag(orders.table.read()) == bag([(1, "paid", MON), (2, None, MON)])
 
 
-def test_in_a_large_partition_only_chunks_with_matches_are_rewritten(spark, writer, monkeypatch):
-    monkeypatch.setattr(writes, "PROBE_ABOVE_BYTES", 0)
-    writer().write(frame(spark, ORDERS, (1, "opened", MON)))
-    unmatched = data_files(writer().table)
-    writer().write(frame(spark, ORDERS, (2, "opened", MON)))
-    writer(**UPSERT).write(frame(spark, ORDERS, (2, "paid", MON), (3, "opened", MON)))
-    assert unmatched < data_files(writer().table)
-    assert bag(writer().table.read()) == bag(
-        [(1, "opened", MON), (2, "paid", MON), (3, "opened", MON)]
-    )
-
-
-@pytest.mark.parametrize("defer_merges", [False, True])
+@pytest.mark.parametrize("variant", [{}, {"match_partitions": False}, {"apply_deletes": True}])
+def test_only_files_with_a_match_are_rewritten_and_reads_are_plain_scans(spark, writer, variant):
+    one_row_per_file = spark.newSession()
+    one_row_per_file.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    rows = [(1, "opened", MON), (2, "opened", MON), (4, "opened", TUE)]
+    writer(**UPSERT, **variant).write(frame(one_row_per_file, ORDERS, *rows))
+    orders = writer(**UPSERT, **variant, merge_every_batches=9)
+    unmatched = set(orders.table.read().selectExpr("order_id", "input_file_name()").collect())
+    orders.write(frame(spark, ORDERS, (2, "paid", MON), (3, "opened", MON)))
+    table = writer().table
+    kept = unmatched & set(table.read().selectExpr("order_id", "input_file_name()").collect())
+    assert kept == {(key, file) for key, file in unmatched if file != dict(unmatched)[2]}
+    assert bag(table.read()) == bag([rows[0], (2, "paid", MON), (3, "opened", MON), rows[2]])
+    assert "Exchange" not in plan_of(table.read())
+
+
+def test_other_tools_read_a_merged_table_from_its_list_of_files(spark, writer, tmp_path):
+    orders = writer(**UPSERT, target_path=str(tmp_path))
+    orders.write(frame(spark, ORDERS, (1, "opened", MON), (2, "opened", MON)))
+    orders.write(frame(spark, ORDERS, (1, "paid", MON), (3, "opened", TUE)))
+    orders.prepare(frame(spark, ORDERS, (4, "never committed", MON)))
+    (listing,) = json.loads(max(tmp_path.glob("_history/0*.json")).read_text())["file_lists"]
+    lines = map(json.loads, (tmp_path / listing).read_text().splitlines())
+    files = [f"{tmp_path}/data/{line['path']}" for line in lines]
+    expected = bag([(1, "paid"), (2, "opened"), (3, "opened")])
+    assert bag(spark.read.parquet(*files)) == expected
+    assert bag(duckdb.read_parquet(files).select("order_id", "status").fetchall()) == expected
+    assert bag(read_listed(spark, str(tmp_path))) == bag(orders.table.read())
+
+
+def test_batches_that_a_crash_left_in_the_inbox_are_merged_once(spark, writer, monkeypatch):
+    def crash(table):
+        raise InterruptedError
+
+    orders = writer(**UPSERT, merge_every_batches=9)
+    for sequence, status in enumerate(["opened", "paid", "packed"]):
+        orders.prepare(frame(spark, ORDERS, (1, status, MON)), Batch(0, "s", sequence))()
+    assert bag(orders.table.read()) == bag([(1, "opened", MON)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("weirline.sinks.upserts.clear", crash)
+        orders.flush()
+    restarted = writer(**UPSERT, merge_every_batches=9)
+    restarted.write(frame(spark, ORDERS, (1, "redone", MON)), Batch(0, "s", 2))
+    assert bag(restarted.table.read()) == bag([(1, "packed", MON)])
+    assert history_of(restarted.table) == [("WRITE", 1, 0, 0, 1), ("MERGE", 0, 1, 0, 1)]
+    assert restarted.table.inbox.count() == 0
+
+
+@pytest.mark.parametrize("merge_every", [1, 9])
 @pytest.mark.parametrize(
     "variant",
     [
@@ -177,7 +216,7 @@ def test_in_a_large_partition_only_chunks_with_matches_are_rewritten(spark, writ
 )
 @pytest.mark.parametrize("stored_rows", [0, 12])
 def test_batched_upserts_equal_applying_one_change_at_a_time(
-    spark, writer, stored_rows, variant, defer_merges
+    spark, writer, stored_rows, variant, merge_every
 ):
     rng, schema = random.Random(3), "order_id int, dt string, revision int, note int"
 
@@ -186,7 +225,7 @@ def test_batched_upserts_equal_applying_one_change_at_a_time(
 
     stored = [image(-1) for _ in range(stored_rows)]
     writer().write_unless_empty(frame(spark, schema, *stored))
-    orders = writer(**UPSERT, **variant, defer_merges=defer_merges)
+    orders = writer(**UPSERT, **variant, merge_every_batches=merge_every)
     match_width = 2 if variant.get("match_partitions", True) else 1
     for first in range(0, 30, 10):
         rows, deletes = [], []
@@ -203,23 +242,22 @@ def test_batched_upserts_equal_applying_one_change_at_a_time(
             ]
             stored = [new if old in matched and old not in newer else old for old in stored]
             stored += [] if matched else [new]
-        orders.write(
+        commit = orders.prepare(
             frame(spark, f"{schema}, {POSITION}", *rows),
             deletes=frame(spark, f"order_id int, {POSITION}", *deletes),
         )
+        commit()
+    orders.flush()
     table = writer().table
-    assert bag(table.read()) == bag(stored)
-    found = table.lookup(frame(spark, "order_id int", (None,), (2,), (2,)), table.read().schema)
-    assert bag(found) == bag(row for row in stored if row[0] in (None, 2))
-    writes.merge_deferred(table)
     assert (bag(table.read()), table.count()) == (bag(stored), len(stored))
 
 
-def test_a_table_is_reopened_from_its_last_full_history_entry(spark, writer, monkeypatch):
-    monkeypatch.setattr("weirline.sinks.table.FULL_ENTRY_EVERY", 2)
+def test_a_table_keeps_few_file_lists_however_many_writes_it_has(spark, writer, monkeypatch):
+    monkeypatch.setattr("weirline.sinks.table.MAX_FILE_LISTS", 2)
     rows = [(1, "opened", MON), (2, "opened", TUE), (3, "opened", WED), (1, "paid", MON)]
     for row in rows:
         writer(**UPSERT).write(frame(spark, ORDERS, row))
+        assert len(writer().table.state().file_lists) <= 2
     assert bag(writer().table.read()) == bag(rows[1:])
 
 
@@ -239,6 +277,7 @@ def test_reads_prune_partitions_and_columns(spark, writer):
     assert "ReadSchema: struct<order_id:int>" in plan_of(scan)
     leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert leaf.metrics().apply("numFiles").value() == 1
+    assert len(writer().table.read(partitions=f"dt < '{TUE}'").inputFiles()) == 1
 
 
 def test_a_second_writer_cannot_overwrite_the_firsts_version(spark, writer):

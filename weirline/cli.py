@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 
 from weirline.session import command_session
 from weirline.settings import InvalidSettings, JobSettings, read_settings
-from weirline.sinks.maintenance import maintain
-from weirline.sinks.table import Table
 from weirline.streaming.load import TopicLoad, run_in_turn
 
 
@@ -23,7 +21,7 @@ def load_command(arguments: Sequence[str] | None = None) -> int:
 def maintain_command(arguments: Sequence[str] | None = None) -> int:
     """Maintain the table of each job in a settings file, without loading anything."""
     return _run_jobs(
-        maintain_command, arguments, lambda spark, job: maintain(Table(spark, job.target_path), job)
+        maintain_command, arguments, lambda spark, job: TopicLoad(spark, job).maintain()
     )
 
 

@@ -19,10 +19,6 @@ from weirline.storage import materialize
 # An hour is flagged if it is this many robust standard deviations off, and off by this factor.
 ALARM_SCORE = 3.5
 ALARM_FACTOR = 2.0
-# Sizes have a long tail, so one odd message in a quiet hour is no sign of a changed producer.
-SIZE_ALARM_MESSAGES = 10
-# A topic that has been silent for longer than this counts as retired rather than stalled.
-RETIRED_AFTER_DAYS = 7
 # Incidents leave the yardstick alone as long as they take up fewer than one hour in twenty.
 _SPREAD_PERCENTILES = (0.5, 0.95)
 
@@ -80,10 +76,13 @@ def find_anomalies(health: DataFrame) -> DataFrame:
     """
     health = materialize(health, "hourly-health")
     last_hour = health.agg(F.max("hour")).first()[0] or 0
-    active_days = health.groupBy("topic", F.expr("hour div 24")).agg(F.min("hour").alias("hour"))
-    watched = f"explode(sequence(hour, least(hour + {24 * RETIRED_AFTER_DAYS}, {last_hour})))"
-    grid = active_days.selectExpr("topic", f"{watched} AS hour").distinct()
-    hours = _with_expected(grid.join(health, ["topic", "hour"], "left").fillna(0, ["seen", "bad"]))
+    spans = health.groupBy("topic").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    days = spans.selectExpr("topic", "last", f"explode(sequence(first, {last_hour}, 24)) AS day")
+    watched = f"explode(sequence(day, least(day + 23, {last_hour}))) AS hour"
+    hours = days.selectExpr("topic", "last", watched).join(health, ["topic", "hour"], "left")
+    # The hours after a topic's last message are judged, but do not count as its normal.
+    hours = hours.withColumn("seen", F.expr("IF(hour <= last, coalesce(seen, 0), NULL)"))
+    hours = _with_expected(hours).fillna(0, ["seen", "bad"])
 
     hours = hours.withColumns(
         {"surprise": _surprise("seen", "expected"), "bad_share": F.try_divide("bad", "seen")}
@@ -98,9 +97,10 @@ def find_anomalies(health: DataFrame) -> DataFrame:
     size_shift = F.col("size_mean") - F.col("normal_size")
     sampling_noise = F.try_divide(F.avg("size_variance").over(_topic()), "seen")
     size_spread = F.sqrt(_spread(size_shift, at_least=0.05) ** 2 + F.nvl(sampling_noise, F.lit(0)))
+    usual_surprise = F.expr("IF(hour <= last, surprise, NULL)")
     scored = hours.withColumns(
         {
-            "volume_score": F.col("surprise") / _spread(F.col("surprise"), at_least=1.0),
+            "volume_score": F.col("surprise") / _spread(usual_surprise, at_least=1.0),
             "size_score": size_shift / size_spread,
             "expected_bad": F.col("seen") * (calm_bad + 1) / (calm_seen + 1),
         }
@@ -109,7 +109,7 @@ def find_anomalies(health: DataFrame) -> DataFrame:
     alarms = {
         "stall": f"volume_score < -{ALARM_SCORE} AND seen * {ALARM_FACTOR} < expected",
         "burst": f"volume_score > {ALARM_SCORE} AND seen > expected * {ALARM_FACTOR}",
-        "size_shift": f"""abs(size_score) > {ALARM_SCORE} AND seen >= {SIZE_ALARM_MESSAGES}
+        "size_shift": f"""abs(size_score) > {ALARM_SCORE}
                           AND abs(size_mean - normal_size) > ln({ALARM_FACTOR})""",
         "bad_messages": f"bad_score > {ALARM_SCORE} AND bad > expected_bad * {ALARM_FACTOR}",
     }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +16,24 @@ from weirline.operators.links import follow_links
 from weirline.sources.log import DELIVERY_ORDER, LOG_ORDER
 from weirline.storage import materialize
 
+BLOCK_ROWS = 50_000
+
+_RANGE = "_weirline_range"
+
 
 def validity_periods(
-    changes: DataFrame, key: str, attribute: str, block_bits: int = 15
+    changes: DataFrame, key: str, attribute: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """One row for each stretch of a key's changes during which ``attribute`` kept one value.
 
-    No task sees all changes of a hot key. Stretches are first found within blocks of
-    ``2**block_bits`` offsets. Then one row per block settles which of them go on from the block
-    before, and what follows the block's last.
+    No task sees all changes of a hot key. Stretches are first found within blocks of about
+    ``block_rows`` changes, cut at quantiles of the offsets however sparse those are. Then one row
+    per block settles which stretches go on from the block before, and what follows its last.
     """
-    rows = without_replays(changes, key, attribute, *DELIVERY_ORDER).select(
+    rows = without_replays(changes, key, attribute, *DELIVERY_ORDER)
+    rows = _offset_ranges(changes, block_rows).transform(rows).select(
         column(key).alias("key"),
-        F.struct("batch_no", F.shiftright("log_offset", block_bits)).alias("block"),
+        F.struct("batch_no", _RANGE).alias("block"),
         column(attribute).alias("value"),
         *LOG_ORDER,
     )
@@ -63,6 +70,16 @@ def validity_periods(
     )
 
 
+def _offset_ranges(changes: DataFrame, block_rows: int) -> Bucketizer:
+    """Numbers ranges of offsets that hold equally many changes: at most root n of them."""
+    total = changes.count()
+    ranges = min(total // block_rows, math.isqrt(total)) + 1
+    shares = [number / ranges for number in range(1, ranges)]
+    cuts = changes.approxQuantile("log_offset", shares, 0.25 / ranges) if shares else []
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=splits, inputCol="log_offset", outputCol=_RANGE)
+
+
 def _block_links(stretches: DataFrame) -> DataFrame:
     """Per block: what precedes it, whether it continues a period, and the next start after it."""
     forward = Window.partitionBy("key").orderBy("block")

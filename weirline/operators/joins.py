@@ -45,6 +45,20 @@ def join_back(changes: DataFrame, groups: DataFrame, keys: Sequence[str], offset
     return join_on(salted, copies, [*keys, _SALT], "inner").drop(_SALT)
 
 
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column
+) -> DataFrame:
+    """A left join with a lookup table, in which a hot key's rows are joined in many parts.
+
+    ``spread_by`` should differ between the rows of a key. As in ``join_back``, a row of ``lookup``
+    is copied only to the parts that hold rows of its key.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    parts = salted.groupBy(*map(column, keys)).agg(F.collect_set(_SALT).alias(_SALT))
+    copies = join_on(parts, lookup, keys, "inner").withColumn(_SALT, F.explode(_SALT))
+    return join_on(salted, copies, [*keys, _SALT], "left").drop(_SALT)
+
+
 def _salt(offset: str) -> Column:
     """Close offsets share a part, so a key's few changes mostly stay together."""
     return F.pmod(F.hash(F.shiftright(column(offset), 12)), F.lit(SALTS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from weirline.operators.joins import join_on
+from weirline.operators.joins import join_spread
 from weirline.storage import materialize
 
 
@@ -23,7 +23,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     pointers, under_way = _saved(links.selectExpr("node", "link", "1L AS hops", "false AS arrived"))
     while under_way not in (0, before):
         before = under_way
-        pointers, under_way = _saved(_jump(_jump(pointers)))
+        pointers, under_way = _saved(_jump(pointers))
     return pointers.select(
         "node",
         F.when(F.col("arrived"), F.col("link")).alias("root"),
@@ -42,7 +42,8 @@ def _jump(pointers: DataFrame) -> DataFrame:
     targets = pointers.selectExpr(
         "node AS link", "link AS next_link", "hops AS next_hops", "arrived AS next_arrived"
     )
-    moved = join_on(pointers.where("NOT arrived"), targets, ["link"], "left").selectExpr(
+    under_way = pointers.where("NOT arrived")
+    moved = join_spread(under_way, targets, ["link"], F.col("node")).selectExpr(
         "node",
         "coalesce(next_link, link) AS link",
         "hops + coalesce(next_hops, 0) AS hops",

@@ -14,11 +14,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirline.functions.names import column
 from weirline.functions.times import format_utc, instant_of
+from weirline.operators.as_of import join_as_of
 from weirline.settings import PARTITION_TRANSFORM, InvalidSettings
-from weirline.sources.log import POSITION_COLUMNS
+from weirline.sinks.table import Table
+from weirline.sources.log import LOG_ORDER, POSITION_COLUMNS
 
 Transform = Callable[[DataFrame, Mapping[str, str]], DataFrame]
 
@@ -45,8 +48,64 @@ def drop_matching_rows(rows: DataFrame, settings: Mapping[str, str]) -> DataFram
     return rows.where(~column(name).cast("string").eqNullSafe(value))
 
 
+def keep_log_position(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Store each row's ``log_partition``, ``log_offset`` and ``log_time``, as a history needs."""
+    return rows.withColumns({name: F.col(seen_as) for name, seen_as in POSITION_COLUMNS.items()})
+
+
+def unwrap_envelope(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Replace the records ``before`` and ``after`` of a change envelope by the fields of ``after``.
+
+    A delete has no ``after``, and gives no row. The envelope's other columns stay unless a field
+    has their name. Each field in the comma-separated ``previous_fields`` is also taken from
+    ``before``, as ``previous_<field>``.
+    """
+    fields = {name: F.col("after")[name] for name in rows.schema["after"].dataType.names}
+    for name in filter(None, map(str.strip, settings.get("previous_fields", "").split(","))):
+        fields[f"previous_{name}"] = F.col("before")[name]
+    images = {"before", "after"} - set(fields)
+    return rows.where("after IS NOT NULL").withColumns(fields).drop(*images)
+
+
+def look_up_as_of(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Add columns from the version in a history table that was in force at each row's time.
+
+    The table at ``lookup_path`` was loaded with ``keep_log_position``, which settles ties. Both
+    sides have the columns ``lookup_key`` and ``lookup_time``. ``lookup_columns`` declares what to
+    take, as in ``title string, price double``, and ``lookup_names`` lists their new names.
+    """
+    path, key, time, columns, names = required(
+        settings, "lookup_path", "lookup_key", "lookup_time", "lookup_columns", "lookup_names"
+    )
+    table, taken = Table(rows.sparkSession, path), StructType.fromDDL(columns)
+    fields = dict(zip(map(str.strip, names.split(",")), taken, strict=True))
+    if table.exists():
+        history = table.read()
+        rows = join_as_of(
+            rows,
+            history,
+            key=key,
+            at=instant_of(rows, time),
+            since=instant_of(history, time),
+            ties=LOG_ORDER,
+            values={name: field.name for name, field in fields.items()},
+            spread_by=F.col(POSITION_COLUMNS["log_offset"]),
+        )
+    else:
+        rows = rows.withColumns(dict.fromkeys(fields, F.lit(None)))
+    return rows.withColumns({name: column(name).cast(own.dataType) for name, own in fields.items()})
+
+
 BUILT_IN = {
-    step.__name__: step for step in (add_partition_column, add_event_time, drop_matching_rows)
+    step.__name__: step
+    for step in (
+        add_partition_column,
+        add_event_time,
+        drop_matching_rows,
+        keep_log_position,
+        unwrap_envelope,
+        look_up_as_of,
+    )
 }
 
 

@@ -61,6 +61,27 @@ def order_items_upsert_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.table.read(ORDER_ITEM_COLUMNS)
 
 
+def order_items_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append order lines with the product title and list price in force when each changed."""
+    products = shop.job(spark, data_dir, "product_history")
+    TopicLoad(spark, products).run()
+    lookup = {
+        "lookup_path": products.target_path,
+        "lookup_key": "product_id",
+        "lookup_time": "updated_at",
+        "lookup_columns": "title string, price decimal(12,2), updated_at timestamp",
+        "lookup_names": "title, list_price, priced_at",
+    }
+    settings = shop.job(spark, data_dir, "order_items", write_mode="append", primary_keys=())
+    settings = replace(settings, transforms=("look_up_as_of",), transform_settings=lookup)
+    load = TopicLoad(spark, settings)
+    load.run()
+    return load.table.read(
+        """order_id bigint, item_id int, product_id bigint, quantity int, unit_price decimal(12,2),
+        updated_at string, title string, list_price decimal(12,2), priced_at timestamp, dt string"""
+    )
+
+
 def users_json_struct_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert users by month of creation, storing their JSON preferences as a typed struct."""
     settings = shop.job(spark, data_dir, "users")
@@ -107,7 +128,7 @@ def orders_schema_evolution_ingest(spark: SparkSession, data_dir: str) -> DataFr
     for version, _ in versions:
         arrived = topic.where(F.greatest(F.lit(versions[0][0]), *eras) == version)
         arrived.write.mode("append").parquet(settings.log_path)
-        load.run(cut=all_at_once, reader_version=version)
+        load.run(reader_version=version)
     return load.table.read(f"{_ORDER_FIELDS}, coupon_code string, dt string")
 
 
@@ -150,10 +171,7 @@ def _run_listed_job(spark: SparkSession, data_dir: str, listed: Row) -> tuple[in
     # What a keyed append stores depends on its batches, so a small topic is taken as one.
     keyed_append = settings.write_mode == "append" and settings.primary_keys
     messages_read = load.run(cut=all_at_once if keyed_append else None).messages_read
-    state = load.table.state()
-    if state is None:
-        return messages_read, 0, 0
-    partitions = {chunk.partition for chunk in state.chunks if chunk.partition}
+    partitions = {file.partition for file in load.table.files() if file.partition}
     return messages_read, load.table.count(), len(partitions)
 
 
@@ -170,7 +188,6 @@ def publish_ingest_verify(spark: SparkSession, data_dir: str) -> DataFrame:
         topic="shop.order_images",
         log_path=f"{home}/log",
         registry_path=f"{home}/registry",
-        max_offsets_per_trigger=1_000_000,
     )
     types = {"order_id": "long", "status": "string", "metadata": "string", "updated_at": "string"}
     fields = [{"name": name, "type": ["null", kind]} for name, kind in types.items()]

@@ -85,3 +85,9 @@ def load_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic and hour against the topic's normal, with stalls, bursts and faults flagged."""
     messages = shop.read(spark, data_dir, "topic_log")
     return traffic.find_anomalies(traffic.hourly_health(messages, shop.decoder(spark, data_dir)))
+
+
+def till_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same alarms for the tills, whose producers ship faulty releases and fall silent."""
+    messages = shop.read(spark, data_dir, "till_log")
+    return traffic.find_anomalies(traffic.hourly_health(messages, shop.decoder(spark, data_dir)))

@@ -16,14 +16,14 @@ from weirline.settings import TableSettings
 from weirline.sinks.maintenance import maintain
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writer import DEFAULT_BATCHES_IN_FLIGHT, TableWriter
+from weirline.sinks.writer import TableWriter
 from weirline.sinks.writes import append
 from weirline.sources.log import DELIVERY_ORDER, as_change_rows, stream_files, stream_log
 from weirline.storage import work_folder
-from weirline.streaming.batching import BATCH, as_delivered, at_most, offset_slices
-from weirline.streaming.drain import drain_in_order
+from weirline.streaming.batching import BATCH, as_delivered, at_most, offset_slices, rows_per_task
 from weirline.streaming.load import BadMessage, TopicLoad
 from weirline.streaming.resume import ResumedJob
+from weirline.streaming.segments import drain_in_order
 
 BEFORE_WRITE, INSIDE_WRITE, AFTER_WRITE = "before a write", "inside a write", "after a write"
 
@@ -75,17 +75,17 @@ def upsert_crash_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream changes into the stored orders through two crashes; the table is as without them."""
     columns = ["order_id", "status", "updated_at"]
     table = shop.orders_table(spark, data_dir, *columns)
-    upserts = {"write_mode": "upsert", "primary_keys": ("order_id",), "defer_merges": True}
+    upserts = {"write_mode": "upsert", "primary_keys": ("order_id",)}
     settings = shop.daily_writer(table, **upserts).settings
     writer = CrashingWriter(spark, settings, {0: INSIDE_WRITE, 1: AFTER_WRITE})
     checkpoint, source = work_folder(spark, "checkpoint"), shop.path_of(data_dir, "order_changes")
     stream = stream_files(spark, source, shop.SCHEMAS["order_changes"])
 
-    def prepare(rows: DataFrame, batch: Batch) -> Callable[[], None]:
-        return writer.prepare(as_change_rows(rows.drop("batch_no")), batch)
+    def write(rows: DataFrame, batch: Batch) -> None:
+        writer.write(as_change_rows(rows.drop("batch_no")), batch)
 
     changes = stream.select(*DELIVERY_ORDER, *columns)
-    restart_until_done(lambda: drain_in_order(changes, checkpoint, as_delivered, prepare))
+    restart_until_done(lambda: drain_in_order(changes, checkpoint, as_delivered, write))
     maintain(table, settings)
     return table.read()
 
@@ -145,9 +145,7 @@ def orders_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         "orders",
         log_path=work_folder(spark, "orders-log"),
-        max_offsets_per_trigger=1_000_000,
         transforms=(f"{__name__}.stamp_run",),
-        batches_in_flight=DEFAULT_BATCHES_IN_FLIGHT,
     )
     topic = shop.messages(spark, data_dir, settings.topic)
     early = F.expr("log_time < TIMESTAMP '2025-10-29 12:00:00Z'")
@@ -173,7 +171,7 @@ def orders_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the stopped job ``orders`` from its recorded offsets, and list what is read."""
-    settings = shop.job(spark, data_dir, "orders", max_offsets_per_trigger=1_000_000)
+    settings = shop.job(spark, data_dir, "orders")
     table = Table(spark, settings.target_path)
     decoder = shop.decoder(spark, data_dir, settings.topic)
     position = ["log_partition", "log_offset", "replayed"]
@@ -196,13 +194,12 @@ def bounded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     cap = max(100, cap_for_batches(spark, data_dir, "shop.orders", 5))
     settings = shop.job(spark, data_dir, "orders", max_offsets_per_trigger=cap)
     table = Table(spark, settings.target_path)
-    writer = shop.writer(table, partition_columns=())
 
-    def record(positions: DataFrame, batch: Batch) -> Callable[[], None]:
-        return writer.prepare(positions.withColumn("batch_no", F.lit(batch.batch_no)), batch)
+    def record(positions: DataFrame, batch: Batch) -> None:
+        append(table, positions.withColumn("batch_no", F.lit(batch.sequence)), batch=batch)
 
     stream = stream_log(spark, settings.log_path, settings.topic)
     positions = stream.select("log_partition", "log_offset", "log_time")
     cut = at_most(settings.max_offsets_per_trigger)
-    drain_in_order(positions, settings.checkpoint_path, cut, record, writer.batches_in_flight)
+    drain_in_order(positions, settings.checkpoint_path, cut, record, rows_per_task(spark, cap))
     return table.read("log_partition int, log_offset bigint, log_time timestamp, batch_no bigint")

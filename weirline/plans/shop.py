@@ -24,6 +24,7 @@ from weirline.storage import escape_glob, work_folder
 _POSITION = "log_partition int, log_offset bigint, log_time timestamp, batch_no int"
 SCHEMAS = {
     "topic_log": LOG_SCHEMA,
+    "till_log": LOG_SCHEMA,
     "schema_versions": REGISTRY_SCHEMA,
     "checkpoint_offsets": OFFSETS_SCHEMA,
     "job_settings": """settings_file string, job_name string, job_group string, topic string,

@@ -41,11 +41,11 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders in each current status; a change takes the old status back."""
-    summary, orders = shop.new_table(spark, "statuses"), shop.new_table(spark, "orders")
+    summary = shop.new_table(spark, "statuses")
     checkpoint, columns = work_folder(spark, "checkpoint"), ["order_id", "status", "quantity"]
     for changes in _change_streams(spark, data_dir, "order_changes", *columns):
         views.keep_current_totals(
-            changes, summary, orders, checkpoint, key="order_id", per="status", summed="quantity"
+            changes, summary, checkpoint, key="order_id", per="status", summed="quantity"
         )
     counts = summary.read("status string, keys bigint, total bigint")
     return counts.withColumnsRenamed({"keys": "order_count", "total": "total_quantity"})
@@ -84,14 +84,12 @@ def stream_retry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer visits by event time: a pause of 30 minutes or more starts a new one."""
-    sessions, counted = shop.new_table(spark, "sessions"), shop.new_table(spark, "clicks")
+    sessions = shop.new_table(spark, "sessions")
     checkpoint, decoder = work_folder(spark, "checkpoint"), shop.decoder(spark, data_dir, _CLICKS)
     for messages in _click_streams(spark, data_dir):
         records = decoder.records(messages, ["click_id", "customer_id", "clicked_at"], keep=[])
         clicks = records.drop("writer_version")
-        keep_sessions(
-            clicks, sessions, counted, checkpoint, owner="customer_id", time_column="clicked_at"
-        )
+        keep_sessions(clicks, sessions, checkpoint, owner="customer_id", time_column="clicked_at")
     visits = sessions.read(
         "customer_id bigint, session_start timestamp, session_end timestamp, events bigint"
     )

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.framing import header_id
 from weirline.functions.times import parse_time, utc_day
 from weirline.operators.decode import Decoder, change_rows
-from weirline.operators.joins import join_on
+from weirline.operators.joins import join_on, small_table
 from weirline.plans import shop
-from weirline.sinks.maintenance import compact, partition_files
+from weirline.sinks.maintenance import compact, vacuum
 from weirline.sinks.repairs import fold_renamed_column, move_misplaced_rows, remove_duplicates
+from weirline.sinks.table import NULL_PARTITION, Table
+from weirline.sources.listing import list_files, read_listed
 from weirline.sources.registry import value_schemas
+from weirline.storage import escape_glob, materialize
 
 PREVIEW_ROWS = 20
 
@@ -20,8 +26,8 @@ PREVIEW_ROWS = 20
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One week's dispatched orders from a written table; other days' files are not opened."""
     shown = ["order_id", "customer_id", "metadata", "updated_at"]
-    orders = shop.orders_table(spark, data_dir, *shown, "status").read()
-    week = orders.where(F.col("dt").between("2025-10-15", "2025-10-21"))
+    orders = shop.orders_table(spark, data_dir, *shown, "status")
+    week = orders.read(partitions=F.col("dt").between("2025-10-15", "2025-10-21"))
     return week.where("status = 'dispatched'").select(*shown, "dt")
 
 
@@ -71,10 +77,65 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if not table.exists():
         writer.write(lines.drop("batch_no"))
     compact(table)
-    files = partition_files(table).selectExpr("dt", "files AS partition_files")
+    files = table.partitions().selectExpr("dt", "files AS partition_files")
     return join_on(table.read(), files, ["dt"], "inner")
 
 
+def table_manifest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another tool finds in a table's listed files after load, merge and compaction."""
+    columns = ["order_id", "status", "updated_at"]
+    table, stages = shop.orders_table(spark, data_dir, *columns), {}
+    stages["loaded"] = read_listed(spark, table.folder.uri)
+    changes = shop.changes(spark, data_dir, "order_changes", "batch_no", *columns, "amount")
+    shop.daily_writer(table, write_mode="upsert", primary_keys=("order_id",)).write_batches(changes)
+    stages["merged"] = read_listed(spark, table.folder.uri)
+    compact(table)
+    stages["compacted"] = read_listed(spark, table.folder.uri)
+    shown = shop.with_day(changes.select(*columns, "amount")).schema
+    staged = (stages[name].to(shown).select(F.lit(name).alias("stage"), "*") for name in stages)
+    return reduce(DataFrame.union, staged)
+
+
+def vacuum_replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacuum a merged table at once and twice 169 hours later, and measure its storage each time.
+
+    The first pass finds the replaced files too young, the second deletes them, and the third has
+    nothing left to do.
+    """
+    table, key = shop.new_table(spark, "lines"), ("order_id", "item_id")
+    columns = ["batch_no", *key, "status", "quantity", "updated_at"]
+    lines = shop.changes(spark, data_dir, "order_item_changes", *columns)
+    writer = shop.daily_writer(table, write_mode="upsert", primary_keys=key)
+    writer.write_batches(lines)
+    if not table.exists():
+        writer.write(lines.drop("batch_no"))
+    compact(table)
+    passes = []
+    for pass_no, hours_later in enumerate((0, 169, 169), start=1):
+        now = datetime.now(UTC) + timedelta(hours=hours_later)
+        deleted = vacuum(table, writer.settings.vacuum_retention_hours, now).where("deleted")
+        measured = _storage_by_day(table, deleted).select(F.lit(pass_no).alias("pass_no"), "*")
+        passes.append(materialize(measured, "vacuum-pass"))
+    return reduce(DataFrame.union, passes)
+
+
+def _storage_by_day(table: Table, deleted: DataFrame) -> DataFrame:
+    spark = table.spark
+    everything = spark.read.schema("dt string").parquet(escape_glob(table.data_path))
+    in_use = small_table(spark, [(file.path,) for file in table.files()], "file_path string")
+    stale = list_files(spark, table.data_path).join(in_use, "file_path", "left_anti")
+    day = F.nullif(F.regexp_extract("file_path", "/dt=([^/]*)/", 1), F.lit(NULL_PARTITION))
+    counted = {
+        "row_count": table.read().select("dt"),
+        "folder_rows": everything.select("dt"),
+        "stale_files": stale.select(day),
+        "deleted_files": deleted.select(day),
+    }
+    marked = (rows.withColumn("of", F.lit(name)) for name, rows in counted.items())
+    counts = (F.count_if(F.col("of") == name).alias(name) for name in counted)
+    return reduce(DataFrame.union, marked).groupBy("dt").agg(*counts)
+
+
 def repair_stored_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave the latest row per order and day in the stored orders, and tell how many there were."""
     values = ["status", "metadata", "updated_at", "customer_id", "quantity", "coupon_code"]

@@ -1,6 +1,6 @@
 """What the table checks and repairs return, as DuckDB SQL."""
 
-from weirline.plans.shop_sql import STORED
+from weirline.plans.shop_sql import DELIVERED_LAST, ORDERS, STORED
 
 
 def _greatest(*names: str) -> str:
@@ -49,3 +49,17 @@ SELECT *, old_dt IS DISTINCT FROM dt AS moved FROM (
     SELECT order_id, status, updated_at, dt AS old_dt, strftime(changed_at, '%Y-%m-%d') AS dt
     FROM {STORED})
 """
+
+ORDERS_AT_EACH_STAGE = f"""
+WITH winners AS (
+    SELECT *, true AS won FROM {ORDERS}
+    QUALIFY row_number() OVER (PARTITION BY order_id, dt ORDER BY {DELIVERED_LAST}) = 1
+)
+SELECT 'loaded' AS stage, order_id, status, updated_at, NULL::DOUBLE AS amount, dt FROM {STORED}
+UNION ALL
+SELECT unnest(['merged', 'compacted']), if(won, w.order_id, s.order_id),
+       if(won, w.status, s.status), if(won, w.updated_at, s.updated_at), w.amount,
+       if(won, w.dt, s.dt)
+FROM {STORED} s FULL JOIN winners w
+  ON s.order_id IS NOT DISTINCT FROM w.order_id AND s.dt IS NOT DISTINCT FROM w.dt
+"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from weirline.concurrency import work_ahead
 from weirline.operators.dedup import latest_per_key
+from weirline.operators.evolution import IncompatibleSchema
 from weirline.operators.merge import ACTION, merge_rows
 from weirline.plans import shop
-from weirline.sinks.maintenance import settle
+from weirline.sinks.state import Batch
 from weirline.sinks.writes import replace_partitions
 from weirline.sources.log import DELIVERY_ORDER, LOG_ORDER
 
@@ -73,13 +74,11 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
         table,
         write_mode="upsert",
         primary_keys=_LINE_KEY,
-        defer_merges=True,
         partition_columns=("created_month",),
         time_column="created_at",
         partition_name="created_month",
         partition_format="yyyy-MM",
     ).write_batches(shop.changes(spark, data_dir, "order_item_changes", "batch_no", *columns))
-    settle(table)
     return table.read(
         """order_id bigint, item_id bigint, created_month string, product_id bigint, status string,
         quantity int, unit_price decimal(12,2), created_at string, updated_at string"""
@@ -126,8 +125,7 @@ def _upsert_order_batches(spark: SparkSession, data_dir: str, **settings) -> Dat
     table = shop.new_table(spark, "orders")
     columns = ["order_id", "status", "metadata", "updated_at", "amount"]
     changes = shop.changes(spark, data_dir, "order_changes", "batch_no", *columns)
-    shop.daily_writer(table, **_ORDER_UPSERT, defer_merges=True, **settings).write_batches(changes)
-    settle(table)
+    shop.daily_writer(table, **_ORDER_UPSERT, **settings).write_batches(changes)
     return table.read(shop.with_day(changes.select(columns)).schema)
 
 
@@ -170,3 +168,42 @@ def upsert_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         """order_id bigint, status string, updated_at string, coupon_code string, amount double,
         tier string, dt string"""
     )
+
+
+def append_evolving_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two appends that each add a column and lack one that the table has."""
+    shared = ["order_id", "status", "updated_at"]
+    table = shop.orders_table(spark, data_dir, *shared, "coupon_code")
+    changes = shop.changes(spark, data_dir, "order_changes", "batch_no", *shared, "amount", "tier")
+    writer = shop.daily_writer(table)
+    writer.write(changes.where("batch_no < 2").drop("batch_no", "tier"))
+    writer.write(changes.where("batch_no >= 2").drop("batch_no"))
+    return table.read().select(*shared, "coupon_code", "amount", "tier", "dt")
+
+
+def upsert_fixed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts with evolution off, where every batch but the first brings two more columns."""
+    table = shop.new_table(spark, "lines")
+    writer = shop.daily_writer(
+        table, write_mode="upsert", primary_keys=_LINE_KEY, evolve_schema=False
+    )
+    columns, extra = ["order_id", "item_id", "status", "updated_at"], ["quantity", "unit_price"]
+    lines = shop.changes(spark, data_dir, "order_item_changes", "batch_no", *columns, *extra)
+    first = lines.agg(F.min("batch_no")).first()[0]
+    writer.write(lines.where(F.col("batch_no") == first).drop("batch_no", *extra), Batch(first))
+    writer.write_batches(lines.where(F.col("batch_no") > first))
+    return table.read()
+
+
+def widen_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An append that widens ``quantity`` to bigint, then one with it as text, which is refused."""
+    table = shop.orders_table(spark, data_dir, "order_id", "quantity")
+    changes = shop.with_day(shop.read(spark, data_dir, "order_changes"))
+    changes = changes.select("order_id", "quantity", "dt")
+    writer = shop.writer(table, partition_columns=("dt",))
+    writer.write(changes)
+    try:
+        writer.write(changes.withColumn("quantity", F.col("quantity").cast("string")))
+    except IncompatibleSchema:
+        return table.read()
+    raise RuntimeError("a text column was appended to a number column")

@@ -103,3 +103,22 @@ SELECT table_version, batch_no, if(table_version = 0, 'WRITE', 'MERGE') AS opera
        (sum(rows_inserted) OVER (ORDER BY batch_no))::BIGINT AS table_rows
 FROM batches
 """
+
+APPENDED_WITH_EVOLVING_COLUMNS = f"""
+SELECT order_id, status, updated_at, coupon_code, NULL::DOUBLE AS amount, NULL::VARCHAR AS tier, dt
+FROM {STORED}
+UNION ALL
+SELECT order_id, status, updated_at, NULL, amount, CASE WHEN batch_no >= 2 THEN tier END, dt
+FROM {ORDERS}
+"""
+
+LINES_IN_FIRST_SCHEMA = f"""
+SELECT order_id, item_id, status, updated_at, dt FROM {LINES}
+QUALIFY row_number() OVER (PARTITION BY order_id, item_id, dt ORDER BY {DELIVERED_LAST}) = 1
+"""
+
+WIDENED_QUANTITIES = f"""
+SELECT order_id, quantity::BIGINT AS quantity, dt FROM {STORED}
+UNION ALL
+SELECT order_id, quantity, dt FROM {ORDERS}
+"""

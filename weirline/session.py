@@ -1,11 +1,10 @@
-"""Spark sessions for a command or for a single machine, and settings that hold for one action."""
+"""Spark sessions for a command or for a single machine, and settings that hold for one query."""
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,15 +13,12 @@ _CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
 # Without its native library, Hadoop starts a process for every local file it creates or renames,
 # which costs more than writing a small batch does. These settings make that rarer.
 _LOCAL_FILES = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_CHECKPOINTING}.FileSystemBasedCheckpointFileManager"
     ),
 }
 
-_lock = threading.Lock()
-_users: Counter[tuple[int, str]] = Counter()
-
 
 @contextmanager
 def command_session(name: str) -> Iterator[SparkSession]:
@@ -46,6 +42,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         # Streams then share compiled code and Python workers instead of each starting anew.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # A small write's cost is per file, so its partitions are not heaped on one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Looking up local files takes less time than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("weirline")
     return builder.config(map={**defaults, **_LOCAL_FILES, **(settings or {})}).getOrCreate()
@@ -57,28 +57,26 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """``rows`` from a clone of ``spark``, as a DataFrame of ``spark`` itself."""
-    return no_rows(spark, rows.schema).union(rows)
+    """A DataFrame or stream of a sibling session, as one of ``spark``."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for a while, except those that the session's owner has chosen."""
-    with _lock:
-        ours = [
-            (id(spark), name)
-            for name in settings
-            if _users[id(spark), name] or spark.conf.get(name, None) is None
-        ]
-        _users.update(ours)
-        for _, name in ours:
-            spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        with _lock:
-            _users.subtract(ours)
-            for key in ours:
-                if not _users[key]:
-                    del _users[key]
-                    spark.conf.unset(key[1])
+def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session that has these SQL settings, unless its owner set them.
+
+    The session itself does not change, so queries in other threads are not affected.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(name, None) is not None for name in defaults):
+        return rows
+    return in_session(_copy_of(spark, frozenset({**defaults, **spark.conf.getAll}.items())), rows)
+
+
+@lru_cache(maxsize=16)
+def _copy_of(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    copy = spark.newSession()
+    for name, value in settings:
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    return copy

@@ -77,7 +77,7 @@ class TableSettings:
     newer_by: str | None = None
     apply_deletes: bool = False
     evolve_schema: bool = True
-    defer_merges: bool = False
+    merge_every_batches: int = 1
     batches_in_flight: int | None = None
 
     json_columns: Mapping[str, str] = field(default_factory=dict)
@@ -108,6 +108,8 @@ class TableSettings:
             problems.append("json_columns")
         if self.batches_in_flight is not None and self.batches_in_flight < 1:
             problems.append("batches_in_flight")
+        if self.merge_every_batches < 1:
+            problems.append("merge_every_batches")
         if self.write_mode == "append":
             problems += [name for name in ("newer_by", "apply_deletes") if getattr(self, name)]
         return problems
@@ -124,14 +126,14 @@ class TableSettings:
 
 @dataclass(frozen=True, kw_only=True)
 class JobSettings(TableSettings):
-    """A load of one topic into one table. Its batches are small, so merges are deferred."""
+    """A load of one topic into one table. Its batches are small, so many are merged at once."""
 
     job_name: str | None = None
     job_group: str | None = None
     topic: str | None = None
     checkpoint_path: str | None = None
     max_offsets_per_trigger: int = 100_000
-    defer_merges: bool = True
+    merge_every_batches: int = 500
 
     log_path: str = "topic_log.parquet"
     bootstrap_servers: str | None = None

@@ -1,4 +1,4 @@
-"""What follows a load or runs on its own: merging deferred changes, compaction and vacuum."""
+"""What follows a load or runs on its own: compaction and vacuum."""
 
 from __future__ import annotations
 
@@ -10,69 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.names import quote
-from weirline.monitoring.files import expired_files
-from weirline.operators.joins import join_on, small_table
+from weirline.operators.joins import small_table
 from weirline.operators.merge import labelled
 from weirline.settings import TableSettings
 from weirline.sinks import layout
-from weirline.sinks.deferred import net_effect
-from weirline.sinks.state import WRITE_TAG, Chunk, TableState, by_partition, total_size
+from weirline.sinks.state import WRITE_TAG, DataFile, TableState, by_partition
 from weirline.sinks.table import DamagedTable, Table, Written
-from weirline.sinks.writes import merge_deferred
+from weirline.sinks.upserts import merge_inbox, merge_rule
+from weirline.sources.listing import list_files
 from weirline.storage import escape_glob
 
 log = logging.getLogger(__name__)
 
-# A partition is rewritten for its deferred changes if it is no larger than this, or if the
-# changes amount to this share of it. A few late rows do not cost a rewrite of a whole day.
-CHEAP_REWRITE_BYTES = 1 << 30
-WORTHWHILE_CHANGE_SHARE = 0.1
-
 
 def maintain(table: Table, settings: TableSettings) -> DataFrame | None:
-    """Run the maintenance that the settings ask for; returns vacuum's list if it ran."""
+    """Merge what a crashed load left waiting, then compact and vacuum as the settings ask.
+
+    Returns vacuum's list if it ran.
+    """
     if not table.exists():
         return None
-    tidy(table, settings)
-    return vacuum(table, settings.vacuum_retention_hours) if settings.vacuum_enabled else None
-
-
-def tidy(table: Table, settings: TableSettings) -> None:
-    """Bring down the number of files in use, as far as the settings allow."""
-    settle(table)
+    if settings.write_mode == "upsert":
+        merge_inbox(table, merge_rule(settings))
     if settings.optimize_after_write:
         compact(table)
-
-
-def settle(table: Table, cheap_bytes: int = CHEAP_REWRITE_BYTES) -> None:
-    """Merge deferred changes where a rewrite pays, and bundle those that have to wait longer."""
-    state = table.state()
-    if state is None or not state.deferred:
-        return
-
-    def pays(changes: list[Chunk], stored: list[Chunk]) -> bool:
-        return total_size(stored) <= max(cheap_bytes, total_size(changes) / WORTHWHILE_CHANGE_SHARE)
-
-    if state.changes_stay_put:
-        stored, deferred = by_partition(state.settled()), by_partition(state.deferred)
-        due = {part for part, changes in deferred.items() if pays(changes, stored[part])}
-        merge_deferred(table, due)
-        waiting = by_partition(table.state().deferred).values()
-        _bundle(table, [chunk for chunks in waiting if len(chunks) > 1 for chunk in chunks])
-    elif pays(state.deferred, state.settled()):
-        merge_deferred(table)
-    else:
-        _bundle(table, state.deferred)
-
-
-def _bundle(table: Table, changes: list[Chunk]) -> None:
-    """Replace the deferred changes of several writes by their net effect, which reads faster."""
-    if len({chunk.tag for chunk in changes}) < 2:
-        return
-    state, chosen = table.state(), set(changes)
-    in_order = [chunk for chunk in state.deferred if chunk in chosen]
-    rows = layout.rebalanced(labelled(net_effect(table.scan, state, in_order), "copy"), state)
-    table.commit(state, "OPTIMIZE", table.store(state, rows).flagged(deferred=True), changes)
+    return vacuum(table, settings.vacuum_retention_hours) if settings.vacuum_enabled else None
 
 
 def compact(
@@ -82,19 +44,16 @@ def compact(
 ) -> None:
     """Rewrite each partition's small files as few large ones, without changing any row.
 
-    Chunks of large files are not read, nor partitions that would not end up with fewer files.
+    Large files are not read, nor partitions that would not end up with fewer files.
     """
-    state = table.state()
-    if state is None:
-        return
-    small = [chunk for chunk in state.settled() if chunk.size < chunk.files * small_bytes]
+    state, small = table.state(), [file for file in table.files() if file.size < small_bytes]
     counts, removed = layout.file_counts(table.spark, small, small_bytes, target_bytes), []
-    for partition, chunks in by_partition(small).items():
-        already_done = len(chunks) == 1 and chunks[0].compacted
-        if already_done or counts[partition] >= sum(chunk.files for chunk in chunks):
+    for partition, files in by_partition(small).items():
+        already_done = all(file.compacted and file.tag == files[0].tag for file in files)
+        if already_done or counts[partition] >= len(files):
             del counts[partition]
         else:
-            removed += chunks
+            removed += files
     if not removed:
         return
 
@@ -103,15 +62,15 @@ def compact(
     place = "xxhash64(_metadata.file_path, _metadata.row_index div 1024) AS _weirline_place"
     rows = table.scan(state, removed, place)
     rows = layout.spread_over_files(rows, state, counts, F.col("_weirline_place"))
-    rows = labelled(rows.selectExpr(*map(quote, state.schema.names)), "copy")
-    written = table.store(state, rows).flagged(compacted=True)
+    written = table.store(state, labelled(rows.selectExpr(*map(quote, state.schema.names)), "copy"))
     _check_row_counts(table, state, written, removed)
+    written = written._replace(files=[file._replace(compacted=True) for file in written.files])
     table.commit(state, "OPTIMIZE", written, removed)
 
 
-def _check_row_counts(table: Table, state: TableState, new: Written, old: list[Chunk]) -> None:
+def _check_row_counts(table: Table, state: TableState, new: Written, old: list[DataFile]) -> None:
     """Refuse a rewrite that changed any partition's number of rows. Only footers are read."""
-    sides = table.scan(state, [*old, *new.chunks], WRITE_TAG).selectExpr(
+    sides = table.scan(state, [*old, *new.files], WRITE_TAG).selectExpr(
         f"{state.partition_sql} AS partition", f"IF({WRITE_TAG} = '{new.home.tag}', 1, -1) AS gain"
     )
     gains = sides.groupBy("partition").agg(F.sum("gain").alias("gain"))
@@ -124,61 +83,47 @@ def vacuum(
     retention_hours: int = TableSettings.vacuum_retention_hours,
     now: datetime | None = None,
 ) -> DataFrame:
-    """List the data files that have been out of use for longer than the retention period.
+    """Find the data files that have been out of use for longer than the retention period.
 
-    These are files that a write replaced, and files that no write ever committed. The list is
-    saved under ``<table>/_vacuum`` and returned. This library deletes nothing that it finds in
-    a table's folder; acting on the list is left to whoever owns the storage.
+    These are files that a write ``removed``, and files that were ``never_committed``. Those that
+    this run wrote through ``table`` are ``deleted``. The library never deletes a file that it did
+    not make in the same run, so the rest are left to whoever owns the storage. The list is saved
+    under ``<table>/_vacuum`` and returned.
     """
     now = now or datetime.now(UTC)
-    listing = stored_files(table)
     cutoff = now - timedelta(hours=max(retention_hours, 0))
-    expired = expired_files(listing, file_actions(table, listing), cutoff)
-    expired = expired.withColumn("uri", F.concat(F.lit(f"{table.data_path}/"), "file_path"))
+    own = {file.path: write.home for write in table.own_writes.values() for file in write.files}
+    marks = [(path, True) for path in own]
+    ours = small_table(table.spark, marks, "file_path string, ours boolean")
+    expired = (
+        list_files(table.spark, table.data_path)
+        .where(F.col("modified_at") < cutoff)
+        .join(_listed_files(table, cutoff), "file_path", "left")
+        .where("is_needed IS NOT TRUE")
+        .join(ours, "file_path", "left")
+        .withColumn("reason", F.expr("IF(is_needed IS NULL, 'never_committed', 'removed')"))
+        .withColumn("deleted", F.expr("ours IS TRUE"))
+        .drop("is_needed", "ours")
+    )
     path = table.folder.path(f"_vacuum/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     expired.write.parquet(path)
-    log.info("the files that may be deleted are listed in %s", path)
-    return table.spark.read.schema(expired.schema).parquet(escape_glob(path))
-
-
-def stored_files(table: Table) -> DataFrame:
-    """A listing of the table's data folder, in the form that the file audits take."""
-    files = table.spark.read.load(
-        escape_glob(table.data_path), "binaryFile", recursiveFileLookup=True
-    )
-    return files.select(
-        F.substr("path", F.lit(len(table.data_path) + 2)).alias("file_path"),
-        F.lit(table.folder.uri).alias("table_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-
-
-def file_actions(table: Table, listing: DataFrame) -> DataFrame:
-    """The table's history per listed file, in the form that the file audits take."""
-    folders = table.history().selectExpr(
-        "table_version",
-        "committed_at",
-        "operation AS commit_kind",
-        """inline(concat(transform(added, f -> struct('add' AS file_action, f AS folder)),
-                         transform(removed, f -> struct('remove' AS file_action, f AS folder))))""",
-    )
-    # Only the files that bear the tag of their folder's write were ever part of the table.
-    own_files = listing.where(F.col("file_path").rlike(rf"^{WRITE_TAG}=(\w+)/(.*/)?part-\1-[^/]*$"))
-    in_folders = own_files.withColumn("folder", F.regexp_replace("file_path", "/[^/]*$", ""))
-    return join_on(in_folders, folders, ["folder"], "inner").drop("folder", "modified_at")
-
-
-def partition_files(table: Table) -> DataFrame:
-    """Each partition's values with its number of data ``files`` in use and their ``size_bytes``."""
-    state = table.state()
-    usage = [
-        (partition, sum(chunk.files for chunk in chunks), total_size(chunks))
-        for partition, chunks in by_partition(state.chunks).items()
-    ]
-    values = [
-        F.get("parts", index).cast(state.schema[name].dataType).alias(name)
-        for index, name in enumerate(state.partition_columns)
-    ]
-    usage = small_table(table.spark, usage, "parts array<string>, files bigint, size_bytes bigint")
-    return usage.select(*values, "files", "size_bytes")
+    expired = table.spark.read.schema(expired.schema).parquet(escape_glob(path))
+
+    due = {row.file_path for row in expired.where("deleted").select("file_path").collect()}
+    for file_path, home in own.items():
+        if file_path in due:
+            home.discard(file_path.removeprefix(f"{home.name}/"))
+    log.info("vacuum deleted %s files; all expired ones are listed in %s", len(due), path)
+    return expired
+
+
+def _listed_files(table: Table, cutoff: datetime) -> DataFrame:
+    """Each file that was ever in use, and whether it was at ``cutoff`` or has been since."""
+    history = table.history()
+    oldest = history.where(F.col("committed_at") < cutoff).agg(F.max("table_version")).first()[0]
+    lists = history.select(F.explode("file_lists").alias("list"), "table_version").groupBy("list")
+    lists = lists.agg((F.max("table_version") >= (oldest or 0)).alias("is_needed"))
+    table.folder.create("_files")
+    lines = table.spark.read.schema("path string").json(escape_glob(table.folder.path("_files")))
+    lines = lines.selectExpr("path AS file_path", "concat('_files/', _metadata.file_name) AS list")
+    return lines.join(lists, "list").groupBy("file_path").agg(F.max("is_needed").alias("is_needed"))

@@ -14,14 +14,8 @@ from weirline.operators.dedup import latest_per_key
 from weirline.operators.evolution import conform, evolve
 from weirline.operators.merge import ACTION, labelled
 from weirline.sinks.layout import rebalanced
-from weirline.sinks.state import WRITE_TAG
 from weirline.sinks.table import Table
-from weirline.sinks.writes import (
-    chunks_of,
-    merge_deferred,
-    partitions_of,
-    with_stored_partition_values,
-)
+from weirline.sinks.writes import FILE_NAME, files_of, partitions_of, with_stored_partition_values
 from weirline.storage import materialize
 
 
@@ -32,12 +26,11 @@ def remove_duplicates(
 
     Returns the keys and partitions that had several rows, with their number of ``copies``.
     """
-    merge_deferred(table)
     state = table.state()
     match_on = tuple(dict.fromkeys((*keys, *state.partition_columns)))
     copies = table.read().groupBy(*map(column, match_on)).agg(F.count("*").alias("copies"))
     repeated = materialize(copies.where("copies > 1"), "duplicates")
-    removed = state.settled(partitions_of(state, repeated))
+    removed = table.files(partitions_of(state, repeated))
     if removed:
         kept = latest_per_key(table.scan(state, removed), match_on, order)
         written = table.store(state, rebalanced(labelled(kept, "copy"), state))
@@ -52,10 +45,9 @@ def move_misplaced_rows(table: Table, partition_column: str, right_value: Column
     So that the repair can be checked and undone, a moved row gets ``moved`` set to true and its
     former value in the column ``old_<partition_column>``.
     """
-    merge_deferred(table)
     state, stored_value = table.state(), column(partition_column)
     misplaced = ~stored_value.eqNullSafe(right_value)
-    removed = chunks_of(state, table.scan(state, state.chunks, WRITE_TAG).where(misplaced))
+    removed = files_of(table, state, table.scan(state, table.files(), FILE_NAME).where(misplaced))
     if not removed:
         return
     trail = {"moved": F.lit(True), f"old_{partition_column}": stored_value}
@@ -72,7 +64,6 @@ def move_misplaced_rows(table: Table, partition_column: str, right_value: Column
 
 def fold_renamed_column(table: Table, old: str, new: str) -> None:
     """After a source renamed a column: fill the nulls of ``new`` from ``old``, and drop ``old``."""
-    merge_deferred(table)
     before = table.state()
     if before is None or old not in before.schema.names:
         return
@@ -80,8 +71,8 @@ def fold_renamed_column(table: Table, old: str, new: str) -> None:
         raise ValueError("a partition column cannot be folded")
     others = StructType([field for field in before.schema if field.name != old])
     schema = evolve(others, StructType([StructField(new, before.schema[old].dataType)]))
-    tagged = table.scan(before, before.chunks, WRITE_TAG)
-    removed = chunks_of(before, tagged.where(column(old).isNotNull()))
+    stored = table.scan(before, table.files(), FILE_NAME)
+    removed = files_of(table, before, stored.where(column(old).isNotNull()))
     rows = conform(table.scan(before, removed), StructType([*schema, before.schema[old]]))
     filled = column(new).isNull() & column(old).isNotNull()
     rows = rows.withColumns(

@@ -1,4 +1,4 @@
-"""What a table's history records: its schema, and which of its data folders are in use."""
+"""What a table's history records about each write."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from typing import Any, NamedTuple
 from pyspark.sql.types import StructType
 
 from weirline.functions.names import quote
-from weirline.operators.merge import MergeRule
 
 # The folder level above the partitions, which tells the writes apart.
 WRITE_TAG = "write_tag"
@@ -27,86 +26,77 @@ class Batch(NamedTuple):
     source_rows: int | None = None
 
 
-class Chunk(NamedTuple):
-    """The files that the write ``tag`` put into one partition."""
+class DataFile(NamedTuple):
+    """A Parquet file, by its ``path`` within the table's data folder."""
 
-    folder: str
-    tag: str
+    path: str
     partition: Partition
-    files: int
     size: int
-    deferred: bool = False
     compacted: bool = False
 
+    @property
+    def tag(self) -> str:
+        return self.path.partition("/")[0].removeprefix(f"{WRITE_TAG}=")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 @dataclass(frozen=True)
 class TableState:
-    """What a table consists of after a write. Its chunks are in the order of the writes.
+    """A table after a write. Its rows are those of the files that its ``file_lists`` name.
 
-    No two rows are equal in ``unique_on``, if that names columns. Deferred chunks hold changes
-    with the columns ``deferred_columns`` that are not merged in yet; reads apply them by
-    ``deferred_rule``, and ``merged_rows`` does not count them.
+    No two rows are equal in ``unique_on``, if that names columns.
     """
 
     schema: StructType
     partition_columns: tuple[str, ...]
     version: int = -1
-    chunks: tuple[Chunk, ...] = ()
-    merged_rows: int = 0
+    operation: str | None = None
+    file_lists: tuple[str, ...] = ()
+    rows: int = 0
     unique_on: tuple[str, ...] = ()
     last_applied: Mapping[str, int] = field(default_factory=dict)
-    deferred_rule: MergeRule | None = None
-    deferred_columns: tuple[str, ...] = ()
-
-    @property
-    def deferred(self) -> list[Chunk]:
-        return [chunk for chunk in self.chunks if chunk.deferred]
-
-    def settled(self, partitions: Iterable[Partition] | None = None) -> list[Chunk]:
-        """The chunks of ordinary rows, in some partitions or in all."""
-        wanted = None if partitions is None else set(partitions)
-        chunks = (chunk for chunk in self.chunks if not chunk.deferred)
-        return [chunk for chunk in chunks if wanted is None or chunk.partition in wanted]
-
-    @property
-    def changes_stay_put(self) -> bool:
-        """Whether a deferred change can only affect rows of its own partition."""
-        return self.deferred_rule.stays_within(self.partition_columns)
-
-    def reached_by(self, changes: Iterable[Chunk]) -> list[Chunk]:
-        """The chunks of ordinary rows that some chunks of changes could affect."""
-        partitions = (chunk.partition for chunk in changes)
-        return self.settled(partitions if self.changes_stay_put else None)
 
     @property
     def partition_sql(self) -> str:
-        """An expression for a row's partition, in the form that chunks record it."""
+        """An expression for a row's partition, in the form that file lists record it."""
         values = ", ".join(f"string({quote(name)})" for name in self.partition_columns)
         return f"CAST(array({values}) AS array<string>)"
 
     def to_json(self) -> dict[str, Any]:
-        return {**vars(self), "schema": self.schema.jsonValue()}
+        return {
+            "table_version": self.version,
+            "operation": self.operation,
+            "table_rows": self.rows,
+            "schema": self.schema.jsonValue(),
+            "partition_columns": self.partition_columns,
+            "file_lists": self.file_lists,
+            "unique_on": self.unique_on,
+            "last_applied": self.last_applied,
+        }
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> TableState:
-        values = {name: _lists_as_tuples(value) for name, value in saved.items()}
-        values["schema"] = StructType.fromJson(saved["schema"])
-        values["chunks"] = tuple(Chunk(*chunk) for chunk in values["chunks"])
-        if values["deferred_rule"] is not None:
-            values["deferred_rule"] = MergeRule(*values["deferred_rule"])
-        return cls(**values)
-
-
-def by_partition(chunks: Iterable[Chunk]) -> dict[Partition, list[Chunk]]:
+        return cls(
+            StructType.fromJson(saved["schema"]),
+            tuple(saved["partition_columns"]),
+            saved["table_version"],
+            saved["operation"],
+            tuple(saved["file_lists"]),
+            saved["table_rows"],
+            tuple(saved["unique_on"]),
+            saved["last_applied"],
+        )
+
+
+def by_partition(files: Iterable[DataFile]) -> dict[Partition, list[DataFile]]:
     grouped = defaultdict(list)
-    for chunk in chunks:
-        grouped[chunk.partition].append(chunk)
+    for file in files:
+        grouped[file.partition].append(file)
     return grouped
 
 
-def total_size(chunks: Iterable[Chunk]) -> int:
-    return sum(chunk.size for chunk in chunks)
-
-
-def _lists_as_tuples(value: Any) -> Any:
-    return tuple(map(_lists_as_tuples, value)) if isinstance(value, list) else value
+def total_size(files: Iterable[DataFile]) -> int:
+    return sum(file.size for file in files)

@@ -1,59 +1,53 @@
-"""A target table: partitioned Parquet, plus a history that names the folders in use.
+"""A target table: partitioned Parquet, a plain list of the files in use, and a record per write.
 
     <table>/data/write_tag=8d41c07e3fa91c2e/dt=2025-10-22/part-....parquet
-    <table>/_history/00000007.json
+    <table>/_files/8d41c07e3fa91c2e.json     one line per data file
+    <table>/_history/00000007.json           row counts, columns, and the lists in force
 
 Overwriting Parquet partitions in place can lose rows in a crash. So each write is an ordinary
-partitioned write to a new folder, and takes effect only when its one history file appears. A
-half-finished write is never read, and no file in use is ever changed or removed. One job at a
-time may write to a table.
+partitioned write to a new folder, and takes effect only when its record appears. The listed files
+hold exactly the table's rows, so any Parquet reader can read them. One job at a time may write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from weirline.functions.names import quote
-from weirline.operators.joins import join_on
+from weirline.operators.joins import small_table
 from weirline.operators.merge import ACTION, IS_DELETE, surviving
-from weirline.session import default_settings, no_rows
-from weirline.sinks.deferred import merged
-from weirline.sinks.state import WRITE_TAG, Batch, Chunk, Partition, TableState
-from weirline.storage import Folder, FreshFolder, count_input_files, escape_glob
+from weirline.session import no_rows
+from weirline.sinks.state import WRITE_TAG, Batch, DataFile, Partition, TableState, by_partition
+from weirline.storage import Folder, FreshFolder, escape_glob
 
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Most history files list only the chunks that their write added; every so many list them all.
-FULL_ENTRY_EVERY = 50
+# An append lists only its own files, until a table has this many lists.
+MAX_FILE_LISTS = 64
 
 HISTORY_SCHEMA = (
     "table_version bigint, committed_at timestamp, operation string, batch_no bigint,"
     " source_rows bigint, rows_inserted bigint, rows_updated bigint, rows_deleted bigint,"
-    " rows_copied bigint, rows_deferred bigint, table_rows bigint,"
-    " added array<string>, removed array<string>"
+    " rows_copied bigint, table_rows bigint, files_added bigint, files_removed bigint,"
+    " file_lists array<string>"
 )
 _ROW_METRICS = {
     "insert": "rows_inserted",
     "update": "rows_updated",
     "delete": "rows_deleted",
     "copy": "rows_copied",
-    "defer": "rows_deferred",
 }
-# A write's cost is per file as much as per byte. So small partitions are not heaped on one task,
-# and large ones are cut into pieces that still make sizeable files once compressed.
-_REBALANCE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class DamagedTable(RuntimeError):
@@ -61,45 +55,55 @@ class DamagedTable(RuntimeError):
 
 
 class Written(NamedTuple):
-    """Chunks that are stored but not yet in use, and their number of rows for each ``ACTION``."""
+    """Files that are stored but not yet in use, and their number of rows for each ``ACTION``."""
 
     home: FreshFolder
-    chunks: list[Chunk]
+    files: list[DataFile]
     counts: Mapping[str, int]
 
-    def flagged(self, **flags: bool) -> Written:
-        """The same chunks, marked as ``deferred`` or ``compacted``."""
-        return self._replace(chunks=[chunk._replace(**flags) for chunk in self.chunks])
-
     def counting(self, **counts: int) -> Written:
         return self._replace(counts={**self.counts, **counts})
 
 
 class Table:
-    """The table at a path. It need not exist yet; the first write creates it."""
+    """The table at a path. It need not exist yet; the first write creates it.
+
+    ``own_writes`` holds what this very object has stored, by tag. Only that is ever removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.data_path = self.folder.path("data")
+        self.own_writes: dict[str, Written] = {}
         self._known: TableState | None = None
+        self._lists: dict[str, list[DataFile]] = {}
+
+    @cached_property
+    def inbox(self) -> Table:
+        """The table in which batches of changes wait to be merged. Readers never look there."""
+        return Table(self.spark, self.folder.path("_inbox"))
 
     def state(self) -> TableState | None:
         """The state after the last finished write, or None if there has been none."""
         known = self._known
-        if known is None or self.folder.exists(_entry_name(known.version + 1)):
-            self._known = known = self._read_state()
+        seen = version = known.version if known else -1
+        step = 1
+        while step:
+            if self.folder.exists(_record_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > seen:
+            self._known = known = TableState.from_json(self.folder.read_json(_record_name(version)))
         return known
 
     def exists(self) -> bool:
         return self.state() is not None
 
     def count(self) -> int:
-        """The number of rows, which the history knows unless changes are deferred."""
         state = self.state()
-        if state is None:
-            return 0
-        return self.read().count() if state.deferred else state.merged_rows
+        return state.rows if state else 0
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether this batch of a stream, or a later one, is in the table already."""
@@ -108,69 +112,73 @@ class Table:
             return False
         return batch.sequence <= state.last_applied[batch.stream_id]
 
-    def read(self, columns: str | StructType | None = None) -> DataFrame:
-        """The table's rows as of now; later writes do not change the returned DataFrame.
+    def files(self, partitions: Collection[Partition] | None = None) -> list[DataFile]:
+        """The files in use, in some partitions or in all, in the order of their writes."""
+        state, known = self.state(), self._lists
+        names = state.file_lists if state else ()
+        self._lists = lists = {name: known.get(name) or self._read_list(name) for name in names}
+        listed = (file for files in lists.values() for file in files)
+        return [file for file in listed if partitions is None or file.partition in partitions]
+
+    def partitions(self) -> DataFrame:
+        """Each partition's columns, with its number of ``files`` and their ``size_bytes``."""
+        state = self.state()
+        usage = [
+            (partition, len(files), sum(file.size for file in files))
+            for partition, files in by_partition(self.files()).items()
+        ]
+        values = [
+            F.get("parts", index).cast(state.schema[name].dataType).alias(name)
+            for index, name in enumerate(state.partition_columns)
+        ]
+        usage = small_table(self.spark, usage, "parts array<string>, files long, size_bytes long")
+        return usage.select(*values, "files", "size_bytes")
+
+    def read(
+        self, columns: str | StructType | None = None, partitions: Column | str | None = None
+    ) -> DataFrame:
+        """The table's rows as of now, in a plain scan; later writes do not change them.
 
         With a schema in ``columns`` the result has exactly that schema: columns that the table
-        never got are null, and a table that was never written reads as empty.
+        never got are null, and a table that was never written reads as empty. ``partitions`` is
+        a condition on the partition columns; storage is not even asked about other files.
         """
         state = self.state()
         if columns is not None:
             schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-            rows = no_rows(self.spark, schema) if state is None else self.read()
+            rows = self.read(None, partitions) if state else no_rows(self.spark, schema)
             return rows.to(schema.toNullable())
         if state is None:
             raise FileNotFoundError(f"no table at {self.folder.uri}")
-        if not state.deferred:
-            return self.scan(state, state.chunks)
-        reached = state.reached_by(state.deferred)
-        changed = surviving(merged(self.scan, state, reached, state.deferred))
-        return changed.unionByName(self.scan(state, set(state.settled()) - set(reached)))
-
-    def lookup(self, keys: DataFrame, columns: StructType) -> DataFrame:
-        """Like ``read``, but only the rows that equal a row of ``keys`` in its columns.
-
-        Other rows are dropped before deferred changes are applied wherever that is sound, so
-        looking up a small batch does not shuffle the table.
-        """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return join_on(rows, keys.distinct(), keys.columns, "left_semi")
-
-        def scan_wanted(state: TableState, chunks: Iterable[Chunk], *extra: str) -> DataFrame:
-            return wanted(self.scan(state, chunks, *extra))
-
-        state = self.state()
-        if not (state and state.deferred and state.deferred_rule.stays_within(keys.columns)):
-            return wanted(self.read(columns))
-        rows = merged(scan_wanted, state, state.settled(), state.deferred)
-        return surviving(rows).to(columns.toNullable())
+        if partitions is None:
+            return self.scan(state, self.files())
+        chosen = self.partitions().where(partitions).selectExpr(state.partition_sql).collect()
+        return self.scan(state, self.files({tuple(row[0]) for row in chosen}))
 
     def history(self) -> DataFrame:
-        """One row per write: its version, time and operation, and what it did to rows and folders.
-
-        A deferred merge counts ``rows_deferred``; the write that later merges those changes in
-        counts their effect. In between, ``table_rows`` is null.
-        """
+        """One row per write: its version, time and operation, and what it did to rows and files."""
         if not self.exists():
             return self.read(HISTORY_SCHEMA)
-        entries = escape_glob(self.folder.path("_history")) + "/*.json"
-        return self.spark.read.schema(HISTORY_SCHEMA).json(entries)
+        records = escape_glob(self.folder.path("_history"))
+        return self.spark.read.schema(HISTORY_SCHEMA).json(records)
 
-    def scan(self, state: TableState, chunks: Iterable[Chunk], *extra: str) -> DataFrame:
-        """The rows in ``chunks``. ``extra`` can use ``WRITE_TAG``, ``IS_DELETE`` and ``_metadata``.
+    def scan(self, state: TableState, files: Iterable[DataFile], *extra: str) -> DataFrame:
+        """The rows in ``files``. ``extra`` can use ``WRITE_TAG``, ``IS_DELETE`` and ``_metadata``.
 
         The declared schema fills in and widens what older files lack, and keeps a text partition
         value from being taken for a date or a number.
         """
         hidden = [StructField(IS_DELETE, BooleanType()), StructField(WRITE_TAG, StringType())]
         schema = StructType(state.schema.fields + hidden)
-        chunks = list(chunks)
-        rows = self._open(chunks, schema) if chunks else no_rows(self.spark, schema)
+        paths = [escape_glob(f"{self.data_path}/{file.path}") for file in files]
+        if paths:
+            rows = self._open(paths, schema)
+        else:
+            rows = no_rows(self.spark, schema).selectExpr("*", "struct('' AS file_name) _metadata")
         return rows.selectExpr(*map(quote, state.schema.names), *extra)
 
     def store(self, state: TableState, rows: DataFrame) -> Written:
-        """Write rows, each labelled with its ``ACTION``, as chunks that are not yet in use.
+        """Write rows, each labelled with its ``ACTION``, as files that are not yet in use.
 
         Several threads may store at once. The rows are counted in the last stage, where Spark
         counts a retried task only once.
@@ -178,94 +186,79 @@ class Table:
         home, seen = FreshFolder(self.spark, self.data_path, f"{WRITE_TAG}="), Observation()
         counts = [F.expr(f"count_if({ACTION} = '{kind}') AS `{kind}`") for kind in _ROW_METRICS]
         writer = surviving(rows.observe(seen, *counts)).write
-        writer = writer.option("mapreduce.output.basename", f"part-{home.tag}")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        settings = _REBALANCE_SETTINGS if state.partition_columns else {}
-        with default_settings(rows.sparkSession, settings):
-            writer.parquet(home.uri, "append", list(state.partition_columns))
+        writer.parquet(home.uri, "append", list(state.partition_columns))
         counted = seen.get
         if sum(counted.values()) == counted["delete"]:
             home.discard()
             return Written(home, [], counted)
-        return Written(home, self._chunks_in(home, len(state.partition_columns)), counted)
+        sizes = home.sizes("*=*/" * len(state.partition_columns) + "part-*").items()
+        files = [DataFile(f"{home.name}/{name}", _partition_of(name), size) for name, size in sizes]
+        self.own_writes[home.tag] = written = Written(home, files, counted)
+        return written
 
     def commit(
         self,
         state: TableState,
         operation: str,
-        written: Written,
-        removed: Iterable[Chunk] = (),
+        written: Written | None,
+        removed: Iterable[DataFile] = (),
         batch: Batch = Batch(),
     ) -> None:
-        """Put ``written`` in use in place of ``removed``, as the write that follows ``state``."""
-        removed, counts = set(removed), written.counts
+        """Put ``written`` in use in place of ``removed``, as the write that follows ``state``.
+
+        With None for ``written``, the table is emptied.
+        """
+        added, removed = written.files if written else [], set(removed)
+        counts = written.counts if written else Counter(delete=state.rows)
+        lists, listed = state.file_lists if written else (), added
+        if lists and (removed or len(lists) >= MAX_FILE_LISTS):
+            lists, listed = (), [file for file in self.files() if file not in removed] + added
+        if listed:
+            lists += (f"_files/{written.home.tag}.json",)
+            self.folder.write_json_lines(lists[-1], (file._asdict() for file in listed))
         applied = {batch.stream_id: batch.sequence} if batch.stream_id else {}
         after = replace(
             state,
             version=state.version + 1,
-            chunks=(*(chunk for chunk in state.chunks if chunk not in removed), *written.chunks),
-            merged_rows=state.merged_rows + counts["insert"] - counts["delete"],
+            operation=operation,
+            file_lists=lists,
+            rows=state.rows + counts["insert"] - counts["delete"],
             last_applied={**state.last_applied, **applied},
         )
-        listed = written.chunks if after.version % FULL_ENTRY_EVERY else after.chunks
-        entry = {
-            "table_version": after.version,
+        record = {
             "committed_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
-            "operation": operation,
             "batch_no": batch.batch_no,
             "source_rows": batch.source_rows,
             **{name: counts[kind] for kind, name in _ROW_METRICS.items()},
-            "table_rows": None if after.deferred else after.merged_rows,
-            "added": [chunk.folder for chunk in written.chunks],
-            "removed": [chunk.folder for chunk in removed],
-            "state": replace(after, chunks=tuple(listed)).to_json(),
+            "files_added": len(added),
+            "files_removed": len(removed),
         }
-        self.folder.write_json(_entry_name(after.version), entry)
+        self.folder.write_json(_record_name(after.version), after.to_json() | record)
         self._known = after
 
-    def _open(self, chunks: list[Chunk], schema: StructType) -> DataFrame:
-        root = escape_glob(self.data_path)
-        own_files = [f"{root}/{_own_files(chunk.folder, chunk.tag)}" for chunk in chunks]
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
-            rows = self.spark.read.load(own_files, "parquet", schema, basePath=self.data_path)
-        found, written = count_input_files(rows), sum(chunk.files for chunk in chunks)
-        if found < written:
-            raise DamagedTable(f"{self.folder.uri} has lost {written - found} of its data files")
-        return rows
-
-    def _read_state(self) -> TableState | None:
-        last = self.folder.count("_history/*.json") - 1
-        if last < 0:
-            return None
-        chunks: dict[str, Chunk] = {}
-        for version in range(last - last % FULL_ENTRY_EVERY, last + 1):
-            entry = self.folder.read_json(_entry_name(version))
-            state = TableState.from_json(entry["state"])
-            for folder in entry["removed"]:
-                chunks.pop(folder, None)
-            chunks.update((chunk.folder, chunk) for chunk in state.chunks)
-        return replace(state, chunks=tuple(chunks.values()))
-
-    def _chunks_in(self, home: FreshFolder, levels: int) -> list[Chunk]:
-        chunks = []
-        for name in self.folder.names(f"data/{home.name}" + "/*=*" * levels):
-            folder = name.removeprefix("data/")
-            files = self.folder.count(f"data/{_own_files(folder, home.tag)}")
-            size = self.folder.size(name)
-            chunks.append(Chunk(folder, home.tag, _partition_of(folder), files, size))
-        return chunks
-
-
-def _own_files(folder: str, tag: str) -> str:
-    """A pattern for a chunk's files. What others put into its folder does not bear the tag."""
-    return f"{escape_glob(folder)}/part-{tag}-*"
-
-
-def _entry_name(version: int) -> str:
+    def discard(self, tag: str) -> None:
+        """Remove the folder of a write that is not in use, if this object made it."""
+        if written := self.own_writes.pop(tag, None):
+            written.home.discard()
+
+    def _open(self, paths: list[str], schema: StructType) -> DataFrame:
+        try:
+            return self.spark.read.load(paths, "parquet", schema, basePath=self.data_path)
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise DamagedTable(f"{self.folder.uri} has lost a data file") from failure
+
+    def _read_list(self, name: str) -> list[DataFile]:
+        lines = self.folder.read_json_lines(name)
+        return [DataFile(**line | {"partition": tuple(line["partition"])}) for line in lines]
+
+
+def _record_name(version: int) -> str:
     return f"_history/{version:08d}.json"
 
 
-def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+def _partition_of(name: str) -> Partition:
+    values = (level.partition("=")[2] for level in name.split("/")[:-1])
     return tuple(None if value == NULL_PARTITION else unquote(value) for value in values)

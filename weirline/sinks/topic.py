@@ -13,7 +13,7 @@ from weirline.functions.framing import header
 from weirline.functions.names import column
 from weirline.operators.joins import broadcast_if_small, join_on
 from weirline.operators.ordering import row_numbers
-from weirline.session import default_settings
+from weirline.session import in_session, with_defaults
 from weirline.sinks.table import Table
 from weirline.sinks.writes import append
 from weirline.sources.log import message_key, read_log
@@ -52,8 +52,7 @@ def publish(
         "_value",
         "_rejected",
     )
-    with default_settings(spark, _COMPILABLE_METHODS):
-        encoded = materialize(encoded, "publish")
+    encoded = in_session(spark, materialize(with_defaults(encoded, _COMPILABLE_METHODS), "publish"))
     rejected = encoded.where("_value IS NULL").select("_rejected.*")
     if not rejected.isEmpty():
         append(rejects, rejected)

@@ -15,12 +15,13 @@ from weirline.concurrency import work_ahead
 from weirline.functions.names import column
 from weirline.operators.dedup import latest_per_key
 from weirline.operators.json_columns import infer_struct, parse_struct
-from weirline.operators.merge import IS_DELETE, MergeRule, net_changes
+from weirline.operators.merge import IS_DELETE, net_changes
 from weirline.operators.transforms import BUILT_IN, add_partition_column, load_transform
 from weirline.settings import PARTITION_TRANSFORM, InvalidSettings, TableSettings
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writes import commit_append, commit_upsert, stage, with_stored_partition_values
+from weirline.sinks.upserts import commit_upsert, merge_inbox, merge_rule
+from weirline.sinks.writes import Staged, commit_append, fitted, stage, with_stored_partition_values
 from weirline.sources.log import LOG_ORDER, POSITION_COLUMNS
 
 DEFAULT_BATCHES_IN_FLIGHT = 8
@@ -44,12 +45,8 @@ class TableWriter:
             if add_partition_column not in self._steps:
                 self._steps.append(add_partition_column)
         self._step_settings = MappingProxyType(shared)
-        scope = settings.partition_columns if settings.match_partitions else ()
-        self.rule = MergeRule(
-            match_on=tuple(dict.fromkeys((*settings.primary_keys, *scope))),
-            delete_on=settings.primary_keys if settings.apply_deletes else (),
-            newer_by=(settings.newer_by,) if settings.newer_by else (),
-        )
+        self.rule = merge_rule(settings)
+        self._collected: list[Batch] = []
 
     @property
     def batches_in_flight(self) -> int:
@@ -75,21 +72,35 @@ class TableWriter:
         """
         commit = self.prepare(rows, batch, deletes=deletes)
         commit()
+        self.flush()
 
     def prepare(
         self, rows: DataFrame, batch: Batch = Batch(), *, deletes: DataFrame | None = None
     ) -> Callable[[], None]:
-        """Do the part of ``write`` that leaves the table as it is, and return the rest to call."""
-        settings = self.settings
-        if self.table.has_applied(batch):
+        """Do the part of ``write`` that leaves the table as it is, and return the commit to call.
+
+        If the settings merge several batches at once, the last commit needs a ``flush`` after it.
+        """
+        settings, table = self.settings, self.table
+        if table.has_applied(batch) or table.inbox.has_applied(batch):
             return lambda: None
+        layout = settings.partition_columns, settings.evolve_schema
         rows = with_stored_partition_values(self.transform(rows), settings.partition_columns)
         rows = self._deduplicate(rows, deletes).drop(*_POSITION_ORDER)
-        staged = stage(self.table, rows, settings.partition_columns, settings.evolve_schema)
         if settings.write_mode == "append":
-            return partial(commit_append, self.table, staged, batch)
-        defer = settings.defer_merges
-        return partial(commit_upsert, self.table, staged, self.rule, batch, defer=defer)
+            return partial(commit_append, table, stage(table, rows, *layout), batch)
+        if settings.merge_every_batches == 1 or not table.exists():
+            return partial(self._merge_now, stage(table, rows, *layout), batch)
+        _, rows = fitted(table, rows, *layout)
+        return partial(self._collect, stage(table.inbox, rows, settings.partition_columns), batch)
+
+    def flush(self) -> None:
+        """Merge the batches that wait in the table's inbox, also those of a run that crashed."""
+        if self.settings.write_mode == "upsert":
+            last = self._collected[-1] if self._collected else Batch()
+            source_rows = sum(batch.source_rows or 0 for batch in self._collected) or None
+            self._collected = []
+            merge_inbox(self.table, self.rule, last._replace(source_rows=source_rows))
 
     def write_unless_empty(self, rows: DataFrame, batch: Batch = Batch()) -> None:
         """Like ``write``, but an empty batch runs no transform and leaves no table or version."""
@@ -110,6 +121,7 @@ class TableWriter:
         with closing(commits):
             for commit in commits:
                 commit()
+        self.flush()
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Apply the JSON modes, then the transforms in their order."""
@@ -117,7 +129,7 @@ class TableWriter:
             if mode == "struct":
                 rows = self._parse_inferred(rows, name)
             elif mode != "string":
-                rows = parse_struct(rows, name, StructType.fromDDL(mode))
+                rows = parse_struct(rows, name, StructType.fromDDL(mode), repeated_keys=True)
         for step in self._steps:
             rows = step(rows, self._step_settings)
         return rows
@@ -138,6 +150,22 @@ class TableWriter:
         if missing:
             raise InvalidSettings([f"no column named {name}" for name in sorted(missing)])
 
+    def _merge_now(self, staged: Staged, batch: Batch) -> None:
+        self.flush()
+        commit_upsert(self.table, staged, self.rule, batch)
+
+    def _collect(self, staged: Staged, batch: Batch) -> None:
+        inbox = self.table.inbox
+        if not staged.written.files:
+            return
+        # A match keeps the columns that its change lacks, so only batches alike can wait together.
+        if not self._collected or set(inbox.state().schema.names) != set(staged.schema.names):
+            self.flush()
+        commit_append(inbox, staged, batch)
+        self._collected.append(batch)
+        if len(self._collected) == self.settings.merge_every_batches:
+            self.flush()
+
     def _deduplicate(self, rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
         is_append = self.settings.write_mode == "append"
         keys = self.settings.primary_keys if is_append else self.rule.match_on
@@ -159,7 +187,8 @@ class TableWriter:
         # These batches go one at a time and often come from a single file, while parsing them
         # costs far more than dealing them out to all cores does.
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        state, misfits = self.table.state(), f"{name}_misfit"
+        newest = self.table.inbox if self.table.inbox.count() else self.table
+        state, misfits = newest.state(), f"{name}_misfit"
         struct = state.schema[name].dataType if state and name in state.schema.names else None
         if struct is None or self.settings.evolve_schema:
             struct = infer_struct(rows, name, struct)

@@ -1,7 +1,7 @@
-"""The ways rows get into a table: append, merge now, merge later, and replace.
+"""The ways rows get into a table without a merge: append and replace.
 
-An append or upsert has two halves. ``stage`` does the heavy work of storing the batch, and does
-not depend on the batches before it. The commit then makes it part of the table.
+An append has two halves. ``stage`` does the heavy work of storing the batch, and does not depend
+on the batches before it. The commit then makes it part of the table.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from weirline.functions.names import quote
 from weirline.operators.evolution import conform, evolve
 from weirline.operators.joins import join_on
-from weirline.operators.merge import IS_DELETE, MergeRule, labelled
-from weirline.sinks.deferred import merged
+from weirline.operators.merge import IS_DELETE, labelled
 from weirline.sinks.layout import rebalanced
-from weirline.sinks.state import WRITE_TAG, Batch, Chunk, Partition, TableState, total_size
+from weirline.sinks.state import WRITE_TAG, Batch, DataFile, Partition, TableState
 from weirline.sinks.table import NULL_PARTITION, Table, Written
 
-# Above this many bytes to rewrite, it pays to read the keys first and spare unmatched chunks.
-PROBE_ABOVE_BYTES = 1 << 30
+# What to ask of ``Table.scan`` so that ``files_of`` can tell where rows lie.
+FILE_NAME = "_metadata.file_name AS _weirline_file_name"
 
 
 class Staged(NamedTuple):
@@ -44,100 +43,42 @@ def append(
         commit_append(table, stage(table, rows, partition_columns), batch)
 
 
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    rule: MergeRule,
-    partition_columns: Sequence[str] = (),
-    *,
-    defer: bool = False,
-    batch: Batch = Batch(),
-) -> None:
-    """Apply net changes (see ``net_changes``) to the table, creating it on the first load."""
-    if not table.has_applied(batch):
-        commit_upsert(table, stage(table, changes, partition_columns), rule, batch, defer=defer)
-
-
 def stage(
     table: Table, rows: DataFrame, partition_columns: Sequence[str] = (), evolve_schema: bool = True
 ) -> Staged:
     """Store a batch beside the table's rows. Columns that cannot fit are refused before that."""
-    state, rows = _fit(table, rows, partition_columns, evolve_schema)
+    state, rows = fitted(table, rows, partition_columns, evolve_schema)
     written = table.store(state, rebalanced(labelled(rows, "insert"), state))
-    return Staged(written, rows.schema, state.partition_columns, evolve_schema)
+    return Staged(written, rows.drop(IS_DELETE).schema, state.partition_columns, evolve_schema)
 
 
 def commit_append(table: Table, staged: Staged, batch: Batch = Batch()) -> None:
     """Add a staged batch to the table's rows, unless the table has that batch already."""
     if table.has_applied(batch):
-        staged.written.home.discard()
+        table.discard(staged.written.home.tag)
         return
-    merge_deferred(table)
-    state = _state_taking(table, staged.schema, staged.partition_columns, staged.evolve_schema)
-    if staged.written.chunks or state != table.state():
+    state = state_taking(table, staged.schema, staged.partition_columns, staged.evolve_schema)
+    if staged.written.files or state != table.state():
         table.commit(replace(state, unique_on=()), "WRITE", staged.written, batch=batch)
 
 
-def commit_upsert(
-    table: Table, staged: Staged, rule: MergeRule, batch: Batch = Batch(), *, defer: bool = False
+def overwrite(
+    table: Table, rows: DataFrame, operation: str = "REPLACE", *, batch: Batch = Batch()
 ) -> None:
-    """Apply staged net changes to the table, unless the table has that batch already.
-
-    A merge rewrites the partitions it reaches, which is ruinous when thousands of small batches
-    reach the same large partitions. With ``defer`` the changes are only put in use beside them:
-    readers see them at once, and ``merge_deferred`` later rewrites each partition a single time.
-    """
-    written, columns = staged.written, tuple(staged.schema.names)
-    before = table.state()
-    if table.has_applied(batch) or (before and not written.chunks):
-        written.home.discard()
-        return
-    # Changes can only wait together if they share their rule and their columns.
-    is_alike = before and (rule, columns) == (before.deferred_rule, before.deferred_columns)
-    if not (defer and is_alike):
-        merge_deferred(table)
-    state = _state_taking(table, staged.schema, staged.partition_columns, staged.evolve_schema)
-    stays_unique = before is None or state.unique_on == rule.match_on
-    state = replace(
-        state,
-        unique_on=rule.match_on if stays_unique else (),
-        deferred_rule=rule,
-        deferred_columns=columns,
-    )
-    operation = "MERGE" if before else "WRITE"
-    if before is None and not (rule.delete_on and written.chunks):
-        table.commit(state, operation, written, batch=batch)
-    elif defer:
-        waiting = written.flagged(deferred=True).counting(insert=0, defer=written.counts["insert"])
-        table.commit(state, operation, waiting, batch=batch)
-    else:
-        table.commit(state, operation, *_merge(table, state, written.chunks), batch)
-        written.home.discard()
-
-
-def merge_deferred(table: Table, partitions: Collection[Partition] | None = None) -> None:
-    """Merge deferred changes into the stored rows, in all partitions or in the given ones.
-
-    Changes that can reach beyond their own partition are always merged all together.
-    """
-    state = table.state()
-    if state is None or not state.deferred:
-        return
-    changes = state.deferred
-    if partitions is not None and state.changes_stay_put:
-        changes = [chunk for chunk in changes if chunk.partition in partitions]
-    if changes:
-        written, replaced = _merge(table, state, changes)
-        table.commit(state, "MERGE", written, [*replaced, *changes])
-
-
-def overwrite(table: Table, rows: DataFrame, *, batch: Batch = Batch()) -> None:
     """Make an unpartitioned table, such as a small summary, hold exactly ``rows``."""
     if table.has_applied(batch):
         return
-    state, rows = _fit(table, rows, (), evolve_schema=True)
-    written = table.store(state, labelled(rows, "insert")).counting(delete=state.merged_rows)
-    table.commit(replace(state, unique_on=()), "REPLACE", written, state.chunks, batch)
+    state, rows = fitted(table, rows, (), evolve_schema=True)
+    written = table.store(state, labelled(rows, "insert")).counting(delete=state.rows)
+    table.commit(replace(state, unique_on=()), operation, written, table.files(), batch)
+
+
+def clear(table: Table) -> None:
+    """Empty a working table of its rows and columns. It still knows which batches it has had."""
+    files = table.files()
+    table.commit(replace(table.state(), schema=StructType()), "CLEAR", None, files)
+    for tag in {file.tag for file in files}:
+        table.discard(tag)
 
 
 def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
@@ -145,13 +86,12 @@ def replace_partitions(table: Table, rows: DataFrame, partitions: Collection[Par
 
     Rows of other partitions are ignored, and the files of other partitions stay as they are.
     """
-    merge_deferred(table)
-    state, rows = _fit(table, rows, table.state().partition_columns, evolve_schema=True)
+    state, rows = fitted(table, rows, table.state().partition_columns, evolve_schema=True)
     named = [F.array(*(F.lit(value).cast("string") for value in values)) for values in partitions]
     rows = rows.where(F.expr(state.partition_sql).isin(named))
-    removed = state.settled(partitions)
+    removed = table.files(partitions)
     written = table.store(state, rebalanced(labelled(rows, "insert"), state))
-    if written.chunks or removed:
+    if written.files or removed:
         written = written.counting(delete=table.scan(state, removed).count())
         table.commit(replace(state, unique_on=()), "REPLACE", written, removed)
 
@@ -161,7 +101,7 @@ def not_stored(table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFr
     distinct, state = rows.dropDuplicates(list(identity)), table.state()
     if state is None:
         return distinct
-    stored = table.scan(state, state.settled(partitions_of(state, rows)))
+    stored = table.scan(state, table.files(partitions_of(state, rows)))
     return join_on(distinct, stored.select(*identity), identity, "left_anti")
 
 
@@ -170,11 +110,11 @@ def partitions_of(state: TableState, rows: DataFrame) -> set[Partition]:
     return {tuple(row[0]) for row in rows.selectExpr(state.partition_sql).distinct().collect()}
 
 
-def chunks_of(state: TableState, tagged_rows: DataFrame) -> list[Chunk]:
-    """The chunks that hold some rows of a scan that included ``WRITE_TAG``."""
-    places = tagged_rows.selectExpr(state.partition_sql, WRITE_TAG).distinct().collect()
-    wanted = {(tuple(partition), tag) for partition, tag in places}
-    return [chunk for chunk in state.chunks if (chunk.partition, chunk.tag) in wanted]
+def files_of(table: Table, state: TableState, rows: DataFrame) -> list[DataFile]:
+    """The files that hold some rows of a scan that included ``FILE_NAME``."""
+    places = rows.selectExpr(state.partition_sql, FILE_NAME.split()[-1]).distinct().collect()
+    wanted = {(tuple(partition), name) for partition, name in places}
+    return [file for file in table.files() if (file.partition, file.name) in wanted]
 
 
 def with_stored_partition_values(rows: DataFrame, partition_columns: Iterable[str]) -> DataFrame:
@@ -187,37 +127,26 @@ def with_stored_partition_values(rows: DataFrame, partition_columns: Iterable[st
     return rows.withColumns(nulled) if nulled else rows
 
 
-def _merge(table: Table, state: TableState, changes: list[Chunk]) -> tuple[Written, list[Chunk]]:
-    """Rewrite the chunks that ``changes`` affect; returns the new chunks and those they replace."""
-    affected = state.reached_by(changes)
-    if total_size(affected) > PROBE_ABOVE_BYTES:
-        keys = state.deferred_rule.delete_on or state.deferred_rule.match_on
-        changed_keys = table.scan(state, changes).selectExpr(*map(quote, keys))
-        stored = table.scan(state, affected, WRITE_TAG)
-        affected = chunks_of(state, join_on(stored, changed_keys, keys, "left_semi"))
-    rows = merged(table.scan, state, affected, changes, for_writing=True)
-    return table.store(state, rows), affected
-
-
-def _fit(
+def fitted(
     table: Table, rows: DataFrame, partition_columns: Sequence[str], evolve_schema: bool
 ) -> tuple[TableState, DataFrame]:
     """The table's state with the schema it has after taking ``rows``, and the rows in its types."""
-    state = _state_taking(table, rows.schema, partition_columns, evolve_schema)
+    state = state_taking(table, rows.schema, partition_columns, evolve_schema)
     with_flag = StructType([*state.schema, StructField(IS_DELETE, BooleanType())])
     rows = conform(rows, with_flag, fill_missing=False)
     return state, with_stored_partition_values(rows, partition_columns)
 
 
-def _state_taking(
+def state_taking(
     table: Table, schema: StructType, partition_columns: Sequence[str], evolve_schema: bool
 ) -> TableState:
+    """The table's state with the schema it has after taking rows of ``schema``."""
     incoming = StructType([field for field in schema if field.name != IS_DELETE])
     missing = [name for name in partition_columns if name not in incoming.names]
     if missing:
         raise ValueError(f"the rows lack the partition columns {missing}")
-    if WRITE_TAG in map(str.lower, incoming.names):
-        raise ValueError(f"the column name {WRITE_TAG!r} is reserved")
+    if reserved := {WRITE_TAG, "_metadata"}.intersection(map(str.lower, incoming.names)):
+        raise ValueError(f"the column name {min(reserved)!r} is reserved")
     state = table.state()
     if state is None:
         return TableState(evolve(StructType(), incoming), tuple(partition_columns))

@@ -6,17 +6,12 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline.session import default_settings
-
-# Without this, cached rows keep every shuffle partition, and each becomes a file when written.
-_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-
 
 def escape_glob(path: str) -> str:
     """Make Spark and Hadoop take ``path`` literally, whatever characters it holds."""
@@ -37,6 +32,11 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(root).toString()
 
+    @property
+    def bare_path(self) -> str:
+        """The folder's path without scheme and host."""
+        return self._at("").toUri().getPath()
+
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
@@ -55,40 +55,48 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to this folder."""
-        depth = pattern.count("/") + 1
-        paths = (entry.getPath().toString() for entry in self._glob(pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        return [_relative(entry, pattern) for entry in self._glob(pattern)]
 
-    def size(self, name: str) -> int:
-        """The bytes in all files under ``name``."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """Like ``names``, with each file's length in bytes."""
+        return {_relative(entry, pattern): entry.getLen() for entry in self._glob(pattern)}
 
     def modified_ms(self, name: str) -> int:
         return self._fs.getFileStatus(self._at(name)).getModificationTime()
 
-    def set_modified_ms(self, name: str, modified_ms: int) -> None:
-        self._fs.setTimes(self._at(name), modified_ms, -1)
+    def touch(self, name: str, modified_ms: int) -> None:
+        """Set a file's time. A missing file is created empty."""
+        path = self._at(name)
+        self._fs.createNewFile(path)
+        self._fs.setTimes(path, modified_ms, -1)
 
     def read_json(self, name: str) -> Any:
+        return self.read_json_lines(name)[0]
+
+    def read_json_lines(self, name: str) -> list:
         stream = self._fs.open(self._at(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return [json.loads(line) for line in stream.readAllBytes().splitlines()]
         finally:
             stream.close()
 
-    def write_json(self, name: str, value: Any, modified_ms: int | None = None) -> None:
-        """Create a one-line JSON file that appears whole or not at all. Never overwrites."""
+    def write_json(self, name: str, value: Any) -> None:
+        self.write_json_lines(name, [value])
+
+    def write_json_lines(self, name: str, values: Iterable) -> None:
+        """Create a file with a value per line that appears whole or not at all, and only once."""
         parent, _, base = name.rpartition("/")
-        draft = f"{parent}/.{base}.{uuid.uuid4().hex}.tmp"
-        stream = self._fs.create(self._at(draft), False)
+        draft = self._at(f"{parent}/.{base}.{uuid.uuid4().hex}.tmp")
+        stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write("".join(f"{json.dumps(value)}\n" for value in values).encode())
         finally:
             stream.close()
-        if modified_ms is not None:
-            self.set_modified_ms(draft, modified_ms)
-        if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
-            raise FileExistsError(f"{self.path(name)} was created by another writer")
+        self._publish(draft, self._at(name))
+
+    def _publish(self, draft, final) -> None:
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise FileExistsError(f"{final} was created by another writer")
 
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
@@ -98,6 +106,10 @@ class Folder:
         return [] if found is None else found
 
 
+def _relative(entry, pattern: str) -> str:
+    return "/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :])
+
+
 class FreshFolder(Folder):
     """A folder with a random name that this object makes, and so is free to remove again.
 
@@ -110,8 +122,15 @@ class FreshFolder(Folder):
         super().__init__(spark, f"{parent}/{self.name}")
         self.create()
 
-    def discard(self) -> None:
-        self._fs.delete(self._at(""), True)
+    def rename(self, name: str) -> None:
+        """Give the finished folder the name under which readers look for it."""
+        uri = self.uri.removesuffix(self.name) + name
+        self._publish(self._at(""), self._hadoop_path(uri))
+        self.uri, self.name = uri, name
+
+    def discard(self, name: str = "") -> None:
+        """Remove the folder, or one file that was written into it."""
+        self._fs.delete(self._at(name), True)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -140,8 +159,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while they are used several times. Lost blocks are recomputed."""
-    with default_settings(rows.sparkSession, _ADAPTIVE_CACHE):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:

@@ -1,13 +1,10 @@
-"""Ways to cut a backlog into batches.
-
-A cut adds the column ``BATCH`` with each row's batch number, unless all rows form one batch.
-"""
+"""Ways to cut a backlog into batches. A cut adds the column ``BATCH``, each row's batch number."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.joins import broadcast_if_small, join_on
@@ -15,6 +12,7 @@ from weirline.operators.ordering import offset_blocks, row_numbers
 from weirline.sources.log import LOG_ORDER
 
 BATCH = "cut_batch"
+_LEAST_ROWS_PER_TASK = 1_000
 
 Cut = Callable[[DataFrame], DataFrame]
 
@@ -28,8 +26,6 @@ def at_most(cap: int) -> Cut:
     """
 
     def cut(messages: DataFrame) -> DataFrame:
-        if messages.count() <= cap:
-            return messages
         numbered = row_numbers(messages, BATCH, [], LOG_ORDER, offset_blocks())
         return numbered.withColumn(BATCH, F.expr(f"{BATCH} div {cap}"))
 
@@ -58,4 +54,9 @@ def as_delivered(changes: DataFrame) -> DataFrame:
 
 def all_at_once(messages: DataFrame) -> DataFrame:
     """A single batch of whatever is new."""
-    return messages
+    return messages.withColumn(BATCH, F.lit(0))
+
+
+def rows_per_task(spark: SparkSession, cap: int) -> int:
+    """The share of a batch of ``cap`` messages that keeps all cores busy and is worth a task."""
+    return max(cap // spark.sparkContext.defaultParallelism, _LEAST_ROWS_PER_TASK)

@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Generator
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from weirline.concurrency import work_ahead
-from weirline.session import in_session
+from weirline.session import in_session, with_defaults
 from weirline.sinks.state import Batch
-from weirline.sources.log import stream_files
-from weirline.storage import Folder, FreshFolder, escape_glob
-from weirline.streaming.batching import BATCH, Cut
 
 # Takes a batch of rows and writes it.
 BatchHandler = Callable[[DataFrame, Batch], None]
-# Takes a batch of rows, does what has no visible effect yet, and returns the commit to call.
-BatchPreparer = Callable[[DataFrame, Batch], Callable[[], None]]
-
-_NOTICE_SCHEMA = "sequence bigint, batch_no bigint, path string"
 
 
 def drain(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    handle: BatchHandler,
+    output_mode: str = "append",
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each available micro-batch to ``handle``, checkpoint it, and return when none is left.
 
     A batch that fails ends the run with the handler's own exception, and is the first one that
-    the next run redoes, under the same ``Batch``.
+    the next run redoes, under the same ``Batch``. ``defaults`` are SQL settings for this stream.
     """
     spark, failures = stream.sparkSession, []
 
@@ -43,8 +38,10 @@ def drain(
             failures.append(failure)
             raise
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    writer = with_defaults(stream, defaults or {}).writeStream.foreachBatch(on_batch)
+    query = writer.trigger(availableNow=True).start(
+        outputMode=output_mode, checkpointLocation=checkpoint
+    )
     try:
         query.awaitTermination()
     except StreamingQueryException:
@@ -53,102 +50,3 @@ def drain(
         raise
     finally:
         query.stop()
-
-
-def drain_in_order(
-    stream: DataFrame, checkpoint: str, cut: Cut, prepare: BatchPreparer, in_flight: int = 1
-) -> None:
-    """Like ``drain``, but in the batches that ``cut`` makes of the new rows, lowest first.
-
-    Spark's file stream can only bound a batch by whole files, taken in the order of their
-    modification times. A load needs batches that are bounded in messages and follow the offsets.
-    So a backlog that does not fit in one batch is sorted into one folder per batch, with a notice
-    for each folder, and a second stream takes one notice per micro-batch. Both streams keep their
-    progress in ``checkpoint``, and any number of tasks can share the work on one batch.
-
-    Up to ``in_flight`` batches are prepared at once. Each is still committed in its own
-    micro-batch, after the one before it has been checkpointed.
-    """
-    home = Folder(stream.sparkSession, checkpoint)
-    home.create("notices")
-
-    def take_in(rows: DataFrame, arrival: Batch) -> None:
-        # The plan is saved before it is acted on, so a run that crashes is finished as begun.
-        plan, copy = f"arrivals/{arrival.sequence:08d}.json", None
-        if not home.exists(plan):
-            copy = _sort_into_batches(cut(rows), home)
-            home.write_json(plan, [] if copy is None else _notices(copy, home))
-        if notices := home.read_json(plan):
-            for notice in notices:
-                _post(home, notice)
-            _deliver_batches(stream, home, prepare, in_flight)
-        elif not rows.isEmpty():
-            commit = prepare(rows, arrival._replace(batch_no=0))
-            commit()
-        if copy is not None:
-            copy.discard()
-
-    drain(stream, home.path("intake"), take_in)
-
-
-def _sort_into_batches(rows: DataFrame, home: Folder) -> FreshFolder | None:
-    """A copy of ``rows`` with a folder per batch, or None if they form a single batch."""
-    if BATCH not in rows.columns:
-        return None
-    copy = FreshFolder(rows.sparkSession, home.path("batches"))
-    rows.write.parquet(copy.uri, "append", BATCH)
-    return copy
-
-
-def _deliver_batches(
-    stream: DataFrame, home: Folder, prepare: BatchPreparer, in_flight: int
-) -> None:
-    spark, commits = stream.sparkSession, None
-
-    def prepare_posted(batch: Batch) -> Callable[[], None]:
-        notice = home.read_json(_notice_name(batch.sequence))
-        rows = spark.read.schema(stream.schema).parquet(escape_glob(notice["path"]))
-        return prepare(rows, batch._replace(batch_no=notice["batch_no"]))
-
-    def commits_from(first: Batch) -> Generator[Callable[[], None], None, None]:
-        sequences = range(first.sequence, home.count("notices/*.json"))
-        batches = (first._replace(sequence=sequence) for sequence in sequences)
-        return work_ahead(spark, prepare_posted, batches, in_flight)
-
-    def deliver(notices: DataFrame, batch: Batch) -> None:
-        nonlocal commits
-        if [notice.sequence for notice in notices.collect()] != [batch.sequence]:
-            raise RuntimeError(f"the batches in {home.uri} came out of order")
-        commits = commits or commits_from(batch)
-        commit = next(commits)
-        commit()
-
-    queue = stream_files(spark, home.path("notices"), _NOTICE_SCHEMA, "json", files_per_batch=1)
-    try:
-        drain(queue, home.path("delivery"), deliver)
-    finally:
-        if commits is not None:
-            commits.close()
-
-
-def _notices(folder: Folder, home: Folder) -> list[dict]:
-    """A notice for each batch in ``folder``, numbered on from those that were posted before."""
-    first = home.count("notices/*.json")
-    numbers = sorted(int(name.partition("=")[2]) for name in folder.names(f"{BATCH}=*"))
-    return [
-        {"sequence": sequence, "batch_no": number, "path": folder.path(f"{BATCH}={number}")}
-        for sequence, number in enumerate(numbers, first)
-    ]
-
-
-def _notice_name(sequence: int) -> str:
-    return f"notices/{sequence:012d}.json"
-
-
-def _post(home: Folder, notice: dict) -> None:
-    """Add a notice, dated after the one before it, unless a run that crashed already did."""
-    sequence = notice["sequence"]
-    if not home.exists(_notice_name(sequence)):
-        earliest = home.modified_ms(_notice_name(sequence - 1)) + 1000 if sequence else 0
-        now = time.time_ns() // 1_000_000
-        home.write_json(_notice_name(sequence), notice, modified_ms=max(earliest, now))

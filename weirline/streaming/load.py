@@ -14,25 +14,27 @@ from pyspark.sql.types import StructType
 
 from weirline.operators.decode import Decoder, change_rows, dead_letters, deleted_keys
 from weirline.settings import JobSettings
-from weirline.sinks.maintenance import maintain, tidy
+from weirline.sinks.maintenance import compact, maintain, vacuum
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
 from weirline.sinks.writer import TableWriter
 from weirline.sinks.writes import commit_append, overwrite, stage
-from weirline.sources.log import stream_kafka, stream_log
+from weirline.sources.log import POSITION_COLUMNS, stream_kafka, stream_log
 from weirline.sources.registry import fetch_registry, read_registry
 from weirline.storage import cached
-from weirline.streaming.batching import Cut, at_most
-from weirline.streaming.drain import drain, drain_in_order
+from weirline.streaming.batching import Cut, at_most, rows_per_task
+from weirline.streaming.drain import drain
+from weirline.streaming.segments import drain_in_order
 
 log = logging.getLogger(__name__)
 
 Job = TypeVar("Job")
 Result = TypeVar("Result")
 
-# A long backlog is tidied along the way, so that small files do not pile up without bound.
-TIDY_EVERY_BATCHES = 500
+# A long backlog is compacted along the way, so that small files do not pile up without bound.
+COMPACT_EVERY_BATCHES = 500
 
+_REPLAY = "REPLAY"
 _UNDECODABLE = "reason != 'null_value'"
 _BATCH_TALLY = (
     "count(*) AS read",
@@ -80,39 +82,59 @@ class TopicLoad:
         Messages are read as the newest schema unless ``reader_version`` pins another.
         """
         spark, settings, report = self.spark, self.settings, RunReport()
-        prepare = partial(self._prepare_batch, self._decoder(reader_version), report)
+        write = partial(self._write_batch, self._decoder(reader_version), report)
         cap, checkpoint = settings.max_offsets_per_trigger, settings.checkpoint_path
+        self._finish_replay()
         if settings.bootstrap_servers:
             stream = stream_kafka(spark, settings.bootstrap_servers, settings.topic, cap)
-            drain(stream, checkpoint, lambda messages, batch: prepare(messages, batch)())
+            drain(stream, checkpoint, write)
         else:
             stream = stream_log(spark, settings.log_path, settings.topic)
-            in_flight = 1 if settings.stop_on_bad_message else self.writer.batches_in_flight
-            drain_in_order(stream, checkpoint, cut or at_most(cap), prepare, in_flight)
-        maintain(self.table, settings)
+            rows_per_file = 0 if cut else rows_per_task(spark, cap)
+            drain_in_order(stream, checkpoint, cut or at_most(cap), write, rows_per_file)
+        self.writer.flush()
+        self.maintain()
         log.info("%s finished: %s", settings.job_name, report)
         return report
 
+    def maintain(self) -> None:
+        """Maintain the table and, if vacuum is on, vacuum its inbox and dead letters too."""
+        maintain(self.table, self.settings)
+        for helper in (self.table.inbox, self.dead_letters):
+            if self.settings.vacuum_enabled and helper.exists():
+                vacuum(helper, self.settings.vacuum_retention_hours)
+
     def replay_dead_letters(self) -> int:
         """Load the dead letters that can be decoded by now, and return how many those were.
 
-        This is the cure for messages that came before their schema was registered. If a replay
-        fails, repeat it before the next load; it then stores nothing twice.
+        This is the cure for messages that came before their schema was registered. They are first
+        marked among the dead letters, then written, then dropped. Whichever load or replay comes
+        after a crash finishes those steps before anything else, so each is stored exactly once.
         """
-        settings, waiting = self.settings, self.dead_letters.state()
+        settings = self.settings
         if settings.write_mode == "upsert" and (settings.apply_deletes or not settings.newer_by):
             raise ValueError("old messages would undo later changes; set newer_by, without deletes")
-        if waiting is None:
+        if not self.dead_letters.exists():
             return 0
-        with cached(self._decoder().decode(self.dead_letters.read())) as decoded:
-            recovered = change_rows(decoded).count()
-            if recovered:
-                batch = Batch(None, self.dead_letters.folder.uri, waiting.version, recovered)
-                self.writer.write(change_rows(decoded), batch)
-                overwrite(self.dead_letters, dead_letters(decoded))
-        maintain(self.table, settings)
+        self._finish_replay()
+        letters = self.dead_letters.read().withColumn("whole", F.col("msg_value"))
+        keep = ["topic", *POSITION_COLUMNS, "msg_key", "whole"]
+        with cached(self._decoder().decode(letters, [], keep)) as checked:
+            if recovered := checked.where("reason IS NULL").count():
+                marked = checked.withColumn("msg_value", F.col("whole"))
+                overwrite(self.dead_letters, marked.drop("whole", "writer_version"), _REPLAY)
+        self._finish_replay()
+        self.maintain()
         return recovered
 
+    def _finish_replay(self) -> None:
+        state = self.dead_letters.state()
+        if state is not None and state.operation == _REPLAY:
+            letters = self.dead_letters.read()
+            rows = change_rows(self._decoder().decode(letters.where("reason IS NULL")))
+            self.writer.write(rows, Batch(None, self.dead_letters.folder.uri, state.version))
+            overwrite(self.dead_letters, letters.where("reason IS NOT NULL"))
+
     def _decoder(self, reader_version: int | None = None) -> Decoder:
         settings = self.settings
         if settings.registry_url:
@@ -123,41 +145,36 @@ class TopicLoad:
         self.writer.check_columns(decoder.record_schema.names)
         return decoder
 
-    def _prepare_batch(
+    def _write_batch(
         self, decoder: Decoder, report: RunReport, messages: DataFrame, batch: Batch
-    ) -> Callable[[], None]:
-        """Decode a batch once, and stage both its dead letters and its rows."""
-        settings, tally, commits = self.settings, Observation(), []
+    ) -> None:
+        """Decode a batch once, and store both its dead letters and its rows."""
+        settings, tally = self.settings, Observation()
         with cached(decoder.decode(messages)) as decoded:
             counted = decoded.observe(tally, *map(F.expr, _BATCH_TALLY))
             letters = stage(self.dead_letters, dead_letters(counted).where(_UNDECODABLE))
             read, skipped, first_bad = tally.get.values()
             if first_bad and settings.stop_on_bad_message:
-                letters.written.home.discard()
+                self.dead_letters.discard(letters.written.home.tag)
+                self.writer.flush()
                 raise BadMessage(settings.topic, batch.batch_no, *first_bad)
             if first_bad:
-                commits.append(partial(commit_append, self.dead_letters, letters, batch))
+                commit_append(self.dead_letters, letters, batch)
             deletes = None
             if settings.apply_deletes and skipped:
                 key = StructType([decoder.record_schema[name] for name in settings.primary_keys])
                 deletes = deleted_keys(decoded, key)
             if read > skipped or deletes is not None:
                 counted_batch = batch._replace(source_rows=read - skipped)
-                rows = change_rows(decoded)
-                commits.append(self.writer.prepare(rows, counted_batch, deletes=deletes))
-
-        def commit_all() -> None:
-            for commit in commits:
+                commit = self.writer.prepare(change_rows(decoded), counted_batch, deletes=deletes)
                 commit()
-            report.batches += 1
-            report.messages_read += read
-            report.messages_skipped += skipped
-            log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
-            if (batch.sequence + 1) % TIDY_EVERY_BATCHES == 0:
-                tidy(self.table, settings)
-                tidy(self.dead_letters, settings)
-
-        return commit_all
+        report.batches += 1
+        report.messages_read += read
+        report.messages_skipped += skipped
+        log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
+        if settings.optimize_after_write and (batch.sequence + 1) % COMPACT_EVERY_BATCHES == 0:
+            compact(self.table)
+            compact(self.dead_letters)
 
 
 def run_in_turn(

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +11,9 @@ from weirline.sinks.state import Batch
 from weirline.sources.log import stream_log
 from weirline.sources.offsets import OFFSETS_SCHEMA, committed_offsets, unfinished_offsets
 from weirline.storage import Folder, escape_glob
-from weirline.streaming.batching import BATCH, at_most
-from weirline.streaming.drain import BatchHandler, drain_in_order
+from weirline.streaming.batching import BATCH, at_most, rows_per_task
+from weirline.streaming.drain import BatchHandler
+from weirline.streaming.segments import drain_in_order
 
 
 class ResumedJob:
@@ -48,8 +47,7 @@ class ResumedJob:
 
         def redone_first(messages: DataFrame) -> DataFrame:
             redone = messages.where("replayed").withColumn(BATCH, F.lit(-1))
-            further = at_most(cap)(messages.where("NOT replayed"))
-            return redone.unionByName(further, allowMissingColumns=True).fillna({BATCH: 0})
+            return redone.unionByName(at_most(cap)(messages.where("NOT replayed")))
 
         def store_and_record(messages: DataFrame, batch: Batch) -> None:
             batch_no = first_batch_no + batch.sequence
@@ -57,10 +55,8 @@ class ResumedJob:
                 handle(messages, batch._replace(batch_no=batch_no))
                 self._record(batch_no, messages, None if batch.sequence else start)
 
-        def in_its_turn(messages: DataFrame, batch: Batch) -> Callable[[], None]:
-            return partial(store_and_record, messages, batch)
-
-        drain_in_order(unread, self._home.uri, redone_first, in_its_turn)
+        rows_per_file = rows_per_task(self.spark, cap)
+        drain_in_order(unread, self._home.uri, redone_first, store_and_record, rows_per_file)
 
     def _starting_point(self) -> tuple[dict[int, int], dict[int, int], int]:
         """Per log partition where to start and where the unfinished batch ends; its number."""

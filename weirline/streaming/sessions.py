@@ -1,22 +1,28 @@
 """Sessions by event time, kept up from a stream in which no event is ever too late.
 
-Spark's own session windows need a watermark, and drop what falls behind it. Here a batch's events
-are merged with the stored sessions of their owners, so a late event can extend one or join two.
+Spark's own session windows need a watermark, and drop what falls behind it. Here each owner's
+sessions stay in keyed state, so a late event can extend one or join two.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.times import MINUTE, floor_time, utc_day
+from weirline.functions.names import column
+from weirline.functions.times import MINUTE
 from weirline.operators.merge import IS_DELETE, MergeRule
-from weirline.sinks.maintenance import settle
-from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writes import append, not_stored, upsert
-from weirline.storage import cached
-from weirline.streaming.drain import drain
+from weirline.sinks.upserts import merge_inbox
+from weirline.streaming.keyed import drain_updates, packed, state_group, unpacked, with_memory
+from weirline.streaming.views import through_inbox
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 
@@ -24,7 +30,6 @@ SESSION_GAP_SECONDS = 30 * MINUTE
 def keep_sessions(
     events: DataFrame,
     sessions: Table,
-    counted: Table,
     checkpoint: str,
     *,
     owner: str,
@@ -34,50 +39,58 @@ def keep_sessions(
     """Keep each ``owner``'s sessions: ``session_start``, ``session_end`` and number of ``events``.
 
     A pause of ``gap_seconds`` or more starts a new session. Events that are equal in all columns
-    count once; the table ``counted`` remembers those that sessions already include.
+    count once.
     """
-    key = (owner, "session_start")
+    gap, key = gap_seconds * 1_000_000, (owner, "session_start")
+    distinct = events.dropna(subset=[owner, time_column]).dropDuplicates()
+    times = distinct.select(
+        state_group(events, owner),
+        packed(owner).alias("owner"),
+        F.unix_micros(column(time_column)).alias("at"),
+    )
+    spans = times.mapInArrow(
+        partial(_slots, gap), "group long, owner string, first long, last long, events long"
+    )
+    changes = with_memory(
+        spans, partial(_extend, gap), "owner string, first long, last long, events long"
+    )
+    changes = changes.withColumn("owner", unpacked("owner", events.select(column(owner)).schema))
+    changes = changes.select(
+        "owner.*",
+        F.timestamp_micros("first").alias("session_start"),
+        F.timestamp_micros("last").alias("session_end"),
+        "events",
+        (F.col("events") == 0).alias(IS_DELETE),
+    )
+    merge = partial(merge_inbox, sessions, MergeRule(key, delete_on=key))
+    with through_inbox(sessions, merge) as collect:
+        drain_updates(changes, checkpoint, collect)
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows), cached(not_stored(counted, rows, events.columns)) as fresh:
-            # Events within one gap-sized slot always share a session, so even the busiest
-            # owner brings only one row per slot to the window that follows.
-            slots = fresh.groupBy(owner, floor_time(time_column, gap_seconds).alias("slot")).agg(
-                F.min(time_column).alias("session_start"),
-                F.max(time_column).alias("session_end"),
-                F.count("*").alias("events"),
-            )
-            spans = slots.drop("slot")
-            stored = sessions.lookup(fresh.select(owner), spans.schema)
-            changes = _session_changes(stored, spans, owner, gap_seconds)
-            upsert(sessions, changes, MergeRule(key, delete_on=key), defer=True, batch=batch)
-            append(counted, fresh, ["event_day"], batch=batch)
 
-    known = events.dropna(subset=[owner, time_column])
-    drain(known.withColumn("event_day", utc_day(time_column)), checkpoint, write)
-    settle(sessions)
+def _slots(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Events in one gap-sized slot share a session, so a busy owner's shrink before the shuffle."""
+    for batch in batches:
+        slotted = pa.table(batch).append_column("slot", pa.array(batch["at"].to_numpy() // gap))
+        measures = [("at", "min"), ("at", "max"), ("at", "count")]
+        spans = slotted.group_by(["group", "owner", "slot"]).aggregate(measures).drop("slot")
+        yield from spans.rename_columns(["group", "owner", "first", "last", "events"]).to_batches()
 
 
-def _session_changes(
-    stored: DataFrame, spans: DataFrame, owner: str, gap_seconds: int
-) -> DataFrame:
-    """The sessions that new spans form or extend, and deletes for stored ones they swallow."""
-    by_time = Window.partitionBy(owner).orderBy("session_start", "is_new")
-    reached = F.max("session_end").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("session_start") - F.unix_micros(reached) < gap_seconds * 1_000_000
-    session = Window.partitionBy(owner, "session_no")
-    return (
-        stored.withColumn("is_new", F.lit(False))
-        .union(spans.withColumn("is_new", F.lit(True)))
-        .withColumn(IS_DELETE, continues.eqNullSafe(True))
-        .withColumn("session_no", F.count_if(~F.col(IS_DELETE)).over(by_time))
-        .withColumns(
-            {
-                "session_end": F.max("session_end").over(session),
-                "events": F.sum("events").over(session),
-                "changed": F.max("is_new").over(session),
-            }
-        )
-        .where(f"changed AND NOT (is_new AND {IS_DELETE})")
-        .select(*spans.columns, IS_DELETE)
-    )
+def _extend(gap: int, memory: dict, spans: Iterable[tuple]) -> Iterator[tuple]:
+    """The sessions that new spans form or extend, and with 0 events those that were swallowed."""
+    arrived = defaultdict(list)
+    for owner, *span in spans:
+        arrived[owner].append(span)
+    for owner, new in arrived.items():
+        before, after = {span[0]: span for span in memory.get(owner, [])}, []
+        for first, last, events in sorted([*before.values(), *new]):
+            if after and first - after[-1][1] < gap:
+                after[-1][1:] = max(after[-1][1], last), after[-1][2] + events
+            else:
+                after.append([first, last, events])
+        memory[owner] = after
+        yield from ((owner, *span) for span in after if before.pop(span[0], None) != span)
+        yield from ((owner, first, last, 0) for first, last, _ in before.values())
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,15 +1,18 @@
-"""Tables that are kept up to date from change streams.
+"""Tables that are kept up to date from change streams, at a cost per batch that follows the batch.
 
-Late rows must always count, so there is no watermark to bound Spark's state store. Only the
-hourly counts, which are small, live there. State that grows with the stream is kept in tables.
-Where a batch writes two tables, it writes last the one that the other was computed from; a batch
-that is redone after a crash then computes the same rows, and skips a write it already made.
+A small summary is written after every batch. A table that grows with the stream collects its
+batches in its inbox, and merges them when the run ends and every so many batches on the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +20,31 @@ from weirline.functions.names import column
 from weirline.functions.times import HOUR, floor_time, instant_of, utc_day
 from weirline.operators.decode import Decoder
 from weirline.operators.dedup import latest_per_key
-from weirline.operators.joins import join_on
+from weirline.operators.joins import join_spread
 from weirline.operators.merge import MergeRule
-from weirline.session import default_settings
-from weirline.sinks.maintenance import settle
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writes import append, not_stored, overwrite, upsert
+from weirline.sinks.upserts import upsert
+from weirline.sinks.writes import append, clear, not_stored, overwrite
 from weirline.sources.log import DELIVERY_ORDER
-from weirline.storage import cached
-from weirline.streaming.drain import drain
+from weirline.streaming.drain import BatchHandler, drain
+from weirline.streaming.keyed import drain_updates, packed, state_group, unpacked, with_memory
 
-# Every state partition writes files in every batch, and hourly counts need but few.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+MERGE_EVERY_BATCHES = 100
+
+
+@contextmanager
+def through_inbox(table: Table, merge: Callable[[], None]) -> Iterator[BatchHandler]:
+    """A handler that adds batches to the table's inbox, which ``merge`` applies and empties."""
+
+    def collect(rows: DataFrame, batch: Batch) -> None:
+        append(table.inbox, rows, batch=batch)
+        if (batch.sequence + 1) % MERGE_EVERY_BATCHES == 0:
+            merge()
+
+    merge()
+    yield collect
+    merge()
 
 
 def keep_hourly_volume(
@@ -41,54 +56,35 @@ def keep_hourly_volume(
         F.count("*").alias("changes"), F.max("log_time").alias("last_log_time")
     )
     rule = MergeRule(("hour_start", *per))
-
-    def write(updated: DataFrame, batch: Batch) -> None:
-        # Spark saves its state only as the rows are read, so a redone batch must not be skipped.
-        # Its rows are totals, and writing them again is harmless.
-        upsert(summary, updated, rule, defer=True, batch=Batch(batch.batch_no))
-
-    with default_settings(changes.sparkSession, _SMALL_STATE):
-        drain(counts, checkpoint, write, output_mode="update")
-    settle(summary)
+    drain_updates(counts, checkpoint, lambda rows, batch: upsert(summary, rows, rule, batch=batch))
 
 
 def keep_current_totals(
-    changes: DataFrame,
-    summary: Table,
-    images: Table,
-    checkpoint: str,
-    *,
-    key: str,
-    per: str,
-    summed: str,
+    changes: DataFrame, summary: Table, checkpoint: str, *, key: str, per: str, summed: str
 ) -> None:
     """Keep the number of ``keys`` and the ``total`` of a column ``per`` value of another.
 
-    Each ``key`` counts once, with its current image. The table ``images`` remembers those, so
-    that a change can take back what its key last counted as.
+    Each ``key`` counts once, with its current image. Keyed state remembers those, so that a
+    change can take back what its key last counted as.
     """
-
-    def counted(rows: DataFrame, weight: int) -> DataFrame:
-        keys = F.lit(weight).cast("bigint")
-        return rows.select(per, keys.alias("keys"), (column(summed) * keys).alias("total"))
+    images = changes.dropna(subset=[key]).select(
+        state_group(changes, key),
+        packed(key).alias("key"),
+        packed(per, summed).alias("image"),
+        *DELIVERY_ORDER,
+    )
+    images = images.withColumn("log_time", F.unix_micros("log_time"))
+    images = images.mapInArrow(_latest_images, images.schema)
+    moves = with_memory(images, _replace_images, "image string, keys long")
+    image = unpacked("image", changes.select(column(per), column(summed)).schema)
+    moves = moves.select(image[per], "keys", image[summed] * moves.keys).toDF(per, "keys", "total")
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        new = latest_per_key(rows, [key], ["version"]).select(key, F.struct("*").alias("new"))
-        old = images.lookup(rows.select(key), rows.schema).select(key, F.struct("*").alias("old"))
-        paired = join_on(new, old, [key], "left")
-        with cached(paired.where("old IS NULL OR new.version > old.version")) as newer:
-            replaced = newer.where("old IS NOT NULL").select("old.*")
-            moves = counted(newer.select("new.*"), 1).union(counted(replaced, -1))
-            if summary.exists():
-                moves = moves.union(summary.read())
-            totals = moves.groupBy(per).agg(
-                F.sum("keys").alias("keys"), F.zeroifnull(F.sum("total")).alias("total")
-            )
-            overwrite(summary, totals.where("keys > 0"), batch=batch)
-            upsert(images, newer.select("new.*"), MergeRule((key,)), defer=True, batch=batch)
-
-    drain(_versioned(changes, [key]).select(key, per, summed, "version"), checkpoint, write)
-    settle(images)
+        totals = (rows.union(summary.read()) if summary.exists() else rows).groupBy(column(per))
+        totals = totals.agg(F.sum("keys"), F.zeroifnull(F.sum("total"))).toDF(*rows.columns)
+        overwrite(summary, totals.where("keys > 0"), batch=batch)
+
+    drain_updates(moves, checkpoint, write)
 
 
 def keep_joined(
@@ -105,26 +101,36 @@ def keep_joined(
 
     ``child_key`` includes ``parent_key``, and the two streams share no other column besides their
     positions. ``has_parent`` tells whether the parent has arrived.
+
+    A parent can have more children than one state row holds, so the join is made in the merge,
+    where a hot parent is spread over many tasks. ``parents`` is written last, so a merge that is
+    redone after a crash finds the same parents to be new.
     """
     child_images = _versioned(child_changes, child_key)
     parent_images = _versioned(parent_changes, parent_key).withColumn("has_parent", F.lit(True))
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        touched = rows.select(*parent_key)
+    def merge() -> None:
+        if not joined.inbox.count():
+            return
+        rows = joined.inbox.read()
         new_parents = rows.where("has_parent").select(parent_images.columns)
         new_children = rows.where("has_parent IS NULL").select(child_images.columns)
-        children = _current(joined, touched, new_children, child_key, "_new_child")
-        with cached(_current(parents, touched, new_parents, parent_key, "_new_parent")) as found:
-            pairs = join_on(children, found.drop("version"), parent_key, "left")
-            changed = pairs.where("_new_child OR _new_parent").drop("_new_child", "_new_parent")
-            changed = changed.fillna({"has_parent": False})
-            upsert(joined, changed, MergeRule(tuple(child_key)), defer=True, batch=batch)
-            newer = found.where("_new_parent").drop("_new_parent")
-            upsert(parents, newer, MergeRule(tuple(parent_key)), defer=True, batch=batch)
+        children = _current(joined, new_children, child_key, "_new_child")
+        found = _current(parents, new_parents, parent_key, "_new_parent")
+        spread_by = F.xxhash64(*map(column, child_key))
+        pairs = join_spread(children, found.drop("version"), parent_key, spread_by)
+        changed = pairs.where("_new_child OR _new_parent").drop("_new_child", "_new_parent")
+        upsert(joined, changed.fillna({"has_parent": False}), MergeRule(tuple(child_key)))
+        newer = found.where("_new_parent").drop("_new_parent")
+        upsert(parents, newer, MergeRule(tuple(parent_key)))
+        clear(joined.inbox)
 
-    drain(child_images.unionByName(parent_images, allowMissingColumns=True), checkpoint, write)
-    settle(joined)
-    settle(parents)
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["has_parent", *child_key], ["version"])
+
+    images = child_images.unionByName(parent_images, allowMissingColumns=True)
+    with through_inbox(joined, merge) as collect:
+        drain(images, checkpoint, lambda rows, batch: collect(latest(rows), batch))
 
 
 def keep_distinct_messages(
@@ -147,14 +153,31 @@ def keep_distinct_messages(
     drain(messages, checkpoint, write)
 
 
-def _current(
-    table: Table, touched: DataFrame, arrived: DataFrame, key: Sequence[str], is_new: str
-) -> DataFrame:
-    """The highest version per key of the ``touched`` stored rows and those that ``arrived``.
+def _latest_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each key's last image per Arrow batch, so that a hot key shrinks before the shuffle."""
+    for batch in batches:
+        batch = batch.sort_by([(name, "descending") for name in DELIVERY_ORDER])
+        keys = batch["key"].dictionary_encode().indices.to_numpy()
+        yield batch.take(np.unique(keys, return_index=True)[1])
+
+
+def _replace_images(memory: dict, images: Iterable[tuple]) -> Iterator[tuple[str, int]]:
+    """Count each image that is its key's highest so far, and take back the one it replaces."""
+    for key, image, *version in images:
+        known_version, known_image = memory.get(key, ([], None))
+        if version > known_version:
+            memory[key] = version, image
+            yield image, 1
+            if known_image is not None:
+                yield known_image, -1
+
+
+def _current(table: Table, arrived: DataFrame, key: Sequence[str], is_new: str) -> DataFrame:
+    """The highest version per key of the stored rows and those that ``arrived``.
 
     The column ``is_new`` tells whether that is a version which the table does not hold yet.
     """
-    stored = table.lookup(touched, arrived.schema).withColumn(is_new, F.lit(False))
+    stored = table.read(arrived.schema).withColumn(is_new, F.lit(False))
     images = stored.union(arrived.withColumn(is_new, F.lit(True)))
     return latest_per_key(images, key, ["version", ~F.col(is_new)])
 
@@ -163,3 +186,6 @@ def _versioned(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that have a whole key, with their position folded into the column ``version``."""
     keyed = changes.dropna(subset=list(key))
     return keyed.withColumn("version", F.struct(*DELIVERY_ORDER)).drop(*DELIVERY_ORDER)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
