@@ -2,55 +2,20 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
 from weirline import plans
-from weirline.session import command_session
+from weirline.job_command import Job, jobs_in, run_named_job
 
 
-def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The jobs of this package by name: its public functions of a session and a data folder."""
+def ready_made_jobs() -> dict[str, Job]:
     modules = (pkgutil.resolve_name(f"{plans.__name__}.{name}") for name in plans.JOB_MODULES)
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.getmodule(function) is module and _is_job(name, function)
-    }
-
-
-def _is_job(name: str, function: object) -> bool:
-    if name.startswith("_") or not inspect.isfunction(function):
-        return False
-    parameters = inspect.signature(function).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+    return jobs_in(*modules)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = ready_made_jobs()
-    purposes = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    parser = argparse.ArgumentParser(
-        prog="python -m weirline.plans",
-        description="Run a ready-made job on the shop data set.",
-        epilog="\n".join(("jobs:", *purposes)),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")
-    parser.add_argument("data_dir", help="the folder that holds the shop's Parquet tables")
-    parser.add_argument("--output", help="a new folder to write the result to, not show it")
-    chosen = parser.parse_args(arguments)
-
-    with command_session(chosen.job) as spark:
-        result = jobs[chosen.job](spark, chosen.data_dir)
-        if chosen.output:
-            result.write.parquet(chosen.output)
-        else:
-            result.show()
+    run_named_job(plans.__name__, ready_made_jobs(), arguments)
 
 
 if __name__ == "__main__":
