@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from weirline.functions.names import column
 from weirline.llm.learning import Adam, sigmoid
 from weirline.llm.quality_signals import quality_signals
+from weirline.llm.sampling import first_in_turn
 from weirline.llm.skew import uniform
 from weirline.llm.words import map_texts
 from weirline.storage import materialize
@@ -50,7 +51,8 @@ class QualityModel:
 
     def _score(self, texts: pa.Array) -> np.ndarray:
         is_blank = pc.or_(pc.utf8_is_space(texts), pc.equal(texts, "")).fill_null(True)
-        return sigmoid(quality_signals(texts) @ self.weights + self.bias) * ~is_blank.to_numpy(False)
+        scores = sigmoid(quality_signals(texts) @ self.weights + self.bias)
+        return scores * ~is_blank.to_numpy(zero_copy_only=False)
 
 
 def fit_quality(
@@ -130,8 +132,8 @@ def _estimate_prior(rows: DataFrame, ranking: QualityModel, max_rows: int) -> fl
 
 
 def _sample(rows: DataFrame, max_rows: int, seed: int) -> np.ndarray:
-    drawn = rows.orderBy(uniform(seed, "id", "signals")).limit(max_rows).select("signals")
-    values = drawn.toArrow()["signals"].combine_chunks().flatten().to_numpy().astype(float)
+    drawn = first_in_turn(rows, uniform(seed, "id", "signals") * rows.count(), max_rows)
+    values = drawn["signals"].combine_chunks().flatten().to_numpy().astype(float)
     return values.reshape(-1, quality_signals(pa.array([""])).shape[1])
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.names import column
@@ -25,12 +25,11 @@ class SampleBound(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Whole texts in random order. ``classes`` index ``labels``; ``totals`` counts each label."""
+    """Whole texts in random order, and each one's class as a place in ``labels``."""
 
     texts: pa.Array
     classes: np.ndarray
     labels: list
-    totals: np.ndarray
 
 
 def labelled_digests(
@@ -42,7 +41,7 @@ def labelled_digests(
     return digests.join(known.distinct(), "id").drop("id")
 
 
-def text_digests(docs: DataFrame, label, text: str = "text") -> DataFrame:
+def text_digests(docs: DataFrame, label: str | Column, text: str = "text") -> DataFrame:
     """What ``draw_sample`` chooses from: each text's hash and size, and the column ``label``."""
     own = column(text).cast("string")
     return docs.select(
@@ -64,21 +63,28 @@ def draw_sample(
     fits = F.col("size").between(1, bound.size * _LARGEST_SHARE) & F.col("label").isNotNull()
     candidates = materialize(digests.where(fits).distinct(), "sample-candidates")
     totals = broadcast_if_few(candidates.groupBy("label").agg(F.count("*").alias("total")))
-    turn = uniform(seed, "digest") * F.col("total")
-    first = candidates.join(totals, "label").orderBy(turn, "digest", "label").limit(bound.rows)
-    chosen = first.toArrow()
+    turn = uniform(seed, "digest", "label") * F.col("total")
+    chosen = first_in_turn(candidates.join(totals, "label"), turn, bound.rows)
     chosen = chosen.filter(np.cumsum(chosen["size"].to_numpy()) <= bound.size)
 
-    total_of = dict(zip(chosen["label"].to_pylist(), chosen["total"].to_pylist(), strict=True))
-    class_of = {label: number for number, label in enumerate(sorted(total_of))}
+    labels = chosen["label"].to_pylist()
+    class_of = {label: number for number, label in enumerate(sorted(set(labels)))}
     return Sample(
         _texts_of(docs.select(column(text).cast("string").alias("text")), chosen),
-        np.array([class_of[label] for label in chosen["label"].to_pylist()], np.intp),
+        np.array([class_of[label] for label in labels], np.intp),
         list(class_of),
-        np.array([total_of[label] for label in class_of], np.int64),
     )
 
 
+def first_in_turn(rows: DataFrame, turn: Column, count: int) -> pa.Table:
+    """Fetch the ``count`` rows with the lowest ``turn``, a uniform draw times its group's size.
+
+    A group's n-th lowest turn is close to n. Higher ones are dropped at the scan, since a plain
+    top-n would send n rows from every partition to one task.
+    """
+    return rows.where(turn < 2 * count + 100).orderBy(turn).limit(count).toArrow()
+
+
 def _texts_of(texts: DataFrame, chosen: pa.Table) -> pa.Array:
     """The text behind each chosen digest, in their order."""
     if not chosen.num_rows:
