@@ -41,7 +41,7 @@ class LanguageModel:
     least_familiarity: float
 
     def identify(self, text: str | Column = "text") -> Column:
-        """A struct of a whole text's likeliest ``lang``, its calibrated ``score``, and ``rejected``.
+        """A struct of a whole text's likeliest ``lang``, calibrated ``score`` and ``rejected``.
 
         A prediction is rejected if its score is too low, or if too few of the text's n-grams are
         familiar, as in a script the model never saw. A text that is null or has no letter is
@@ -96,14 +96,10 @@ def fit_languages(
     logits = classifier.logits(bags)
     temperature = fit_temperature(logits, truth)
     score, is_right = softmax(logits / temperature).max(axis=1), logits.argmax(axis=1) == truth
-    return LanguageModel(
-        sample.labels,
-        classifier.frozen(),
-        familiar,
-        temperature,
-        least_confidence(score, is_right, precision),
-        float(np.quantile(_familiarity(bags, familiar), 1 - precision)),
-    )
+    # Halfway between unusual text in a known language and what hash collisions alone would give.
+    unusual = np.quantile(_familiarity(bags, familiar), 1 - precision)
+    bars = least_confidence(score, is_right, precision), float(unusual + familiar.mean()) / 2
+    return LanguageModel(sample.labels, classifier.frozen(), familiar, temperature, *bars)
 
 
 class _Passages:

@@ -35,8 +35,8 @@ FINDINGS = (
     " probability: double, similarity: double>>"
 )
 
-# A paragraph ends at a blank line, or at a line break after a sentence; other breaks only wrap.
-_BREAK = re.compile(r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)\s*")
+# A line that ends in a word or a comma only wraps, unless a blank line follows.
+_BREAK = re.compile(r"\n(?:(?<![\w,;:/-]\n)(?<![\w,;:/-][ \r]\n)|[ \t\r]*\n)\s*")
 # Letters in lower case, 0 for any digit, and a space for the rest of ASCII.
 _FOLDED = np.array(
     [ord(c.lower() if c.isalpha() else "0" if c.isdigit() else " ") for c in map(chr, range(128))]
@@ -79,7 +79,8 @@ class _Vocabulary(NamedTuple):
         places = np.searchsorted(self.codes, codes) % len(self.codes)
         known = self.codes[places] == codes
         cells = np.sort(text_of[known] * len(self.codes) + places[known])
-        return _Grams(*np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(self.codes)), len(texts))
+        cells = cells[np.diff(cells, prepend=-1) > 0]
+        return _Grams(*np.divmod(cells, len(self.codes)), len(texts))
 
 
 @dataclass(frozen=True)
@@ -192,7 +193,8 @@ def _examples(
                 if variant % 3 == 0 and len(words) > 5:
                     words[random.integers(len(words))] = filler(1)
                 before, after = random.integers(40, size=2) * (variant % 2)
-                yield " ".join([filler(before), *words, filler(after)]), number
+                long_lead = [filler(200) for _ in range(10 if variant % 8 == 1 else 0)]
+                yield " ".join([*long_lead, filler(before), *words, filler(after)]), number
 
 
 def _ordinary_paragraphs(texts: list[str], wordings: list[str]) -> list[str]:
