@@ -16,7 +16,8 @@ SYLLABLES = {
 # Names that the operators give to working columns or results.
 CLASHING = """id key words size score weight label digest bucket draw check copies run copy hash
     window width start hit items leaf host node target root fingerprint component_id signals trusted
-    doc c0 epoch _key _key0 _salt _part _hits _source _leaf _template _n_words _pieces a.b""".split()
+    doc c0 epoch _key _key0 _salt _part _hits _source _leaf _template _n_words _pieces
+    a.b""".split()
 
 
 def prose(seed, words, lang="aa"):

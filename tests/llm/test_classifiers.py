@@ -106,7 +106,8 @@ def test_languages_are_told_apart_and_strange_texts_rejected(spark):
 
 def test_models_of_empty_or_one_sided_tables_are_defined(spark):
     nothing, texts = documents(spark, []), ["Some words.", None]
-    assert values(spark, texts, fit_quality(nothing, nothing).score) == pytest.approx([1, 0], abs=0.01)
+    untaught = fit_quality(nothing, nothing)
+    assert values(spark, texts, untaught.score) == pytest.approx([1, 0], abs=0.01)
     assert values(spark, texts, fit_languages(nothing).identify) == [("und", 0, True)] * 2
     one = documents(spark, texts[:1]).withColumns({"lang": F.lit("aa"), "toxic": F.lit(1)})
     assert values(spark, texts[:1], fit_languages(one).identify)[0].lang == "aa"

@@ -8,7 +8,8 @@ from weirline.llm.decontamination import BenchmarkScan
 
 BENCHMARK = "item_id long, text string"
 ITEM = prose("item", 20, "bb")
-ITEMS = [(1, ITEM), (2, ITEM), (10, "Two words"), (3, "solo"), (4, None), (5, "..."), (None, "anon")]
+ITEMS = [(1, ITEM), (2, ITEM), (10, "Two words"), (3, "solo")]
+ITEMS += [(4, None), (5, "..."), (None, "anon")]
 
 
 def words_of(text):

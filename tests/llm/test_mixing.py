@@ -42,7 +42,8 @@ def test_the_mix_equals_a_full_sort_and_prefix_sum(spark):
     assert len(planned) == len(rows)
     for row in sorted(planned, key=lambda row: row.key):
         epochs, budget = divmod(targets[row.source], sizes[row.source])
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.copies == epochs + (0 < budget >= before[row.source] + row.tokens / 2)
         before[row.source] += row.tokens
 
@@ -50,7 +51,8 @@ def test_the_mix_equals_a_full_sort_and_prefix_sum(spark):
 def test_better_documents_are_drawn_more_often(spark):
     rows = [(n, "web", 1, 9.0 if n % 2 else 1.0) for n in range(10_000)]
     weights = table(spark, [("web", 1.0)], WEIGHTS)
-    planned = plan_mix(table(spark, rows, ROWS), weights, size="tokens", quality="worth", total_share=0.05)
+    docs = table(spark, rows, ROWS)
+    planned = plan_mix(docs, weights, size="tokens", quality="worth", total_share=0.05)
     drawn = Counter(row.worth for row in repeat_copies(planned).collect())
     assert drawn.total() == 500 and 6 < drawn[9.0] / drawn[1.0] < 13
 

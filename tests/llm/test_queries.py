@@ -11,18 +11,23 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components, table, with_clashing_columns
 from tests.llm.test_simhash import fingerprint_by_hand
 from weirline.llm import queries
+from weirline.llm.__main__ import main
 from weirline.llm.queries_sql import BENCHMARK_HITS
 from weirline.storage import materialize
 
 
+def by_id(path):
+    return {row["doc_id"]: row for row in pq.read_table(path).to_pylist()}
+
+
 @pytest.fixture(scope="module")
 def docs(sample_dir):
-    return {row["doc_id"]: row for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    return by_id(f"{sample_dir}/documents.parquet")
 
 
 @pytest.fixture(scope="module")
 def labels(sample_dir):
-    return {row["doc_id"]: row for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
+    return by_id(f"{sample_dir}/labels.parquet")
 
 
 def per_document(job, spark, sample_dir, docs):
@@ -87,7 +92,8 @@ def test_simhash_duplicates(spark, sample_dir, docs):
 def test_embedding_duplicates(spark, sample_dir):
     wanted = duckdb.sql(
         f"""SELECT a.vec_id, count_if(list_cosine_similarity(a.embedding, b.embedding) >= 0.9) - 1
-            FROM '{sample_dir}/embeddings.parquet' a, '{sample_dir}/embeddings.parquet' b GROUP BY 1"""
+            FROM '{sample_dir}/embeddings.parquet' a, '{sample_dir}/embeddings.parquet' b
+            GROUP BY 1"""
     )
     found = queries.embedding_duplicates(spark, sample_dir).select("vec_id", "n_links")
     assert sorted(found.collect()) == sorted(wanted.fetchall())
@@ -103,8 +109,9 @@ def test_document_licenses(spark, sample_dir, docs):
     assert any(row.licenses for row in rows)
 
 
-def test_url_verdicts(spark, sample_dir):
-    rows = queries.url_verdicts(spark, sample_dir).collect()
+def test_url_verdicts_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, "--output", f"{tmp_path}/verdicts"])
+    rows = spark.read.parquet(f"{tmp_path}/verdicts").collect()
     assert len(rows) == pq.read_metadata(f"{sample_dir}/pages.parquet").num_rows
     by_rule = {rule.host + rule.path: {rule.verdict} for rule in queries.URL_RULES}
     assert all(row.verdict in by_rule.get(row.rule, {"allow", "block"}) for row in rows)
@@ -112,7 +119,8 @@ def test_url_verdicts(spark, sample_dir):
 
 def test_the_pipeline_applies_each_decision(spark, sample_dir, docs):
     shards = corpus_pipeline.run(spark, sample_dir).collect()
-    good = {row.doc_id for row in queries.quality_scores(spark, sample_dir).collect() if row.predicted}
+    scores = queries.quality_scores(spark, sample_dir).collect()
+    good = {row.doc_id for row in scores if row.predicted}
     hit = queries.benchmark_contamination(spark, sample_dir).where("contaminated").collect()
     copies = Counter(row.doc_id for row in shards)
     assert set(copies) <= good - {row.doc_id for row in hit}

@@ -17,7 +17,12 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from weirline.llm import vantage
-from weirline.llm.simhash import drop_near_duplicates, fingerprint, link_fingerprints, near_duplicates
+from weirline.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    link_fingerprints,
+    near_duplicates,
+)
 
 
 def fingerprint_by_hand(text):
@@ -76,9 +81,8 @@ def test_shards_are_even_and_few_are_visited():
 def test_components_equal_those_of_all_pairs_with_a_hot_fingerprint(spark):
     distinct = clustered_points(600, 9)
     chosen = np.append(np.random.default_rng(0).permutation(len(distinct)), [5] * 900)
-    prints = table(
-        spark, [*enumerate(distinct[chosen].view(np.int64).tolist())], "doc_id long, fingerprint long"
-    )
+    rows = [*enumerate(distinct[chosen].view(np.int64).tolist())]
+    prints = table(spark, rows, "doc_id long, fingerprint long")
     found = link_fingerprints(prints, shard_rows=100).select("doc_id", "component_id").collect()
     assert len(found) == len(chosen)
     assert dict(found) == components(range(len(chosen)), close_pairs(distinct[chosen], 4))

@@ -101,7 +101,8 @@ def _skip_ahead(left: np.ndarray, right: np.ndarray, part: int, parts: int) -> p
     is final. A loop is added to carry that verdict even if no link ends here.
     """
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    start, end = np.divmod(np.unique(ends[: len(left)] * len(nodes) + ends[len(left) :]), len(nodes))
+    distinct = np.unique(ends[: len(left)] * len(nodes) + ends[len(left) :])
+    start, end = np.divmod(distinct, len(nodes))
     is_own, parent = _part(nodes, parts) == part, np.arange(len(nodes))
     leaving, arriving = is_own[start], is_own[end]
     np.minimum.at(parent, start[leaving], end[leaving])

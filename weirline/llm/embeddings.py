@@ -76,8 +76,8 @@ def near_duplicate_vectors(
     count = distinct.count()
     index = CrossPolytope.sized_for(count, bucket_rows, min_cosine, recall, seed)
     hashed = materialize(_hashed(distinct, count, index, min_cosine), "hashed-vectors")
-    found = _links_in_buckets(hashed, index, min_cosine, slice_rows).union(_links_in_cliques(hashed))
-    found = materialize(found, "vector-links")
+    found = _links_in_buckets(hashed, index, min_cosine, slice_rows)
+    found = materialize(found.union(_links_in_cliques(hashed)), "vector-links")
 
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "target"))
@@ -106,7 +106,8 @@ def _hashed(distinct: DataFrame, count: int, index: CrossPolytope, min_cosine: f
                 if len(own := centres.get(units.shape[1], ())):
                     is_near = units @ own.T > half_angle
                     clique = np.where(is_near.any(axis=1), is_near.argmax(axis=1), clique)
-                rows = rows.append_column("buckets", pa.ListArray.from_arrays(starts, buckets.ravel()))
+                lists = pa.ListArray.from_arrays(starts, buckets.ravel())
+                rows = rows.append_column("buckets", lists)
                 yield from rows.append_column("clique", pa.array(clique)).to_batches()
 
     schema = f"{distinct.schema.toNullable().toDDL()}, buckets array<long>, clique long"

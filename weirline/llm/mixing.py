@@ -51,7 +51,7 @@ def plan_mix(
     """
     own_size = F.greatest(column(size).cast("long"), F.lit(0))
     own_key = _sampling_key(F.lit(1.0) if quality is None else column(quality), identity, seed)
-    keyed = docs.select(column(source).alias("source"), own_size.alias("size"), own_key.alias("key"))
+    keyed = docs.select(column(source), own_size, own_key).toDF("source", "size", "key")
     keyed = materialize(keyed, "mix-keys")
     targets = _per_source(_targets(keyed, weights, total_share, max_epochs))
     cuts = join_on(targets, _last_keys_taken(keyed, targets), ["source"], "left")
@@ -126,7 +126,8 @@ def _last_keys_taken(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     middle = _sum_before(F.col("size"), in_source.orderBy("key")) + F.col("size") / 2
     keys = keys.withColumn("taken", F.when(middle <= F.col("left"), F.col("key")))
     just_before_block = F.min("key") * (1 - 2**-52)
-    return keys.groupBy("source").agg(F.coalesce(F.max("taken"), just_before_block).alias("last_key"))
+    last_key = F.coalesce(F.max("taken"), just_before_block)
+    return keys.groupBy("source").agg(last_key.alias("last_key"))
 
 
 def _sum_before(value: Column, ordered: WindowSpec) -> Column:

@@ -38,7 +38,8 @@ def join_groups(
     """
     part = unused_name("_part", rows, groups)
     copies = groups.withColumn(part, F.explode(SALT)).drop(SALT)
-    return join_on(rows.withColumn(part, salt(spread_by)), copies, [*keys, part], "inner").drop(part)
+    salted = rows.withColumn(part, salt(spread_by))
+    return join_on(salted, copies, [*keys, part], "inner").drop(part)
 
 
 def broadcast_if_few(stored: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:

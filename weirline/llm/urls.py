@@ -91,7 +91,8 @@ class TemplateTree:
         labels has purity one half and is not rejected.
         """
         name, spread = unused_name("_leaf", pages), F.xxhash64(column(page_id), column(url))
-        leaf = F.struct(url_host(url).alias("host"), self._segments(url_path(url)).alias("segments"))
+        segments = self._segments(url_path(url))
+        leaf = F.struct(url_host(url).alias("host"), segments.alias("segments"))
         keyed = pages.withColumn(name, leaf)
         leaves = keyed.groupBy(F.col(name).alias("leaf")).agg(
             F.count("*").alias("pages"),
@@ -133,7 +134,8 @@ class TemplateTree:
             salts_of(F.col("segment")),
         )
         is_variable = is_rare & (F.col("rare_branches") >= self.many_branches)
-        has_peers = F.col("labelled_branches") >= F.when(has_labels, 2).otherwise(self.many_branches)
+        peers_needed = F.when(has_labels, 2).otherwise(self.many_branches)
+        has_peers = F.col("labelled_branches") >= peers_needed
         merges = goes_on & (is_variable | has_peers & ~self._stands_out())
         decisions = join_groups(branches, siblings, parent, F.col("segment")).select(
             *parent, "segment", merges.alias("merges"), F.col("leaf_salts").alias(SALT)

@@ -60,7 +60,7 @@ class Tree(NamedTuple):
         return Split(vantage, *ball, int(smaller.argmax()))
 
     def top(self, sample: np.ndarray, depth: int, random: np.random.Generator) -> Split:
-        """The first ``depth`` levels, whose leaves are the shards. Node n leads to 2n and 2n + 1."""
+        """The first ``depth`` levels, whose leaves are shards. Node n leads to 2n and 2n + 1."""
         keep_inside = Split(_ALL_BITS, _ALL_BITS, 0, 64)
         nodes, points_at = [keep_inside], {1: sample}
         for number in range(1, 1 << depth):
