@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.job_command import run_named_job
 from weirline.llm import queries
 from weirline.llm.decontamination import BenchmarkScan
 from weirline.llm.mixing import repeat_copies
@@ -43,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.struct("*").alias("doc"), "doc_id", "source", spaced_words("text").alias("words")
     )
     quality, digest = word_variety(F.col("words")), F.xxhash64("doc.text")
-    return repeat_copies(queries.planned_mix(rows, F.size("words"), quality, digest)).select("doc.*")
+    planned = queries.planned_mix(rows, F.size("words"), quality, digest)
+    return repeat_copies(planned).select("doc.*")
 
 
 def shuffle_and_shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    run_named_job("corpus_pipeline", {"run": run}, None)
