@@ -23,8 +23,8 @@ TRAINING_BOUND = SampleBound(rows=8_000, size=16 << 20)
 
 _SUBWORDS = Subwords(shortest=3, longest=6, bits=21)
 _WIDTH, _STEPS, _RATE = 8, 100, 0.05
-# The G statistic that chance exceeds once in ten thousand.
-_SIGNIFICANT = 15.1
+# The G statistic that chance exceeds once in a thousand.
+_SIGNIFICANT = 10.8
 # A telling n-gram is about a hundredth of its text, so its vector has to be this much larger.
 _GAIN = 100.0
 
