@@ -138,7 +138,7 @@ def test_dead_letters_are_replayed_once_their_schema_is_registered(spark, shop):
     assert job.replay_dead_letters() == 0
 
     shop.register(2, ORDER_V2)
-    crashing = CrashingWriter(spark, job.settings, {1: AFTER_WRITE})
+    crashing = CrashingWriter(spark, job.settings, {0: AFTER_WRITE})
     with pytest.raises(DrillCrash):
         TopicLoad(spark, job.settings, crashing).replay_dead_letters()
     path = shop.folder / "orders.json"
@@ -158,7 +158,7 @@ def test_a_crashed_replay_then_a_load_then_a_replay_store_each_message_once(spar
     shop.load().run()
     shop.register(2, ORDER_V2)
     settings = shop.load().settings
-    crashing = CrashingWriter(spark, settings, {1: moment})
+    crashing = CrashingWriter(spark, settings, {0: moment})
     with pytest.raises(DrillCrash):
         TopicLoad(spark, settings, crashing).replay_dead_letters()
     shop.register(3, ORDER_V2)

@@ -74,10 +74,10 @@ def merge_inbox(table: Table, rule: MergeRule, batch: Batch = Batch()) -> None:
     inbox = table.inbox
     if not (files := inbox.files()):
         return
-    waiting = inbox.state()
-    batch = batch._replace(stream_id=_INBOX_STREAM, sequence=waiting.version)
-    if not table.has_applied(batch):
-        state = state_taking(table, waiting.schema, waiting.partition_columns, evolve_schema=True)
+    waiting, last_write = inbox.state(), int(files[-1].tag, 16)
+    state = state_taking(table, waiting.schema, waiting.partition_columns, evolve_schema=True)
+    if state.last_applied.get(_INBOX_STREAM) != last_write:
+        batch = batch._replace(stream_id=_INBOX_STREAM, sequence=last_write)
         changes = _in_turn(inbox, state, waiting.schema, files)
         matched = _matched_files(table, state, rule, changes, files)
         rows = _merged(table, state, rule, matched, changes, files)

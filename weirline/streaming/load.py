@@ -132,7 +132,7 @@ class TopicLoad:
         if state is not None and state.operation == _REPLAY:
             letters = self.dead_letters.read()
             rows = change_rows(self._decoder().decode(letters.where("reason IS NULL")))
-            self.writer.write(rows, Batch(None, self.dead_letters.folder.uri, state.version))
+            self.writer.write(rows, Batch(None, f"replay of {state.file_lists[0]}", 0))
             overwrite(self.dead_letters, letters.where("reason IS NOT NULL"))
 
     def _decoder(self, reader_version: int | None = None) -> Decoder:

@@ -40,13 +40,7 @@ def drain_in_order(
     def copy(rows: DataFrame, arrival: Batch) -> None:
         name = f"{arrival.sequence:08d}"
         if not home.exists(name):
-            made.append(segments := FreshFolder(spark, home.uri, "."))
-            numbered = cut(rows).withColumn(BATCH, F.col(BATCH).cast("long"))
-            writer = numbered.withColumn(_SEGMENT, F.col(BATCH)).write
-            writer = writer.option("maxRecordsPerFile", rows_per_file).partitionBy(_SEGMENT)
-            writer.parquet(segments.uri, "append")
-            _line_up(segments)
-            segments.rename(name)
+            made.append(_write_segments(cut(rows), home, name, rows_per_file))
 
     def in_segment(rows: DataFrame, batch: Batch) -> None:
         handle(rows.drop(BATCH), batch._replace(batch_no=rows.select(BATCH).first()[0]))
@@ -55,7 +49,7 @@ def drain_in_order(
         if segments := home.names(f"{arrival}/{_SEGMENT}=*"):
             schema = StructType([*stream.schema, StructField(BATCH, LongType())])
             reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-            reader = reader.option("maxFilesPerTrigger", home.count(f"{segments[0]}/part-*"))
+            reader = reader.option("maxFilesPerTrigger", home.count(f"{segments[0]}/part-*") or 1)
             drain(reader.parquet(escape_glob(home.uri)), f"{checkpoint}/load", in_segment)
 
     if left_over := home.names("[0-9]*"):
@@ -67,6 +61,20 @@ def drain_in_order(
         segments.discard()
 
 
+def _write_segments(rows: DataFrame, home: Folder, name: str, rows_per_file: int) -> FreshFolder:
+    """A folder with a segment per ``BATCH``. It is hidden from the stream until it is complete."""
+    segments = FreshFolder(rows.sparkSession, home.uri, ".")
+    writer = rows.withColumns(dict.fromkeys((BATCH, _SEGMENT), F.col(BATCH).cast("long"))).write
+    try:
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(segments.uri, "append", _SEGMENT)
+        _line_up(segments)
+    except Exception:
+        segments.discard()
+        raise
+    segments.rename(name)
+    return segments
+
+
 def _line_up(segments: Folder) -> None:
     """Fill all segments up to the same number of files with empty ones, and touch them in order."""
     names = sorted(segments.names(f"{_SEGMENT}=*"), key=lambda name: int(name.partition("=")[2]))

@@ -20,7 +20,7 @@ from weirline.functions.names import column
 from weirline.functions.times import HOUR, floor_time, instant_of, utc_day
 from weirline.operators.decode import Decoder
 from weirline.operators.dedup import latest_per_key
-from weirline.operators.joins import join_spread
+from weirline.operators.joins import fetch_if_small, join_on, join_spread
 from weirline.operators.merge import MergeRule
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
@@ -115,8 +115,9 @@ def keep_joined(
         rows = joined.inbox.read()
         new_parents = rows.where("has_parent").select(parent_images.columns)
         new_children = rows.where("has_parent IS NULL").select(child_images.columns)
-        children = _current(joined, new_children, child_key, "_new_child")
-        found = _current(parents, new_parents, parent_key, "_new_parent")
+        few_keys = fetch_if_small(rows.select(*map(column, parent_key)).distinct())
+        children = _current(joined, few_keys, new_children, child_key, "_new_child")
+        found = _current(parents, few_keys, new_parents, parent_key, "_new_parent")
         spread_by = F.xxhash64(*map(column, child_key))
         pairs = join_spread(children, found.drop("version"), parent_key, spread_by)
         changed = pairs.where("_new_child OR _new_parent").drop("_new_child", "_new_parent")
@@ -172,12 +173,17 @@ def _replace_images(memory: dict, images: Iterable[tuple]) -> Iterator[tuple[str
                 yield known_image, -1
 
 
-def _current(table: Table, arrived: DataFrame, key: Sequence[str], is_new: str) -> DataFrame:
+def _current(
+    table: Table, few_keys: DataFrame | None, arrived: DataFrame, key: Sequence[str], is_new: str
+) -> DataFrame:
     """The highest version per key of the stored rows and those that ``arrived``.
 
     The column ``is_new`` tells whether that is a version which the table does not hold yet.
+    If only ``few_keys`` are touched, other stored rows are dropped before the shuffle.
     """
     stored = table.read(arrived.schema).withColumn(is_new, F.lit(False))
+    if few_keys is not None:
+        stored = join_on(stored, F.broadcast(few_keys), few_keys.columns, "left_semi")
     images = stored.union(arrived.withColumn(is_new, F.lit(True)))
     return latest_per_key(images, key, ["version", ~F.col(is_new)])
 
