@@ -237,16 +237,19 @@ def test_batches_of_unequal_size_stay_apart(spark, shop):
     assert batches == [(0, [0]), (1, offsets[1:-1]), (3, [99])]
 
 
-def test_a_crashed_batch_is_redone_as_begun_even_if_the_cap_was_lowered(spark, shop, caplog):
+def test_a_crashed_batch_is_redone_as_begun_even_if_the_cap_was_lowered(spark, shop):
     shop.send(order(0, 1), order(1, 2), order(2, 3))
     settings = JobSettings(**shop.settings)
     with pytest.raises(DrillCrash):
         TopicLoad(spark, settings, CrashingWriter(spark, settings, {0: AFTER_WRITE})).run()
     left_by_the_crash = set((shop.folder / "checkpoint").rglob("*.parquet"))
     shop.send(order(3, 4), order(4, 5))
-    assert shop.load(max_offsets_per_trigger=1).run().batches == 3
+    assert shop.load(max_offsets_per_trigger=1, vacuum_enabled=True).run().batches == 3
     assert set((shop.folder / "checkpoint").rglob("*.parquet")) == left_by_the_crash
-    assert "['00000000']" in caplog.text
+    (listed,) = (shop.folder / "table/_vacuum").iterdir()
+    assert bag(spark.read.parquet(str(listed)).select("uri", "reason")) == bag(
+        (f"file:{path}", "spent") for path in left_by_the_crash
+    )
     assert shop.stored("order_id") == bag((n,) for n in range(1, 6))
 
 

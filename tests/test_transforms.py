@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import bag, frame
 from weirline import InvalidSettings, TableSettings, TableWriter
 from weirline.functions.times import HOUR, floor_time, millis_between
-from weirline.operators.transforms import add_partition_column
+from weirline.operators.transforms import add_partition_column, unwrap_envelope
 
 BY_HOUR = {"time_column": "changed.at", "partition_name": "dt", "partition_format": "yyyy-MM-dd-HH"}
 HOUR_OF = {
@@ -109,3 +109,16 @@ def test_an_empty_batch_runs_no_transform_and_makes_no_table(spark, tmp_path):
     assert not lacking_its_settings.table.exists()
     with pytest.raises(InvalidSettings, match="drop_column"):
         lacking_its_settings.write_unless_empty(spark.range(1))
+
+
+def test_envelopes_of_any_record_are_unwrapped_and_deletes_give_no_row(spark):
+    image = "struct<id: int, `a.b`: string, before: string>"
+    first, second = (1, "x", "lunch"), (1, None, "dinner")
+    envelopes = frame(
+        spark,
+        f"op string, before {image}, after {image}",
+        *[("c", None, first), ("u", first, second), ("d", second, None)],
+    )
+    rows = unwrap_envelope(envelopes, {"previous_fields": "a.b"})
+    assert rows.columns == ["op", "before", "id", "a.b", "previous_a.b"]
+    assert bag(rows) == bag([("c", "lunch", 1, "x", None), ("u", "dinner", 1, None, "x")])

@@ -92,7 +92,7 @@ def test_a_batch_with_one_key_reads_and_writes_one_state_row(spark, tmp_path, ar
 
     monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
     summary, columns = Table(spark, f"{tmp_path}/summary"), {"per": "status", "summed": "amount"}
-    many = [(*at(0), 2**60 + 999 * n, "opened", 2**53 + 1) for n in range(200)]
+    many = [(*at(0), 2**60 + 9_999 * n, "opened", 2**53 + 1) for n in range(200)]
     for rows in (many, [(*at(1), 2**60, "paid", 1)]):
         stream = arrive(f"{POSITION}, id bigint, status string, amount bigint", rows)
         views.keep_current_totals(stream, summary, f"{tmp_path}/checkpoint", key="id", **columns)

@@ -94,7 +94,8 @@ def test_a_streams_batch_is_applied_once_but_another_streams_is_not_skipped(spar
     assert bag(writer().table.read()) == bag([(1, "first", MON), (1, "second", MON)])
 
 
-def test_odd_names_and_partition_values_survive_a_merge(spark, writer):
+@pytest.mark.parametrize("merge_every", [1, 9])
+def test_odd_names_and_partition_values_survive_a_merge(spark, writer, merge_every):
     schema = "`order.id` int, `a``b` map<string, int>, `the day` string, born date, seen timestamp"
     days = ["007", "a/b=c%41", "{x}, [y]*?", " ", "Zürich: #1", None]
     others = (date(2026, 3, 23), datetime(2026, 3, 23, 10, 0, 0, 500))
@@ -102,6 +103,7 @@ def test_odd_names_and_partition_values_survive_a_merge(spark, writer):
         write_mode="upsert",
         primary_keys=["order.id"],
         partition_columns=["the day", "born", "seen"],
+        merge_every_batches=merge_every,
     )
     odd.write(frame(spark, schema, *((1, {"n": 1}, day, *others) for day in days)))
     odd.write(frame(spark, schema, *((1, {"n": 2}, day or "", *others) for day in days)))

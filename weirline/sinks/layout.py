@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.names import quote
 from weirline.operators.joins import small_table
-from weirline.sinks.state import DataFile, Partition, TableState, by_partition, total_size
+from weirline.sinks.state import Partition, TableState
 
 SMALL_FILE_BYTES = 32 << 20
 TARGET_FILE_BYTES = 256 << 20
@@ -29,21 +29,18 @@ def rebalanced(rows: DataFrame, state: TableState) -> DataFrame:
 
 def file_counts(
     spark: SparkSession,
-    files: Collection[DataFile],
+    sizes: Mapping[Partition, int],
     least_bytes: int = SMALL_FILE_BYTES,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> dict[Partition, int]:
-    """The number of files to rewrite each partition's ``files`` as.
+    """The number of files to write for each partition, given its bytes in ``sizes``.
 
     Files are made smaller than ``target_bytes`` where cores would otherwise stand idle, but a
     partition of up to ``least_bytes`` is never split for that.
     """
-    per_core = total_size(files) / spark.sparkContext.defaultParallelism
+    per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
     file_bytes = min(target_bytes, max(per_core, least_bytes))
-    return {
-        partition: math.ceil(total_size(own) / file_bytes)
-        for partition, own in by_partition(files).items()
-    }
+    return {partition: math.ceil(size / file_bytes) for partition, size in sizes.items()}
 
 
 def spread_over_files(

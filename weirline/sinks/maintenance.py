@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from weirline.operators.joins import small_table
 from weirline.operators.merge import labelled
 from weirline.settings import TableSettings
 from weirline.sinks import layout
-from weirline.sinks.state import WRITE_TAG, DataFile, TableState, by_partition
+from weirline.sinks.state import WRITE_TAG, DataFile, TableState, by_partition, partition_sizes
 from weirline.sinks.table import DamagedTable, Table, Written
 from weirline.sinks.upserts import merge_inbox, merge_rule
 from weirline.sources.listing import list_files
@@ -23,7 +24,7 @@ from weirline.storage import escape_glob
 log = logging.getLogger(__name__)
 
 
-def maintain(table: Table, settings: TableSettings) -> DataFrame | None:
+def maintain(table: Table, settings: TableSettings, spent: Sequence[str] = ()) -> DataFrame | None:
     """Merge what a crashed load left waiting, then compact and vacuum as the settings ask.
 
     Returns vacuum's list if it ran.
@@ -34,7 +35,9 @@ def maintain(table: Table, settings: TableSettings) -> DataFrame | None:
         merge_inbox(table, merge_rule(settings))
     if settings.optimize_after_write:
         compact(table)
-    return vacuum(table, settings.vacuum_retention_hours) if settings.vacuum_enabled else None
+    if not settings.vacuum_enabled:
+        return None
+    return vacuum(table, settings.vacuum_retention_hours, spent=spent)
 
 
 def compact(
@@ -47,7 +50,8 @@ def compact(
     Large files are not read, nor partitions that would not end up with fewer files.
     """
     state, small = table.state(), [file for file in table.files() if file.size < small_bytes]
-    counts, removed = layout.file_counts(table.spark, small, small_bytes, target_bytes), []
+    counts = layout.file_counts(table.spark, partition_sizes(small), small_bytes, target_bytes)
+    removed = []
     for partition, files in by_partition(small).items():
         already_done = all(file.compacted and file.tag == files[0].tag for file in files)
         if already_done or counts[partition] >= len(files):
@@ -82,13 +86,14 @@ def vacuum(
     table: Table,
     retention_hours: int = TableSettings.vacuum_retention_hours,
     now: datetime | None = None,
+    spent: Sequence[str] = (),
 ) -> DataFrame:
     """Find the data files that have been out of use for longer than the retention period.
 
     These are files that a write ``removed``, and files that were ``never_committed``. Those that
     this run wrote through ``table`` are ``deleted``. The library never deletes a file that it did
-    not make in the same run, so the rest are left to whoever owns the storage. The list is saved
-    under ``<table>/_vacuum`` and returned.
+    not make in the same run, so the rest are left to whoever owns the storage, as are the files
+    in the ``spent`` working folders. The list is saved under ``<table>/_vacuum`` and returned.
     """
     now = now or datetime.now(UTC)
     cutoff = now - timedelta(hours=max(retention_hours, 0))
@@ -105,6 +110,9 @@ def vacuum(
         .withColumn("deleted", F.expr("ours IS TRUE"))
         .drop("is_needed", "ours")
     )
+    for folder in spent:
+        left_over = list_files(table.spark, folder)
+        expired = expired.unionByName(left_over.selectExpr("*", "'spent' reason", "false deleted"))
     path = table.folder.path(f"_vacuum/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     expired.write.parquet(path)
     expired = table.spark.read.schema(expired.schema).parquet(escape_glob(path))

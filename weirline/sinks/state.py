@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -98,5 +98,8 @@ def by_partition(files: Iterable[DataFile]) -> dict[Partition, list[DataFile]]:
     return grouped
 
 
-def total_size(files: Iterable[DataFile]) -> int:
-    return sum(file.size for file in files)
+def partition_sizes(files: Iterable[DataFile]) -> Counter[Partition]:
+    sizes = Counter()
+    for file in files:
+        sizes[file.partition] += file.size
+    return sizes

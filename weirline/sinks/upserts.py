@@ -6,20 +6,22 @@ therefore appends its batches to the table's inbox, and merges them all in one w
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirline.functions.names import column, quote
+from weirline.functions.names import column
 from weirline.operators import merge
 from weirline.operators.joins import join_on, small_table
 from weirline.operators.merge import IS_DELETE, TURN, MergeRule
 from weirline.settings import TableSettings
 from weirline.sinks import layout
-from weirline.sinks.state import WRITE_TAG, Batch, DataFile, TableState
+from weirline.sinks.state import WRITE_TAG, Batch, DataFile, Partition, TableState, partition_sizes
 from weirline.sinks.table import Table, Written
 from weirline.sinks.writes import FILE_NAME, Staged, clear, files_of, stage, state_taking
 
@@ -28,6 +30,14 @@ _LEAST_BYTES_PER_TASK = 1 << 20
 _INBOX_STREAM = "inbox"
 
 
+class _Changes(NamedTuple):
+    """Stored net changes, each with its ``TURN``, and their bytes in each partition."""
+
+    rows: DataFrame
+    sizes: Counter[Partition]
+    batches: int
+
+
 def merge_rule(settings: TableSettings) -> MergeRule:
     scope = settings.partition_columns if settings.match_partitions else ()
     return MergeRule(
@@ -55,14 +65,14 @@ def commit_upsert(table: Table, staged: Staged, rule: MergeRule, batch: Batch =
     written = staged.written
     if not table.has_applied(batch) and (written.files or not table.exists()):
         state = state_taking(table, staged.schema, staged.partition_columns, staged.evolve_schema)
-        changes = _in_turn(table, state, staged.schema, written.files)
-        matched = _matched_files(table, state, rule, changes, written.files)
+        rows = _in_turn(table, state, staged.schema, written.files)
+        changes = _Changes(rows, partition_sizes(written.files), batches=1)
+        matched = _matched_files(table, state, rule, changes)
         if not (matched or rule.delete_on and written.files):
             # All of the changes are inserts, so the staged files go into use as they are.
             _commit(table, state, rule, written, [], batch)
             return
-        rows = _merged(table, state, rule, matched, changes, written.files)
-        _commit(table, state, rule, table.store(state, rows), matched, batch)
+        _commit(table, state, rule, _merge(table, state, rule, matched, changes), matched, batch)
     table.discard(written.home.tag)
 
 
@@ -70,18 +80,23 @@ def merge_inbox(table: Table, rule: MergeRule, batch: Batch = Batch()) -> None:
     """Apply the batches of net changes in the table's inbox, in their order, and empty it.
 
     After a crash this must be called before the inbox takes more; nothing is then applied twice.
+    A table that does not exist yet is created without partitions.
     """
-    inbox = table.inbox
+    inbox, before = table.inbox, table.state()
     if not (files := inbox.files()):
         return
     waiting, last_write = inbox.state(), int(files[-1].tag, 16)
-    state = state_taking(table, waiting.schema, waiting.partition_columns, evolve_schema=True)
+    partition_columns = before.partition_columns if before else ()
+    state = state_taking(table, waiting.schema, partition_columns, evolve_schema=True)
     if state.last_applied.get(_INBOX_STREAM) != last_write:
         batch = batch._replace(stream_id=_INBOX_STREAM, sequence=last_write)
-        changes = _in_turn(inbox, state, waiting.schema, files)
-        matched = _matched_files(table, state, rule, changes, files)
-        rows = _merged(table, state, rule, matched, changes, files)
-        _commit(table, state, rule, table.store(state, rows), matched, batch)
+        rows = _in_turn(inbox, state, waiting.schema, files)
+        row_bytes = sum(file.size for file in files) // waiting.rows + 1
+        counted = rows.groupBy(F.expr(state.partition_sql)).count().collect()
+        sizes = Counter({tuple(partition): count * row_bytes for partition, count in counted})
+        changes = _Changes(rows, sizes, batches=len({file.tag for file in files}))
+        matched = _matched_files(table, state, rule, changes)
+        _commit(table, state, rule, _merge(table, state, rule, matched, changes), matched, batch)
     clear(inbox)
 
 
@@ -98,43 +113,39 @@ def _in_turn(
 
 
 def _matched_files(
-    table: Table, state: TableState, rule: MergeRule, changes: DataFrame, files: Sequence[DataFile]
+    table: Table, state: TableState, rule: MergeRule, changes: _Changes
 ) -> list[DataFile]:
     """The files with a changed key. Only keys are read, and only in partitions within reach."""
-    stay_put = rule.stays_within(state.partition_columns)
-    reached = table.files({file.partition for file in files} if stay_put else None)
+    reached = table.files(changes.sizes if rule.stays_within(state.partition_columns) else None)
     if not reached:
         return []
     keys = rule.delete_on or rule.match_on
-    stored, changed = table.scan(state, reached, FILE_NAME), changes.selectExpr(*map(quote, keys))
+    stored, changed = table.scan(state, reached, FILE_NAME), changes.rows.select(*map(column, keys))
     return files_of(table, state, join_on(stored, changed, keys, "left_semi"))
 
 
-def _merged(
-    table: Table,
-    state: TableState,
-    rule: MergeRule,
-    matched: Sequence[DataFile],
-    changes: DataFrame,
-    files: Sequence[DataFile],
-) -> DataFrame:
-    """The ``matched`` rows with ``changes`` applied, spread over tasks as new files should be."""
+def _merge(
+    table: Table, state: TableState, rule: MergeRule, matched: Sequence[DataFile], changes: _Changes
+) -> Written:
+    """Store the rows of the ``matched`` files with ``changes`` applied."""
+    rows = changes.rows
     if matched and rule.match_on != state.unique_on:
-        if len({file.tag for file in files}) > 1:
-            changes = merge.net_changes(changes, rule, [TURN])
-        changes = changes.drop(TURN) if rule.delete_on else changes.drop(TURN, IS_DELETE)
-        return layout.rebalanced(merge.merge_rows(table.scan(state, matched), changes, rule), state)
+        if changes.batches > 1:
+            rows = merge.net_changes(rows, rule, [TURN])
+        rows = rows.drop(TURN) if rule.delete_on else rows.drop(TURN, IS_DELETE)
+        merged = merge.merge_rows(table.scan(state, matched), rows, rule)
+        return table.store(state, layout.rebalanced(merged, state))
 
     stored = table.scan(state, matched, IS_DELETE, f"0 AS {TURN}")
-    images = merge.images_in_turn(stored.unionByName(changes, allowMissingColumns=True), rule)
-    kept = [name for name in state.schema.names if name not in changes.columns]
+    images = merge.images_in_turn(stored.unionByName(rows, allowMissingColumns=True), rule)
+    kept = [name for name in state.schema.names if name not in rows.columns]
     if not set(state.partition_columns) <= set(rule.match_on):
-        return layout.rebalanced(merge.merge_unique(images, rule, kept), state)
+        return table.store(state, layout.rebalanced(merge.merge_unique(images, rule, kept), state))
     # No row changes its partition, so one shuffle serves both the merge and the write.
-    counts = layout.file_counts(table.spark, [*matched, *files], _LEAST_BYTES_PER_TASK)
-    place = F.xxhash64(*map(column, rule.match_on))
+    sizes, place = partition_sizes(matched) + changes.sizes, F.xxhash64(*map(column, rule.match_on))
+    counts = layout.file_counts(table.spark, sizes, _LEAST_BYTES_PER_TASK)
     images = layout.spread_over_files(images, state, counts, place)
-    return merge.merge_unique(images, rule, kept, grouped_by=[layout.FILE_NO])
+    return table.store(state, merge.merge_unique(images, rule, kept, grouped_by=[layout.FILE_NO]))
 
 
 def _commit(

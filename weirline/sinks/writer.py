@@ -92,7 +92,7 @@ class TableWriter:
         if settings.merge_every_batches == 1 or not table.exists():
             return partial(self._merge_now, stage(table, rows, *layout), batch)
         _, rows = fitted(table, rows, *layout)
-        return partial(self._collect, stage(table.inbox, rows, settings.partition_columns), batch)
+        return partial(self._collect, stage(table.inbox, rows), batch)
 
     def flush(self) -> None:
         """Merge the batches that wait in the table's inbox, also those of a run that crashed."""

@@ -23,7 +23,7 @@ from weirline.storage import cached
 from weirline.streaming.drain import BatchHandler, drain
 
 # Takes what a group remembers, which it may change, and the group's new rows. Yields result rows.
-Step = Callable[[dict, Iterable[tuple]], Iterable[tuple]]
+Step = Callable[[dict, Iterable[list]], Iterable[tuple]]
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK = {
@@ -37,12 +37,13 @@ _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
-# Whole-number keys that differ only in this many low bits share a state row, and a Python call.
-_NEIGHBOUR_BITS = 6
+# Whole-number keys that differ only in this many low bits share a state row and a Python call.
+# Reading and writing a full row then costs about as much as the call itself.
+_NEIGHBOUR_BITS = 10
 
 
 def state_group(rows: DataFrame, key: str) -> Column:
-    """The ``group`` whose state row holds a key: of at most 64 neighbouring keys, or of its own."""
+    """The ``group`` whose state row holds a key, with at most 1,023 of its neighbours."""
     is_number = isinstance(rows.schema[key].dataType, IntegralType)
     group = F.shiftright(column(key), _NEIGHBOUR_BITS) if is_number else F.xxhash64(column(key))
     return group.cast("long").alias("group")
@@ -60,14 +61,13 @@ def unpacked(text: str, schema: StructType) -> Column:
 def with_memory(rows: DataFrame, step: Step, result: str) -> DataFrame:
     """Run ``step`` on each ``group`` of a stream's batch. Its dict must be fit for JSON.
 
-    The step sees the other columns, which hold only texts and whole numbers and no nulls.
+    ``group`` is the first column. The step sees the rest: texts and whole numbers, never null.
     """
-    names = [name for name in rows.columns if name != "group"]
     result_names = StructType.fromDDL(result).names
 
     def apply(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
         memory = json.loads(state.get[0]) if state.exists else {}
-        arrived = (row for own in frames for row in own[names].itertuples(index=False, name=None))
+        arrived = (row[1:] for frame in frames for row in frame.to_numpy(object).tolist())
         results = list(step(memory, arrived))
         state.update((json.dumps(memory),))
         if results:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
@@ -85,21 +85,24 @@ class TopicLoad:
         write = partial(self._write_batch, self._decoder(reader_version), report)
         cap, checkpoint = settings.max_offsets_per_trigger, settings.checkpoint_path
         self._finish_replay()
+        spent = []
         if settings.bootstrap_servers:
             stream = stream_kafka(spark, settings.bootstrap_servers, settings.topic, cap)
             drain(stream, checkpoint, write)
         else:
             stream = stream_log(spark, settings.log_path, settings.topic)
             rows_per_file = 0 if cut else rows_per_task(spark, cap)
-            drain_in_order(stream, checkpoint, cut or at_most(cap), write, rows_per_file)
+            spent = drain_in_order(stream, checkpoint, cut or at_most(cap), write, rows_per_file)
+        if spent:
+            log.warning("earlier runs crashed and left folders that can now be removed: %s", spent)
         self.writer.flush()
-        self.maintain()
+        self.maintain(spent)
         log.info("%s finished: %s", settings.job_name, report)
         return report
 
-    def maintain(self) -> None:
+    def maintain(self, spent: Sequence[str] = ()) -> None:
         """Maintain the table and, if vacuum is on, vacuum its inbox and dead letters too."""
-        maintain(self.table, self.settings)
+        maintain(self.table, self.settings, spent)
         for helper in (self.table.inbox, self.dead_letters):
             if self.settings.vacuum_enabled and helper.exists():
                 vacuum(helper, self.settings.vacuum_retention_hours)

@@ -8,7 +8,6 @@ An ordinary file stream with ``maxFilesPerTrigger`` then does the batching and k
 
 from __future__ import annotations
 
-import logging
 import time
 
 from pyspark.sql import DataFrame
@@ -20,19 +19,17 @@ from weirline.storage import Folder, FreshFolder, escape_glob
 from weirline.streaming.batching import BATCH, Cut
 from weirline.streaming.drain import BatchHandler, drain
 
-log = logging.getLogger(__name__)
-
 _SEGMENT = "log_segment"
 
 
 def drain_in_order(
     stream: DataFrame, checkpoint: str, cut: Cut, handle: BatchHandler, rows_per_file: int = 0
-) -> None:
+) -> list[str]:
     """Like ``drain``, but in the batches that ``cut`` makes of the new rows, lowest first.
 
     With ``rows_per_file``, even a small batch lies in several files and is read by several tasks.
     A run removes its own segments once they are loaded. Those of a run that crashed are loaded
-    first, as they were cut, and are then reported as spent.
+    first, as they were cut. Their folders are then spent, and are returned.
     """
     spark, made = stream.sparkSession, []
     home = Folder(spark, f"{checkpoint}/segments")
@@ -54,11 +51,11 @@ def drain_in_order(
 
     if left_over := home.names("[0-9]*"):
         load(max(left_over))
-        log.warning("the segments %s in %s are spent and can be removed", left_over, home.uri)
     drain(stream, f"{checkpoint}/copy", copy)
     for segments in made:
         load(segments.name)
         segments.discard()
+    return [home.path(name) for name in left_over]
 
 
 def _write_segments(rows: DataFrame, home: Folder, name: str, rows_per_file: int) -> FreshFolder:

@@ -76,7 +76,7 @@ def _slots(gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from spans.rename_columns(["group", "owner", "first", "last", "events"]).to_batches()
 
 
-def _extend(gap: int, memory: dict, spans: Iterable[tuple]) -> Iterator[tuple]:
+def _extend(gap: int, memory: dict, spans: Iterable[list]) -> Iterator[tuple]:
     """The sessions that new spans form or extend, and with 0 events those that were swallowed."""
     arrived = defaultdict(list)
     for owner, *span in spans:

@@ -162,7 +162,7 @@ def _latest_images(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.take(np.unique(keys, return_index=True)[1])
 
 
-def _replace_images(memory: dict, images: Iterable[tuple]) -> Iterator[tuple[str, int]]:
+def _replace_images(memory: dict, images: Iterable[list]) -> Iterator[tuple[str, int]]:
     """Count each image that is its key's highest so far, and take back the one it replaces."""
     for key, image, *version in images:
         known_version, known_image = memory.get(key, ([], None))
