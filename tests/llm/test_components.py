@@ -1,25 +1,51 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import components, table
 from weirline.llm import components as module
 from weirline.llm.components import connected_components, star_links
 
+LINKS = st.lists(st.tuples(st.integers(-20, 40), st.integers(-20, 40)), max_size=80)
+
 
 def expected(links):
     smallest = components({node for link in links for node in link}, links)
     return {node: root for node, root in smallest.items() if node != root}
 
 
-@given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20))))
+@given(LINKS)
+@settings(deadline=None, database=None)
 def test_star_links_keep_the_components(links):
     nodes, roots = star_links(*np.array(links, np.int64).reshape(-1, 2).T)
     assert dict(zip(nodes.tolist(), roots.tolist(), strict=True)) == expected(links)
 
 
+@given(LINKS, st.integers(1, 9), st.booleans())
+@settings(deadline=None, database=None)
+def test_passes_stop_only_when_every_root_is_final(links, parts, all_are_crowds):
+    ends = np.array([link for link in links if link[0] != link[1]] + [(61, 0)]).T
+    wanted, is_settled = expected(ends.T.tolist()), False
+    nodes, targets = ends.max(axis=0), ends.min(axis=0)
+    with patch.object(module, "_LARGE_CROWD", 0 if all_are_crowds else 99):
+        while not is_settled:
+            starts_in = [module._part(nodes, parts) == part for part in range(parts)]
+            merged = np.hstack([module._through_deputies(nodes[n], targets[n]) for n in starts_in])
+            touches = [(module._part(merged, parts) == part).any(axis=0) for part in range(parts)]
+            moved = pa.concat_tables(
+                module._skip_ahead(*merged[:, own], part, parts)
+                for part, own in enumerate(touches)
+                if own.any()
+            ).to_pandas()
+            is_settled, moved = moved.settled.all(), moved[moved.node != moved.target]
+            nodes, targets = moved.node.to_numpy(), moved.target.to_numpy()
+    assert sorted(zip(moved.node, moved.root, strict=True)) == sorted(wanted.items())
+
+
 def test_paths_hubs_and_tangles_settle_in_few_passes(spark, monkeypatch):
     rng = random.Random(1)
     winding = rng.sample(range(10_000, 11_000), 1_000)

@@ -73,6 +73,14 @@ def star_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     return nodes[moved], nodes[parent][moved]
 
 
+def joined_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The root of each place after adding links between places, given their ``roots`` so far."""
+    moved, targets = star_links(roots[left], roots[right])
+    renamed = np.arange(len(roots))
+    renamed[moved] = targets
+    return renamed[roots]
+
+
 def _followed(parent: np.ndarray) -> np.ndarray:
     while not np.array_equal(further := parent[parent], parent):
         parent = further

@@ -59,9 +59,14 @@ class CrossPolytope(NamedTuple):
         return np.hstack([home, home + np.take_along_axis(np.hstack(changes), cheapest, axis=1)])
 
 
+def probes_home(visitor: np.ndarray, host: np.ndarray) -> np.ndarray:
+    """Whether ``visitor`` tries the host's own bucket. Both have ``buckets`` on their last axis."""
+    return np.any([probe == host[..., 0] for probe in np.moveaxis(visitor, -1, 0)], axis=0)
+
+
 def meet(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For rows of ``buckets`` in one table, whether either vector probes the other's own bucket."""
-    return (first[:, :1] == second).any(axis=1) | (second[:, :1] == first).any(axis=1)
+    """Whether two vectors become candidates: either probes the other's own bucket."""
+    return probes_home(first, second) | probes_home(second, first)
 
 
 def rotate(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:

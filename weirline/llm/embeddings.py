@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.names import column
-from weirline.llm.components import connected_components, star_links
-from weirline.llm.cross_polytope import CrossPolytope, meet, unit_vectors
+from weirline.llm.components import connected_components, joined_roots
+from weirline.llm.cross_polytope import CrossPolytope, meet, probes_home, unit_vectors
 from weirline.llm.skew import SALT, broadcast_if_few, join_groups, salts_of, uniform
 from weirline.storage import materialize
 
@@ -181,38 +181,44 @@ def _in_cells(probes: DataFrame, slice_rows: int) -> DataFrame:
 def _verify(cell: pa.Table, index: CrossPolytope, min_cosine: float) -> pa.Table:
     """Compare a cell's vectors, and report each linked one's weight of links and a ``target``."""
     node, weight = cell["node"].to_numpy(), cell["weight"].to_numpy()
-    links, joined = np.zeros(len(node), np.int64), np.zeros((2, 0), np.int64)
-    for left, right in _new_pairs(cell, index, min_cosine):
-        np.add.at(links, left, weight[right])
-        np.add.at(links, right, weight[left])
-        joined = np.array(star_links(*np.hstack([joined, [left, right]])))
-    target = node.copy()
-    target[joined[0]] = node[joined[1]]
-    return pa.table({"node": node, "links": links, "target": target}).filter(links > 0)
-
-
-def _new_pairs(cell: pa.Table, index: CrossPolytope, min_cosine: float) -> Iterator[np.ndarray]:
-    """Blocks of the places of the close pairs that are this cell's to count."""
+    links, roots = np.zeros(len(node), np.int64), np.arange(len(node))
+    for rows, columns, linked in _new_links(cell, index, min_cosine):
+        links[rows] += linked @ weight[columns]
+        links[columns] += weight[rows] @ linked
+        while (apart := linked & (roots[rows, None] != roots[columns])).any():
+            # One link per vector at least halves the components that are still to be joined.
+            by_row = np.array([rows, columns[apart.argmax(axis=1)]])[:, apart.any(axis=1)]
+            by_column = np.array([columns, rows[apart.argmax(axis=0)]])[:, apart.any(axis=0)]
+            roots = joined_roots(roots, *np.hstack([by_row, by_column]))
+    return pa.table({"node": node, "links": links, "target": node[roots]}).filter(links > 0)
+
+
+def _new_links(cell: pa.Table, index: CrossPolytope, min_cosine: float) -> Iterator[tuple]:
+    """In blocks, the links that are this cell's to count: two sets of places and a matrix."""
     names = ("node", "clique", "slice", "is_home", "table", "low", "high")
     node, clique, own_slice, is_home, table, low, high = (cell[name].to_numpy() for name in names)
     ((_, units),) = _by_length(cell)
-    # Buckets cost less to work out again for the few vectors in pairs than to send along.
+    # Buckets cost less to work out again for the few linked vectors than to send along.
     buckets = np.zeros((table[0] + 1, len(node), index.probes), np.int64)
     is_hashed, home = np.zeros(len(node), bool), np.flatnonzero(is_home)
-    for at in range(0, len(home), _ROWS_AT_ONCE):
-        left, right = np.nonzero(units[home[at : at + _ROWS_AT_ONCE]] @ units.T >= min_cosine)
-        left = home[at + left]
-        is_ours = (left != right) & ((clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE))
-        is_ours &= (low[0] == high[0]) | (own_slice[left] != own_slice[right])
-        pairs = np.array([left[is_ours], right[is_ours]])
-        if len(missing := np.unique(pairs[~is_hashed[pairs]])):
+    for rows in np.split(home, range(_ROWS_AT_ONCE, len(home), _ROWS_AT_ONCE)):
+        linked = units[rows] @ units.T >= min_cosine
+        linked[np.arange(len(rows)), rows] = False
+        linked &= (clique[rows, None] != clique) | (clique == _NO_CLIQUE)
+        if low[0] != high[0]:
+            linked &= own_slice[rows, None] != own_slice
+        has_links, columns = linked.any(axis=1), np.flatnonzero(linked.any(axis=0))
+        rows, linked = rows[has_links], linked[has_links].take(columns, axis=1)
+
+        involved = np.union1d(rows, columns)
+        if len(missing := involved[~is_hashed[involved]]):
             buckets[:, missing] = [index.buckets(units[missing], n) for n in range(len(buckets))]
             is_hashed[missing] = True
-        for earlier in buckets[:-1]:
-            pairs = pairs[:, ~meet(*earlier[pairs])]
-        mine, theirs = buckets[-1][pairs]
-        also_at_theirs = (theirs[:, :1] == mine).any(axis=1)
-        yield pairs[:, ~also_at_theirs | (node[pairs[0]] < node[pairs[1]])]
+        *earlier, current = buckets
+        for own in earlier:
+            linked &= ~meet(own[rows, None], own[columns])
+        meets_twice = probes_home(current[rows, None], current[columns])
+        yield rows, columns, linked & (~meets_twice | (node[rows, None] < node[columns]))
 
 
 def _by_length(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
