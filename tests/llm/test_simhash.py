@@ -78,12 +78,13 @@ def test_shards_are_even_and_few_are_visited():
     assert len(shards) < 5 * len(points)
 
 
-def test_components_equal_those_of_all_pairs_with_a_hot_fingerprint(spark):
+@pytest.mark.parametrize("shard_rows", [20, 100])
+def test_components_equal_those_of_all_pairs_with_a_hot_fingerprint(spark, shard_rows):
     distinct = clustered_points(600, 9)
     chosen = np.append(np.random.default_rng(0).permutation(len(distinct)), [5] * 900)
     rows = [*enumerate(distinct[chosen].view(np.int64).tolist())]
     prints = table(spark, rows, "doc_id long, fingerprint long")
-    found = link_fingerprints(prints, shard_rows=100).select("doc_id", "component_id").collect()
+    found = link_fingerprints(prints, shard_rows=shard_rows).drop("fingerprint").collect()
     assert len(found) == len(chosen)
     assert dict(found) == components(range(len(chosen)), close_pairs(distinct[chosen], 4))
 

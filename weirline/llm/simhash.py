@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from weirline.functions.names import column, unused_name
 from weirline.llm import vantage
-from weirline.llm.components import connected_components, star_links
+from weirline.llm.components import connected_components, joined_roots
 from weirline.llm.skew import SALT, broadcast_if_few, join_groups, salts_of, uniform
 from weirline.storage import materialize
 
@@ -31,7 +31,10 @@ SHARD_ROWS = 1 << 16
 # on more than a quarter of them. The sample only decides how even the shards are.
 _SAMPLE_PER_SHARD, _LARGEST_SAMPLE_SHARE = 32, 0.25
 _LEAST_DEPTH, _GREATEST_DEPTH = 2, 16
+# A shard with more visitors than this many times ``shard_rows`` is searched by several tasks.
+_VISITS_PER_SLICE = 8
 _SHINGLES_AT_ONCE = 1 << 15
+_DEALT = ["fingerprint", "shard", "slices", "is_home"]
 
 
 def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -65,9 +68,12 @@ def near_duplicates(
     names no component. Repeated rows stay repeated.
     """
     prints = docs.select(
-        column(doc_id).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")
+        column(doc_id).alias("doc_id"),
+        fingerprint(text, shingle_words).alias("fingerprint"),
+        F.monotonically_increasing_id().alias("row_no"),
     )
-    return link_fingerprints(materialize(prints, "fingerprints"), max_distance, shard_rows)
+    prints = materialize(prints, "fingerprints")
+    return link_fingerprints(prints, max_distance, shard_rows).drop("row_no")
 
 
 def drop_near_duplicates(
@@ -94,10 +100,9 @@ def drop_near_duplicates(
 def link_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
-    """Add ``component_id`` to a stored table of just ``doc_id`` and ``fingerprint``."""
-    groups = prints.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("first_id"), salts_of(F.col("doc_id"))
-    )
+    """Add ``component_id`` to a narrow, stored table with ``doc_id`` and ``fingerprint``."""
+    row = F.struct(*prints.columns)
+    groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), salts_of(row))
     groups = materialize(groups.withColumnRenamed(SALT, "doc_salts"), "fingerprint-groups")
     links = _close_links(groups.select("fingerprint"), max_distance, shard_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
@@ -108,7 +113,7 @@ def link_fingerprints(
     )
     groups = join_groups(groups, names, ["root"], F.col("fingerprint"))
     groups = groups.select("fingerprint", "component_id", F.col("doc_salts").alias(SALT))
-    return join_groups(prints, groups, ["fingerprint"], F.col("doc_id"))
+    return join_groups(prints, groups, ["fingerprint"], row)
 
 
 def _close_links(distinct: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
@@ -118,13 +123,15 @@ def _close_links(distinct: DataFrame, max_distance: int, shard_rows: int) -> Dat
     share = min((_SAMPLE_PER_SHARD << depth) / max(count, 1), _LARGEST_SAMPLE_SHARE)
     sample = np.sort(_points(distinct.where(uniform(0, "fingerprint") < share).toArrow()))
     tops = [tree.top(sample, depth, np.random.default_rng(0)) for tree in trees]
+    per_slice = _VISITS_PER_SLICE * shard_rows * share
+    slices = [(vantage.count_visits(top, sample) // per_slice).astype(int) + 1 for top in tops]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, top in enumerate(tops):
                 places, shards, is_home = vantage.route(top, _points(batch))
-                dealt = {"shard": shards + (number << depth), "is_home": is_home}
-                yield pa.record_batch({"fingerprint": batch["fingerprint"].take(places), **dealt})
+                dealt = [batch[0].take(places), shards + (number << depth), slices[number][shards]]
+                yield pa.record_batch([*dealt, is_home], _DEALT)
 
     def search(shard: pa.Table) -> pa.Table:
         tree, points = trees[shard["shard"][0].as_py() >> depth], _points(shard)
@@ -132,27 +139,22 @@ def _close_links(distinct: DataFrame, max_distance: int, shard_rows: int) -> Dat
         linked, points = np.flatnonzero(roots != np.arange(len(roots))), points.view(np.int64)
         return pa.table({"node": points[linked], "target": points[roots[linked]]})
 
-    dealt = distinct.mapInArrow(deal, "fingerprint long, shard long, is_home boolean")
-    return dealt.groupBy("shard").applyInArrow(search, "node long, target long")
+    dealt = distinct.mapInArrow(deal, "fingerprint long, shard long, slices long, is_home boolean")
+    in_slices = "IF(is_home, sequence(0, slices - 1), array(pmod(xxhash64(fingerprint), slices)))"
+    dealt = dealt.withColumn("slice", F.explode(F.expr(in_slices))).drop("slices")
+    return dealt.groupBy("shard", "slice").applyInArrow(search, "node long, target long")
 
 
 def _joined(leaves: Iterator[np.ndarray], size: int) -> np.ndarray:
     """Each place's root under all pairs. Pairs are folded in as they come, so few are ever held."""
     roots, waiting, held = np.arange(size), [], 0
-
-    def folded() -> np.ndarray:
-        moved, targets = star_links(*np.hstack(waiting))
-        renamed = np.arange(size)
-        renamed[moved] = targets
-        return renamed[roots]
-
     for pairs in leaves:
         if held > size:
-            roots, waiting, held = folded(), [], 0
+            roots, waiting, held = joined_roots(roots, *np.hstack(waiting)), [], 0
         ends = roots[pairs]
         waiting.append(ends[:, ends[0] != ends[1]])
         held += waiting[-1].shape[1] + 1
-    return folded()
+    return joined_roots(roots, *np.hstack(waiting))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

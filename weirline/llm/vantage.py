@@ -17,6 +17,7 @@ import numpy as np
 
 _ALL_BITS = np.uint64(2**64 - 1)
 _PAIRS_PER_LEAF = 1 << 16
+_POINTS_AT_ONCE = 10_000
 # A block's split is used if its smaller side gets this share. Fingerprints that agree on nearly
 # the whole block are split on all their bits instead.
 _LEAST_SHARE = 0.2
@@ -115,6 +116,15 @@ def route(top: Split, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     return places, nodes - shards, is_home
 
 
+def count_visits(top: Split, points: np.ndarray) -> np.ndarray:
+    """How many of the points visit each shard without being at home there."""
+    visits = np.zeros(len(top.vantage), int)
+    for some in np.array_split(points, len(points) // _POINTS_AT_ONCE + 1):
+        _, shards, is_home = route(top, some)
+        visits += np.bincount(shards[~is_home], minlength=len(visits))
+    return visits
+
+
 def _branches(node: Split, points: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
     outside, near = node.sides(points[places])
     return [places[chosen] for chosen in (~outside, outside, ~outside & near, outside & near)]
