@@ -111,7 +111,7 @@ UNKNOWN_FRAMES = (
 
 # Everyday sentences that share words with the notices but grant or reserve nothing.
 LOOKALIKES = (
-    "The driver had no license.",
+    "The pilot had no license.",
     "A licensed electrician did the work.",
     "The film was released under another title.",
     "The park is open to the general public.",
