@@ -29,7 +29,8 @@ CONTAMINATED_SHARE = Fraction(1, 20)
 # A benchmark whose windows take more is broadcast in parts, with one scan for each.
 MAX_BROADCAST_BYTES = 64 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but letters and digits. Java matches a list of characters much faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
