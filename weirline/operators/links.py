@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weirline.operators.joins import join_spread
-from weirline.storage import materialize
+from weirline.storage import Relay
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -19,11 +19,12 @@ def follow_links(links: DataFrame) -> DataFrame:
     A chain that is still unfinished has a node that finishes in the next pass, so once a pass
     finishes none, only loops are left.
     """
-    before = None
-    pointers, under_way = _saved(links.selectExpr("node", "link", "1L AS hops", "false AS arrived"))
+    relay, before = Relay(), None
+    pointers = links.selectExpr("node", "link", "1L AS hops", "false AS arrived")
+    pointers, under_way = _saved(pointers, relay)
     while under_way not in (0, before):
         before = under_way
-        pointers, under_way = _saved(_jump(pointers))
+        pointers, under_way = _saved(_jump(pointers), relay)
     return pointers.select(
         "node",
         F.when(F.col("arrived"), F.col("link")).alias("root"),
@@ -31,11 +32,11 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
-def _saved(pointers: DataFrame) -> tuple[DataFrame, int]:
+def _saved(pointers: DataFrame, relay: Relay) -> tuple[DataFrame, int]:
     """The pointers with their lineage cut, and how many of them have not arrived."""
     seen = Observation()
     counted = pointers.observe(seen, F.count_if(~F.col("arrived")).alias("under_way"))
-    return materialize(counted, "links"), seen.get["under_way"]
+    return relay.store(counted, "links"), seen.get["under_way"]
 
 
 def _jump(pointers: DataFrame) -> DataFrame:

@@ -135,6 +135,39 @@ class FreshFolder(Folder):
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    This cuts the lineage in a way that outlives executors, and later steps can still prune
+    columns and push filters down.
+    """
+    return _written(rows, work_folder(rows.sparkSession, label))
+
+
+class Relay:
+    """Materializes a chain of results, each of which takes the place of the one before.
+
+    A result is removed once the next is stored, so a chain of any length holds at most two.
+    """
+
+    def __init__(self) -> None:
+        self._latest: FreshFolder | None = None
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``. What the previous call returned can then no longer be read."""
+        spark = rows.sparkSession
+        folder = FreshFolder(spark, _shared_folder(spark), f"{label}-")
+        stored = _written(rows, folder.path("rows"))
+        if self._latest is not None:
+            self._latest.discard()
+        self._latest = folder
+        return stored
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -142,16 +175,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="weirline-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    This cuts the lineage in a way that outlives executors, and later steps can still prune
-    columns and push filters down.
-    """
-    path = work_folder(rows.sparkSession, label)
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
