@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from weirline.storage import materialize
+from weirline.storage import Relay
 
 LINKS_PER_PART = 500_000
 MIN_PARTS = 8
@@ -31,10 +31,11 @@ def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART)
 
     ``links`` has two integer columns. Direction and repeats do not matter, and links with a null
     end are ignored. The passes needed grow with the logarithm of the longest path; each is
-    written to the shared folder.
+    written to the shared folder, in place of the one before.
     """
+    relay = Relay()
     links = links.toDF("node", "target").selectExpr("bigint(node) node", "bigint(target) target")
-    links = materialize(links.where("node != target"), "links")
+    links = relay.store(links.where("node != target"), "links")
     count = links.count()
     parts = max(MIN_PARTS, -(-count // links_per_part))
 
@@ -54,7 +55,7 @@ def connected_components(links: DataFrame, links_per_part: int = LINKS_PER_PART)
     while not is_settled:
         placed = links.select("node", "target").mapInArrow(thin, _PLACED)
         merged = placed.groupBy("part").applyInArrow(merge, _PLACED).groupBy("part")
-        links = materialize(merged.applyInArrow(skip_ahead, _MOVED), "links")
+        links = relay.store(merged.applyInArrow(skip_ahead, _MOVED), "links")
         is_settled = links.where("NOT settled").isEmpty()
         links = links.where("node != target")
     return links.select("node", "root")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from weirline.functions.names import column, unused_name
 from weirline.llm.skew import SALT, join_groups, salts_of
 from weirline.llm.text import ascii_lower
-from weirline.storage import materialize
+from weirline.storage import Relay
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _COUNTS = ("pages", "labelled", "bad")
@@ -101,9 +101,10 @@ class TemplateTree:
             salts_of(spread),
         )
         leaves = leaves.withColumnRenamed(SALT, "page_salts").select("*", "leaf.*")
-        leaves = materialize(leaves, "url-leaves")
+        relay = Relay()
+        leaves = relay.store(leaves, "url-leaves")
         for level in range(leaves.agg(F.max(F.size("segments"))).first()[0] or 0):
-            leaves = materialize(self._merge_level(leaves, level), "url-leaves")
+            leaves = relay.store(self._merge_level(leaves, level), "url-leaves")
 
         found = unused_name("_template", keyed)
         verdicts = self._verdicts(leaves).toDF(name, found, SALT)
