@@ -17,7 +17,7 @@ from weirline.llm.mixing import repeat_copies
 from weirline.llm.sharding import shuffle_into_shards
 from weirline.llm.simhash import drop_near_duplicates
 from weirline.llm.text import spaced_words, word_variety
-from weirline.storage import materialize
+from weirline.storage import Relay
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written to the shared folder and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents.
+
+    Each result is written to the shared folder and reread, and is removed once the next is stored.
+    """
+    docs, relay = queries.read_table(spark, sf_dir, "documents"), Relay()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = relay.store(stage(spark, docs, sf_dir), name)
     return docs
 
 
