@@ -36,6 +36,16 @@ def test_files_hold_every_record_in_slot_order(spark, tmp_path):
     assert len(files) > 1 and slots == list(range(len(slots)))
 
 
+def test_tasks_that_take_many_buckets_write_the_same_shards(spark, tmp_path):
+    docs = documents(spark, [f"text {n}" for n in range(1_000)])
+    stored = write_shards(docs, str(tmp_path / "out"), 2, bucket_bytes=4_000, max_tasks=3)
+    one_bucket_each = shuffle_into_shards(docs, 2, bucket_bytes=4_000)
+    assert sorted(stored.collect()) == sorted(one_bucket_each.collect())
+    files = sorted(Path(tmp_path, "out/shard=1").glob("*.parquet"))
+    slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert len(files) == 2 and slots == list(range(500))
+
+
 def test_order_is_random_and_depends_on_the_seed_alone(spark):
     docs = documents(spark, ["same"] * 2_000)
 

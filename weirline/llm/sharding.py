@@ -18,23 +18,24 @@ from weirline.llm.skew import broadcast_if_few
 from weirline.storage import escape_glob, materialize
 
 BUCKET_BYTES = 32 << 20
-# Spark's own limit on a shuffle's partitions. One row count per bucket is all that is fetched.
+# One row count per bucket is all that is fetched. This many full buckets hold 512 TiB.
 MAX_BUCKETS = 1 << 24
+# Beyond this, a task shuffles several neighbouring buckets in turn. Millions of shuffle partitions
+# would mean tiny blocks, and Spark's file names sort by task only up to five digits.
+MAX_TASKS = 1 << 16
 
 _DIGEST = ["draw", "check"]
 _COPIES_PER_RUN = 1_024
 _NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
 
-def write_shards(
-    records: DataFrame, path: str, shards: int, *, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
+def write_shards(records: DataFrame, path: str, shards: int, **shuffle: int) -> DataFrame:
     """Write ``shuffle_into_shards`` to the new folder ``path``, and return what it then holds.
 
     Each shard is a folder ``shard=N``. Its files, in the order of their names, hold its rows in
     the order of their slots.
     """
-    placed = shuffle_into_shards(records, shards, seed=seed, bucket_bytes=bucket_bytes)
+    placed = shuffle_into_shards(records, shards, **shuffle)
     writer = placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
     writer.parquet(path, compression="zstd")
     stored = records.sparkSession.read.schema(placed.schema).parquet(escape_glob(path))
@@ -42,14 +43,20 @@ def write_shards(
 
 
 def shuffle_into_shards(
-    records: DataFrame, shards: int, *, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+    records: DataFrame,
+    shards: int,
+    *,
+    seed: int = 0,
+    bucket_bytes: int = BUCKET_BYTES,
+    max_tasks: int = MAX_TASKS,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` in it. Both count from 0 without gaps.
 
     Shards differ by at most one row. The order depends on the rows and the arguments alone, not on
     partitioning or retries. Nulls are values like any other. Repeated rows are all kept and are
     scattered independently, however many there are. A bucket holds about ``bucket_bytes``, or one
-    very long record more.
+    very long record more. Columns that are already named ``shard`` or ``slot`` are replaced, and
+    an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -78,9 +85,11 @@ def shuffle_into_shards(
     def shuffle(rows: pa.Table) -> pa.Table:
         return _shuffle_bucket(rows, starts, shards, seed)
 
-    scattered = marked.select(*numbered.columns, "draw", bucket).repartitionById(buckets, "bucket")
+    tasks, scattered = min(buckets, max_tasks), marked.select(*numbered.columns, "draw", bucket)
     schema = scattered.schema[:-2].add("shard", "integer").add("slot", "long")
-    placed = scattered.groupBy("bucket").applyInArrow(shuffle, schema)
+    task = F.expr(f"int(bigint(bucket) * {tasks} div {buckets})")
+    scattered = scattered.withColumn("task", task).repartitionById(tasks, "task")
+    placed = scattered.groupBy("task", "bucket").applyInArrow(shuffle, schema)
     return placed.toDF(*records.columns, "shard", "slot")
 
 
@@ -102,7 +111,7 @@ def _shuffle_bucket(rows: pa.Table, starts: np.ndarray, shards: int, seed: int)
     order = fisher_yates(pc.sort_indices(rows["draw"]).to_numpy(), random)
     cuts = np.arange(shards) * starts[-1] // shards
     shard = np.searchsorted(cuts, positions, side="right") - 1
-    shuffled = rows.drop_columns(["draw", "bucket"]).take(order)
+    shuffled = rows.drop_columns(["draw", "bucket", "task"]).take(order)
     shuffled = shuffled.append_column("shard", pa.array(shard, pa.int32()))
     return shuffled.append_column("slot", pa.array(positions - cuts[shard]))
 
