@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import table, with_clashing_columns
-from weirline.llm.mixing import plan_mix, repeat_copies, weights_in_turn
+from weirline.llm.mixing import MAX_BROADCAST_SOURCES, plan_mix, repeat_copies, weights_in_turn
 from weirline.llm.skew import uniform
 
 ROWS = "doc_id long, source string, tokens long, worth double"
@@ -23,7 +23,8 @@ def targets_by_hand(sizes, weights, share, max_epochs):
         full |= over
 
 
-def test_the_mix_equals_a_full_sort_and_prefix_sum(spark):
+@pytest.mark.parametrize("broadcast_sources", [MAX_BROADCAST_SOURCES, 0])
+def test_the_mix_equals_a_full_sort_and_prefix_sum(spark, broadcast_sources):
     rng = random.Random(3)
     sources = ["hot"] * 40 + ["B", "a", "a", "é", "𝒳", "￿", "", None] + ["z"] * 9
     rows = [(n, rng.choice(sources), rng.randint(0, 300), rng.random()) for n in range(6_000)]
@@ -32,7 +33,8 @@ def test_the_mix_equals_a_full_sort_and_prefix_sum(spark):
     in_order = ["", "B", "a", "hot", "z", "é", "￿", "𝒳", None]
     assert dict(weights.collect()) == dict(zip(in_order, [3, 1, 2] * 3, strict=True))
 
-    planned = plan_mix(docs, weights, size="tokens", quality="worth", total_share=1.2, max_epochs=2)
+    settings = {"total_share": 1.2, "max_epochs": 2, "broadcast_sources": broadcast_sources}
+    planned = plan_mix(docs, weights, size="tokens", quality="worth", **settings)
     planned = planned.withColumn("key", -F.log(uniform(0, "doc_id")) / F.col("worth")).collect()
 
     sizes = Counter()
@@ -48,6 +50,35 @@ def test_the_mix_equals_a_full_sort_and_prefix_sum(spark):
         before[row.source] += row.tokens
 
 
+def test_thousands_of_sources_and_a_hot_one_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    rng, sizes = random.Random(4), Counter()
+    names = [f"site {rng.randrange(3_000)}" if n % 3 else "hot" for n in range(9_000)]
+    rows = [(n, name, int(rng.lognormvariate(4, 2))) for n, name in enumerate(names)]
+    for _, source, tokens in rows:
+        sizes[source] += tokens
+    weights = {source: (3, 1, 2)[rank % 3] for rank, source in enumerate(sorted(sizes))}
+
+    docs = table(session, rows, ROWS)
+    settings = {"total_share": 1.5, "max_epochs": 2, "broadcast_sources": 100}
+    planned = plan_mix(docs, weights_in_turn(docs, (3, 1, 2)), size="tokens", **settings)
+    planned = planned.withColumn("task", F.spark_partition_id()).collect()
+    targets = {row.source: row.target for row in planned}
+    assert targets == pytest.approx(targets_by_hand(sizes, weights, 1.5, 2))
+    assert len(planned) == len(rows) and max(Counter(row.task for row in planned).values()) < 1_000
+
+
+def test_sources_that_cannot_fill_the_mix_all_stop_at_their_cap(spark):
+    docs = table(spark, [(1, "a", 10), (2, "a", 10), (3, "b", 30), (4, "b", 30)], ROWS)
+    weights = table(spark, [("a", 0.7), ("b", 0.1)], WEIGHTS)
+    planned = plan_mix(docs, weights, size="tokens", total_share=9, max_epochs=1.5).collect()
+    found = sorted((row.target, row.copies) for row in planned)
+    assert found == [(30, 1), (30, 2), (90, 1), (90, 2)]
+
+
 def test_better_documents_are_drawn_more_often(spark):
     rows = [(n, "web", 1, 9.0 if n % 2 else 1.0) for n in range(10_000)]
     weights = table(spark, [("web", 1.0)], WEIGHTS)

@@ -7,6 +7,7 @@ taken in the order of their keys until their prefix sum reaches the budget.
 
 No task sorts a whole source. Keys are cut into about the square root of as many blocks as there
 are documents; the prefix sum runs over the blocks, and then inside the one where the budget ends.
+Nor does any task see all sources, so every web site may be a source of its own.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirline.functions.names import column, unused_name
-from weirline.llm.skew import broadcast_if_few, uniform
+from weirline.llm.skew import look_up, uniform
 from weirline.operators.joins import join_on
 from weirline.storage import materialize
 
+# More sources than this are joined to their documents by a salted shuffle.
+MAX_BROADCAST_SOURCES = 100_000
+
 _QUALITY_RANGE = (1e-9, 1e9)
 # With blocks this wide over the root of n, in log keys, there are about as many as one holds.
 _BLOCK_WIDTH = 5.0
-_MAX_BROADCAST_SOURCES = 100_000
 
 
 def plan_mix(
@@ -38,6 +41,7 @@ def plan_mix(
     source: str = "source",
     identity: Sequence[str | Column] = ("doc_id",),
     seed: int = 0,
+    broadcast_sources: int = MAX_BROADCAST_SOURCES,
 ) -> DataFrame:
     """Add how many ``copies`` of each document the mix takes, its ``source_size`` and ``target``.
 
@@ -48,23 +52,26 @@ def plan_mix(
     Null is a source like any other, and a source without a positive weight gives nothing. A null
     or negative size counts as 0. A quality that is null, NaN or not positive is drawn last. Keys
     come from ``identity`` and ``seed``, so reruns agree; rows with equal keys are taken together.
+    Columns with the names of the three results are replaced, and an empty table stays empty.
     """
     own_size = F.greatest(column(size).cast("long"), F.lit(0))
     own_key = _sampling_key(F.lit(1.0) if quality is None else column(quality), identity, seed)
     keyed = docs.select(column(source), own_size, own_key).toDF("source", "size", "key")
     keyed = materialize(keyed, "mix-keys")
-    targets = _per_source(_targets(keyed, weights, total_share, max_epochs))
-    cuts = join_on(targets, _last_keys_taken(keyed, targets), ["source"], "left")
+    targets = _targets(keyed, weights, total_share, max_epochs)
+    cuts = join_on(targets, _last_keys_taken(keyed, targets, broadcast_sources), ["source"], "left")
 
     name = unused_name("_source", docs)
-    own, cuts = F.col(name), _per_source(cuts.select(F.struct("*").alias(name)))
+    own, cuts = F.col(name), materialize(cuts, "mix-cuts")
+    cuts = cuts.select(F.col("source").alias(source), F.struct("*").alias(name))
     is_drawn = F.coalesce(own_key <= own["last_key"], F.lit(False))
     planned = {
         "source_size": own["source_size"],
         "target": own["target"],
         "copies": own["epochs"] + is_drawn.cast("long"),
     }
-    return docs.join(cuts, column(source).eqNullSafe(own["source"])).withColumns(planned).drop(name)
+    rows = look_up(docs, cuts, [source], uniform(seed, *identity), broadcast_sources)
+    return rows.withColumns(planned).drop(name)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
@@ -75,9 +82,15 @@ def repeat_copies(planned: DataFrame) -> DataFrame:
 
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """Weights that repeat ``cycle`` along the sources, which go by code point with null last."""
-    sources = docs.select(column(source).alias("source")).distinct()
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.get(F.lit(list(cycle)), rank % len(cycle)))
+    order = F.asc_nulls_last("source")
+    sources = docs.select(column(source).alias("source")).distinct().repartitionByRange(order)
+    sources = materialize(sources.withColumn("range", F.spark_partition_id()), "source-ranges")
+    # One row per shuffle partition, however many sources there are.
+    start = _sum_before(F.col("count"), Window.orderBy("range")).alias("start")
+    starts = F.broadcast(sources.groupBy("range").count().select("range", start))
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    weight = F.get(F.lit(list(cycle)), (rank % len(cycle)).cast("int"))
+    return sources.join(starts, "range").select("source", weight.alias("weight"))
 
 
 def _sampling_key(quality: Column, identity: Sequence[str | Column], seed: int) -> Column:
@@ -87,41 +100,51 @@ def _sampling_key(quality: Column, identity: Sequence[str | Column], seed: int)
 
 
 def _targets(keyed: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
-    """Each source's ``target``, as complete ``epochs`` and a ``budget`` to draw beyond them.
-
-    Sources fill up in the order of their cap per weight. Were all before some source full, the
-    rest would get a certain amount per weight; the greatest of these amounts is the true one.
-    """
+    """Each source's ``target``, as complete ``epochs`` and a ``budget`` to draw beyond them."""
     weights = weights.toDF("source", "weight").where("weight > 0 AND NOT isnan(weight)")
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    weight, size = F.col("weight"), F.col("source_size")
     sources = join_on(sizes, weights, ["source"], "left").fillna(0.0, "weight")
+    sources = sources.withColumn("cap", F.when(weight > 0, size * float(max_epochs)).otherwise(0.0))
+    sources = materialize(sources, "mix-sources")
 
-    weight, size = F.col("weight"), F.col("source_size")
-    cap = F.when(weight > 0, size * float(max_epochs)).otherwise(0.0)
-    filling, everything = Window.orderBy(F.try_divide(cap, weight), "source"), Window.partitionBy()
-    left = F.sum(size).over(everything) * float(share) - _sum_before(cap, filling)
-    open_weight = F.sum(weight).over(everything) - _sum_before(weight, filling)
-    sources = sources.withColumn("level", F.try_divide(left, open_weight))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    sources = sources.withColumn("target", F.least(cap, level * weight))
+    sources = sources.withColumn("target", F.least("cap", _fill_level(sources, share) * weight))
     epochs = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0))
     return sources.withColumns({"epochs": epochs, "budget": F.col("target") - epochs * size})
 
 
-def _last_keys_taken(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+def _fill_level(sources: DataFrame, share: float) -> float:
+    """The tokens per weight that every source gets, unless its ``cap`` is lower.
+
+    Each pass shares what the full sources leave among the others, until no more fill up. That is
+    Newton's method on a concave function, so even millions of sources take only a few passes.
+    """
+    level, open_before = 0.0, None
+    while True:
+        is_open = F.col("cap") > level * F.col("weight")
+        taken = F.sum(F.when(is_open, 0.0).otherwise(F.col("cap")))
+        open_weight = F.sum(F.when(is_open, F.col("weight")))
+        reshared = (F.sum("source_size") * float(share) - taken) / open_weight
+        still_open, higher = sources.agg(F.count_if(is_open), reshared).first()
+        if still_open in (0, open_before):
+            return level
+        level, open_before = max(level, higher), still_open
+
+
+def _last_keys_taken(keyed: DataFrame, targets: DataFrame, broadcast_sources: int) -> DataFrame:
     """Per source, the greatest key whose document lies at least half within the budget."""
-    in_source = Window.partitionBy("source")
-    block = F.floor(F.log("key") * F.sqrt("n") / _BLOCK_WIDTH)
-    rows = join_on(keyed, targets.where("budget > 0"), ["source"], "inner")
-    rows = rows.withColumn("block", block)
+    in_source, key = Window.partitionBy("source"), F.col("key")
+    rows = look_up(keyed, targets, ["source"], key, broadcast_sources).where("budget > 0")
+    rows = rows.withColumn("block", F.floor(F.log(key) * F.sqrt("n") / _BLOCK_WIDTH))
 
     blocks = rows.groupBy("source", "block", "budget").agg(F.sum("size").alias("size"))
     left = F.col("budget") - _sum_before(F.col("size"), in_source.orderBy("block"))
     ends = blocks.withColumn("left", left).where("left > 0 AND left <= size")
-    ends = _per_source(ends.select("source", "block", "left"))
+    ends = materialize(ends.select("source", "block", "left"), "mix-last-blocks")
 
-    keys = join_on(rows, ends, ["source", "block"], "inner").groupBy("source", "left", "key")
+    keys = look_up(rows, ends, ["source", "block"], key, broadcast_sources)
+    keys = keys.where("left > 0").groupBy("source", "left", "key")
     keys = keys.agg(F.sum("size").alias("size"))
     middle = _sum_before(F.col("size"), in_source.orderBy("key")) + F.col("size") / 2
     keys = keys.withColumn("taken", F.when(middle <= F.col("left"), F.col("key")))
@@ -132,7 +155,3 @@ def _last_keys_taken(keyed: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _sum_before(value: Column, ordered: WindowSpec) -> Column:
     return F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - value
-
-
-def _per_source(rows: DataFrame) -> DataFrame:
-    return broadcast_if_few(materialize(rows, "mix-sources"), _MAX_BROADCAST_SOURCES)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.names import column, unused_name
-from weirline.operators.joins import join_on
+from weirline.operators.joins import join_on, join_spread
 
 # A key's rows are joined in up to this many parts.
 SALTS = 4_096
@@ -53,6 +53,18 @@ def broadcast_if_few(stored: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataF
     return F.broadcast(stored) if count <= most else stored
 
 
+def look_up(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], spread_by: Column, most: int
+) -> DataFrame:
+    """A left join with a narrow, written table: broadcast up to ``most`` rows, and salted beyond.
+
+    Null keys match. ``spread_by`` should differ between the rows of a key.
+    """
+    if stored.count() <= most:
+        return join_on(rows, F.broadcast(stored), keys, "left")
+    return join_spread(rows, stored, keys, spread_by)
+
+
 def uniform(seed: int, *values: str | Column) -> Column:
     """A number above 0 and below 1 that looks random, but is the same when a task is retried."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(column, values)), 12)
