@@ -1,4 +1,5 @@
 import textwrap
+from itertools import permutations
 
 import pytest
 
@@ -46,6 +47,15 @@ def test_held_out_wordings(spark, model):
     assert dict(zip(wanted, families(spark, model, list(wanted)), strict=True)) == wanted
 
 
+def test_every_licence_of_one_paragraph_is_reported_once(spark, model):
+    pairs = list(permutations(NOTICES, 2))
+    texts = [f"{NOTICES[a][0]} {prose(1, 12)} {NOTICES[b][0]}" for a, b in pairs]
+    assert [*map(sorted, families(spark, model, texts))] == [*map(sorted, pairs)]
+    mixed = "All rights reserved. Released under the MIT License. Licensed under CC BY-NC 4.0. "
+    for found in families(spark, model, [mixed, mixed * 50]):
+        assert sorted(found) == ["CC-BY-NC", "MIT", "proprietary"]
+
+
 def test_findings_point_at_their_paragraphs_anywhere_in_a_text(spark, model):
     first, last = "All rights reserved.", "Licensed under CC BY-NC 4.0."
     text = f"𝒳 é.\n{first}\n\n{ODD_TEXTS[-1]}\n{last}"

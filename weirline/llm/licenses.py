@@ -83,6 +83,21 @@ class _Vocabulary(NamedTuple):
         return _Grams(*np.divmod(cells, len(self.codes)), len(texts))
 
 
+class _Verdict(NamedTuple):
+    family: str
+    predicted: str
+    probability: float
+    similarity: float
+
+
+class _Match(NamedTuple):
+    """The share of a template that a paragraph holds, and the ``length`` words from ``start``."""
+
+    similarity: float
+    length: int
+    start: int
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """The classifier, with one row of ``weights`` per class, and the templates of each family."""
@@ -99,8 +114,8 @@ class LicenseModel:
         Each has its number and its ``start`` and ``end`` in characters, all counted from 0, the
         ``predicted`` class with its calibrated ``probability``, and its ``similarity`` to that
         class's closest template. ``family`` is the prediction if both are high enough, and
-        ``unknown`` otherwise; a paragraph unlike any template is no finding. Of two licences in
-        one paragraph, the likelier is reported.
+        ``unknown`` otherwise; a paragraph unlike any template is no finding. A paragraph that
+        states several licences has one finding per family.
         """
         return map_texts(self._findings, text, FINDINGS)
 
@@ -108,25 +123,47 @@ class LicenseModel:
         wholes = [text or "" for text in texts.to_pylist()]
         places = [(row, *span) for row, text in enumerate(wholes) for span in _paragraphs(text)]
         paragraphs = [wholes[row][start:end] for row, _, start, end in places]
-        grams = self.vocabulary.grams(pa.array(paragraphs, pa.string()))
-        chances = softmax(grams.times(self.weights) + self.bias)
-        found = [[] for _ in wholes]
+        chances, found = self._chances(paragraphs), [[] for _ in wholes]
         for number in np.flatnonzero(chances[:, _NO_LICENCE] < 0.5):
             row, *span = places[number]
-            *verdict, similarity = self._judge(paragraphs[number], chances[number])
-            if similarity >= NOTICE_SIMILARITY:
-                found[row].append((*span, *verdict, similarity))
+            verdicts = self._verdicts(_words_of(paragraphs[number]), chances[number])
+            found[row] += [(*span, *verdict) for verdict in verdicts]
         kinds = [pa.int32()] * 3 + [pa.string()] * 2 + [pa.float64()] * 2
         fields = zip(re.findall(r"(\w+):", FINDINGS), kinds, strict=True)
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    def _judge(self, paragraph: str, chances: np.ndarray) -> tuple[str, str, float, float]:
+    def _chances(self, paragraphs: list[str]) -> np.ndarray:
+        grams = self.vocabulary.grams(pa.array(paragraphs, pa.string()))
+        return softmax(grams.times(self.weights) + self.bias)
+
+    def _verdicts(self, words: list[str], chances: np.ndarray) -> list[_Verdict]:
+        """One verdict per family. The words on either side of a notice are classified anew.
+
+        Notices share the probability of their paragraph, so a doubtful one is also judged alone.
+        """
+        found, waiting = {}, [(words, chances)]
+        while waiting:
+            words, chances = waiting.pop()
+            verdict, match = self._judge(words, chances)
+            if match.similarity < NOTICE_SIMILARITY:
+                continue
+            end = match.start + match.length
+            parts = [words[match.start : end], words[: match.start], words[end:]]
+            alone, *beside = zip(parts, self._chances([*map(" ".join, parts)]), strict=True)
+            beside = [(part, own) for part, own in beside if part and own[_NO_LICENCE] < 0.5]
+            if beside and verdict.family == UNKNOWN:
+                verdict, _ = self._judge(*alone)
+            found.setdefault(verdict.family, verdict)
+            waiting += beside
+        return list(found.values())
+
+    def _judge(self, words: list[str], chances: np.ndarray) -> tuple[_Verdict, _Match]:
         best = chances[_UNKNOWN_CLASS:].argmax()
         predicted, probability = list(self.templates)[best], chances[_UNKNOWN_CLASS + best]
-        words = _words_of(paragraph)
-        similarity = max(_similarity(template, words) for template in self.templates[predicted])
-        is_sure = probability >= self.least_probability and similarity >= FAMILY_SIMILARITY
-        return predicted if is_sure else UNKNOWN, predicted, probability, similarity
+        match = max(_match(template, words) for template in self.templates[predicted])
+        is_sure = probability >= self.least_probability and match.similarity >= FAMILY_SIMILARITY
+        family = predicted if is_sure else UNKNOWN
+        return _Verdict(family, predicted, probability, match.similarity), match
 
 
 def fit_licenses(
@@ -209,13 +246,17 @@ def _ordinary_paragraphs(texts: list[str], wordings: list[str]) -> list[str]:
     return [*LOOKALIKES, *sorted(text for text in paragraphs if legal.isdisjoint(triples(text)))]
 
 
-def _similarity(template: list[str], words: list[str]) -> float:
-    """The share of a template's words found in order, around their longest common run."""
+def _match(template: list[str], words: list[str]) -> _Match:
+    """A template's words as far as they are found in order, around their longest common run."""
     anchor = SequenceMatcher(None, template, words, autojunk=False).find_longest_match()
     start, slack = anchor.b - anchor.a, len(template) // 2
-    near = words[max(start - slack, 0) : start + len(template) + slack]
-    blocks = SequenceMatcher(None, template, near, autojunk=False).get_matching_blocks()
-    return sum(block.size for block in blocks) / len(template)
+    first = max(start - slack, 0)
+    near = words[first : start + len(template) + slack]
+    *blocks, _ = SequenceMatcher(None, template, near, autojunk=False).get_matching_blocks()
+    if not blocks:
+        return _Match(0.0, 0, 0)
+    length = blocks[-1].b + blocks[-1].size - blocks[0].b
+    return _Match(sum(block.size for block in blocks) / len(template), length, first + blocks[0].b)
 
 
 def _paragraphs(text: str) -> Iterator[tuple[int, int, int]]:
