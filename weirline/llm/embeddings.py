@@ -195,21 +195,11 @@ def _verify(cell: pa.Table, index: CrossPolytope, min_cosine: float) -> pa.Table
 
 def _new_links(cell: pa.Table, index: CrossPolytope, min_cosine: float) -> Iterator[tuple]:
     """In blocks, the links that are this cell's to count: two sets of places and a matrix."""
-    names = ("node", "clique", "slice", "is_home", "table", "low", "high")
-    node, clique, own_slice, is_home, table, low, high = (cell[name].to_numpy() for name in names)
-    ((_, units),) = _by_length(cell)
+    ((_, units),), node = _by_length(cell), cell["node"].to_numpy()
     # Buckets cost less to work out again for the few linked vectors than to send along.
-    buckets = np.zeros((table[0] + 1, len(node), index.probes), np.int64)
-    is_hashed, home = np.zeros(len(node), bool), np.flatnonzero(is_home)
-    for rows in np.split(home, range(_ROWS_AT_ONCE, len(home), _ROWS_AT_ONCE)):
-        linked = units[rows] @ units.T >= min_cosine
-        linked[np.arange(len(rows)), rows] = False
-        linked &= (clique[rows, None] != clique) | (clique == _NO_CLIQUE)
-        if low[0] != high[0]:
-            linked &= own_slice[rows, None] != own_slice
-        has_links, columns = linked.any(axis=1), np.flatnonzero(linked.any(axis=0))
-        rows, linked = rows[has_links], linked[has_links].take(columns, axis=1)
-
+    buckets = np.zeros((cell["table"][0].as_py() + 1, len(node), index.probes), np.int64)
+    is_hashed = np.zeros(len(node), bool)
+    for rows, columns, linked in _close_pairs(cell, units, min_cosine):
         involved = np.union1d(rows, columns)
         if len(missing := involved[~is_hashed[involved]]):
             buckets[:, missing] = [index.buckets(units[missing], n) for n in range(len(buckets))]
@@ -221,6 +211,25 @@ def _new_links(cell: pa.Table, index: CrossPolytope, min_cosine: float) -> Itera
         yield rows, columns, linked & (~meets_twice | (node[rows, None] < node[columns]))
 
 
+def _close_pairs(cell: pa.Table, units: np.ndarray, min_cosine: float) -> Iterator[tuple]:
+    """In blocks, the links from each slice's home vectors to the other slice, cliques aside."""
+    clique, own_slice, is_home = (cell[name].to_numpy() for name in ("clique", "slice", "is_home"))
+    low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
+    for here, there in {low: high, high: low}.items():
+        home = np.flatnonzero(is_home & (own_slice == here))
+        others = np.flatnonzero(own_slice == there)
+        across = units[others].T
+        for rows in np.split(home, range(_ROWS_AT_ONCE, len(home), _ROWS_AT_ONCE)):
+            linked = units[rows] @ across >= min_cosine
+            is_close = linked.any(axis=0)
+            columns, linked = others[is_close], linked.compress(is_close, axis=1)
+            linked &= rows[:, None] != columns
+            linked &= (clique[rows, None] != clique[columns]) | (clique[columns] == _NO_CLIQUE)
+            by_row, by_column = linked.any(axis=1), linked.any(axis=0)
+            if by_row.any():
+                yield rows[by_row], columns[by_column], linked[by_row].compress(by_column, axis=1)
+
+
 def _by_length(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """The rows whose vectors have the same length, and those as a matrix of unit vectors."""
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
