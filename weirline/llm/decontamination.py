@@ -77,25 +77,29 @@ class BenchmarkScan:
 
     def without_documents(self) -> DataFrame:
         """The documents that are not contaminated, unchanged."""
-        name = unused_name("_key", self._docs)
-        keys = self._hits.where(self._is_contaminated(self._hits)).select(F.col("key").alias(name))
-        return self._docs.join(broadcast_if_few(keys), self._key == F.col(name), "left_anti")
+        return self._matched(self._hits.where(self._is_contaminated(self._hits)), "left_anti")
 
     def without_spans(self) -> DataFrame:
-        """Every document, with each hit word and the separators after it cut from its text."""
-        rows, name = self._with_hits(self._docs)
+        """Every document, with each hit word and the separators after it cut from its text.
+
+        Documents without a hit are not shuffled, as long as a broadcast can list the others.
+        """
+        rows, name = self._with_hits(self._matched(self._hits, "left_semi"))
         pieces, spans, text = unused_name("_pieces", rows), F.col(name)["spans"], column(self._text)
         cut_up = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-        rows = rows.withColumn(pieces, F.when(spans.isNotNull(), cut_up))
         gaps = F.zip_with(
             F.array_prepend(spans["last"], 0),
             F.array_append(spans["first"], F.size(pieces) + 1),
             lambda before, after: F.array_join(F.slice(pieces, before + 1, after - before - 1), ""),
         )
         rest = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(gaps, ""))
-        return rows.withColumn(self._text, F.when(spans.isNull(), text).otherwise(rest)).drop(
-            pieces, name
-        )
+        cut = rows.withColumn(pieces, cut_up).withColumn(self._text, rest).drop(pieces, name)
+        return self._matched(self._hits, "left_anti").union(cut)
+
+    def _matched(self, hits: DataFrame, how: str) -> DataFrame:
+        name = unused_name("_key", self._docs)
+        keys = broadcast_if_few(hits.select(F.col("key").alias(name)))
+        return self._docs.join(keys, self._key == F.col(name), how)
 
     def _with_hits(self, docs: DataFrame) -> tuple[DataFrame, str]:
         key, name = unused_name("_key", docs), unused_name("_hits", docs)
