@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from weirline.llm.language import fit_languages
 from weirline.llm.quality import fit_quality
 from weirline.llm.sampling import SampleBound, draw_sample, text_digests
 from weirline.llm.toxicity import fit_toxicity
+from weirline.llm.words import split_words
 
 # Stand-ins for insults, made up for the test.
 INSULTS = ["grobnik", "fleepox", "dunzyl"]
@@ -73,13 +76,39 @@ def test_quality_is_learned_without_one_bad_label(spark):
     assert odd[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in odd)
 
 
-def test_toxicity_carries_over_to_unseen_misspellings(spark):
+@pytest.fixture(scope="module")
+def toxicity(spark):
     texts = [(prose if n % 8 else abusive)(n, 20 + n % 300) for n in range(800)]
     labels = [(n, int(n % 8 == 0)) for n in range(800)] + [(None, 1), (1, None), (10_000, 1)]
-    model = fit_toxicity(
+    return fit_toxicity(
         with_odd_rows(spark, [*enumerate(texts)]), table(spark, labels, "doc_id long, toxic int")
     )
-    misspelt = ["grobnikkk", "Fleepoxes!", "duunzyl"]
+
+
+def test_abuse_is_found_anywhere_in_a_long_text(spark, toxicity):
+    before = [0, 200, 490, 1_000, 14_990, 30_000]
+    comment = " ".join(f"{prose(word, 8)} {word}" for word in INSULTS)
+    texts = [f"{prose(1, n)} {comment} {prose(2, 30_000 - n)}" for n in before]
+    *buried, clean = values(spark, [*texts, prose(1, 30_000)], toxicity.score)
+    assert min(buried) > 0.5 > clean
+
+
+def test_passages_overlap_and_leave_out_no_word():
+    texts = [" ".join(map(str, range(size))) for size in (0, 1, 11, 12, 101)] + [None, "a a b a"]
+    words, text_of = split_words(pa.array(texts)).passages(8)
+    held = [set() for _ in text_of]
+    for passage, word in zip(words.text_of, words.word_of, strict=True):
+        held[passage].add(words.distinct[word].as_py())
+    assert np.bincount(text_of).tolist() == [1, 1, 1, 2, 24, 1, 1]
+    assert sum(map(len, held)) == len(words.word_of) and max(map(len, held)) < 12
+    for number, text in enumerate(texts):
+        own, plain = [held[n] for n in np.flatnonzero(text_of == number)], (text or "").split()
+        for start in range(len(plain)):
+            assert any(passage.issuperset(plain[start : start + 4]) for passage in own)
+
+
+def test_toxicity_carries_over_to_unseen_misspellings(spark, toxicity):
+    model, misspelt = toxicity, ["grobnikkk", "Fleepoxes!", "duunzyl"]
     assert max(values(spark, [prose(-n, 1 + 40 * n) for n in range(30)], model.score)) < 0.5
     assert min(values(spark, [abusive(-n, 5 + 90 * n) for n in range(30)], model.score)) > 0.5
     assert min(values(spark, [abusive(-n, 40, misspelt) for n in range(30)], model.score)) > 0.5

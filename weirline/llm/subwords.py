@@ -47,6 +47,12 @@ class Bags(NamedTuple):
             columns.append(np.bincount(self.bucket_of_gram, by_word[self.word_of_gram], buckets))
         return np.column_stack(columns)
 
+    def passages(self, length: int) -> tuple[Bags, np.ndarray]:
+        """A bag for each of ``Words.passages``, and the text that each is from."""
+        words, text_of = self.words.passages(length)
+        grams = words.total(np.bincount(self.word_of_gram, minlength=len(words.distinct)))
+        return self._replace(words=words, grams_in_text=np.maximum(grams, 1)), text_of
+
     def renumbered(self, used: np.ndarray) -> Bags:
         """These bags for a table of the ``used`` buckets alone. Other n-grams count as zeros."""
         kept, words = used[self.bucket_of_gram], self.words

@@ -4,6 +4,10 @@ Abuse is a few words in a long, otherwise ordinary text, and an average over all
 drown them. So only n-grams that are significantly more common in toxic texts get a vector; the
 rest stay zero. Vectors and softmax are then trained together. A misspelling such as "idiottt"
 scores through the n-grams it shares with the word.
+
+The average is taken per passage, and a text is as toxic as its worst one, in training too. One
+abusive comment thus counts however long the page around it is. A word counts once per passage, so
+repeating a harmless word that resembles an insult does not make it one.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from weirline.llm.subwords import BagClassifier, Bags, Subwords
 from weirline.llm.words import map_texts, pieces
 
 TRAINING_BOUND = SampleBound(rows=8_000, size=16 << 20)
+PASSAGE_WORDS = 512
 
 _SUBWORDS = Subwords(shortest=3, longest=6, bits=21)
 _WIDTH, _STEPS, _RATE = 8, 100, 0.05
@@ -37,16 +42,17 @@ class ToxicityModel:
     classifier: BagClassifier
 
     def score(self, text: str | Column = "text") -> Column:
-        """The probability that a whole text is toxic, with both classes taken as equally common.
+        """The probability that a whole text's worst passage is toxic.
 
-        A text without words, null included, scores 0.
+        Both classes are taken as equally common. A text without words, null included, scores 0.
         """
         return map_texts(lambda texts: pa.array(self._score(texts)), text, "double")
 
     def _score(self, texts: pa.Array) -> np.ndarray:
-        bags = _SUBWORDS.bags(texts)
-        has_words = np.bincount(bags.words.text_of, minlength=len(texts)) > 0
-        return softmax(self.classifier.logits(bags.renumbered(self.used)))[:, 1] * has_words
+        bags, text_of = _SUBWORDS.bags(texts).passages(PASSAGE_WORDS)
+        has_words = np.bincount(bags.words.text_of, minlength=len(text_of)) > 0
+        chances = softmax(self.classifier.logits(bags.renumbered(self.used)))[:, 1]
+        return _highest(chances * has_words, text_of)
 
 
 def fit_toxicity(
@@ -81,21 +87,34 @@ def _train(sample: Sample, random: np.random.Generator) -> ToxicityModel:
         classifier.bias[0] = 10
         return ToxicityModel(used, classifier)
 
-    bags = [_SUBWORDS.bags(piece).renumbered(used) for piece in texts]
+    cut_up = (_SUBWORDS.bags(piece).passages(PASSAGE_WORDS) for piece in texts)
+    passages = [(bags.renumbered(used), text_of) for bags, text_of in cut_up]
     class_weights = 0.5 / np.bincount(sample.classes)
     unscaled = np.zeros_like(classifier.embeddings)
     descent = Adam([unscaled, classifier.output, classifier.bias], _RATE)
     for _ in range(_STEPS):
-        shares = [
-            classifier.gradients(piece, own, class_weights[own])
-            for piece, own in zip(bags, classes, strict=True)
-        ]
+        shares = []
+        for (bags, text_of), own in zip(passages, classes, strict=True):
+            weights = class_weights[own[text_of]] * _blame(classifier.logits(bags), text_of)
+            shares.append(classifier.gradients(bags, own[text_of], weights))
         for_embeddings, *for_softmax = map(sum, zip(*shares, strict=True))
         descent.step([for_embeddings * scale, *for_softmax])
         classifier.embeddings = unscaled * scale
     return ToxicityModel(used, classifier)
 
 
+def _highest(values: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Per text, the greatest of its passages' values. Every text has a passage."""
+    return np.maximum.reduceat(values, np.flatnonzero(np.diff(text_of, prepend=-1)))
+
+
+def _blame(logits: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Each passage's share in its text's score: all for the worst, split evenly on a tie."""
+    margins = logits[:, 1] - logits[:, 0]
+    is_worst = margins == _highest(margins, text_of)[text_of]
+    return is_worst / np.bincount(text_of, is_worst)[text_of]
+
+
 def _count_grams(counts: np.ndarray, bags: Bags, classes: np.ndarray) -> None:
     """Add each class's n-grams to its row of ``counts``. A word counts once per text."""
     size = max(len(bags.words.distinct), 1)

@@ -31,6 +31,23 @@ class Words(NamedTuple):
         """Per text, the sum over its words of ``values``, which has one value per distinct word."""
         return np.bincount(self.text_of, values[self.word_of], self.texts)
 
+    def passages(self, length: int) -> tuple[Words, np.ndarray]:
+        """The distinct words of each passage, and the text that each passage is from.
+
+        Passages have about ``length`` words and overlap by half. A shorter text is one passage.
+        """
+        counts = np.bincount(self.text_of, minlength=self.texts)
+        per_text = np.maximum(2 * counts // length - 1, 1)
+        firsts, own = np.cumsum(per_text) - per_text, per_text[self.text_of]
+        place = np.arange(len(self.text_of)) - (np.cumsum(counts) - counts)[self.text_of]
+        half = place * (own + 1) // counts[self.text_of]
+        both = firsts[self.text_of] + np.clip([half - 1, half], 0, own - 1)
+        size = max(len(self.distinct), 1)
+        cells = np.sort(both * size + self.word_of, axis=None)
+        passage_of, word_of = np.divmod(cells[np.diff(cells, prepend=-1) > 0], size)
+        text_of = np.repeat(np.arange(self.texts), per_text)
+        return Words(self.distinct, word_of, passage_of, len(text_of)), text_of
+
     def bare(self) -> pa.Array:
         """``distinct`` in lower case and without the punctuation around each word."""
         return pc.utf8_lower(pc.utf8_trim(self.distinct, PUNCTUATION))
