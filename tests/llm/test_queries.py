@@ -30,8 +30,19 @@ def labels(sample_dir):
     return by_id(f"{sample_dir}/labels.parquet")
 
 
+def collected_twice(result):
+    """The rows of a result, which must be the same once all shuffle files and caches are lost."""
+    rows, context = result.collect(), result.sparkSession.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert Counter(result.collect()) == Counter(rows)
+    return rows
+
+
 def per_document(job, spark, sample_dir, docs):
-    rows = job(spark, sample_dir).collect()
+    rows = collected_twice(job(spark, sample_dir))
     assert sorted(row.doc_id for row in rows) == sorted(docs)
     return rows
 
@@ -86,7 +97,7 @@ def test_simhash_duplicates(spark, sample_dir, docs):
     prints = {doc_id: fingerprint_by_hand(doc["text"]) for doc_id, doc in docs.items()}
     links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4]
     wanted = [(n, f"{prints[n]:016x}", root) for n, root in components(prints, links).items()]
-    assert sorted(queries.simhash_duplicates(spark, sample_dir).collect()) == sorted(wanted)
+    assert sorted(collected_twice(queries.simhash_duplicates(spark, sample_dir))) == sorted(wanted)
 
 
 def test_embedding_duplicates(spark, sample_dir):
@@ -96,7 +107,7 @@ def test_embedding_duplicates(spark, sample_dir):
             GROUP BY 1"""
     )
     found = queries.embedding_duplicates(spark, sample_dir).select("vec_id", "n_links")
-    assert sorted(found.collect()) == sorted(wanted.fetchall())
+    assert sorted(collected_twice(found)) == sorted(wanted.fetchall())
 
 
 def test_document_licenses(spark, sample_dir, docs):
@@ -118,7 +129,7 @@ def test_url_verdicts_from_the_command_line(spark, sample_dir, tmp_path):
 
 
 def test_the_pipeline_applies_each_decision(spark, sample_dir, docs):
-    shards = corpus_pipeline.run(spark, sample_dir).collect()
+    shards = collected_twice(corpus_pipeline.run(spark, sample_dir))
     scores = queries.quality_scores(spark, sample_dir).collect()
     good = {row.doc_id for row in scores if row.predicted}
     hit = queries.benchmark_contamination(spark, sample_dir).where("contaminated").collect()
