@@ -54,8 +54,8 @@ def test_paths_hubs_and_tangles_settle_in_few_passes(spark, monkeypatch):
     links += [(rng.randrange(20_000, 21_000), rng.randrange(20_000, 21_000)) for _ in range(600)]
     wanted = expected(links)
     rng.shuffle(links)
-    passes, write = [], module.materialize
-    monkeypatch.setattr(module, "materialize", lambda *args: passes.append(1) or write(*args))
+    passes, write = [], module.Relay.store
+    monkeypatch.setattr(module.Relay, "store", lambda *args: passes.append(1) or write(*args))
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
 
