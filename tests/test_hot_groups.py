@@ -21,7 +21,7 @@ from weirline.operators.joins import (
 from weirline.operators.key_filter import KeyFilter
 from weirline.operators.links import follow_links
 from weirline.operators.merge import MergeRule, merge_rows
-from weirline.operators.ordering import offset_blocks, row_numbers, running_total
+from weirline.operators.ordering import offset_blocks, row_numbers, running_total, with_previous
 from weirline.operators.packing import pack_in_order
 
 
@@ -103,6 +103,27 @@ def test_a_hot_key_meets_its_aggregate_in_many_tasks_without_adaptive_execution(
     assert largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("run_length", [50, 1_000])
+def test_each_row_gets_its_predecessor_in_hot_and_ordinary_keys(spark, run_length):
+    rows = [(None if n % 3 == 0 else -1 if n % 3 == 1 else n // 9, n * 999) for n in range(600)]
+    found = with_previous(
+        frame(spark, "key int, log_offset bigint", *reversed(rows)),
+        "before",
+        F.col("log_offset"),
+        ["key"],
+        ["log_offset"],
+        offset_blocks(),
+        run_length,
+    )
+    last, expected = {}, []
+    for key, offset in rows:
+        expected.append((key, offset, last.get(key)))
+        last[key] = offset
+    assert bag(found) == bag(expected)
+    numbered = spark.read.parquet(*found.inputFiles())
+    assert numbered.count() == (400 if run_length == 50 else 0)
+
+
 def test_one_long_sequence_is_numbered_by_many_tasks(as_if_large):
     as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
     rows = as_if_large.range(9_000).selectExpr("id", "id * 999 - 5000 AS log_offset")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirline.functions.names import column, unused_name
-from weirline.operators.joins import MAX_BROADCAST_ROWS, fetch_if_small, join_on
+from weirline.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, fetch_if_small, join_on
 from weirline.storage import materialize
 
 RUN_LENGTH = 50_000
@@ -63,6 +63,31 @@ def row_numbers(
     )
 
 
+def with_previous(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    blocks: Sequence[Column],
+    run_length: int = RUN_LENGTH,
+) -> DataFrame:
+    """Add column ``name``: ``value`` in the key's preceding row, or null in its first.
+
+    A key of up to ``run_length`` rows needs only a plain window. Longer ones are numbered in
+    ``blocks``, and each of their rows is joined to the one before.
+    """
+    step = unused_name("_step", rows)
+    sizes = rows.groupBy(*map(column, keys)).agg(F.count("*").alias(step))
+    hot = broadcast_if_small(sizes.where(F.col(step) > run_length).drop(step))
+    per_key = Window.partitionBy(*map(column, keys)).orderBy(*map(column, order))
+    short = join_on(rows, hot, keys, "left_anti").withColumn(name, F.lag(value).over(per_key))
+    long = row_numbers(join_on(rows, hot, keys, "left_semi"), step, keys, order, blocks, run_length)
+    long = materialize(long, "numbered-rows")
+    earlier = long.select(*map(column, keys), (F.col(step) + 1).alias(step), value.alias(name))
+    return short.unionByName(join_on(long, earlier, [*keys, step], "left").drop(step))
+
+
 def offset_blocks(*leading: str) -> list[Column]:
     """Blocks for an order that starts with the ``leading`` columns and then ``log_offset``.
 

@@ -51,6 +51,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return builder.config(map={**defaults, **_LOCAL_FILES, **(settings or {})}).getOrCreate()
 
 
+def checkpoint_defaults(uri: str) -> Mapping[str, str]:
+    """The SQL settings that suit a stream whose checkpoint is at ``uri``."""
+    return _LOCAL_FILES if uri.startswith("file:") else {}
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so it falls out of any plan."""
     return spark.range(0).where("false").select().to(schema.toNullable())
@@ -77,6 +82,6 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
 def _copy_of(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     copy = spark.newSession()
     for name, value in settings:
-        if copy.conf.isModifiable(name):
+        if copy.conf.isModifiable(name) or name in _LOCAL_FILES:
             copy.conf.set(name, value)
     return copy

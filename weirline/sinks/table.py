@@ -76,6 +76,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.data_path = self.folder.path("data")
         self.own_writes: dict[str, Written] = {}
+        self._committed: set[str] = set()
         self._known: TableState | None = None
         self._lists: dict[str, list[DataFile]] = {}
 
@@ -234,6 +235,7 @@ class Table:
             "files_added": len(added),
             "files_removed": len(removed),
         }
+        self._committed.update(file.tag for file in added)
         self.folder.write_json(_record_name(after.version), after.to_json() | record)
         self._known = after
 
@@ -242,6 +244,11 @@ class Table:
         if written := self.own_writes.pop(tag, None):
             written.home.discard()
 
+    def discard_uncommitted(self) -> None:
+        """Remove all that this object stored but never put in use. No write may be under way."""
+        for tag in self.own_writes.keys() - self._committed:
+            self.discard(tag)
+
     def _open(self, paths: list[str], schema: StructType) -> DataFrame:
         try:
             return self.spark.read.load(paths, "parquet", schema, basePath=self.data_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -12,6 +13,13 @@ from weirline.sinks.state import Batch
 
 # Takes a batch of rows and writes it.
 BatchHandler = Callable[[DataFrame, Batch], None]
+# Does the part of a batch's work that needs no earlier batch, and returns the commit to call.
+BatchPreparer = Callable[[DataFrame, Batch], Callable[[], None]]
+
+
+def all_in_commit(handle: BatchHandler) -> BatchPreparer:
+    """``handle`` as a preparer that does nothing before the batch's turn."""
+    return lambda rows, batch: partial(handle, rows, batch)
 
 
 def drain(

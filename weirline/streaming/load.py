@@ -23,8 +23,8 @@ from weirline.sources.log import POSITION_COLUMNS, stream_kafka, stream_log
 from weirline.sources.registry import fetch_registry, read_registry
 from weirline.storage import cached
 from weirline.streaming.batching import Cut, at_most, rows_per_task
-from weirline.streaming.drain import drain
-from weirline.streaming.segments import drain_in_order
+from weirline.streaming.drain import BatchPreparer, drain
+from weirline.streaming.segments import drain_prepared
 
 log = logging.getLogger(__name__)
 
@@ -82,17 +82,15 @@ class TopicLoad:
         Messages are read as the newest schema unless ``reader_version`` pins another.
         """
         spark, settings, report = self.spark, self.settings, RunReport()
-        write = partial(self._write_batch, self._decoder(reader_version), report)
+        prepare = partial(self._prepare_batch, self._decoder(reader_version), report)
         cap, checkpoint = settings.max_offsets_per_trigger, settings.checkpoint_path
         self._finish_replay()
         spent = []
         if settings.bootstrap_servers:
             stream = stream_kafka(spark, settings.bootstrap_servers, settings.topic, cap)
-            drain(stream, checkpoint, write)
+            drain(stream, checkpoint, lambda messages, batch: prepare(messages, batch)())
         else:
-            stream = stream_log(spark, settings.log_path, settings.topic)
-            rows_per_file = 0 if cut else rows_per_task(spark, cap)
-            spent = drain_in_order(stream, checkpoint, cut or at_most(cap), write, rows_per_file)
+            spent = self._drain_log(cut, prepare)
         if spent:
             log.warning("earlier runs crashed and left folders that can now be removed: %s", spent)
         self.writer.flush()
@@ -148,36 +146,59 @@ class TopicLoad:
         self.writer.check_columns(decoder.record_schema.names)
         return decoder
 
-    def _write_batch(
+    def _drain_log(self, cut: Cut | None, prepare: BatchPreparer) -> list[str]:
+        """Drain the log folder. Batches overlap only if the cap bounds their size."""
+        settings = self.settings
+        cap, checkpoint = settings.max_offsets_per_trigger, settings.checkpoint_path
+        stream = stream_log(self.spark, settings.log_path, settings.topic)
+        if cut:
+            return drain_prepared(stream, checkpoint, cut, prepare)
+        per_file, in_flight = rows_per_task(self.spark, cap), self.writer.batches_in_flight
+        try:
+            return drain_prepared(stream, checkpoint, at_most(cap), prepare, per_file, in_flight)
+        except BadMessage:
+            for table in (self.table, self.table.inbox, self.dead_letters):
+                table.discard_uncommitted()
+            raise
+
+    def _prepare_batch(
         self, decoder: Decoder, report: RunReport, messages: DataFrame, batch: Batch
-    ) -> None:
-        """Decode a batch once, and store both its dead letters and its rows."""
+    ) -> Callable[[], None]:
+        """Decode a batch once, stage both its dead letters and its rows, and return the commit."""
         settings, tally = self.settings, Observation()
+        deletes = commit_rows = None
         with cached(decoder.decode(messages)) as decoded:
             counted = decoded.observe(tally, *map(F.expr, _BATCH_TALLY))
             letters = stage(self.dead_letters, dead_letters(counted).where(_UNDECODABLE))
             read, skipped, first_bad = tally.get.values()
             if first_bad and settings.stop_on_bad_message:
                 self.dead_letters.discard(letters.written.home.tag)
-                self.writer.flush()
-                raise BadMessage(settings.topic, batch.batch_no, *first_bad)
-            if first_bad:
-                commit_append(self.dead_letters, letters, batch)
-            deletes = None
+                return partial(self._stop, BadMessage(settings.topic, batch.batch_no, *first_bad))
             if settings.apply_deletes and skipped:
                 key = StructType([decoder.record_schema[name] for name in settings.primary_keys])
                 deletes = deleted_keys(decoded, key)
             if read > skipped or deletes is not None:
-                counted_batch = batch._replace(source_rows=read - skipped)
-                commit = self.writer.prepare(change_rows(decoded), counted_batch, deletes=deletes)
-                commit()
-        report.batches += 1
-        report.messages_read += read
-        report.messages_skipped += skipped
-        log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
-        if settings.optimize_after_write and (batch.sequence + 1) % COMPACT_EVERY_BATCHES == 0:
-            compact(self.table)
-            compact(self.dead_letters)
+                sized = batch._replace(source_rows=read - skipped)
+                commit_rows = self.writer.prepare(change_rows(decoded), sized, deletes=deletes)
+
+        def commit() -> None:
+            if first_bad:
+                commit_append(self.dead_letters, letters, batch)
+            if commit_rows:
+                commit_rows()
+            report.batches += 1
+            report.messages_read += read
+            report.messages_skipped += skipped
+            log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
+            if settings.optimize_after_write and (batch.sequence + 1) % COMPACT_EVERY_BATCHES == 0:
+                compact(self.table)
+                compact(self.dead_letters)
+
+        return commit
+
+    def _stop(self, failure: BadMessage) -> None:
+        self.writer.flush()
+        raise failure
 
 
 def run_in_turn(

@@ -4,20 +4,27 @@ A broker hands out such batches by itself. Spark's file stream can only take a n
 files at a time, oldest first, and a log folder's files have any size and order. So what is new in
 the log is first copied into segments: one per batch, each of equally many files, touched in order.
 An ordinary file stream with ``maxFilesPerTrigger`` then does the batching and keeps the progress.
+
+One bounded batch cannot fill a cluster. Since the segments say what the stream will deliver next,
+the coming batches can be prepared side by side, while each is committed only when it is delivered.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from weirline.concurrency import work_ahead
+from weirline.session import checkpoint_defaults, in_session, with_defaults
 from weirline.sinks.state import Batch
 from weirline.storage import Folder, FreshFolder, escape_glob
-from weirline.streaming.batching import BATCH, Cut
-from weirline.streaming.drain import BatchHandler, drain
+from weirline.streaming.batching import BATCH, Cut, rows_per_task
+from weirline.streaming.drain import BatchHandler, BatchPreparer, all_in_commit, drain
 
 _SEGMENT = "log_segment"
 
@@ -31,23 +38,69 @@ def drain_in_order(
     A run removes its own segments once they are loaded. Those of a run that crashed are loaded
     first, as they were cut. Their folders are then spent, and are returned.
     """
+    return drain_prepared(stream, checkpoint, cut, all_in_commit(handle), rows_per_file)
+
+
+def drain_prepared(
+    stream: DataFrame,
+    checkpoint: str,
+    cut: Cut,
+    prepare: BatchPreparer,
+    rows_per_file: int = 0,
+    in_flight: int = 1,
+) -> list[str]:
+    """Like ``drain_in_order``, with up to ``in_flight`` batches being prepared at once.
+
+    The batches are still committed and checkpointed one by one, and a failure is raised in its
+    batch's turn. A run's first batch goes alone, as it may be the one that creates the table.
+    ``stream`` must bring all that is new at once, as ``stream_log`` does.
+    """
     spark, made = stream.sparkSession, []
     home = Folder(spark, f"{checkpoint}/segments")
 
     def copy(rows: DataFrame, arrival: Batch) -> None:
-        name = f"{arrival.sequence:08d}"
-        if not home.exists(name):
-            made.append(_write_segments(cut(rows), home, name, rows_per_file))
-
-    def in_segment(rows: DataFrame, batch: Batch) -> None:
-        handle(rows.drop(BATCH), batch._replace(batch_no=rows.select(BATCH).first()[0]))
+        name, per_file = f"{arrival.sequence:08d}", rows_per_file
+        if home.exists(name):
+            return
+        if per_file and in_flight > 1:
+            # The batches of a long backlog fill the cores together, so each needs fewer tasks.
+            per_file = min(max(rows_per_task(spark, rows.count()), per_file), per_file * in_flight)
+        made.append(_write_segments(cut(rows), home, name, per_file))
 
     def load(arrival: str) -> None:
-        if segments := home.names(f"{arrival}/{_SEGMENT}=*"):
-            schema = StructType([*stream.schema, StructField(BATCH, LongType())])
-            reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-            reader = reader.option("maxFilesPerTrigger", home.count(f"{segments[0]}/part-*") or 1)
-            drain(reader.parquet(escape_glob(home.uri)), f"{checkpoint}/load", in_segment)
+        segments = {_batch_no(name): name for name in home.names(f"{arrival}/{_SEGMENT}=*")}
+        if not segments:
+            return
+
+        def prepare_segment(batch: Batch) -> Callable[[], None]:
+            path = escape_glob(home.path(segments[batch.batch_no]))
+            return prepare(spark.read.schema(stream.schema).parquet(path), batch)
+
+        # Only the first delivery tells where the stream stands, and so which batches will follow.
+        coming: list[Batch] = []
+        commits = work_ahead(spark, prepare_segment, coming, in_flight)
+
+        def commit_next(rows: DataFrame, batch: Batch) -> None:
+            if coming:
+                next(commits)()
+                return
+            batch_no = rows.select(BATCH).first()[0]
+            prepare(rows.drop(BATCH), batch._replace(batch_no=batch_no))()
+            if in_flight > 1:
+                later = enumerate(sorted(n for n in segments if n > batch_no), batch.sequence + 1)
+                coming.extend(Batch(n, batch.stream_id, sequence) for sequence, n in later)
+
+        schema = StructType([*stream.schema, StructField(BATCH, LongType())])
+        width = home.count(f"{segments[min(segments)]}/part-*") or 1
+        # A file source logs its files under the settings of the session that opened it.
+        defaults = checkpoint_defaults(home.uri)
+        reader = with_defaults(stream, defaults).sparkSession.readStream
+        reader = reader.schema(schema).option("recursiveFileLookup", True)
+        files = reader.option("maxFilesPerTrigger", width).parquet(escape_glob(home.uri))
+        with closing(commits):
+            drain(in_session(spark, files), f"{checkpoint}/load", commit_next, defaults=defaults)
+            if next(commits, None):
+                raise RuntimeError(f"the stream ended before the last segment in {home.uri}")
 
     if left_over := home.names("[0-9]*"):
         load(max(left_over))
@@ -72,9 +125,13 @@ def _write_segments(rows: DataFrame, home: Folder, name: str, rows_per_file: int
     return segments
 
 
+def _batch_no(segment: str) -> int:
+    return int(segment.rpartition("=")[2])
+
+
 def _line_up(segments: Folder) -> None:
     """Fill all segments up to the same number of files with empty ones, and touch them in order."""
-    names = sorted(segments.names(f"{_SEGMENT}=*"), key=lambda name: int(name.partition("=")[2]))
+    names = sorted(segments.names(f"{_SEGMENT}=*"), key=_batch_no)
     width = max((segments.count(f"{name}/part-*") for name in names), default=0)
     for name in names:
         files = segments.names(f"{name}/part-*")
