@@ -93,6 +93,23 @@ def test_versions_in_force_equal_those_found_by_searching(spark):
     assert bag(found) == bag((*row, in_force(*row[:2])) for row in rows)
 
 
+def test_a_lookup_picks_its_keys_from_the_history_before_any_shuffle(as_if_large):
+    history = as_if_large.range(1_000).selectExpr("id % 100 AS key", "id AS second")
+    found = join_as_of(
+        frame(as_if_large, "key bigint, second bigint", (7, 250), (8, 1)),
+        history,
+        key="key",
+        at=F.timestamp_seconds("second"),
+        since=F.timestamp_seconds("second"),
+        ties=["second"],
+        values={"found": "second"},
+        spread_by=F.col("second"),
+    )
+    assert bag(found) == bag([(7, 250, 207), (8, 1, None)])
+    picks = [line for line in plan_of(found).splitlines() if "LeftSemi" in line]
+    assert picks and all("BroadcastHashJoin" in line for line in picks)
+
+
 def test_a_hot_key_meets_its_aggregate_in_many_tasks_without_adaptive_execution(as_if_large):
     as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
     rows = as_if_large.range(9_000).selectExpr("IF(id < 3000, NULL, id) AS key", "id * 999 AS at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weirline.functions.names import column, unused_name
 from weirline.functions.times import HOUR, floor_time
 from weirline.operators.dedup import latest_per_key
-from weirline.operators.joins import join_spread
+from weirline.operators.joins import broadcast_if_small, join_back, salts_in_group
 
 
 def join_as_of(
@@ -31,17 +31,21 @@ def join_as_of(
 
     No row is paired with all versions of its key, and no task gets all of a key. Times are sorted
     within their hour, and one row per hour carries the version in force over from earlier ones.
+    Where the rows have few enough keys to broadcast, only those keys' versions are shuffled.
     """
     name, found = unused_name("_moment", rows), unused_name("_version", rows)
-    rows = rows.withColumn(name, F.struct(column(key).alias("key"), at.alias("at")))
-    asked = rows.select(f"{name}.*").dropna().distinct()
+    place = unused_name("_place", rows)
+    keys = broadcast_if_small(rows.select(column(key).alias("key")).distinct())
+    moment = F.struct(column(key).alias("key"), at.alias("at"))
+    rows = rows.withColumns({name: moment, place: F.xxhash64(spread_by)})
+    asked = rows.select(f"{name}.*", place).groupBy("key", "at").agg(salts_in_group(place))
     versions = history.select(
         column(key).try_cast(rows.schema[key].dataType).alias("key"),
         since.alias("at"),
         F.struct(*map(column, ties)).alias("tie"),
         F.struct(*(column(old).alias(new) for new, old in values.items())).alias("version"),
     )
-    versions = versions.where("at IS NOT NULL").join(asked.select("key").distinct(), "key", "semi")
+    versions = versions.where("at IS NOT NULL").join(keys, "key", "semi")
     versions = latest_per_key(versions, ["key", "at"], ["tie"]).drop("tie")
     moments = versions.unionByName(asked, allowMissingColumns=True)
     moments = moments.withColumn("hour", floor_time("at", HOUR))
@@ -54,8 +58,7 @@ def join_as_of(
 
     in_hour = Window.partitionBy("key", "hour").orderBy("at", F.isnull("version"))
     answers = moments.withColumn("answer", F.last("version", ignorenulls=True).over(in_hour))
-    answers = answers.where("version IS NULL").select(
-        F.struct("key", "at").alias(name), F.col("answer").alias(found)
-    )
-    joined = join_spread(rows, answers, [name], spread_by)
-    return joined.withColumns({new: F.col(found)[new] for new in values}).drop(name, found)
+    answers = answers.where("version IS NULL").withColumn(name, F.struct("key", "at"))
+    answers = answers.drop("key", "at", "hour", "version").withColumnRenamed("answer", found)
+    joined = join_back(rows, answers, [name], place)
+    return joined.withColumns({new: F.col(found)[new] for new in values}).drop(name, place, found)
