@@ -4,8 +4,9 @@ import threading
 
 import pytest
 
+from tests.plain_avro import framed
 from tests.support import bag
-from tests.test_load import UPSERT, Shop, order, raw
+from tests.test_load import ORDER_V2, UPSERT, Shop, order, raw
 from weirline import BadMessage, JobSettings, TableWriter, TopicLoad
 from weirline.plans.recovery import AFTER_WRITE, INSIDE_WRITE, CrashingWriter, DrillCrash
 from weirline.streaming.load import RunReport
@@ -50,6 +51,17 @@ def test_batches_prepared_before_a_crash_are_merged_once(spark, shop):
     assert shop.stored("order_id", "status") == bag([(0, "step 3"), (1, "step 1"), (2, "step 2")])
 
 
+def test_overlapping_batches_widen_and_extend_a_stored_table(spark, shop):
+    settings = JobSettings(**shop.settings, **UPSERT, max_offsets_per_trigger=1)
+    shop.send(order(0, 1))
+    TopicLoad(spark, settings).run()
+    shop.register(2, ORDER_V2)
+    fields = {"order_id": 2**40, "status": "paid", "updated_at": "2026-03-27"}
+    shop.send(*(raw(n, framed(2, ORDER_V2, fields | {"via": f"app {n}"})) for n in (1, 2, 3)))
+    TopicLoad(spark, settings, MeetingWriter(spark, settings, 2, 3)).run()
+    assert shop.stored("order_id", "via") == bag([(1, None), (2**40, "app 3")])
+
+
 def test_a_strict_stop_leaves_no_files_of_later_batches(shop):
     shop.send(order(0, 0), raw(1, b"junk"), order(2, 2))
     with pytest.raises(BadMessage, match="offset 1"):
