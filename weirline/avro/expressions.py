@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from weirline.avro.schema import AvroType, spark_type, varint
 from weirline.functions.names import quote, text_literal
 
+_EVERY_BYTE = f"X'{bytes(range(256)).hex()}'"
+
 
 def encoded_fields(record: AvroType, source: T.StructType) -> dict[str, Column]:
     """The bytes of each field of ``record``, from the ``source`` column of the same name.
@@ -91,8 +93,17 @@ def _long(value: str, most_bytes: int = 10) -> str:
 
 
 def _count(value: str) -> str:
-    """``_long`` for an int that is never negative."""
-    return _varint(f"shiftleft(bigint({value}), 1)", most_bytes=5)
+    """``_long`` for an int that is never negative. Most are short, and are simply looked up."""
+    low, high = _byte(f"({value} & 63) * 2 + 128"), _byte(f"shiftright({value}, 6)")
+    return (
+        f"CASE WHEN {value} < 64 THEN {_byte(f'{value} * 2')}"
+        f" WHEN {value} < 8192 THEN concat({low}, {high})"
+        f" ELSE {_varint(f'shiftleft(bigint({value}), 1)', most_bytes=5)} END"
+    )
+
+
+def _byte(value: str) -> str:
+    return f"substring({_EVERY_BYTE}, {value} + 1, 1)"
 
 
 def _varint(unsigned: str, most_bytes: int) -> str:
