@@ -297,6 +297,18 @@ def test_a_resumed_job_redoes_its_unfinished_batch_first_and_records_its_progres
     assert json.loads(last.end_offsets) == {"orders": {"0": 6, "1": 1}} and last.is_committed
 
 
+def test_a_large_unfinished_batch_adds_no_files_to_the_later_ones(spark, shop):
+    shop.send(*(raw(offset, None) for offset in range(9_002)))
+    recorded, seen = frame(spark, OFFSETS_SCHEMA, ("job", 0, '{"orders":{"0":9000}}', False)), []
+
+    def handle(rows, batch):
+        seen.append((rows.count(), len(list((shop.folder / "a/segments").rglob("part-*")))))
+
+    ResumedJob(spark, recorded, "job", "orders", f"{shop.folder}/a").run(shop.log, 1, handle)
+    files = 3 * spark.sparkContext.defaultParallelism
+    assert seen == [(9_000, files), (1, files), (1, files)]
+
+
 def test_the_archive_takes_each_message_once_and_can_be_loaded_from(spark, shop):
     archive, checkpoint = f"{shop.folder}/archive", f"{shop.folder}/archiving"
     for arrived in ([order(0, 1), raw(1, None)], [], [order(2, 2), ("other", *order(0, 9)[1:])]):

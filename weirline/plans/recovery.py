@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from weirline.settings import TableSettings
 from weirline.sinks.maintenance import maintain
 from weirline.sinks.state import Batch
 from weirline.sinks.table import Table
-from weirline.sinks.writer import TableWriter
-from weirline.sinks.writes import append
+from weirline.sinks.writer import DEFAULT_BATCHES_IN_FLIGHT, TableWriter
+from weirline.sinks.writes import append, commit_append, stage
 from weirline.sources.log import DELIVERY_ORDER, as_change_rows, stream_files, stream_log
 from weirline.storage import work_folder
 from weirline.streaming.batching import BATCH, as_delivered, at_most, offset_slices, rows_per_task
@@ -176,13 +177,15 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     decoder = shop.decoder(spark, data_dir, settings.topic)
     position = ["log_partition", "log_offset", "replayed"]
 
-    def store(messages: DataFrame, batch: Batch) -> None:
+    def prepare(messages: DataFrame, batch: Batch) -> Callable[[], None]:
         decoded = decoder.decode(messages, ["order_id", "status", "updated_at"], keep=position)
-        append(table, decoded.select(*position, "record.*"), batch=batch)
+        staged = stage(table, decoded.select(*position, "record.*"))
+        return partial(commit_append, table, staged, batch)
 
     recorded = shop.read(spark, data_dir, "checkpoint_offsets")
     job = ResumedJob(spark, recorded, settings.job_name, settings.topic, settings.checkpoint_path)
-    job.run(settings.log_path, settings.max_offsets_per_trigger, store)
+    cap = settings.max_offsets_per_trigger
+    job.run_prepared(settings.log_path, cap, prepare, DEFAULT_BATCHES_IN_FLIGHT)
     return table.read(
         """log_partition int, log_offset bigint, order_id bigint, status string, updated_at string,
         replayed boolean"""

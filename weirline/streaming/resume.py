@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from weirline.sinks.state import Batch
 from weirline.sources.log import stream_log
 from weirline.sources.offsets import OFFSETS_SCHEMA, committed_offsets, unfinished_offsets
 from weirline.storage import Folder, escape_glob
-from weirline.streaming.batching import BATCH, at_most, rows_per_task
-from weirline.streaming.drain import BatchHandler
-from weirline.streaming.segments import drain_in_order
+from weirline.streaming.batching import BATCH, at_most
+from weirline.streaming.drain import BatchHandler, BatchPreparer, all_in_commit
+from weirline.streaming.segments import drain_prepared
 
 
 class ResumedJob:
@@ -39,6 +40,10 @@ class ResumedJob:
         ``handle`` sees in the column ``replayed`` whether a message belongs to the redone batch.
         A batch's offsets are recorded only after ``handle`` has stored it.
         """
+        self.run_prepared(log_path, cap, all_in_commit(handle), in_flight=1)
+
+    def run_prepared(self, log_path: str, cap: int, prepare: BatchPreparer, in_flight: int) -> None:
+        """Like ``run``, with up to ``in_flight`` batches prepared at once and committed in turn."""
         start, redo_end, first_batch_no = self._starting_point()
         offset = F.col("log_offset")
         unread = stream_log(self.spark, log_path, self.topic)
@@ -46,17 +51,27 @@ class ResumedJob:
         unread = unread.withColumn("replayed", (offset < _own_entry(redo_end)).eqNullSafe(True))
 
         def redone_first(messages: DataFrame) -> DataFrame:
-            redone = messages.where("replayed").withColumn(BATCH, F.lit(-1))
+            # The cap does not bound the redone batch, and every segment is filled up to the most
+            # files that any has. So its number of files must not grow with its size.
+            tasks = self.spark.sparkContext.defaultParallelism
+            redone = messages.where("replayed").repartition(tasks).withColumn(BATCH, F.lit(-1))
             return redone.unionByName(at_most(cap)(messages.where("NOT replayed")))
 
-        def store_and_record(messages: DataFrame, batch: Batch) -> None:
+        def prepare_with_offsets(messages: DataFrame, batch: Batch) -> Callable[[], None]:
             batch_no = first_batch_no + batch.sequence
-            if not self._home.exists(_entry_name(batch_no)):
-                handle(messages, batch._replace(batch_no=batch_no))
-                self._record(batch_no, messages, None if batch.sequence else start)
+            if self._home.exists(_entry_name(batch_no)):
+                return lambda: None
+            commit = prepare(messages, batch._replace(batch_no=batch_no))
+            reached = messages.groupBy("log_partition").agg(F.max("log_offset") + 1).collect()
+
+            def commit_and_record() -> None:
+                commit()
+                self._record(batch_no, dict(reached), None if batch.sequence else start)
+
+            return commit_and_record
 
-        rows_per_file = rows_per_task(self.spark, cap)
-        drain_in_order(unread, self._home.uri, redone_first, store_and_record, rows_per_file)
+        checkpoint = self._home.uri
+        drain_prepared(unread, checkpoint, redone_first, prepare_with_offsets, in_flight=in_flight)
 
     def _starting_point(self) -> tuple[dict[int, int], dict[int, int], int]:
         """Per log partition where to start and where the unfinished batch ends; its number."""
@@ -70,12 +85,11 @@ class ResumedJob:
             0 if last_done is None else last_done + 1,
         )
 
-    def _record(self, batch_no: int, messages: DataFrame, before: dict | None) -> None:
+    def _record(self, batch_no: int, reached: dict[int, int], before: dict | None) -> None:
         if before is None:
             previous = self._home.read_json(_entry_name(batch_no - 1))
             before = json.loads(previous["end_offsets"])[self.topic]
-        reached = messages.groupBy("log_partition").agg(F.max("log_offset") + 1).collect()
-        ends = {str(partition): end for partition, end in (*before.items(), *reached)}
+        ends = {str(partition): end for partition, end in (*before.items(), *reached.items())}
         entry = {
             "job_name": self.job_name,
             "batch_no": batch_no,
