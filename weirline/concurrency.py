@@ -15,20 +15,26 @@ Result = TypeVar("Result")
 
 
 def work_ahead(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], width: int
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    width: int,
+    queued: int = 0,
 ) -> Generator[Result, None, None]:
     """Yield ``work(item)`` for each item in order, with up to ``width`` items begun at a time.
 
     An item's failure is raised in its turn, after the results before it. With a width of 1, an
     item begins only once the result before it has been used. Closing the generator waits for the
-    work that has begun.
+    work that has begun. ``queued`` more items keep the threads busy while a result is being used.
     """
-    with ThreadPoolExecutor(width, "weirline") as threads:
-        begun = deque()
+    threads, begun = ThreadPoolExecutor(width, "weirline"), deque()
+    try:
         for item in items:
             # Each call gets its own copy of the caller's job group and scheduler pool.
             begun.append(threads.submit(inheritable_thread_target(spark)(work), item))
-            if len(begun) == width:
+            if len(begun) == width + queued:
                 yield begun.popleft().result()
         while begun:
             yield begun.popleft().result()
+    finally:
+        threads.shutdown(cancel_futures=True)

@@ -24,6 +24,8 @@ from weirline.sources.registry import UnknownSubject, value_schemas
 
 # Up to this many schema versions travel with the tasks; a larger registry is joined to the log.
 MAX_SHIPPED_SCHEMAS = 2_000
+# The columns of the log that stay with a decoded message by default.
+MESSAGE_COLUMNS = ("topic", *POSITION_COLUMNS, "msg_key")
 
 _SCHEMA_COLUMNS = ("writer_version", "writer_text", "reader_text")
 
@@ -75,7 +77,7 @@ class Decoder:
         self,
         log: DataFrame,
         fields: Sequence[str] | None = None,
-        keep: Sequence[str] = ("topic", *POSITION_COLUMNS, "msg_key"),
+        keep: Sequence[str] = MESSAGE_COLUMNS,
     ) -> DataFrame:
         """One row per message: the ``keep`` columns and the outcome of decoding it.
 
@@ -112,10 +114,10 @@ class Decoder:
         return decoded.select(*map(column, keep), "writer_version", "record.*")
 
 
-def change_rows(decoded: DataFrame) -> DataFrame:
+def change_rows(decoded: DataFrame, *extra: str) -> DataFrame:
     """What a load's transforms see: the log position, then the record's top-level fields."""
     position = [f"{name} AS {alias}" for name, alias in POSITION_COLUMNS.items()]
-    return decoded.where("reason IS NULL").selectExpr(*position, "record.*")
+    return decoded.where("reason IS NULL").selectExpr(*position, "record.*", *extra)
 
 
 def deleted_keys(decoded: DataFrame, primary_key: T.StructType) -> DataFrame:

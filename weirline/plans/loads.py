@@ -16,7 +16,7 @@ from weirline.operators.ordering import offset_blocks
 from weirline.plans import shop
 from weirline.settings import JobSettings, check_settings_table
 from weirline.sinks.topic import publish
-from weirline.sources.log import DELIVERY_ORDER
+from weirline.sources.log import DELIVERY_ORDER, deliver_in_parts
 from weirline.sources.registry import read_registry, register_schema, value_schemas
 from weirline.storage import work_folder
 from weirline.streaming.batching import all_at_once, offset_slices
@@ -124,11 +124,11 @@ def orders_schema_evolution_ingest(spark: SparkSession, data_dir: str) -> DataFr
     registered = value_schemas(shop.read(spark, data_dir, "schema_versions"), settings.topic)
     versions = sorted(registered.select("schema_version", F.unix_micros("registered_at")).collect())
     eras = [F.when(F.unix_micros("log_time") >= since, version) for version, since in versions]
-    topic = shop.messages(spark, data_dir, settings.topic)
-    for version, _ in versions:
-        arrived = topic.where(F.greatest(F.lit(versions[0][0]), *eras) == version)
-        arrived.write.mode("append").parquet(settings.log_path)
-        load.run(reader_version=version)
+    if numbers := [version for version, _ in versions]:
+        topic = shop.messages(spark, data_dir, settings.topic)
+        era = F.greatest(F.lit(numbers[0]), *eras)
+        for version in deliver_in_parts(topic, era, numbers, settings.log_path):
+            load.run(reader_version=version)
     return load.table.read(f"{_ORDER_FIELDS}, coupon_code string, dt string")
 
 

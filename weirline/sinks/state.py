@@ -13,6 +13,8 @@ from weirline.functions.names import quote
 
 # The folder level above the partitions, which tells the writes apart.
 WRITE_TAG = "write_tag"
+# A small int that tells the batches apart where several are prepared by the same Spark jobs.
+SLOT = "_weirline_slot"
 
 Partition = tuple[str | None, ...]
 

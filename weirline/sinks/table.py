@@ -28,7 +28,15 @@ from weirline.functions.names import quote
 from weirline.operators.joins import small_table
 from weirline.operators.merge import ACTION, IS_DELETE, surviving
 from weirline.session import no_rows
-from weirline.sinks.state import WRITE_TAG, Batch, DataFile, Partition, TableState, by_partition
+from weirline.sinks.state import (
+    SLOT,
+    WRITE_TAG,
+    Batch,
+    DataFile,
+    Partition,
+    TableState,
+    by_partition,
+)
 from weirline.storage import Folder, FreshFolder, escape_glob
 
 # How Spark names the folder of a null partition value.
@@ -184,18 +192,30 @@ class Table:
         Several threads may store at once. The rows are counted in the last stage, where Spark
         counts a retried task only once.
         """
-        home, seen = FreshFolder(self.spark, self.data_path, f"{WRITE_TAG}="), Observation()
+        seen = Observation()
         counts = [F.expr(f"count_if({ACTION} = '{kind}') AS `{kind}`") for kind in _ROW_METRICS]
-        writer = surviving(rows.observe(seen, *counts)).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(home.uri, "append", list(state.partition_columns))
+        home = self._write(surviving(rows.observe(seen, *counts)), state.partition_columns)
         counted = seen.get
         if sum(counted.values()) == counted["delete"]:
             home.discard()
             return Written(home, [], counted)
-        sizes = home.sizes("*=*/" * len(state.partition_columns) + "part-*").items()
-        files = [DataFile(f"{home.name}/{name}", _partition_of(name), size) for name, size in sizes]
-        self.own_writes[home.tag] = written = Written(home, files, counted)
+        return self._own(state, home, counted)
+
+    def store_each(
+        self, state: TableState, rows: DataFrame, slots: Collection[int]
+    ) -> dict[int, Written]:
+        """Like one ``store`` of new rows for each ``SLOT`` in ``slots``, in a single Spark job."""
+        seen, written = Observation(), {}
+        counts = [F.expr(f"count_if({SLOT} = {slot}) AS `{slot}`") for slot in slots]
+        shared = self._write(rows.observe(seen, *counts), [SLOT, *state.partition_columns])
+        inserted = seen.get
+        for slot in slots:
+            counted = dict.fromkeys(_ROW_METRICS, 0) | {"insert": inserted[str(slot)]}
+            if counted["insert"]:
+                written[slot] = self._own(state, shared.split_off(f"{SLOT}={slot}"), counted)
+            else:
+                written[slot] = Written(shared, [], counted)
+        shared.discard()
         return written
 
     def commit(
@@ -249,6 +269,18 @@ class Table:
         for tag in self.own_writes.keys() - self._committed:
             self.discard(tag)
 
+    def _write(self, rows: DataFrame, folder_levels: Iterable[str]) -> FreshFolder:
+        home = FreshFolder(self.spark, self.data_path, f"{WRITE_TAG}=")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(home.uri, "append", list(folder_levels))
+        return home
+
+    def _own(self, state: TableState, home: FreshFolder, counted: Mapping[str, int]) -> Written:
+        sizes = home.sizes("*=*/" * len(state.partition_columns) + "part-*").items()
+        files = [DataFile(f"{home.name}/{name}", _partition_of(name), size) for name, size in sizes]
+        self.own_writes[home.tag] = written = Written(home, files, counted)
+        return written
+
     def _open(self, paths: list[str], schema: StructType) -> DataFrame:
         try:
             return self.spark.read.load(paths, "parquet", schema, basePath=self.data_path)

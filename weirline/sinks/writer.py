@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 from types import MappingProxyType
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,21 @@ from weirline.operators.json_columns import infer_struct, parse_struct
 from weirline.operators.merge import IS_DELETE, net_changes
 from weirline.operators.transforms import BUILT_IN, add_partition_column, load_transform
 from weirline.settings import PARTITION_TRANSFORM, InvalidSettings, TableSettings
-from weirline.sinks.state import Batch
+from weirline.sinks.state import SLOT, Batch
 from weirline.sinks.table import Table
 from weirline.sinks.upserts import commit_upsert, merge_inbox, merge_rule
-from weirline.sinks.writes import Staged, commit_append, fitted, stage, with_stored_partition_values
+from weirline.sinks.writes import (
+    Staged,
+    commit_append,
+    fitted,
+    stage,
+    stage_each,
+    with_stored_partition_values,
+)
 from weirline.sources.log import LOG_ORDER, POSITION_COLUMNS
 
+Stored = TypeVar("Stored")
+
 DEFAULT_BATCHES_IN_FLIGHT = 8
 
 _POSITION_ORDER = [POSITION_COLUMNS[name] for name in LOG_ORDER]
@@ -62,6 +72,16 @@ class TableWriter:
             return settings.batches_in_flight
         return DEFAULT_BATCHES_IN_FLIGHT if BUILT_IN.keys() >= set(settings.transforms) else 1
 
+    @property
+    def shares_jobs(self) -> bool:
+        """Whether ``prepare_each`` may stand in for ``prepare``.
+
+        The built-in transforms treat each row by itself. A user's own transform or ``prepare``
+        must see each batch apart, and a set ``batches_in_flight`` is never exceeded.
+        """
+        by_default = self.settings.batches_in_flight is None and self.batches_in_flight > 1
+        return by_default and type(self).prepare is TableWriter.prepare
+
     def write(
         self, rows: DataFrame, batch: Batch = Batch(), *, deletes: DataFrame | None = None
     ) -> None:
@@ -81,18 +101,27 @@ class TableWriter:
 
         If the settings merge several batches at once, the last commit needs a ``flush`` after it.
         """
-        settings, table = self.settings, self.table
-        if table.has_applied(batch) or table.inbox.has_applied(batch):
+        if self._has_applied(batch):
             return lambda: None
-        layout = settings.partition_columns, settings.evolve_schema
-        rows = with_stored_partition_values(self.transform(rows), settings.partition_columns)
-        rows = self._deduplicate(rows, deletes).drop(*_POSITION_ORDER)
-        if settings.write_mode == "append":
-            return partial(commit_append, table, stage(table, rows, *layout), batch)
-        if settings.merge_every_batches == 1 or not table.exists():
-            return partial(self._merge_now, stage(table, rows, *layout), batch)
-        _, rows = fitted(table, rows, *layout)
-        return partial(self._collect, stage(table.inbox, rows), batch)
+        rows = with_stored_partition_values(self.transform(rows), self.settings.partition_columns)
+        commit, staged = self._stage(self._deduplicate(rows, deletes), stage)
+        return partial(commit, staged, batch)
+
+    def prepare_each(
+        self, rows: DataFrame, batches: Mapping[int, Batch]
+    ) -> dict[int, Callable[[], None]]:
+        """Like ``prepare`` for the bounded batch in each ``SLOT``, with one Spark write for all.
+
+        Each batch still gets its own files and its own commit, unless it is stored already.
+        """
+        slots = [slot for slot, batch in batches.items() if not self._has_applied(batch)]
+        if not slots:
+            return {}
+        rows = with_stored_partition_values(self.transform(rows), self.settings.partition_columns)
+        # With a task for each batch, one shuffle serves both the deduplication and the write.
+        rows = self._deduplicate(rows.repartitionById(max(batches) + 1, SLOT), None, within=[SLOT])
+        commit, staged = self._stage(rows, partial(stage_each, slots=slots))
+        return {slot: partial(commit, staged[slot], batches[slot]) for slot in slots}
 
     def flush(self) -> None:
         """Merge the batches that wait in the table's inbox, also those of a run that crashed."""
@@ -150,6 +179,22 @@ class TableWriter:
         if missing:
             raise InvalidSettings([f"no column named {name}" for name in sorted(missing)])
 
+    def _has_applied(self, batch: Batch) -> bool:
+        return self.table.has_applied(batch) or self.table.inbox.has_applied(batch)
+
+    def _stage(
+        self, rows: DataFrame, store: Callable[..., Stored]
+    ) -> tuple[Callable[[Staged, Batch], None], Stored]:
+        """The mode's way to commit, and the rows as ``store`` has staged them for it."""
+        settings, table, rows = self.settings, self.table, rows.drop(*_POSITION_ORDER)
+        layout = settings.partition_columns, settings.evolve_schema
+        if settings.write_mode == "append":
+            return partial(commit_append, table), store(table, rows, *layout)
+        if settings.merge_every_batches == 1 or not table.exists():
+            return self._merge_now, store(table, rows, *layout)
+        _, rows = fitted(table, rows, *layout)
+        return self._collect, store(table.inbox, rows)
+
     def _merge_now(self, staged: Staged, batch: Batch) -> None:
         self.flush()
         commit_upsert(self.table, staged, self.rule, batch)
@@ -166,9 +211,12 @@ class TableWriter:
         if len(self._collected) == self.settings.merge_every_batches:
             self.flush()
 
-    def _deduplicate(self, rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
+    def _deduplicate(
+        self, rows: DataFrame, deletes: DataFrame | None, within: Sequence[str] = ()
+    ) -> DataFrame:
         is_append = self.settings.write_mode == "append"
         keys = self.settings.primary_keys if is_append else self.rule.match_on
+        keys = (*keys, *within) if keys else ()
         order = [name for name in _POSITION_ORDER if name in rows.columns]
         if self.rule.delete_on:
             rows = rows.withColumn(IS_DELETE, F.lit(False))
@@ -180,7 +228,7 @@ class TableWriter:
             return rows
         if is_append:
             return latest_per_key(rows, keys, order)
-        return net_changes(rows, self.rule, order)
+        return net_changes(rows, self.rule._replace(match_on=keys), order)
 
     def _parse_inferred(self, rows: DataFrame, name: str) -> DataFrame:
         """Extend the stored struct by what this batch holds; keep what does not fit as text."""

@@ -12,18 +12,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from weirline.functions.names import quote
 from weirline.operators.evolution import conform, evolve
 from weirline.operators.joins import join_on
 from weirline.operators.merge import IS_DELETE, labelled
 from weirline.sinks.layout import rebalanced
-from weirline.sinks.state import WRITE_TAG, Batch, DataFile, Partition, TableState
+from weirline.sinks.state import SLOT, WRITE_TAG, Batch, DataFile, Partition, TableState
 from weirline.sinks.table import NULL_PARTITION, Table, Written
 
 # What to ask of ``Table.scan`` so that ``files_of`` can tell where rows lie.
 FILE_NAME = "_metadata.file_name AS _weirline_file_name"
+# Columns that travel with a batch but never join a table's schema.
+_MARKS = StructType([StructField(IS_DELETE, BooleanType()), StructField(SLOT, IntegerType())])
 
 
 class Staged(NamedTuple):
@@ -52,6 +54,23 @@ def stage(
     return Staged(written, rows.drop(IS_DELETE).schema, state.partition_columns, evolve_schema)
 
 
+def stage_each(
+    table: Table,
+    rows: DataFrame,
+    partition_columns: Sequence[str] = (),
+    evolve_schema: bool = True,
+    *,
+    slots: Collection[int],
+) -> dict[int, Staged]:
+    """Like ``stage`` for the batch in each ``SLOT``. The rows stay in the tasks that have them."""
+    state, rows = fitted(table, rows, partition_columns, evolve_schema)
+    brought = rows.drop(*_MARKS.names).schema
+    return {
+        slot: Staged(written, brought, state.partition_columns, evolve_schema)
+        for slot, written in table.store_each(state, rows, slots).items()
+    }
+
+
 def commit_append(table: Table, staged: Staged, batch: Batch = Batch()) -> None:
     """Add a staged batch to the table's rows, unless the table has that batch already."""
     if table.has_applied(batch):
@@ -132,8 +151,7 @@ def fitted(
 ) -> tuple[TableState, DataFrame]:
     """The table's state with the schema it has after taking ``rows``, and the rows in its types."""
     state = state_taking(table, rows.schema, partition_columns, evolve_schema)
-    with_flag = StructType([*state.schema, StructField(IS_DELETE, BooleanType())])
-    rows = conform(rows, with_flag, fill_missing=False)
+    rows = conform(rows, StructType([*state.schema, *_MARKS]), fill_missing=False)
     return state, with_stored_partition_values(rows, partition_columns)
 
 
@@ -141,7 +159,7 @@ def state_taking(
     table: Table, schema: StructType, partition_columns: Sequence[str], evolve_schema: bool
 ) -> TableState:
     """The table's state with the schema it has after taking rows of ``schema``."""
-    incoming = StructType([field for field in schema if field.name != IS_DELETE])
+    incoming = StructType([field for field in schema if field.name not in _MARKS.names])
     missing = [name for name in partition_columns if name not in incoming.names]
     if missing:
         raise ValueError(f"the rows lack the partition columns {missing}")

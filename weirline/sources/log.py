@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.functions.names import column
-from weirline.storage import Folder, escape_glob
+from weirline.session import with_defaults
+from weirline.storage import Folder, FreshFolder, escape_glob
 
 LOG_SCHEMA = (
     "topic string, log_partition int, log_offset bigint, log_time timestamp,"
@@ -28,8 +29,20 @@ POSITION_COLUMNS = {
 }
 # A message's key is its primary key as text, with this between the parts of a composite one.
 KEY_SEPARATOR = ":"
+# Parquet options for a working copy of messages, which is read whole. Only the topic repeats
+# enough for a dictionary, and small row groups let several tasks share a file.
+WORKING_COPY = {
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#topic": "true",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.block.size": str(4 << 20),
+}
 # By default Spark's file stream silently skips files a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
+_PART = "log_part"
+# A task that meets fewer parts than this writes them side by side, and need not sort its rows.
+_OPEN_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
@@ -62,6 +75,27 @@ def stream_files(
     return reader.option("maxFileAge", _NEVER_TOO_OLD).load(pattern)
 
 
+def deliver_in_parts(
+    messages: DataFrame, part: Column, numbers: Iterable[int], path: str
+) -> Iterator[int]:
+    """For each number in turn, add the messages of that ``part`` to a log folder and yield it.
+
+    The messages are read and written once, however many parts there are. Until its turn, a part
+    waits in a folder that is hidden from the log's readers.
+    """
+    log = Folder(messages.sparkSession, path)
+    waiting = FreshFolder(messages.sparkSession, log.uri, ".")
+    try:
+        writer = with_defaults(messages.withColumn(_PART, part), _OPEN_PARTS).write
+        writer.options(**WORKING_COPY).parquet(waiting.uri, "append", _PART)
+        for number in numbers:
+            for name in waiting.names(f"{_PART}={number}/part-*"):
+                waiting.hand_over(name, log.path(f"{number}-{name.rpartition('/')[2]}"))
+            yield number
+    finally:
+        waiting.discard()
+
+
 def stream_kafka(spark: SparkSession, servers: str, topic: str, batch_cap: int) -> DataFrame:
     """A Kafka topic as a stream with the log's columns. Needs Spark's Kafka connector."""
     options = {

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +118,7 @@ class FreshFolder(Folder):
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
-        self.tag = uuid.uuid4().hex[-16:]
+        self.tag = _new_tag()
         self.name = prefix + self.tag
         super().__init__(spark, f"{parent}/{self.name}")
         self.create()
@@ -128,11 +129,28 @@ class FreshFolder(Folder):
         self._publish(self._at(""), self._hadoop_path(uri))
         self.uri, self.name = uri, name
 
+    def hand_over(self, name: str, uri: str) -> None:
+        """Move a finished file or subfolder to where readers look for it. Nothing is replaced."""
+        self._publish(self._at(name), self._hadoop_path(uri))
+
+    def split_off(self, name: str) -> FreshFolder:
+        """Turn a subfolder into a fresh folder of its own, beside this one and named like it."""
+        own = copy(self)
+        own.tag = _new_tag()
+        own.name = self.name.removesuffix(self.tag) + own.tag
+        own.uri = self.uri.removesuffix(self.name) + own.name
+        self.hand_over(name, own.uri)
+        return own
+
     def discard(self, name: str = "") -> None:
         """Remove the folder, or one file that was written into it."""
         self._fs.delete(self._at(name), True)
 
 
+def _new_tag() -> str:
+    return uuid.uuid4().hex[-16:]
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -15,6 +15,8 @@ from weirline.sinks.state import Batch
 BatchHandler = Callable[[DataFrame, Batch], None]
 # Does the part of a batch's work that needs no earlier batch, and returns the commit to call.
 BatchPreparer = Callable[[DataFrame, Batch], Callable[[], None]]
+# Does so for several batches, each under its rows' ``SLOT``, and returns their commits in order.
+GroupPreparer = Callable[[DataFrame, Mapping[int, Batch]], list[Callable[[], None]]]
 
 
 def all_in_commit(handle: BatchHandler) -> BatchPreparer:

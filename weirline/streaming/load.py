@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
@@ -12,18 +12,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirline.operators.decode import Decoder, change_rows, dead_letters, deleted_keys
+from weirline.operators.decode import (
+    MESSAGE_COLUMNS,
+    Decoder,
+    change_rows,
+    dead_letters,
+    deleted_keys,
+)
 from weirline.settings import JobSettings
 from weirline.sinks.maintenance import compact, maintain, vacuum
-from weirline.sinks.state import Batch
+from weirline.sinks.state import SLOT, Batch
 from weirline.sinks.table import Table
 from weirline.sinks.writer import TableWriter
-from weirline.sinks.writes import commit_append, overwrite, stage
+from weirline.sinks.writes import Staged, commit_append, overwrite, stage, stage_each
 from weirline.sources.log import POSITION_COLUMNS, stream_kafka, stream_log
 from weirline.sources.registry import fetch_registry, read_registry
 from weirline.storage import cached
 from weirline.streaming.batching import Cut, at_most, rows_per_task
-from weirline.streaming.drain import BatchPreparer, drain
+from weirline.streaming.drain import BatchPreparer, GroupPreparer, drain
 from weirline.streaming.segments import drain_prepared
 
 log = logging.getLogger(__name__)
@@ -41,6 +47,7 @@ _BATCH_TALLY = (
     "count(reason) AS skipped",
     f"min(IF({_UNDECODABLE}, struct(log_partition, log_offset, reason), NULL)) AS first_bad",
 )
+_SLOT_TALLY = ("count(*) AS read", "count(reason) AS skipped", f"count_if({_UNDECODABLE}) AS bad")
 
 
 class BadMessage(RuntimeError):
@@ -82,7 +89,8 @@ class TopicLoad:
         Messages are read as the newest schema unless ``reader_version`` pins another.
         """
         spark, settings, report = self.spark, self.settings, RunReport()
-        prepare = partial(self._prepare_batch, self._decoder(reader_version), report)
+        decoder = self._decoder(reader_version)
+        prepare = partial(self._prepare_batch, decoder, report)
         cap, checkpoint = settings.max_offsets_per_trigger, settings.checkpoint_path
         self._finish_replay()
         spent = []
@@ -90,7 +98,7 @@ class TopicLoad:
             stream = stream_kafka(spark, settings.bootstrap_servers, settings.topic, cap)
             drain(stream, checkpoint, lambda messages, batch: prepare(messages, batch)())
         else:
-            spent = self._drain_log(cut, prepare)
+            spent = self._drain_log(cut, prepare, partial(self._prepare_group, decoder, report))
         if spent:
             log.warning("earlier runs crashed and left folders that can now be removed: %s", spent)
         self.writer.flush()
@@ -146,7 +154,9 @@ class TopicLoad:
         self.writer.check_columns(decoder.record_schema.names)
         return decoder
 
-    def _drain_log(self, cut: Cut | None, prepare: BatchPreparer) -> list[str]:
+    def _drain_log(
+        self, cut: Cut | None, prepare: BatchPreparer, prepare_group: GroupPreparer | None
+    ) -> list[str]:
         """Drain the log folder. Batches overlap only if the cap bounds their size."""
         settings = self.settings
         cap, checkpoint = settings.max_offsets_per_trigger, settings.checkpoint_path
@@ -154,8 +164,13 @@ class TopicLoad:
         if cut:
             return drain_prepared(stream, checkpoint, cut, prepare)
         per_file, in_flight = rows_per_task(self.spark, cap), self.writer.batches_in_flight
+        if settings.stop_on_bad_message or settings.apply_deletes or not self.writer.shares_jobs:
+            prepare_group = None
+        grouping = {"prepare_group": prepare_group, "first_in_group": self.table.exists()}
         try:
-            return drain_prepared(stream, checkpoint, at_most(cap), prepare, per_file, in_flight)
+            return drain_prepared(
+                stream, checkpoint, at_most(cap), prepare, per_file, in_flight, **grouping
+            )
         except BadMessage:
             for table in (self.table, self.table.inbox, self.dead_letters):
                 table.discard_uncommitted()
@@ -180,21 +195,52 @@ class TopicLoad:
             if read > skipped or deletes is not None:
                 sized = batch._replace(source_rows=read - skipped)
                 commit_rows = self.writer.prepare(change_rows(decoded), sized, deletes=deletes)
+        letters = letters if first_bad else None
+        return partial(self._commit, report, batch, read, skipped, letters, commit_rows)
+
+    def _prepare_group(
+        self, decoder: Decoder, report: RunReport, messages: DataFrame, batches: Mapping[int, Batch]
+    ) -> list[Callable[[], None]]:
+        """Like ``_prepare_batch`` for the batch in each ``SLOT``, in Spark jobs that all share."""
+        letters, commits = {}, []
+        with cached(decoder.decode(messages, keep=(*MESSAGE_COLUMNS, SLOT))) as decoded:
+            tallies = sorted(decoded.groupBy(SLOT).agg(*map(F.expr, _SLOT_TALLY)).collect())
+            if bad := {tally[SLOT]: tally.bad for tally in tallies if tally.bad}:
+                tasks = sum(bad.values()) // self.settings.max_offsets_per_trigger + 1
+                set_aside = dead_letters(decoded).where(_UNDECODABLE).repartitionById(tasks, SLOT)
+                letters = stage_each(self.dead_letters, set_aside, slots=bad)
+            sized = {
+                slot: batches[slot]._replace(source_rows=read - skipped)
+                for slot, read, skipped, _ in tallies
+                if read > skipped
+            }
+            commit_rows = self.writer.prepare_each(change_rows(decoded, SLOT), sized)
+        for (slot, batch), tally in zip(batches.items(), tallies, strict=True):
+            staged = letters.get(slot), commit_rows.get(slot)
+            commits.append(partial(self._commit, report, batch, tally.read, tally.skipped, *staged))
+        return commits
 
-        def commit() -> None:
-            if first_bad:
-                commit_append(self.dead_letters, letters, batch)
-            if commit_rows:
-                commit_rows()
-            report.batches += 1
-            report.messages_read += read
-            report.messages_skipped += skipped
-            log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
-            if settings.optimize_after_write and (batch.sequence + 1) % COMPACT_EVERY_BATCHES == 0:
-                compact(self.table)
-                compact(self.dead_letters)
-
-        return commit
+    def _commit(
+        self,
+        report: RunReport,
+        batch: Batch,
+        read: int,
+        skipped: int,
+        letters: Staged | None,
+        commit_rows: Callable[[], None] | None,
+    ) -> None:
+        settings = self.settings
+        if letters:
+            commit_append(self.dead_letters, letters, batch)
+        if commit_rows:
+            commit_rows()
+        report.batches += 1
+        report.messages_read += read
+        report.messages_skipped += skipped
+        log.info("%s stored batch %s: %s", settings.job_name, batch.batch_no, report)
+        if settings.optimize_after_write and (batch.sequence + 1) % COMPACT_EVERY_BATCHES == 0:
+            compact(self.table)
+            compact(self.dead_letters)
 
     def _stop(self, failure: BadMessage) -> None:
         self.writer.flush()

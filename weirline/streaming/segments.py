@@ -7,13 +7,17 @@ An ordinary file stream with ``maxFilesPerTrigger`` then does the batching and k
 
 One bounded batch cannot fill a cluster. Since the segments say what the stream will deliver next,
 the coming batches can be prepared side by side, while each is committed only when it is delivered.
+Starting a small batch's Spark jobs costs more than its rows do, so in a long backlog a whole group
+of such batches is prepared by the same jobs.
 """
 
 from __future__ import annotations
 
+import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Generator
 from contextlib import closing
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +25,21 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from weirline.concurrency import work_ahead
 from weirline.session import checkpoint_defaults, in_session, with_defaults
-from weirline.sinks.state import Batch
+from weirline.sinks.state import SLOT, Batch
+from weirline.sources.log import WORKING_COPY
 from weirline.storage import Folder, FreshFolder, escape_glob
 from weirline.streaming.batching import BATCH, Cut, rows_per_task
-from weirline.streaming.drain import BatchHandler, BatchPreparer, all_in_commit, drain
+from weirline.streaming.drain import (
+    BatchHandler,
+    BatchPreparer,
+    GroupPreparer,
+    all_in_commit,
+    drain,
+)
+
+GROUP_BATCHES = 8
+# Segments that average more than this are worth Spark jobs of their own.
+SMALL_SEGMENT_BYTES = 16 << 20
 
 _SEGMENT = "log_segment"
 
@@ -48,15 +63,22 @@ def drain_prepared(
     prepare: BatchPreparer,
     rows_per_file: int = 0,
     in_flight: int = 1,
+    prepare_group: GroupPreparer | None = None,
+    first_in_group: bool = False,
 ) -> list[str]:
     """Like ``drain_in_order``, with up to ``in_flight`` batches being prepared at once.
 
     The batches are still committed and checkpointed one by one, and a failure is raised in its
     batch's turn. A run's first batch goes alone, as it may be the one that creates the table.
     ``stream`` must bring all that is new at once, as ``stream_log`` does.
+
+    If more than ``in_flight`` small batches follow the first, ``prepare_group`` takes them instead,
+    a few groups at once; with ``first_in_group`` it takes the first too. A group's failure is
+    raised in the turn of its first batch.
     """
     spark, made = stream.sparkSession, []
     home = Folder(spark, f"{checkpoint}/segments")
+    schema = StructType([*stream.schema, StructField(BATCH, LongType())])
 
     def copy(rows: DataFrame, arrival: Batch) -> None:
         name, per_file = f"{arrival.sequence:08d}", rows_per_file
@@ -72,25 +94,57 @@ def drain_prepared(
         if not segments:
             return
 
+        def path_of(batch: Batch) -> str:
+            return escape_glob(home.path(segments[batch.batch_no]))
+
         def prepare_segment(batch: Batch) -> Callable[[], None]:
-            path = escape_glob(home.path(segments[batch.batch_no]))
-            return prepare(spark.read.schema(stream.schema).parquet(path), batch)
+            return prepare(spark.read.schema(stream.schema).parquet(path_of(batch)), batch)
+
+        def prepare_segments(group: list[Batch]) -> list[Callable[[], None]]:
+            rows = spark.read.schema(schema).parquet(*map(path_of, group))
+            # All groups use the same slots, so Spark compiles their code only once.
+            slot = F.pmod(BATCH, F.lit(GROUP_BATCHES)).cast("int")
+            batches = {batch.batch_no % GROUP_BATCHES: batch for batch in group}
+            return prepare_group(rows.withColumn(SLOT, slot).drop(BATCH), batches)
+
+        def worth_grouping(later: int) -> bool:
+            if prepare_group is None or not 1 < in_flight < later:
+                return False
+            sizes = home.sizes(f"{arrival}/{_SEGMENT}=*/part-*")
+            return sum(sizes.values()) <= SMALL_SEGMENT_BYTES * len(segments)
+
+        def prepare_coming() -> Generator[Callable[[], None], None, None]:
+            if not grouped:
+                yield from work_ahead(spark, prepare_segment, coming, in_flight)
+                return
+            neighbours = groupby(coming, lambda batch: batch.batch_no // GROUP_BATCHES)
+            groups = [list(group) for _, group in neighbours]
+            # Two tasks to a core leave none idle while a group is between its jobs.
+            at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / GROUP_BATCHES)
+            with closing(work_ahead(spark, prepare_segments, groups, at_once, at_once)) as prepared:
+                yield from chain.from_iterable(prepared)
 
         # Only the first delivery tells where the stream stands, and so which batches will follow.
         coming: list[Batch] = []
-        commits = work_ahead(spark, prepare_segment, coming, in_flight)
+        grouped, commits = False, prepare_coming()
 
         def commit_next(rows: DataFrame, batch: Batch) -> None:
+            nonlocal grouped
             if coming:
                 next(commits)()
                 return
             batch_no = rows.select(BATCH).first()[0]
-            prepare(rows.drop(BATCH), batch._replace(batch_no=batch_no))()
+            numbers = enumerate(sorted(n for n in segments if n > batch_no), batch.sequence + 1)
+            later = [Batch(n, batch.stream_id, sequence) for sequence, n in numbers]
+            first, grouped = batch._replace(batch_no=batch_no), worth_grouping(len(later))
+            if grouped and first_in_group:
+                coming.extend([first, *later])
+                next(commits)()
+                return
+            prepare(rows.drop(BATCH), first)()
             if in_flight > 1:
-                later = enumerate(sorted(n for n in segments if n > batch_no), batch.sequence + 1)
-                coming.extend(Batch(n, batch.stream_id, sequence) for sequence, n in later)
+                coming.extend(later)
 
-        schema = StructType([*stream.schema, StructField(BATCH, LongType())])
         width = home.count(f"{segments[min(segments)]}/part-*") or 1
         # A file source logs its files under the settings of the session that opened it.
         defaults = checkpoint_defaults(home.uri)
@@ -115,8 +169,9 @@ def _write_segments(rows: DataFrame, home: Folder, name: str, rows_per_file: int
     """A folder with a segment per ``BATCH``. It is hidden from the stream until it is complete."""
     segments = FreshFolder(rows.sparkSession, home.uri, ".")
     writer = rows.withColumns(dict.fromkeys((BATCH, _SEGMENT), F.col(BATCH).cast("long"))).write
+    writer = writer.options(maxRecordsPerFile=rows_per_file, **WORKING_COPY)
     try:
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(segments.uri, "append", _SEGMENT)
+        writer.parquet(segments.uri, "append", _SEGMENT)
         _line_up(segments)
     except Exception:
         segments.discard()
