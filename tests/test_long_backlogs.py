@@ -1,14 +1,20 @@
 """Loads of many small batches. All messages, junk too, are made up for the tests."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.plain_avro import framed
 from tests.support import bag
 from tests.test_load import ORDER_V2, UPSERT, Shop, order, raw
+from weirline import TopicLoad
 from weirline.operators.decode import Decoder
+from weirline.plans.recovery import DrillCrash
 from weirline.sources import log
+from weirline.streaming.batching import at_most
 from weirline.streaming.load import RunReport
+from weirline.streaming.segments import drain_prepared
 
 DAY = "2026-03-27"
 
@@ -56,6 +62,60 @@ def test_batches_share_their_jobs_while_they_widen_and_extend_a_table(shop, deco
     assert len(decodes) == 3
 
 
+def test_a_first_load_that_crashes_inside_a_group_goes_on_at_that_batch(shop, decodes, monkeypatch):
+    commit = TopicLoad._commit
+
+    def commit_then_crash(self, report, batch, *staged):
+        commit(self, report, batch, *staged)
+        if batch.batch_no == 2:
+            raise DrillCrash
+
+    shop.send(*(raw(n, b"junk") if n == 5 else order(n, n % 2, f"step {n}") for n in range(24)))
+    with monkeypatch.context() as patch, pytest.raises(DrillCrash):
+        patch.setattr(TopicLoad, "_commit", commit_then_crash)
+        shop.load(**UPSERT, max_offsets_per_trigger=2).run()
+    decodes.clear()
+    job = shop.load(**UPSERT, max_offsets_per_trigger=2)
+    assert job.run() == RunReport(batches=10, messages_read=20, messages_skipped=1)
+    assert shop.stored("order_id", "status") == bag([(0, "step 22"), (1, "step 23")])
+    assert job.dead_letters.count() == 1
+    assert len(decodes) == 2
+
+
+def test_batches_that_share_jobs_are_deduplicated_and_committed_apart(shop, decodes):
+    kept = [*range(6), *range(8, 16)]
+    shop.send(*(order(n, 1, f"step {n}" if n in kept else "void") for n in range(20)))
+    job = shop.load(
+        primary_keys=["order_id"],
+        max_offsets_per_trigger=2,
+        optimize_after_write=False,
+        transforms=["drop_matching_rows"],
+        transform_settings={"drop_column": "status", "drop_value": "void"},
+    )
+    assert job.run().batches == 10
+    assert shop.stored("status", "dt") == bag((f"step {n}", DAY) for n in kept[1::2])
+    history = job.table.history().select("batch_no", "source_rows", "rows_inserted")
+    assert bag(history) == bag((n // 2, 2, 1) for n in kept[1::2])
+    assert len(decodes) == 3
+
+
+def test_a_very_long_backlog_is_prepared_in_larger_groups_and_committed_in_order(spark, shop):
+    shop.send(*(raw(offset, None) for offset in range(66)))
+    committed, sizes = [], []
+
+    def prepare(rows, batch):
+        return partial(committed.append, batch.batch_no)
+
+    def prepare_group(rows, batches):
+        sizes.append(rows.count())
+        return [prepare(rows, batch) for batch in batches.values()]
+
+    stream, options = log.stream_log(spark, shop.log), {"prepare_group": prepare_group}
+    drain_prepared(stream, f"{shop.folder}/c", at_most(1), prepare, in_flight=8, **options)
+    assert committed == list(range(66))
+    assert sorted(sizes) == [2, 15, 16, 16, 16]
+
+
 def test_a_log_is_read_once_to_be_delivered_in_parts(spark, shop):
     shop.send(*(order(offset, offset) for offset in (10, 11, 30)))
     path, reads, seen = f"{shop.folder}/replayed", spark.sparkContext.accumulator(0), []

@@ -17,6 +17,7 @@ import math
 import time
 from collections.abc import Callable, Generator
 from contextlib import closing
+from functools import partial
 from itertools import chain, groupby
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,8 @@ from weirline.streaming.drain import (
 )
 
 GROUP_BATCHES = 8
+# Beyond this many batches, groups are twice as large: fewer jobs then outweigh a slower start.
+LONG_BACKLOG_BATCHES = 64
 # Segments that average more than this are worth Spark jobs of their own.
 SMALL_SEGMENT_BYTES = 16 << 20
 
@@ -100,11 +103,11 @@ def drain_prepared(
         def prepare_segment(batch: Batch) -> Callable[[], None]:
             return prepare(spark.read.schema(stream.schema).parquet(path_of(batch)), batch)
 
-        def prepare_segments(group: list[Batch]) -> list[Callable[[], None]]:
+        def prepare_segments(size: int, group: list[Batch]) -> list[Callable[[], None]]:
             rows = spark.read.schema(schema).parquet(*map(path_of, group))
             # All groups use the same slots, so Spark compiles their code only once.
-            slot = F.pmod(BATCH, F.lit(GROUP_BATCHES)).cast("int")
-            batches = {batch.batch_no % GROUP_BATCHES: batch for batch in group}
+            slot = F.pmod(BATCH, F.lit(size)).cast("int")
+            batches = {batch.batch_no % size: batch for batch in group}
             return prepare_group(rows.withColumn(SLOT, slot).drop(BATCH), batches)
 
         def worth_grouping(later: int) -> bool:
@@ -117,11 +120,12 @@ def drain_prepared(
             if not grouped:
                 yield from work_ahead(spark, prepare_segment, coming, in_flight)
                 return
-            neighbours = groupby(coming, lambda batch: batch.batch_no // GROUP_BATCHES)
-            groups = [list(group) for _, group in neighbours]
+            size = GROUP_BATCHES * (2 if len(coming) > LONG_BACKLOG_BATCHES else 1)
+            neighbours = groupby(coming, lambda batch: batch.batch_no // size)
+            work, groups = partial(prepare_segments, size), [list(group) for _, group in neighbours]
             # Two tasks to a core leave none idle while a group is between its jobs.
             at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / GROUP_BATCHES)
-            with closing(work_ahead(spark, prepare_segments, groups, at_once, at_once)) as prepared:
+            with closing(work_ahead(spark, work, groups, at_once, at_once)) as prepared:
                 yield from chain.from_iterable(prepared)
 
         # Only the first delivery tells where the stream stands, and so which batches will follow.
